@@ -47,11 +47,17 @@ def year_month(day: Column | str) -> Column:
     return F.lpad((F.year(day) * 100 + F.month(day)).cast("string"), 6, "0")
 
 
+def checked_month(text: str) -> str:
+    """The text, if it is a month written as yyyyMM; otherwise a ValueError."""
+    if not re.fullmatch(rf"{_YEAR}(0[1-9]|1[0-2])", text):
+        raise ValueError(f"a month is written yyyyMM, not {text!r}")
+    return text
+
+
 def first_day(month: str) -> Column:
     """The first day of a month that is given as yyyyMM text."""
-    if not re.fullmatch(rf"{_YEAR}(0[1-9]|1[0-2])", month):
-        raise ValueError(f"a month is written yyyyMM, not {month!r}")
-    return F.lit(f"{month[:4]}-{month[4:]}-01").cast("date")
+    month = checked_month(month)
+    return F.expr(f"DATE '{month[:4]}-{month[4:]}-01'")
 
 
 def weekdays_between(start: Column, end: Column) -> Column:

@@ -13,14 +13,7 @@ from hourledger.operators.keys import ARRIVAL_ORDER, first_per_key, join_summary
 from hourledger.operators.numbering import with_new_ids
 from hourledger.parallel import together
 from hourledger.plans.ingest.policy import Policy
-from hourledger.plans.ingest.rows import (
-    resolved,
-    storable,
-    stored_beside,
-    text_name,
-    usable_rows,
-    with_batch,
-)
+from hourledger.plans.ingest.rows import resolved, storable, stored_beside, usable_rows, with_batch
 from hourledger.plans.ingest.rules import timesheet_gate
 from hourledger.scratch import materialize
 from hourledger.sources.store import Store, Tables, open_tables
@@ -123,8 +116,13 @@ def quarantine_timesheets(
     source = open_tables(spark, data_dir)
     feed, key = TIMESHEETS, TIMESHEETS.load_key
     gate = timesheet_gate(source.employees(), Policy(reject_unknown_employees=True))
-    rows = resolved(with_batch(source.feed(feed), source.batches()), feed, source.read)
-    judged = rows.withColumn("reason", gate.first_broken(*QUARANTINE_REASONS))
+    delivered = source.feed(feed).withColumn("raw", F.struct(*feed.columns))
+    judged = (
+        resolved(with_batch(delivered, source.batches()), feed, source.read)
+        .withColumn("reason", gate.first_broken(*QUARANTINE_REASONS))
+        .withColumn("raw", F.when(F.isnotnull("reason"), F.col("raw")))
+        .select(*ARRIVAL_ORDER, *key, "hours_worked", "reason", "raw")
+    )
     store, judged = while_copying(source, feed, store_dir, lambda: materialize(judged))
 
     sound = storable(judged.where(F.isnull("reason")), feed)
@@ -133,11 +131,7 @@ def quarantine_timesheets(
     set_aside = (
         judged.where(F.isnotnull("reason"))
         .join(store.read("quarantined_work"), list(ARRIVAL_ORDER), "left_anti")
-        .select(
-            *ARRIVAL_ORDER,
-            *(F.col(text_name(feed, name)).alias(name) for name in feed.columns),
-            "reason",
-        )
+        .select(*ARRIVAL_ORDER, "raw.*", "reason")
     )
     store.append_all({feed.table: added, "quarantined_work": set_aside})
 

@@ -144,6 +144,6 @@ def resume_interrupted_ingest(
     stage(store, source.batches(), {TIMESHEETS: read_deliveries(spark, root, TIMESHEETS)})
     store.table(TIMESHEETS.table).publish(prepare_load(store, [TIMESHEETS]))
 
-    reopened = Store(spark, store.root)
+    reopened = Store.open(spark, store.root)
     load_deliveries(root, reopened, source.batches(), [TIMESHEETS])
     return work_audit(reopened)

@@ -75,6 +75,8 @@ def read_delivery(
     csv_format: CsvFormat = COMMA_SEPARATED,
 ) -> DataFrame:
     """The feed's file in one directory as staging rows. An absent file has no rows."""
+    if not files.exists(spark, directory):
+        raise FileNotFoundError(f"There is no directory {directory}.")
     path = f"{directory}/{feed.file_name}"
     batch_ids = {path: batch_id} if files.exists(spark, path) else {}
     return _read_files(spark, feed, batch_ids, csv_format, root=None)

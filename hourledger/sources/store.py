@@ -16,22 +16,22 @@ from hourledger.parallel import for_each
 from hourledger.schemas import ORIGIN, SNAPSHOT_TABLES, STORE_TABLES, TYPED_TABLES, ddl, feed_schema
 from hourledger.scratch import new_folder
 from hourledger.sources import files
-from hourledger.sources.table import Layout, Table
+from hourledger.sources.table import Table, by_month_of
 
-_BY_MONTH = Layout(("year_month",))
-_BY_MONTH_WORKED = Layout(("year_month",), dated_by="work_date")
+_BY_MONTH = {"year_month": "year_month"}
+_BY_MONTH_WORKED = by_month_of("work_date")
 
-LAYOUTS = {
+PARTITIONS = {
     "stored_work": _BY_MONTH_WORKED,
     "pay_lines": _BY_MONTH,
-    "report_lines": Layout(("report_type", "year_month")),
+    "report_lines": {"report": "concat(report_type, '_report')", **_BY_MONTH},
     "invoices": _BY_MONTH,
     "itemised_invoices": _BY_MONTH,
-    "upload_defects": Layout(("file_name",)),
+    "upload_defects": {"file_name": "file_name"},
     "latest_timesheets": _BY_MONTH_WORKED,
     "client_accruals": _BY_MONTH,
     "daily_hours_alerts": _BY_MONTH_WORKED,
-    "weekly_project_hours": Layout(("year_month",), dated_by="week_start"),
+    "weekly_project_hours": by_month_of("week_start"),
 }
 
 _STORE_MARKER = "_STORE"
@@ -116,10 +116,17 @@ class Store(Tables):
         files.touch(spark, f"{store.root}/{_STORE_MARKER}")
         return store
 
+    @classmethod
+    def open(cls, spark: SparkSession, root: str) -> Store:
+        """The existing store at `root`. A mistyped path is an error, not an empty store."""
+        if not files.exists(spark, f"{root}/{_STORE_MARKER}"):
+            raise FileNotFoundError(f"There is no store at {root}.")
+        return cls(spark, root)
+
     def table(self, name: str) -> Table:
         """The table with this name, for writing or for reading with each row's origin."""
-        layout = LAYOUTS.get(name, Layout())
-        return Table(self.spark, f"{self.root}/{name}", STORE_TABLES[name], layout)
+        path = f"{self.root}/{name}"
+        return Table(self.spark, path, STORE_TABLES[name], PARTITIONS.get(name, {}))
 
     def read(self, name: str) -> DataFrame:
         rows = self.table(name).read()

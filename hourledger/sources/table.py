@@ -14,13 +14,12 @@ was read, and a table can safely be rewritten from its own rows. One writer at a
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourledger.functions.dates import year_month
 from hourledger.schemas import Schema, ddl
 from hourledger.scratch import materialize
 from hourledger.sources import files
@@ -30,22 +29,22 @@ _MARKER = "_PUBLISHED"
 _APPEND, _REPLACE, _REPLACE_PARTITIONS = "append", "replace", "partitions"
 
 
-@dataclass(frozen=True)
-class Layout:
-    """The partition columns of a table. `dated_by` names the date that `year_month` is made of."""
-
-    partitions: tuple[str, ...] = ()
-    dated_by: str | None = None
+def by_month_of(day: str) -> dict[str, str]:
+    """Partitions by the yyyyMM month of a date column."""
+    return {"year_month": f"lpad(string(year({day}) * 100 + month({day})), 6, '0')"}
 
 
 @dataclass(frozen=True)
 class Table:
-    """The table in the folder `path`. It reads as empty until something is written."""
+    """The table in the folder `path`. It reads as empty until something is written.
+
+    `partitions` maps each partition column to the SQL expression that gives its non-empty text.
+    """
 
     spark: SparkSession
     path: str
     schema: Schema
-    layout: Layout = Layout()
+    partitions: Mapping[str, str] = field(default_factory=dict)
 
     def exists(self) -> bool:
         """Whether the table has ever been written, even if without rows."""
@@ -56,7 +55,7 @@ class Table:
         folders = self._live_folders()
         if not folders:
             return no_rows(self.spark, self.schema)
-        on_disk = {**dict.fromkeys(self.layout.partitions, "string"), **self.schema}
+        on_disk = {**dict.fromkeys(self.partitions, "string"), **self.schema}
         rows = self.spark.read.schema(ddl(on_disk)).option("basePath", self.path).parquet(*folders)
         if months is not None:
             rows = rows.where(F.col("year_month").isin(*months))
@@ -74,12 +73,16 @@ class Table:
         """Leave the table in existence but without rows."""
         self._publish(self._next_folder(_REPLACE))
 
-    def replace_partitions(self, rows: DataFrame, months: Iterable[str] = ()) -> None:
-        """Replace the partitions that `rows` fall in, and `months` even if none fall in them."""
-        clustered = self._conform(rows).hint("rebalance", *self.layout.partitions)
+    def replace_partitions(self, rows: DataFrame, also: Iterable[str] = ()) -> None:
+        """Replace the partitions that `rows` fall in.
+
+        With one partition column, its values in `also` are replaced even if no row has them.
+        """
+        clustered = self._conform(rows).hint("rebalance", *self.partitions)
         folder = self._write(clustered, _REPLACE_PARTITIONS)
-        for month in months:
-            files.make_folder(self.spark, f"{folder}/year_month={month}")
+        for value in also:
+            (column,) = self.partitions
+            files.make_folder(self.spark, f"{folder}/{column}={value}")
         self._publish(folder)
 
     def upsert(self, changes: DataFrame, key: Sequence[str], keep: Column | None = None) -> None:
@@ -109,24 +112,24 @@ class Table:
 
     def compact(self) -> None:
         """Rewrite the table as one folder of well-sized files, after many small changes."""
-        rows = self._conform(self.read()).hint("rebalance", *self.layout.partitions)
+        rows = self._conform(self.read()).hint("rebalance", *self.partitions)
         self._publish(self._write(rows, _REPLACE))
 
     def superseded(self) -> list[str]:
         """Published folders that no longer hold any of the table's rows, for a retention job."""
-        depth = len(self.layout.partitions)
+        depth = len(self.partitions)
         live = {folder.rsplit("/", depth)[0] for folder in self._live_folders()}
         return [folder for folder in self._published()[:-1] if folder not in live]
 
     def _conform(self, rows: DataFrame) -> DataFrame:
-        typed = rows.selectExpr(*(f"CAST({c} AS {kind}) AS {c}" for c, kind in self.schema.items()))
-        if self.layout.dated_by:
-            return typed.withColumn("year_month", year_month(self.layout.dated_by))
-        return typed
+        columns = {name: f"CAST({name} AS {kind})" for name, kind in self.schema.items()}
+        return rows.selectExpr(
+            *(f"{value} AS {name}" for name, value in {**columns, **self.partitions}.items())
+        )
 
     def _write(self, rows: DataFrame, kind: str) -> str:
         folder = self._next_folder(kind)
-        rows.write.partitionBy(*self.layout.partitions).parquet(folder)
+        rows.write.partitionBy(*self.partitions).parquet(folder)
         return folder
 
     def _next_folder(self, kind: str) -> str:
@@ -143,7 +146,7 @@ class Table:
 
     def _live_folders(self) -> list[str]:
         """The data folders that are left after going through the published writes in order."""
-        partitions = "".join(f"/{column}=*" for column in self.layout.partitions)
+        partitions = "".join(f"/{column}=*" for column in self.partitions)
         live: dict[str, list[str]] = {}
         for write in self._published():
             kind = _name_parts(write)[1]
