@@ -29,7 +29,8 @@ def raw_fields(record: Column, separator: Column) -> Column:
     """A record's fields with their quotes still on. An unknown separator is taken for a comma."""
     mark = F.when(separator.isin(*SEPARATORS), separator).otherwise(",")
     pattern = F.concat(mark, F.lit('((?:[^"'), mark, F.lit(f']++|{_QUOTED}|")*+)'))
-    return F.regexp_extract_all(F.concat(mark, record), pattern, 1)
+    around_quotes = F.regexp_extract_all(F.concat(mark, record), pattern, 1)
+    return F.when(record.contains('"'), around_quotes).otherwise(F.split(record, mark))
 
 
 def field_value(raw: Column) -> Column:

@@ -7,10 +7,11 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_YEAR = r"((?!0000)[0-9]{4})"
+_YEAR = r"(?!0000)[0-9]{4}"
+_ISO = rf"^{_YEAR}-[0-9]{{2}}-[0-9]{{2}}\z"
 _YEAR_FIRST = rf"^{_YEAR}[-./][0-9]{{2}}[-./][0-9]{{2}}"
-_EIGHT_DIGITS = rf"^{_YEAR}([0-9]{{2}})([0-9]{{2}})\z"
-_DAY_FIRST = rf"^([0-9]{{1,2}})[-./]([0-9]{{1,2}})[-./]{_YEAR}\z"
+_EIGHT_DIGITS = rf"^{_YEAR}[0-9]{{4}}\z"
+_DAY_FIRST = rf"^[0-9]{{1,2}}[-./][0-9]{{1,2}}[-./]{_YEAR}\z"
 
 # Day 0 of `unix_date`, 1 January 1970, was a Thursday.
 _DAYS_SINCE_MONDAY_AT_EPOCH = 3
@@ -23,11 +24,14 @@ def parse_date(text: Column) -> Column:
     yyyy.MM.dd may go on with anything, such as a time; other text must be d.M.yyyy as a whole.
     The month never comes first, and nothing is trimmed.
     """
-    year_first = F.concat_ws("-", text.substr(1, 4), text.substr(6, 2), text.substr(9, 2))
+    dash = F.lit("-")
+    dashed = F.replace(F.replace(text, F.lit("."), dash), F.lit("/"), dash)
+    separated = F.concat_ws("-", text.substr(1, 4), text.substr(5, 2), text.substr(7, 2))
     iso = (
-        F.when(text.rlike(_YEAR_FIRST), year_first)
-        .when(text.rlike(_DAY_FIRST), F.regexp_replace(text, _DAY_FIRST, "$3-$2-$1"))
-        .when(text.rlike(_EIGHT_DIGITS), F.regexp_replace(text, _EIGHT_DIGITS, "$1-$2-$3"))
+        F.when(text.rlike(_ISO), text)
+        .when(text.rlike(_DAY_FIRST), F.array_join(F.reverse(F.split(dashed, "-")), "-"))
+        .when(text.rlike(_EIGHT_DIGITS), separated)
+        .when(text.rlike(_YEAR_FIRST), dashed.substr(1, 10))
     )
     return iso.try_cast("date")
 

@@ -55,10 +55,12 @@ def join_summary(
     """Join rows, among which a key may be hot, to an aggregate that has one row per key.
 
     Adaptive execution splits a skewed partition only if both sides of the join come straight from
-    a shuffle. An aggregate on the join key would keep its partitioning and so prevent that, hence
-    the rebalance. Spark still broadcasts the summary when it finds it small enough.
+    a shuffle. An aggregate on the join key would keep its partitioning and so prevent that. Its key
+    therefore goes through `greatest(key, key)`, which changes no value but makes Spark shuffle it
+    again. Spark still broadcasts the summary instead when it finds it small enough.
     """
-    return rows.join(summary.hint("rebalance"), list(key), how)
+    unpartitioned = summary.withColumns({name: F.greatest(name, name) for name in key})
+    return rows.join(unpartitioned, list(key), how)
 
 
 def without_keys_of(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -21,9 +21,10 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
 
     A window over all rows would run in one task. Instead the rows are sorted into ranges, each
     range counts its own rows, and a range's numbers start where those before it end. The sorted
-    rows are written out first, so a retried task cannot change any number.
+    rows are written out first, so a retried task cannot change any number. With an empty `order`
+    the rows are numbered where they lie, which saves the shuffle.
     """
-    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order) if order else rows
     placed = materialize(ranges.withColumn(name, F.monotonically_increasing_id()))
     part = F.shiftright(name, _PLACE_BITS).cast("int")
     place = F.col(name).bitwiseAND((1 << _PLACE_BITS) - 1)
@@ -50,7 +51,7 @@ def highest(rows: DataFrame, column: str) -> int:
     return rows.agg(F.max(column)).first()[0] or 0
 
 
-def with_new_ids(rows: DataFrame, stored: DataFrame, name: str, order: Sequence[str]) -> DataFrame:
+def with_new_ids(rows: DataFrame, stored: DataFrame, name: str, order: Sequence[str] = ()) -> DataFrame:
     """Add ids that continue without gaps from the highest one in `stored`, in ascending `order`."""
     numbered, last_id = together(
         rows.sparkSession, lambda: number_rows(rows, order, name), lambda: highest(stored, name)

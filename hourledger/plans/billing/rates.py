@@ -16,12 +16,9 @@ from hourledger.sources.store import Store, Tables, open_tables
 
 def announced_rates(tables: Tables) -> DataFrame:
     """Per pesel and day of receipt, `valid_from`, the last rate that was delivered."""
-    rows = typed(with_batch(tables.feed(EMPLOYEES), tables.batches()), EMPLOYEES).select(
-        *ARRIVAL_ORDER,
-        "pesel",
-        F.col("received_at").cast("date").alias("valid_from"),
-        "salary_per_hour",
-    )
+    columns = (*ARRIVAL_ORDER, "pesel", "salary_per_hour")
+    rows = with_batch(typed(tables.feed(EMPLOYEES).select(*columns), EMPLOYEES), tables.batches())
+    rows = rows.select(*columns, F.col("received_at").cast("date").alias("valid_from"))
     return last_per_key(rows.dropna(), ["pesel", "valid_from"]).drop(*ARRIVAL_ORDER)
 
 

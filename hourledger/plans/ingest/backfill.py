@@ -127,7 +127,7 @@ def quarantine_timesheets(
 
     sound = storable(judged.where(F.isnull("reason")), feed)
     new_rows = without_keys_of(first_per_key(sound, key), stored_beside(sound, feed, store), key)
-    added = with_new_ids(new_rows, store.work(), feed.id, ARRIVAL_ORDER)
+    added = with_new_ids(new_rows, store.work(), feed.id)
     set_aside = (
         judged.where(F.isnotnull("reason"))
         .join(store.read("quarantined_work"), list(ARRIVAL_ORDER), "left_anti")

@@ -90,17 +90,7 @@ class Decision:
         }
 
     def _headers(self, batches: DataFrame) -> DataFrame:
-        is_record = ~F.col("defect").eqNullSafe("bad_header")
-        unmatched = ~all_present(lookup.id for lookup in self.feed.lookups)
-        counts = self.rows.groupBy("batch_id").agg(
-            F.count_if(is_record).alias("rows_staged"),
-            F.count_if(unmatched).alias("rows_unmatched"),
-        )
-        return (
-            batches.join(counts, "batch_id", "left")
-            .fillna(0, ["rows_staged", "rows_unmatched"])
-            .withColumns({"feed": F.lit(self.feed.name), "logged_at": F.col("received_at")})
-        )
+        return batches.withColumns({"feed": F.lit(self.feed.name), "logged_at": F.col("received_at")})
 
     def _load_detail(self) -> Column:
         if self.feed is TIMESHEETS:
@@ -125,7 +115,15 @@ def decide(
     rows = materialize(resolved(staged, feed, read_table, policy))
     gate = Gate([*file_rules(feed), *gate_for(feed, read_table, policy).rules])
     violations = materialize(gate.violations(rows, batches))
+    sizes = rows.groupBy("batch_id").agg(
+        F.count_if(~F.col("defect").eqNullSafe("bad_header")).alias("rows_staged"),
+        F.count_if(~all_present(lookup.id for lookup in feed.lookups)).alias("rows_unmatched"),
+    )
     first_log_id = last_log_id + 1 + ALL_FEEDS.index(feed)
-    log_id = F.monotonically_increasing_id() * len(ALL_FEEDS) + first_log_id
-    verdicts = materialize(gate.verdicts(violations, batches).withColumn("log_id", log_id))
+    verdicts = materialize(
+        gate.verdicts(violations, batches)
+        .join(sizes, "batch_id", "left")
+        .fillna(0, ["rows_staged", "rows_unmatched"])
+        .withColumn("log_id", F.monotonically_increasing_id() * len(ALL_FEEDS) + first_log_id)
+    )
     return Decision(feed, rows, violations, verdicts)

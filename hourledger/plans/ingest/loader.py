@@ -12,7 +12,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourledger.feeds import ALL_FEEDS, Feed
+from hourledger.feeds import ALL_FEEDS, MASTER_FEEDS, Feed
 from hourledger.operators.keys import ARRIVAL_ORDER, union_all
 from hourledger.operators.numbering import highest, with_new_ids
 from hourledger.parallel import for_each
@@ -96,8 +96,10 @@ def prepare_load(store: Store, feeds: Sequence[Feed], policy: Policy = DEFAULT_P
         rows = store.read(feed.staging)
         decision = decide(feed, rows, undecided, read_with_added, policy, last_log_id)
 
+        # A name stands for its lowest id, so ids that are looked up must rise with arrival.
+        order = ARRIVAL_ORDER if feed in MASTER_FEEDS else ()
         new_rows = decision.new_rows(store)
-        added[feed.table] = with_new_ids(new_rows, store.read(feed.table), feed.id, ARRIVAL_ORDER)
+        added[feed.table] = with_new_ids(new_rows, store.read(feed.table), feed.id, order)
         for name, lines in (decision.error_logs() | decision.load_logs(added[feed.table])).items():
             logs[name].append(lines)
 

@@ -24,12 +24,26 @@ _BEFORE_ANY_BATCH = -(2**63)
 
 
 def typed(rows: DataFrame, feed: Feed, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Turn empty text into null and parse dates and numbers, keeping their text as `<name>_text`."""
-    parsed = {name: parse_date(F.col(name)) for name in feed.dates}
-    for name, decimal_type in feed.numbers.items():
-        parsed[name] = parse_number(F.col(name), decimal_type, policy.notation)
-    texts = {text_name(feed, name): empty_as_null(F.col(name)) for name in feed.columns}
-    return rows.withColumns({**texts, **parsed})
+    """Turn empty text into null and parse dates and numbers, keeping their text as `<name>_text`.
+
+    Only the feed columns that `rows` has are handled, so drop those that need not be parsed.
+    """
+    present = [name for name in rows.columns if name in feed.columns]
+    texts = rows.withColumns({name: empty_as_null(F.col(name)) for name in present})
+    values = [_parsed(feed, name, policy).alias(name) for name in present if name in feed.parsed]
+    if not values:
+        return texts
+    # Catalyst copies a projection into every filter on it, which would parse each value several
+    # times. It leaves a generator alone, even one of a single row.
+    renamed = texts.withColumnsRenamed({name: text_name(feed, name) for name in feed.parsed})
+    return renamed.select("*", F.inline(F.array(F.struct(*values))))
+
+
+def _parsed(feed: Feed, column: str, policy: Policy) -> Column:
+    text = F.col(text_name(feed, column))
+    if column in feed.dates:
+        return parse_date(text)
+    return parse_number(text, feed.numbers[column], policy.notation)
 
 
 def text_name(feed: Feed, column: str) -> str:

@@ -6,17 +6,24 @@ its size does not depend on how many rows a person has.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hourledger.feeds import TIMESHEETS
 from hourledger.functions.dates import month_of, weekdays_between, year_month
-from hourledger.functions.money import total_hours
 from hourledger.operators.keys import ARRIVAL_ORDER, last_per_key, without_keys_of
-from hourledger.plans.billing.pay import hours_by_day, with_month_text
+from hourledger.operators.timeline import months_in
+from hourledger.plans.billing.pay import with_month_text
 from hourledger.plans.ingest.rows import typed, with_batch
+from hourledger.schemas import HOURS
+from hourledger.scratch import materialize
 from hourledger.sources.store import open_tables
 
+# The smallest step of stored hours.
+_TICK = Decimal("0.0001")
+
 
 def complete_reports(raw_rows: DataFrame) -> DataFrame:
     """The timesheet rows, of a table or a stream, whose four fields are all there and readable."""
@@ -25,16 +32,26 @@ def complete_reports(raw_rows: DataFrame) -> DataFrame:
 
 def timesheet_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each employee's month as a list of daily hours, with null for a day without entries."""
-    by_day = F.map_from_entries(F.collect_list(F.struct(F.day("work_date"), "hours_worked")))
-    months = (
-        hours_by_day(open_tables(spark, data_dir).work())
-        .groupBy("employee_id", month_of("work_date").alias("month"))
-        .agg(by_day.alias("by_day"), total_hours().alias("hours_worked"))
+    # Every entry updates all 31 sums, which is cheap for integers but not for wide decimals.
+    entries = open_tables(spark, data_dir).work().select(
+        "employee_id",
+        month_of("work_date").alias("month"),
+        F.day("work_date").alias("day"),
+        (F.col("hours_worked") * int(1 / _TICK)).cast("bigint").alias("ticks"),
+    )
+    cells = F.array(*(F.sum(F.when(F.col("day") == day, F.col("ticks"))) for day in range(1, 32)))
+    months = entries.groupBy("employee_id", "month").agg(
+        F.slice(cells, 1, F.day(F.last_day("month"))).alias("cells"), F.sum("ticks").alias("ticks")
     )
-    days = F.sequence(F.lit(1), F.day(F.last_day("month")))
-    cells = F.transform(days, lambda day: F.try_element_at("by_day", day))
+
+    def as_hours(ticks: Column) -> Column:
+        return (ticks * F.lit(_TICK)).cast(HOURS)
+
     return with_month_text(months).select(
-        "employee_id", "year_month", cells.alias("daily_hours"), "hours_worked"
+        "employee_id",
+        "year_month",
+        F.transform("cells", as_hours).alias("daily_hours"),
+        as_hours(F.col("ticks")).alias("hours_worked"),
     )
 
 
@@ -57,16 +74,18 @@ def late_timesheets(spark: SparkSession, data_dir: str, grace_days: int = 7) ->
     """Per month worked, how many days passed until a person's day, if not stored, was first sent."""
     tables = open_tables(spark, data_dir)
     person_day = ["pesel", "work_date"]
+    sent = tables.feed(TIMESHEETS).select("batch_id", *person_day)
     first_sent = (
-        typed(with_batch(tables.feed(TIMESHEETS), tables.batches()), TIMESHEETS)
+        typed(with_batch(sent, tables.batches()), TIMESHEETS)
         .dropna(subset=person_day)
         .groupBy(*person_day)
         .agg(F.min("received_at").cast("date").alias("received"))
     )
-    stored = tables.work().join(tables.employees(), "employee_id")
     delay = F.datediff("received", "work_date")
+    first_sent = materialize(first_sent.where(delay >= 0))
+    stored = tables.work(months_in(first_sent, "work_date")).join(tables.employees(), "employee_id")
     return (
-        without_keys_of(first_sent.where(delay >= 0), stored, person_day)
+        without_keys_of(first_sent, stored, person_day)
         .groupBy(year_month("work_date").alias("year_month"))
         .agg(
             F.count("*").alias("person_days"),

@@ -9,6 +9,7 @@ from hourledger.feeds import CLIENTS, EMPLOYEES, MASTER_FEEDS, PROJECTS, TIMESHE
 from hourledger.functions.dates import month_of, year_month
 from hourledger.functions.money import total_hours
 from hourledger.operators.keys import join_summary, union_all
+from hourledger.parallel import for_each
 from hourledger.plans.ingest.policy import HOURS_IN_A_DAY
 from hourledger.plans.ingest.rows import resolved, typed, with_batch
 from hourledger.plans.ingest.rules import (
@@ -18,6 +19,7 @@ from hourledger.plans.ingest.rules import (
     gate_for,
     project_gate,
 )
+from hourledger.scratch import materialize
 from hourledger.sources.store import Tables, open_tables
 
 
@@ -26,7 +28,8 @@ def _gate_input(tables: Tables, feed: Feed) -> DataFrame:
 
 
 def _scorecard(tables: Tables, feed: Feed) -> DataFrame:
-    return gate_for(feed, tables.read).scorecard(_gate_input(tables, feed), tables.batches())
+    rows = materialize(_gate_input(tables, feed))
+    return gate_for(feed, tables.read).scorecard(rows, tables.batches())
 
 
 def client_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +67,7 @@ def timesheet_row_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def timesheet_missing_employees(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each batch, the stored employees who have no timesheet row in it."""
     tables = open_tables(spark, data_dir)
-    rows = typed(tables.feed(TIMESHEETS), TIMESHEETS)
+    rows = typed(tables.feed(TIMESHEETS).select("batch_id", "pesel"), TIMESHEETS)
     return absent_employees(rows, tables.batches(), tables.employees())
 
 
@@ -83,9 +86,10 @@ def timesheet_day_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def timesheet_mixed_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batches whose days fall in several months, with each month's rows and its first and last day."""
-    rows = typed(open_tables(spark, data_dir).feed(TIMESHEETS), TIMESHEETS)
+    rows = open_tables(spark, data_dir).feed(TIMESHEETS).select("batch_id", "work_date")
     months = (
-        rows.dropna(subset="work_date")
+        typed(rows, TIMESHEETS)
+        .dropna(subset="work_date")
         .groupBy("batch_id", month_of("work_date").alias("month"))
         .agg(
             F.count("*").alias("row_count"),
@@ -107,6 +111,8 @@ def timesheet_gate_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 def master_gate_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same scorecard for the client, project and employee feeds."""
     tables = open_tables(spark, data_dir)
-    return union_all(
-        _scorecard(tables, feed).select(F.lit(feed.name).alias("feed"), "*") for feed in MASTER_FEEDS
-    )
+
+    def labelled(feed: Feed) -> DataFrame:
+        return _scorecard(tables, feed).select(F.lit(feed.name).alias("feed"), "*")
+
+    return union_all(for_each(spark, labelled, MASTER_FEEDS))

@@ -176,6 +176,12 @@ RESULT_TABLES: dict[str, Schema] = {
         "entries": "bigint",
         "hours_worked": HOURS,
     },
+    "weekly_member_hours": {
+        "project_id": "bigint",
+        "week_start": "date",
+        "employee_id": "bigint",
+        "hours_worked": HOURS,
+    },
     "weekly_project_hours": {
         "project_id": "bigint",
         "week_start": "date",

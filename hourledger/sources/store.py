@@ -31,6 +31,7 @@ PARTITIONS = {
     "latest_timesheets": _BY_MONTH_WORKED,
     "client_accruals": _BY_MONTH,
     "daily_hours_alerts": _BY_MONTH_WORKED,
+    "weekly_member_hours": by_month_of("week_start"),
     "weekly_project_hours": by_month_of("week_start"),
 }
 

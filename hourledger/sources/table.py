@@ -85,21 +85,25 @@ class Table:
             files.make_folder(self.spark, f"{folder}/{column}={value}")
         self._publish(folder)
 
-    def upsert(self, changes: DataFrame, key: Sequence[str], keep: Column | None = None) -> None:
+    def upsert(
+        self, changes: DataFrame, key: Sequence[str], keep: Column | None = None
+    ) -> list[str]:
         """Put each row of `changes` in place of all rows with its key, in a monthly table.
 
-        A change that fails `keep` only deletes. The key must determine the month, and only months
-        that change are rewritten. `changes` is computed once; applying it twice does no harm.
+        A change that fails `keep` only deletes. The key must determine the month. Only months that
+        change are rewritten, and they are returned. `changes` is computed once, and applying it a
+        second time does no harm.
         """
         kept = F.lit(True) if keep is None else keep
         if not self._live_folders():
             self.append(changes.where(kept))
-            return
+            return [folder.rpartition("=")[2] for folder in self._live_folders()]
         changes = materialize(self._conform(changes))
         months = [row.year_month for row in changes.select("year_month").distinct().collect()]
         untouched = self.read(months).join(changes, list(key), "left_anti")
         merged = untouched.unionByName(changes.where(kept).select(*self.schema))
         self.replace_partitions(merged, months)
+        return months
 
     def prepare_append(self, rows: DataFrame, label: str) -> None:
         """Write rows that stay invisible until `publish(label)` adds them."""

@@ -51,21 +51,29 @@ def stream_weekly_project_hours(
 ) -> DataFrame:
     """Keep `weekly_project_hours`: each project's hours and exact team size per week from Monday.
 
-    A person counts when first seen in a project's week. That takes one small state row for each,
-    spread over the cluster, instead of a set of people that a busy project would let grow.
+    The stream keeps each person's hours in `weekly_member_hours`, so its state is small rows spread
+    over the cluster rather than one growing set of people per project. The months that a
+    micro-batch changes are then totalled from that table.
     """
-    key = ["project_id", "week_start"]
-    entries = read_stream(Snapshot(spark, data_dir), "stored_work", pace).withColumn(
-        "week_start", F.date_sub("work_date", F.weekday("work_date"))
-    )
-    newcomers = entries.select(*key, "employee_id").dropDuplicates()
-    weeks = (
-        entries.select(*key, "hours_worked")
-        .unionByName(newcomers, allowMissingColumns=True)
-        .groupBy(*key)
-        .agg(total_hours().alias("hours_worked"), F.count("employee_id").alias("headcount"))
+    store = Store.create(spark, store_dir)
+    members, teams = store.table("weekly_member_hours"), store.table("weekly_project_hours")
+    team = ["project_id", "week_start"]
+    member = [*team, "employee_id"]
+    hours = total_hours().alias("hours_worked")
+
+    def publish(changed: DataFrame, _epoch: int) -> None:
+        months = members.upsert(changed, member)
+        totals = members.read(months).groupBy(*team).agg(hours, F.count("*").alias("headcount"))
+        teams.replace_partitions(totals)
+
+    member_hours = (
+        read_stream(Snapshot(spark, data_dir), "stored_work", pace)
+        .withColumn("week_start", F.date_sub("work_date", F.weekday("work_date")))
+        .groupBy(*member)
+        .agg(hours)
     )
-    return keep_current(weeks, Store.create(spark, store_dir), "weekly_project_hours", key, pace)
+    run_stream(member_hours, store, "weekly_project_hours", publish, pace)
+    return teams.read()
 
 
 def stream_client_accruals(

@@ -39,15 +39,15 @@ def crash_after(monkeypatch, method: str, table: str, run) -> None:
 
 
 @pytest.mark.parametrize(
-    ("job", "source"),
+    ("job", "source", "table"),
     [
-        (stream_latest_timesheets, "work_feed"),
-        (stream_client_accruals, "stored_work"),
-        (stream_daily_hours_alerts, "stored_work"),
-        (stream_weekly_project_hours, "stored_work"),
+        (stream_latest_timesheets, "work_feed", "latest_timesheets"),
+        (stream_client_accruals, "stored_work", "client_accruals"),
+        (stream_daily_hours_alerts, "stored_work", "daily_hours_alerts"),
+        (stream_weekly_project_hours, "stored_work", "weekly_member_hours"),
     ],
 )
-def test_totals_survive_restarts_and_a_repeated_micro_batch(spark, tmp_path, store, monkeypatch, job, source):
+def test_totals_survive_restarts_and_a_repeated_micro_batch(spark, tmp_path, store, monkeypatch, job, source, table):
     tables = awkward_tables(seed=2)
     rows = tables[source]
     folder = write_snapshot(tmp_path / "input", **tables | {source: rows[::3]})
@@ -56,7 +56,6 @@ def test_totals_survive_restarts_and_a_repeated_micro_batch(spark, tmp_path, sto
     land(folder, source, 1, rows[1::3])
     land(folder, source, 2, rows[2::3])
     file_by_file = Pace(files_per_step=1)
-    table = job.__name__.removeprefix("stream_")
     crash_after(monkeypatch, "upsert", table, lambda: job(spark, folder, store.root, file_by_file))
     assert_matches_sql(job(spark, folder, store.root, file_by_file), job.__name__, folder)
 
