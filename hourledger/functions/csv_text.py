@@ -10,10 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hourledger.functions.text import empty_as_null
-
 SEPARATORS = (",", ";", "\t")
-BYTE_ORDER_MARK = "\ufeff"
 
 _QUOTED = '"[^"]*+"'
 _RECORD = rf'(?:[^"\r\n]++|{_QUOTED}|\r(?!\n)|")++'
@@ -21,19 +18,18 @@ _RECORD = rf'(?:[^"\r\n]++|{_QUOTED}|\r(?!\n)|")++'
 
 def records(file_text: Column) -> Column:
     """The file's records, header included. A quoted line break ends none; empty lines are none."""
-    text = F.regexp_replace(file_text, f"^{BYTE_ORDER_MARK}", "")
+    text = F.regexp_replace(file_text, "^\N{BOM}", "")
     return F.regexp_extract_all(text, F.lit(_RECORD), 0)
 
 
-def raw_fields(record: Column, separator: Column) -> Column:
-    """A record's fields with their quotes still on. An unknown separator is taken for a comma."""
+def fields(record: Column, separator: Column) -> Column:
+    """A record's fields without their quoting. An unknown separator is taken for a comma."""
     mark = F.when(separator.isin(*SEPARATORS), separator).otherwise(",")
     pattern = F.concat(mark, F.lit('((?:[^"'), mark, F.lit(f']++|{_QUOTED}|")*+)'))
-    around_quotes = F.regexp_extract_all(F.concat(mark, record), pattern, 1)
+    around_quotes = F.transform(F.regexp_extract_all(F.concat(mark, record), pattern, 1), _unquoted)
     return F.when(record.contains('"'), around_quotes).otherwise(F.split(record, mark))
 
 
-def field_value(raw: Column) -> Column:
-    """The text that a raw field stands for; null if it is empty, quoted or not."""
-    inside = F.replace(raw.substr(F.lit(2), F.length(raw) - 2), F.lit('""'), F.lit('"'))
-    return empty_as_null(F.when(raw.startswith('"') & raw.endswith('"'), inside).otherwise(raw))
+def _unquoted(field: Column) -> Column:
+    inside = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"') & field.endswith('"'), inside).otherwise(field)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ _ISO = rf"^{_YEAR}-[0-9]{{2}}-[0-9]{{2}}\z"
 _YEAR_FIRST = rf"^{_YEAR}[-./][0-9]{{2}}[-./][0-9]{{2}}"
 _EIGHT_DIGITS = rf"^{_YEAR}[0-9]{{4}}\z"
 _DAY_FIRST = rf"^[0-9]{{1,2}}[-./][0-9]{{1,2}}[-./]{_YEAR}\z"
+_MONTH = rf"{_YEAR}(0[1-9]|1[0-2])"
 
 # Day 0 of `unix_date`, 1 January 1970, was a Thursday.
 _DAYS_SINCE_MONDAY_AT_EPOCH = 3
@@ -36,6 +38,12 @@ def parse_date(text: Column) -> Column:
     return iso.try_cast("date")
 
 
+def parse_month(text: Column) -> Column:
+    """The first day of the month that yyyyMM text means, or null if it is unreadable."""
+    iso = F.concat_ws("-", text.substr(1, 4), text.substr(5, 2))
+    return F.when(text.rlike(rf"^{_MONTH}\z"), iso).try_cast("date")
+
+
 def midnight(day: Column) -> Column:
     """A date as a timestamp without zone, for comparing it with the time of a delivery."""
     return day.cast("timestamp_ntz")
@@ -53,7 +61,7 @@ def year_month(day: Column | str) -> Column:
 
 def checked_month(text: str) -> str:
     """The text, if it is a month written as yyyyMM; otherwise a ValueError."""
-    if not re.fullmatch(rf"{_YEAR}(0[1-9]|1[0-2])", text):
+    if not re.fullmatch(_MONTH, text):
         raise ValueError(f"a month is written yyyyMM, not {text!r}")
     return text
 
@@ -64,6 +72,15 @@ def first_day(month: str) -> Column:
     return F.expr(f"DATE '{month[:4]}-{month[4:]}-01'")
 
 
+def in_months(day: str, months: Sequence[str]) -> Column:
+    """Whether a date is in one of the yyyyMM months, in a form that lets a scan skip the others."""
+    if not months:
+        return F.lit(False)
+    # The plain range is what reaches the Parquet reader; the list makes it exact.
+    in_range = F.col(day).between(first_day(min(months)), F.last_day(first_day(max(months))))
+    return in_range & month_of(day).isin(*map(first_day, months))
+
+
 def weekdays_between(start: Column, end: Column) -> Column:
     """The number of Mondays to Fridays from `start` up to but not including `end`, at least 0."""
     return F.greatest(_weekdays_before(end) - _weekdays_before(start), F.lit(0)).cast("int")

@@ -67,4 +67,4 @@ def parse_number(text: Column, decimal_type: str, notation: str = "auto") -> Col
 
 def without_trailing_zeros(value: Column) -> Column:
     """A decimal that has decimal places as its shortest text: 120.0000 is '120', 7.50 is '7.5'."""
-    return F.regexp_replace(value.cast("string"), r"\.?0*\z", "")
+    return F.rtrim(F.rtrim(value.cast("string"), F.lit("0")), F.lit("."))

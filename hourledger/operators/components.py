@@ -14,10 +14,10 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourledger.operators.keys import join_summary
+from hourledger.operators.joins import join_lookup
 from hourledger.scratch import materialize
 
 CHUNK_EDGES = 1_000_000
@@ -83,43 +83,66 @@ def _simple(edges: DataFrame, a: str, b: str) -> DataFrame:
     return edges.where(F.col(a) != F.col(b)).select(F.col("scope").cast("bigint"), *ends).distinct()
 
 
+def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+    """The edges between the leaders of their ends."""
+    led = edges
+    for end in "ab":
+        lookup = leaders.toDF("scope", end, f"{end}_leader")
+        led = join_lookup(led, lookup, ["scope", end], spread_by=["a", "b"], like=edges)
+    return _simple(led, "a_leader", "b_leader")
+
+
+def _labels(passes: list[DataFrame]) -> DataFrame:
+    """Each node with a `label` for its component, found by walking back from the smallest graph.
+
+    A leader names a component only together with the pass in which that component was finished.
+    """
+    labels = None
+    for number, leaders in reversed(list(enumerate(passes))):
+        label = F.struct(F.lit(number).alias("last_pass"), "leader")
+        if labels is not None:
+            later = labels.toDF("scope", "leader", "label")
+            leaders = join_lookup(leaders, later, ["scope", "leader"], ["node"], "left")
+            label = F.coalesce("label", label)
+        labels = leaders.select("scope", "node", label.alias("label"))
+    return labels
+
+
 def connected_components(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> DataFrame:
     """Each `node` that has an edge to another, with the lowest node of its `component`.
 
     `edges` has the integer columns `scope`, `a` and `b`. Each scope is a graph of its own.
     """
     passes = []
-    edges = _simple(edges, "a", "b")
+    edges = materialize(_simple(edges, "a", "b"))
     for seed in count():
-        leaders = materialize(_leaders(edges, seed, chunk_edges))
-        passes.append(leaders)
-        for end in "ab":
-            edges = edges.join(leaders.toDF("scope", end, f"{end}_leader"), ["scope", end])
-        edges = materialize(_simple(edges, "a_leader", "b_leader"))
+        passes.append(materialize(_leaders(edges, seed, chunk_edges)))
+        edges = materialize(_contract(edges, passes[-1]))
         if edges.isEmpty():
             break
 
-    # Walk back from the smallest graph. A label is only unique within the pass that ended on it.
-    labels = None
-    for number, leaders in reversed(list(enumerate(passes))):
-        label = F.struct(F.lit(number).alias("last_pass"), "leader")
-        if labels is not None:
-            later = labels.toDF("scope", "leader", "label")
-            leaders, label = leaders.join(later, ["scope", "leader"], "left"), F.coalesce("label", label)
-        labels = leaders.select("scope", "node", label.alias("label"))
-
-    lowest = labels.groupBy("scope", "label").agg(F.min("node").alias("component"))
-    return join_summary(labels, lowest, ["scope", "label"]).select("scope", "node", "component")
+    labelled = materialize(_labels(passes).select("scope", "node", "label.*"))
+    label = ["scope", "last_pass", "leader"]
+    lowest = labelled.groupBy(*label).agg(F.min("node").alias("component"))
+    return join_lookup(labelled, lowest, label, ["node"]).select("scope", "node", "component")
 
 
-def linked_groups(ties: DataFrame) -> DataFrame:
+def linked_groups(ties: DataFrame, *measures: Column) -> DataFrame:
     """Group the nodes that are joined by chains of shared ties.
 
-    `ties` has an integer `scope` and `node`, and a `tie` of any type; a null tie joins nothing.
-    Its rows are returned with `group_id`, the lowest node of their group. Nodes that share a tie
-    are each linked to the lowest of them rather than to each other, so links stay linear.
+    `ties` has an integer `scope` and `node`, and a `tie` of any plain type; a null tie joins
+    nothing. Nodes that share a tie are each linked to its `hub`, the lowest of them, rather than
+    to each other, so the links stay linear.
+
+    Returns each scope and node once, with `group_id`, the lowest node of its group, and with the
+    `measures`, which aggregate the node's rows of `ties` and may use their `hub`.
     """
-    hubs = ties.groupBy("scope", "tie").agg(F.min("node").alias("b"))
-    links = join_summary(ties, hubs, ["scope", "tie"]).withColumnRenamed("node", "a")
-    grouped = ties.join(connected_components(links), ["scope", "node"], "left")
-    return grouped.withColumn("group_id", F.coalesce("component", "node")).drop("component")
+    hubs = ties.groupBy("scope", "tie").agg(F.min("node").alias("hub"))
+    links = materialize(join_lookup(ties, hubs, ["scope", "tie"], ["node"], "left").drop("tie"))
+    components = connected_components(links.withColumnsRenamed({"node": "a", "hub": "b"}))
+    nodes = links.groupBy("scope", "node").agg(F.count("*").alias("ties"), *measures)
+    return (
+        nodes.join(components, ["scope", "node"], "left")
+        .withColumn("group_id", F.coalesce("component", "node"))
+        .drop("component")
+    )

@@ -7,20 +7,24 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hourledger.operators.keys import all_present, any_of, join_summary
+from hourledger.operators.joins import join_lookup
+from hourledger.operators.keys import all_present, any_of
 from hourledger.operators.numbering import number_rows
 
 
 def names_where(conditions: Mapping[str, Column]) -> Column:
-    """An array of the names whose condition holds."""
-    return F.array_compact(F.array(*(F.when(holds, name) for name, holds in conditions.items())))
+    """An array of the names whose condition holds, with null in place of the others."""
+    return F.array(*(F.when(holds, name) for name, holds in conditions.items()))
 
 
 def null_fields(rows: DataFrame, required: Sequence[str]) -> DataFrame:
     """Each row once for every required column that is null in it, named in `column_name`."""
     nulls = {column: F.isnull(column) for column in required}
-    incomplete = rows.where(any_of(nulls.values()))
-    return incomplete.withColumn("column_name", F.explode(names_where(nulls)))
+    return (
+        rows.where(any_of(nulls.values()))
+        .withColumn("column_name", F.explode(names_where(nulls)))
+        .where(F.isnotnull("column_name"))
+    )
 
 
 def repeated_keys(rows: DataFrame, key: Sequence[str], *measures: Column) -> DataFrame:
@@ -29,11 +33,6 @@ def repeated_keys(rows: DataFrame, key: Sequence[str], *measures: Column) -> Dat
     return grouped.agg(F.count("*").alias("row_count"), *measures).where(F.col("row_count") > 1)
 
 
-def rows_with_repeated_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Every row that shares its non-null key with another."""
-    return join_summary(rows, repeated_keys(rows, key), key, "left_semi")
-
-
 def bad_primary_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Each key that has a null part or is held by several rows, with its `row_count`."""
     counted = rows.groupBy(*key).agg(F.count("*").alias("row_count"))
@@ -43,7 +42,7 @@ def bad_primary_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 def orphans(children: DataFrame, parents: DataFrame, on: Mapping[str, str]) -> DataFrame:
     """The children without a parent. `on` maps the child's key columns to the parent's."""
     known = parents.select(*(F.col(theirs).alias(ours) for ours, theirs in on.items())).distinct()
-    return join_summary(children, known, list(on), "left_anti")
+    return join_lookup(children, known, list(on), spread_by=children.columns, how="left_anti")
 
 
 def absences(
@@ -54,20 +53,20 @@ def absences(
     Members are not paired with all occasions. The occasions are numbered, and only the gaps in a
     member's own numbers are expanded, so the work follows the attendance plus the result.
     """
-    numbered = number_rows(occasions.select(occasion), [occasion], "_place")
+    numbered = number_rows(occasions.select(occasion), [], "_place")
     past_the_end = numbered.agg(F.count("*") + 1).scalar()
-    attended = attendance.where(F.isnotnull(member)).join(numbered, occasion)
+    attended = attendance.select(member, occasion).dropna()
     marks = (
-        attended.select(member, "_place")
+        join_lookup(attended, numbered, [occasion], spread_by=[member])
+        .select(member, "_place")
         .unionByName(roster.select(member, past_the_end.alias("_place")))
         .distinct()
     )
     previous = F.lag("_place", default=0).over(Window.partitionBy(member).orderBy("_place"))
     gaps = marks.select(member, (previous + 1).alias("_from"), (F.col("_place") - 1).alias("_to"))
-    missed = gaps.where(F.col("_from") <= F.col("_to"))
-    return (
-        join_summary(roster, missed, [member])
+    missed = (
+        join_lookup(roster, gaps.where("_from <= _to"), [member], spread_by=roster.columns)
         .withColumn("_place", F.explode(F.sequence("_from", "_to")))
-        .join(numbered, "_place")
-        .drop("_from", "_to", "_place")
+        .drop("_from", "_to")
     )
+    return join_lookup(missed, numbered, ["_place"], spread_by=roster.columns).drop("_place")

@@ -16,7 +16,7 @@ _WHOLE_TEXT = 0
 
 
 def _variants(texts: DataFrame, side: str) -> DataFrame:
-    """A hash for every variant, so that the shuffled rows stay narrow however long the texts are."""
+    """A hash for every variant, so that shuffled rows stay narrow however long the texts are."""
     text, place = F.col("text"), F.col("place")
     variant = F.when(place == _WHOLE_TEXT, text).otherwise(F.overlay(text, F.lit(""), place, 1))
     places = F.explode(F.sequence(F.lit(_WHOLE_TEXT), F.length(text)))

@@ -1,7 +1,10 @@
 """An ordered list of data-quality rules that accepts or rejects whole batches.
 
-Rows and batches both carry a `batch_id`. Any number of batches is judged in one plan, and all the
-rules that look at single rows share one scan.
+Rows carry a `row_id`, and both rows and batches a `batch_id`. Any number of batches is judged in
+one plan, and all the rules that look at single rows share one pass:
+
+    violations = gate.violations(gate.mark(rows), batches)
+    verdicts = gate.verdicts(violations, batches)
 """
 
 from __future__ import annotations
@@ -13,7 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourledger.functions.text import loggable
-from hourledger.operators.constraints import names_where, repeated_keys, rows_with_repeated_key
+from hourledger.operators.constraints import names_where, repeated_keys
+from hourledger.operators.joins import join_lookup
 from hourledger.operators.keys import any_of, union_all, without_keys_of
 
 
@@ -27,7 +31,10 @@ class Rule:
 
 @dataclass(frozen=True, eq=False)
 class RowRule(Rule):
-    """Broken by each row for which `broken` is true (null is not); `details` is a text array."""
+    """Broken by each row for which `broken` is true (null is not).
+
+    `details` is an array of texts to log. Its null elements are skipped.
+    """
 
     broken: Column
     details: Column
@@ -54,7 +61,8 @@ class UniqueRule(Rule):
 
     def offenders(self, rows: DataFrame) -> DataFrame:
         """All the rows whose key repeats."""
-        return rows_with_repeated_key(rows, ["batch_id", *self.key])
+        key = ["batch_id", *self.key]
+        return join_lookup(rows, repeated_keys(rows, key), key, ["row_id"], "left_semi")
 
     def find(self, rows: DataFrame, _batches: DataFrame) -> DataFrame:
         """The violations, as `batch_id` and `detail`."""
@@ -94,17 +102,35 @@ class Gate:
         """The gate made of the named rules alone."""
         return Gate([rule for rule in self.rules if rule.name in names])
 
-    def violations(self, rows: DataFrame, batches: DataFrame) -> DataFrame:
-        """Every violation of every rule: `batch_id`, `rule_order` and the array `details`."""
-        found = [self._broken_rows(rows).drop("row_id")] if self._of_kind(RowRule) else []
-        for order, rule in self._of_kind(BatchRule, UniqueRule):
-            details = F.array(loggable(F.col("detail"))).alias("details")
-            found.append(
-                rule.find(rows, batches).select(
-                    "batch_id", F.lit(order).alias("rule_order"), details
-                )
+    def mark(self, rows: DataFrame) -> DataFrame:
+        """Add the `findings` of all the row rules, which are null for a row that passes them.
+
+        Columns that only row rules read can be dropped afterwards.
+        """
+        rules = self._of_kind(RowRule)
+        if not rules:
+            return rows
+        findings = [
+            F.when(
+                rule.broken,
+                F.struct(F.lit(order).alias("rule_order"), rule.details.alias("details")),
             )
-        return union_all(found)
+            for order, rule in rules
+        ]
+        any_broken = any_of(rule.broken for _, rule in rules)
+        return rows.withColumn("findings", F.when(any_broken, F.array(*findings)))
+
+    def violations(self, marked: DataFrame, batches: DataFrame) -> DataFrame:
+        """Every violation of every rule, as `batch_id`, `row_id`, `rule_order` and `details`.
+
+        `row_id` is null unless a row rule is broken.
+        """
+        no_row = F.lit(None).cast("bigint")
+        of_groups = [
+            _as_violations(rule.find(marked, batches).withColumn("row_id", no_row), order)
+            for order, rule in self._of_kind(BatchRule, UniqueRule)
+        ]
+        return union_all([*self._findings(marked), *of_groups])
 
     def verdicts(self, violations: DataFrame, batches: DataFrame) -> DataFrame:
         """The batches with `rule_order`, `failed_rule` and `message` of their first broken rule.
@@ -112,16 +138,13 @@ class Gate:
         All three are null for a batch that passes.
         """
         first = violations.groupBy("batch_id").agg(F.min("rule_order").alias("rule_order"))
-        return batches.join(first, "batch_id", "left").withColumns(
-            {
-                "failed_rule": self._by_order([rule.name for rule in self.rules]),
-                "message": self._by_order([rule.message for rule in self.rules]),
-            }
-        )
+        message = _by_order([rule.message for rule in self.rules])
+        judged = batches.join(first, "batch_id", "left")
+        return judged.withColumns({"failed_rule": self._rule_name(), "message": message})
 
-    def scorecard(self, rows: DataFrame, batches: DataFrame) -> DataFrame:
+    def scorecard(self, violations: DataFrame, batches: DataFrame) -> DataFrame:
         """For each batch and rule, the number of violations and whether it rejects the batch."""
-        counts = self.violations(rows, batches).groupBy("batch_id", "rule_order").count()
+        counts = violations.groupBy("batch_id", "rule_order").count()
         orders = F.explode(F.sequence(F.lit(1), F.lit(len(self.rules))))
         first = F.min(F.when(F.isnotnull("count"), F.col("rule_order")))
         rejects = F.col("rule_order").eqNullSafe(first.over(Window.partitionBy("batch_id")))
@@ -131,53 +154,47 @@ class Gate:
             .select(
                 "batch_id",
                 "rule_order",
-                self._by_order([rule.name for rule in self.rules]).alias("rule_name"),
+                self._rule_name().alias("rule_name"),
                 F.coalesce("count", F.lit(0)).alias("violations"),
                 rejects.alias("rejects_batch"),
             )
         )
 
     def row_violations(self, rows: DataFrame) -> DataFrame:
-        """Each `row_id` with every rule that it breaks. Batch rules blame no row and are left out."""
-        found = []
-        if self._of_kind(RowRule):
-            detail = F.array_join("details", ", ")
-            found.append(self._broken_rows(rows).withColumn("detail", detail).drop("details"))
-        for order, rule in self._of_kind(UniqueRule):
-            found.append(
-                rule.offenders(rows).select(
-                    "batch_id",
-                    "row_id",
-                    F.lit(order).alias("rule_order"),
-                    loggable(rule.detail).alias("detail"),
-                )
-            )
-        name = self._by_order([rule.name for rule in self.rules])
-        return union_all(found).select("row_id", name.alias("rule_name"), "batch_id", "detail")
+        """Each row with every rule that it breaks. Batch rules blame no row and are left out."""
+        repeats = [
+            _as_violations(rule.offenders(rows).withColumn("detail", rule.detail), order)
+            for order, rule in self._of_kind(UniqueRule)
+        ]
+        return union_all([*self._findings(self.mark(rows)), *repeats]).select(
+            "row_id",
+            self._rule_name().alias("rule_name"),
+            "batch_id",
+            F.array_join("details", ", ").alias("detail"),
+        )
 
     def first_broken(self, *names: str) -> Column:
         """The first of the named row rules, in the order given, that a row breaks; else null."""
         rules = {rule.name: rule for _, rule in self._of_kind(RowRule)}
         return F.coalesce(*(F.when(rules[name].broken, name) for name in names))
 
-    def _broken_rows(self, rows: DataFrame) -> DataFrame:
-        rules = self._of_kind(RowRule)
-        findings = [
-            F.when(
-                rule.broken,
-                F.struct(F.lit(order).alias("rule_order"), rule.details.alias("details")),
-            )
-            for order, rule in rules
-        ]
-        return (
-            rows.where(any_of(rule.broken for _, rule in rules))
-            .select("batch_id", "row_id", F.inline(F.array(*findings)))
-            .where(F.isnotnull("rule_order"))
-        )
+    def _findings(self, marked: DataFrame) -> list[DataFrame]:
+        if not self._of_kind(RowRule):
+            return []
+        found = marked.select("batch_id", "row_id", F.inline_outer("findings"))
+        return [found.where(F.isnotnull("rule_order"))]
 
     def _of_kind(self, *kinds: type) -> list[tuple[int, Rule]]:
         return [pair for pair in enumerate(self.rules, 1) if isinstance(pair[1], kinds)]
 
-    @staticmethod
-    def _by_order(values: list[str]) -> Column:
-        return F.get(F.lit(values), F.col("rule_order") - 1)
+    def _rule_name(self) -> Column:
+        return _by_order([rule.name for rule in self.rules])
+
+
+def _as_violations(found: DataFrame, order: int) -> DataFrame:
+    details = F.array(loggable(F.col("detail"))).alias("details")
+    return found.select("batch_id", "row_id", F.lit(order).alias("rule_order"), details)
+
+
+def _by_order(values: list[str]) -> Column:
+    return F.get(F.lit(values), F.col("rule_order") - 1)

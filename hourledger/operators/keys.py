@@ -1,4 +1,4 @@
-"""Pick rows by key and join them to lookups, without ever sending a whole key to one task."""
+"""Pick and compare rows by key, without ever sending a whole key to one task."""
 
 from __future__ import annotations
 
@@ -49,20 +49,6 @@ def _one_per_key(
     return picked.select(*key, "picked.*")
 
 
-def join_summary(
-    rows: DataFrame, summary: DataFrame, key: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Join rows, among which a key may be hot, to an aggregate that has one row per key.
-
-    Adaptive execution splits a skewed partition only if both sides of the join come straight from
-    a shuffle. An aggregate on the join key would keep its partitioning and so prevent that. Its key
-    therefore goes through `greatest(key, key)`, which changes no value but makes Spark shuffle it
-    again. Spark still broadcasts the summary instead when it finds it small enough.
-    """
-    unpartitioned = summary.withColumns({name: F.greatest(name, name) for name in key})
-    return rows.join(unpartitioned, list(key), how)
-
-
 def without_keys_of(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key `others` do not have, for `rows` in which no key is hot."""
     return rows.join(others.select(*key).distinct(), list(key), "left_anti")

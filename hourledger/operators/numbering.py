@@ -8,7 +8,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourledger.operators.keys import join_summary
+from hourledger.operators.joins import join_lookup
 from hourledger.parallel import together
 from hourledger.scratch import materialize
 
@@ -42,8 +42,11 @@ def number_within(
     """Like `number_rows`, but from 1 in every group. A large group is spread over many tasks."""
     numbered = number_rows(rows, [*group, *order], name)
     firsts = numbered.groupBy(*group).agg(F.min(name).alias("_first"))
-    restarted = F.col(name) - F.col("_first") + 1
-    return join_summary(numbered, firsts, group).withColumn(name, restarted).drop("_first")
+    return (
+        join_lookup(numbered, firsts, group, spread_by=order)
+        .withColumn(name, F.col(name) - F.col("_first") + 1)
+        .drop("_first")
+    )
 
 
 def highest(rows: DataFrame, column: str) -> int:
@@ -51,7 +54,9 @@ def highest(rows: DataFrame, column: str) -> int:
     return rows.agg(F.max(column)).first()[0] or 0
 
 
-def with_new_ids(rows: DataFrame, stored: DataFrame, name: str, order: Sequence[str] = ()) -> DataFrame:
+def with_new_ids(
+    rows: DataFrame, stored: DataFrame, name: str, order: Sequence[str] = ()
+) -> DataFrame:
     """Add ids that continue without gaps from the highest one in `stored`, in ascending `order`."""
     numbered, last_id = together(
         rows.sparkSession, lambda: number_rows(rows, order, name), lambda: highest(stored, name)

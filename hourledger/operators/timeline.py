@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hourledger.functions.dates import month_of, year_month
 
 
-def months_in(rows: DataFrame, day: str) -> list[str]:
+def months_in(rows: DataFrame, day: Column | str) -> list[str]:
     """The yyyyMM months in which the dates fall: a list that the calendar keeps short."""
     months = rows.select(month_of(day).alias("month")).distinct().dropna()
     return sorted(row[0] for row in months.select(year_month("month")).collect())

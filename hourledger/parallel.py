@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import partial
 from typing import Any, TypeVar
 
@@ -19,7 +20,10 @@ Result = TypeVar("Result")
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run the actions concurrently under the caller's job group; return results in order."""
     with ThreadPoolExecutor(MAX_THREADS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
         return [future.result() for future in running]
 
 

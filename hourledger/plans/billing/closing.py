@@ -1,4 +1,4 @@
-"""Closing a month, and accounting for the hours that its invoices miss."""
+"""Closing a month, and accounting for the hours that its invoices miss or count twice."""
 
 from __future__ import annotations
 
@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourledger.feeds import TIMESHEETS
-from hourledger.functions.dates import month_of
+from hourledger.functions.dates import in_months
 from hourledger.functions.money import cents, cost, total_hours, total_money, vat_on
+from hourledger.operators.joins import join_lookup
 from hourledger.operators.keys import all_present, first_per_key, without_keys_of
 from hourledger.operators.timeline import months_in
 from hourledger.parallel import together
@@ -18,15 +19,17 @@ from hourledger.plans.billing.pay import (
     as_pay_lines,
     hours_by_line,
     priced,
+    priced_lines,
     still_running,
     with_month_text,
 )
-from hourledger.plans.ingest.loader import ingest
+from hourledger.plans.ingest.loader import load_staged, stage
 from hourledger.plans.ingest.merges import plausible_entries
-from hourledger.plans.ingest.rows import stored_beside
+from hourledger.plans.ingest.rows import due_month, stored_beside
+from hourledger.plans.ingest.working_copy import working_copy
 from hourledger.schemas import MONEY, TYPED_TABLES
 from hourledger.scratch import materialize
-from hourledger.sources.store import Store, open_tables
+from hourledger.sources.store import Store, Tables, open_tables
 
 
 def close_months(store: Store, months: Sequence[str]) -> DataFrame:
@@ -37,22 +40,26 @@ def close_months(store: Store, months: Sequence[str]) -> DataFrame:
     entries = store.table(TIMESHEETS.table).read(months)
     hours = materialize(hours_by_line(entries, F.count("batch_id").alias("entries_added")))
     lines = priced(hours, store.employees())
+    pay_lines = as_pay_lines(lines, store.projects(), like=hours)
     invoices = invoice(lines, store, carried=["entries_added"])
     together(
         store.spark,
-        lambda: store.table("pay_lines").replace_partitions(as_pay_lines(lines, store.projects()), months),
+        lambda: store.table("pay_lines").replace_partitions(pay_lines, months),
         lambda: store.table("invoices").replace_partitions(invoices, months),
     )
     return invoices
 
 
 def month_end_close(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Load the delivered timesheets, then reissue pay lines and invoices of the months they add to."""
+    """Load the delivered timesheets, then reissue pay lines and invoices of months that grew."""
     source = open_tables(spark, data_dir)
-    store = Store.create(spark, store_dir).copy_missing(source, *TYPED_TABLES)
-    logged = ingest(store, source.batches(), {TIMESHEETS: source.feed(TIMESHEETS)})
-    loaded = store.table(TIMESHEETS.table).read().join(logged, "batch_id", "left_semi")
-    invoices = close_months(store, months_in(loaded, "work_date"))
+    incoming = {TIMESHEETS: source.feed(TIMESHEETS)}
+    store, _ = working_copy(
+        source, TYPED_TABLES, store_dir, lambda store: stage(store, source.batches(), incoming)
+    )
+    fruitful = load_staged(store, [TIMESHEETS]).where(F.col("rows_added") > 0)
+    months = months_in(store.batches().join(fruitful, "batch_id", "left_semi"), due_month())
+    invoices = close_months(store, months)
     return invoices.select("year_month", "client_id", "entries_added", "amount", "vat", "total")
 
 
@@ -63,25 +70,43 @@ def billing_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     project or client is not stored.
     """
     tables = open_tables(spark, data_dir)
-    has_rate = F.isnotnull("salary_per_hour")
-    projects = (
-        hours_by_line(tables.work())
-        .join(tables.employees(), "employee_id", "left")
-        .groupBy("month", "project_id", has_rate.alias("has_employee"))
+    projects = join_lookup(
+        tables.projects(), tables.clients(), ["client_id"], spread_by=["project_id"], how="left"
+    )
+    totals = (
+        priced_lines(tables.work(), tables.employees(), how="left")
+        .groupBy("month", "project_id", F.isnotnull("salary_per_hour").alias("has_employee"))
         .agg(total_hours().alias("hours_worked"), F.sum(cost()).alias("cost"))
-        .join(tables.projects(), "project_id", "left")
-        .join(tables.clients(), "client_id", "left")
+        .join(projects, "project_id", "left")
     )
     linked = F.col("has_employee") & all_present(["end_date", "vat_rate_percent"])
     dropped = linked & ~still_running()
     hours = F.col("hours_worked")
-    return with_month_text(projects).groupBy("year_month").agg(
-        total_hours().alias("recorded_hours"),
-        total_hours(F.when(linked & still_running(), hours)).alias("billed_hours"),
-        total_hours(F.when(dropped, hours)).alias("dropped_hours"),
-        total_hours(F.when(~linked, hours)).alias("orphaned_hours"),
-        total_money(F.when(dropped, F.col("cost"))).alias("dropped_cost"),
-        F.count_if(dropped).alias("dropped_projects"),
+    return (
+        with_month_text(totals)
+        .groupBy("year_month")
+        .agg(
+            total_hours().alias("recorded_hours"),
+            total_hours(F.when(linked & still_running(), hours)).alias("billed_hours"),
+            total_hours(F.when(dropped, hours)).alias("dropped_hours"),
+            total_hours(F.when(~linked, hours)).alias("orphaned_hours"),
+            total_money(F.when(dropped, F.col("cost"))).alias("dropped_cost"),
+            F.count_if(dropped).alias("dropped_projects"),
+        )
+    )
+
+
+def amended_invoices(entries: DataFrame, tables: Tables, like: DataFrame) -> DataFrame:
+    """The invoices that change if entries billed with `old_hours` should have `hours_worked`."""
+    hours = hours_by_line(entries, total_hours("old_hours").alias("old_hours"))
+    amounts = {"old_amount": cents(cost("old_hours")), "new_amount": F.col("gross")}
+    lines = priced(hours, tables.employees(), like=like).withColumns(amounts)
+    items = sum_by_project(lines, tables.projects(), list(amounts))
+    vat_change = (vat_on("new_amount") - vat_on("old_amount")).cast(MONEY)
+    return (
+        sum_by_client(items, tables.clients(), list(amounts))
+        .where(F.col("old_amount") != F.col("new_amount"))
+        .select("year_month", "client_id", *amounts, vat_change.alias("vat_change"))
     )
 
 
@@ -89,25 +114,23 @@ def invoice_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late timesheets would change the amount and VAT of invoices for months already billed."""
     tables = open_tables(spark, data_dir)
     key = TIMESHEETS.load_key
-    month = month_of("work_date").alias("month")
-    billed_months = tables.work().select(month).distinct()
-    for_billed = plausible_entries(tables).where(month_of("work_date").isin(billed_months))
-    candidates = materialize(first_per_key(for_billed, key))
+    is_billed = in_months("work_date", months_in(tables.work(), "work_date"))
+    candidates = materialize(first_per_key(plausible_entries(tables).where(is_billed), key))
     stored = stored_beside(candidates, TIMESHEETS, tables)
     entries = stored.withColumn("old_hours", F.col("hours_worked")).unionByName(
         without_keys_of(candidates, stored, key), allowMissingColumns=True
     )
+    return amended_invoices(entries, tables, like=stored)
 
-    amounts = {"old_amount": cents(cost("old_hours")), "new_amount": cents(cost())}
-    lines = (
-        hours_by_line(entries, total_hours("old_hours").alias("old_hours"))
-        .join(tables.employees(), "employee_id")
-        .withColumns(amounts)
-    )
-    items = sum_by_project(lines, tables.projects(), list(amounts))
-    vat_change = (vat_on("new_amount") - vat_on("old_amount")).cast(MONEY)
-    return (
-        sum_by_client(items, tables.clients(), list(amounts))
-        .where(F.col("old_amount") != F.col("new_amount"))
-        .select("year_month", "client_id", *amounts, vat_change.alias("vat_change"))
+
+def double_billing_credits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How invoices would change if an entry that was loaded several times were billed only once.
+
+    Of the entries for one employee, day and project, the one with the lowest id is kept.
+    """
+    tables = open_tables(spark, data_dir)
+    work = tables.work()
+    entries = work.groupBy(*TIMESHEETS.load_key).agg(
+        total_hours().alias("old_hours"), F.min_by("hours_worked", "work_id").alias("hours_worked")
     )
+    return amended_invoices(entries, tables, like=work)

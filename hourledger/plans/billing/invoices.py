@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from hourledger.functions.money import total_money, vat_on
 from hourledger.operators.numbering import number_within
-from hourledger.plans.billing.pay import hours_by_line, on_running_projects, priced, with_month_text
+from hourledger.plans.billing.pay import priced_lines, still_running, with_month_text
+from hourledger.schemas import MONEY
 from hourledger.sources.store import Store, Tables, open_tables
 
 _BILLED = ("hours_worked", "amount")
@@ -26,7 +27,7 @@ def _sums(rows: DataFrame, names: Sequence[str]) -> list[Column]:
 def sum_by_project(lines: DataFrame, projects: DataFrame, sums: Sequence[str]) -> DataFrame:
     """The named columns summed per month and running project, with the project's fields."""
     totals = lines.groupBy("month", "project_id").agg(*_sums(lines, sums))
-    return on_running_projects(totals, projects)
+    return totals.join(projects, "project_id").where(still_running())
 
 
 def sum_by_client(
@@ -49,12 +50,15 @@ def invoice(
     return (
         sum_by_client(items, tables.clients(), sums, *measures)
         .withColumn("vat", vat_on("amount"))
-        .withColumn("total", (F.col("amount") + F.col("vat")).cast(items.schema["amount"].dataType))
+        .withColumn("total", (F.col("amount") + F.col("vat")).cast(MONEY))
     )
 
 
-def _priced_lines(tables: Tables, months: Sequence[str] | None = None) -> DataFrame:
-    return priced(hours_by_line(tables.work(months)), tables.employees())
+def invoices_of(
+    tables: Tables, *measures: Column, months: Sequence[str] | None = None
+) -> DataFrame:
+    """The invoices for the stored entries of the given yyyyMM months, or of all."""
+    return invoice(priced_lines(tables.work(months), tables.employees()), tables, *measures)
 
 
 def monthly_invoices(
@@ -63,10 +67,10 @@ def monthly_invoices(
     months: Sequence[str] | None = None,
     store_dir: str | None = None,
 ) -> DataFrame:
-    """Issue the invoices of the given yyyyMM months, or of all, replacing only those in `invoices`."""
+    """Issue the invoices of the given yyyyMM months, or of all; other months' stay as they are."""
     tables = open_tables(spark, data_dir)
     issued = Store.create(spark, store_dir).table("invoices")
-    issued.replace_partitions(invoice(_priced_lines(tables, months), tables), months or ())
+    issued.replace_partitions(invoices_of(tables, months=months), months or ())
     return issued.read(months)
 
 
@@ -81,7 +85,7 @@ def itemised_invoices(
     item = F.struct("project_id", "project_name", *_BILLED)
     items = F.sort_array(F.collect_list(item)).alias("invoice_items")
     issued = Store.create(spark, store_dir).table("itemised_invoices")
-    unnumbered = invoice(_priced_lines(tables, months), tables, items).select(
+    unnumbered = invoices_of(tables, items, months=months).select(
         *(name for name in issued.schema if name != "invoice_no")
     )
     numbered = number_within(unnumbered, ["year_month"], ["client_id"], "invoice_no")
@@ -91,9 +95,8 @@ def itemised_invoices(
 
 def vat_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of invoices, their amount and their VAT as issued, per quarter and VAT rate."""
-    tables = open_tables(spark, data_dir)
     return (
-        invoice(_priced_lines(tables), tables)
+        invoices_of(open_tables(spark, data_dir))
         .groupBy(F.trunc("month", "quarter").alias("quarter_start"), "vat_rate_percent")
         .agg(
             F.count("*").alias("invoices"),
@@ -108,8 +111,7 @@ def top_clients(spark: SparkSession, data_dir: str, places: int = 10) -> DataFra
 
     Spark applies the limit in every task before the shuffle, so a month is never sorted as a whole.
     """
-    tables = open_tables(spark, data_dir)
-    invoices = invoice(_priced_lines(tables), tables)
+    invoices = invoices_of(open_tables(spark, data_dir))
     by_amount = Window.partitionBy("year_month").orderBy(F.desc("amount"), "client_id")
     month_totals = invoices.groupBy("year_month").agg(F.sum("amount").alias("month_amount"))
     share = F.try_divide(F.col("amount").cast("double"), F.col("month_amount").cast("double"))
@@ -117,5 +119,6 @@ def top_clients(spark: SparkSession, data_dir: str, places: int = 10) -> DataFra
         invoices.withColumn("place", F.row_number().over(by_amount))
         .where(F.col("place") <= places)
         .join(month_totals, "year_month")
-        .select("year_month", "place", "client_id", "client_name", "amount", share.alias("amount_share"))
+        .withColumn("amount_share", share)
+        .select("year_month", "place", "client_id", "client_name", "amount", "amount_share")
     )

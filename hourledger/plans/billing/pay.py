@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from hourledger.functions.dates import month_of, year_month
 from hourledger.functions.money import NET_FACTOR, gross_and_net, total_hours
+from hourledger.operators.joins import join_lookup
+from hourledger.plans.sheets import as_hours, month_sheets
 from hourledger.schemas import MONEY, RESULT_TABLES
 from hourledger.sources.store import open_tables
 
@@ -23,9 +25,22 @@ def hours_by_line(work: DataFrame, *measures: Column) -> DataFrame:
     return work.groupBy(*line).agg(total_hours().alias("hours_worked"), *measures)
 
 
-def priced(hours: DataFrame, employees: DataFrame, net_factor: Decimal = NET_FACTOR) -> DataFrame:
-    """Add the employee's fields and `gross` and `net` pay. Hours of unknown people are left out."""
-    return hours.join(employees, "employee_id").withColumns(gross_and_net(net_factor))
+def priced(
+    hours: DataFrame, employees: DataFrame, how: str = "inner", like: DataFrame | None = None
+) -> DataFrame:
+    """Add the employee's fields and `gross` and `net` pay to lines; see `join_lookup` for `like`.
+
+    By default the hours of unknown people are left out.
+    """
+    staffed = join_lookup(hours, employees, ["employee_id"], ["month", "project_id"], how, like)
+    return staffed.withColumns(gross_and_net())
+
+
+def priced_lines(
+    work: DataFrame, employees: DataFrame, *measures: Column, how: str = "inner"
+) -> DataFrame:
+    """The entries summed into lines, with further `measures`, and priced."""
+    return priced(hours_by_line(work, *measures), employees, how, like=work)
 
 
 def still_running() -> Column:
@@ -33,26 +48,23 @@ def still_running() -> Column:
     return F.col("end_date") >= F.col("month")
 
 
-def on_running_projects(rows: DataFrame, projects: DataFrame) -> DataFrame:
-    """Add the project's fields, leaving out unknown projects and those that ended before `month`."""
-    return rows.join(projects, "project_id").where(still_running())
-
-
 def with_month_text(rows: DataFrame) -> DataFrame:
     """Add `month` as the yyyyMM text `year_month`."""
     return rows.withColumn("year_month", year_month("month"))
 
 
-def as_pay_lines(lines: DataFrame, projects: DataFrame) -> DataFrame:
-    """Priced lines as reports show them."""
-    return with_month_text(on_running_projects(lines, projects)).select(*RESULT_TABLES["pay_lines"])
+def as_pay_lines(lines: DataFrame, projects: DataFrame, like: DataFrame) -> DataFrame:
+    """Priced lines as reports show them: without unknown projects and those that have ended."""
+    named = join_lookup(lines, projects, ["project_id"], ["month", "employee_id"], like=like)
+    return with_month_text(named.where(still_running())).select(*RESULT_TABLES["pay_lines"])
 
 
 def payroll(
     work: DataFrame, employees: DataFrame, projects: DataFrame, net_factor: Decimal = NET_FACTOR
 ) -> DataFrame:
     """The pay lines of the given entries."""
-    return as_pay_lines(priced(hours_by_line(work), employees, net_factor), projects)
+    lines = priced_lines(work, employees).withColumns(gross_and_net(net_factor))
+    return as_pay_lines(lines, projects, like=work)
 
 
 def monthly_payroll(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,27 +73,21 @@ def monthly_payroll(spark: SparkSession, data_dir: str) -> DataFrame:
     return payroll(tables.work(), tables.employees(), tables.projects())
 
 
-def hours_by_day(work: DataFrame) -> DataFrame:
-    """Hours per employee and day, over all projects."""
-    return work.groupBy("employee_id", "work_date").agg(total_hours().alias("hours_worked"))
-
-
 def payslips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each employee's days, hours and pay per month, and the year's gross so far.
 
     People are paid for all their work, so unlike the report this includes ended projects.
     """
     tables = open_tables(spark, data_dir)
-    months = (
-        hours_by_day(tables.work())
-        .groupBy("employee_id", month_of("work_date").alias("month"))
-        .agg(
-            F.count_if(F.col("hours_worked") > 0).cast("int").alias("days_worked"),
-            total_hours().alias("hours_worked"),
-        )
+    months = month_sheets(tables.work()).select(
+        "employee_id",
+        "month",
+        F.size(F.filter("by_day", lambda ticks: ticks > 0)).alias("days_worked"),
+        as_hours(F.col("ticks")).alias("hours_worked"),
     )
+    paid = months.join(tables.employees(), "employee_id").withColumns(gross_and_net())
     year_so_far = Window.partitionBy("employee_id", F.year("month")).orderBy("month")
-    return with_month_text(priced(months, tables.employees())).select(
+    return with_month_text(paid).select(
         "employee_id",
         "year_month",
         "days_worked",

@@ -2,21 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from typing import TypeVar
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourledger.feeds import CLIENTS, EMPLOYEES, PROJECTS, TIMESHEETS, Feed
-from hourledger.operators.keys import ARRIVAL_ORDER, first_per_key, join_summary, without_keys_of
-from hourledger.operators.numbering import with_new_ids
-from hourledger.parallel import together
-from hourledger.plans.ingest.policy import Policy
-from hourledger.plans.ingest.rows import resolved, storable, stored_beside, usable_rows, with_batch
+from hourledger.functions.money import cost, total_hours, total_money
+from hourledger.operators.joins import join_lookup
+from hourledger.operators.keys import ARRIVAL_ORDER, first_per_key, without_keys_of
+from hourledger.plans.ingest.decision import decide
+from hourledger.plans.ingest.policy import HOURS_IN_A_DAY, Policy
+from hourledger.plans.ingest.rows import (
+    join_batches,
+    resolved,
+    storable,
+    stored_beside,
+    usable_rows,
+    with_batch,
+)
 from hourledger.plans.ingest.rules import timesheet_gate
+from hourledger.plans.ingest.working_copy import working_copy
 from hourledger.scratch import materialize
-from hourledger.sources.store import Store, Tables, open_tables
+from hourledger.sources.store import Tables, open_tables
 
 # Why a timesheet row is set aside; the first that applies counts.
 QUARANTINE_REASONS = (
@@ -29,24 +35,13 @@ QUARANTINE_REASONS = (
     "excess_hours",
 )
 
-Prepared = TypeVar("Prepared")
-
-
-def while_copying(
-    source: Tables, feed: Feed, store_dir: str | None, prepare: Callable[[], Prepared]
-) -> tuple[Store, Prepared]:
-    """The working store with its copy of the feed's table, and what `prepare` made meanwhile."""
-    store = Store.create(source.spark, store_dir)
-    _, prepared = together(source.spark, lambda: store.copy_missing(source, feed.table), prepare)
-    return store, prepared
-
 
 def unstored_rows(rows: DataFrame, stored: DataFrame, feed: Feed) -> DataFrame:
     """For each load key that `stored` lacks, all its rows in the first batch that has any."""
     key = feed.load_key
     first_batches = rows.groupBy(*key).agg(F.min("batch_id").alias("batch_id"))
     wanted = without_keys_of(first_batches, stored, key)
-    return join_summary(rows, wanted, [*key, "batch_id"], "left_semi")
+    return join_lookup(rows, wanted, [*key, "batch_id"], spread_by=["row_id"], how="left_semi")
 
 
 def backfill(source: Tables, feed: Feed, store_dir: str | None = None) -> DataFrame:
@@ -55,14 +50,14 @@ def backfill(source: Tables, feed: Feed, store_dir: str | None = None) -> DataFr
     Ids follow the load key, so they do not depend on how the input is ordered or divided. Equal
     rows are stored once, except timesheet entries, each of which counts.
     """
-    store, usable = while_copying(
-        source, feed, store_dir, lambda: materialize(usable_rows(source, feed))
+    store, usable = working_copy(
+        source, [feed.table], store_dir, lambda _: materialize(usable_rows(source, feed))
     )
     missing = unstored_rows(usable, stored_beside(usable, feed, store), feed)
     if feed is not TIMESHEETS:
         values = [name for name in missing.columns if name != "row_id"]
         missing = missing.groupBy(*values).agg(F.min("row_id").alias("row_id"))
-    added = with_new_ids(missing, store.read(feed.table), feed.id, [*feed.load_key, "row_id"])
+    added = store.with_ids(feed, missing, order=[*feed.load_key, "row_id"])
     store.table(feed.table).append(added)
     return added
 
@@ -74,7 +69,9 @@ def backfill_clients(spark: SparkSession, data_dir: str, store_dir: str | None =
     )
 
 
-def backfill_projects(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def backfill_projects(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Append and return every readable project of a stored client that is not stored itself."""
     return backfill(open_tables(spark, data_dir), PROJECTS, store_dir).select(
         "batch_id", *PROJECTS.load_key, "start_date", "end_date", "description"
@@ -123,11 +120,11 @@ def quarantine_timesheets(
         .withColumn("raw", F.when(F.isnotnull("reason"), F.col("raw")))
         .select(*ARRIVAL_ORDER, *key, "hours_worked", "reason", "raw")
     )
-    store, judged = while_copying(source, feed, store_dir, lambda: materialize(judged))
+    store, judged = working_copy(source, [feed.table], store_dir, lambda _: materialize(judged))
 
     sound = storable(judged.where(F.isnull("reason")), feed)
     new_rows = without_keys_of(first_per_key(sound, key), stored_beside(sound, feed, store), key)
-    added = with_new_ids(new_rows, store.work(), feed.id)
+    added = store.with_ids(feed, new_rows)
     set_aside = (
         judged.where(F.isnotnull("reason"))
         .join(store.read("quarantined_work"), list(ARRIVAL_ORDER), "left_anti")
@@ -138,3 +135,33 @@ def quarantine_timesheets(
     outcome = F.coalesce("reason", F.when(F.isnull("work_id"), "known").otherwise("added"))
     traced = judged.join(added.select(*ARRIVAL_ORDER, "work_id"), list(ARRIVAL_ORDER), "left")
     return traced.select("row_id", "batch_id", outcome.alias("outcome"))
+
+
+def held_back_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each rejected timesheet batch keeps out of the store: the batches worth chasing first.
+
+    An entry is held back if it could be stored and claims no more than a day has, yet is neither
+    stored nor in an accepted batch. It counts once, as it was first sent.
+    """
+    tables = open_tables(spark, data_dir)
+    feed, key = TIMESHEETS, TIMESHEETS.load_key
+    decision = decide(feed, tables.feed(feed), tables.batches(), tables.read)
+    verdicts = decision.verdicts.select("batch_id", F.isnotnull("failed_rule").alias("rejected"))
+    plausible = storable(decision.rows, feed).where(F.col("hours_worked") <= HOURS_IN_A_DAY)
+    best = first_per_key(join_batches(plausible, verdicts), key, ["rejected", *ARRIVAL_ORDER])
+    by_person = (
+        without_keys_of(best.where("rejected"), stored_beside(plausible, feed, tables), key)
+        .groupBy("batch_id", "employee_id")
+        .agg(F.count("*").alias("entries"), total_hours().alias("hours_worked"))
+    )
+    by_batch = (
+        by_person.join(tables.employees(), "employee_id")
+        .groupBy("batch_id")
+        .agg(
+            F.count("*").alias("employees"),
+            F.sum("entries").alias("entries"),
+            total_hours().alias("hours_worked"),
+            total_money(cost()).alias("labour_cost"),
+        )
+    )
+    return decision.rejected.select("batch_id", "failed_rule").join(by_batch, "batch_id")

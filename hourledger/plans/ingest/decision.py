@@ -15,10 +15,20 @@ from pyspark.sql import functions as F
 from hourledger.feeds import ALL_FEEDS, CLIENTS, EMPLOYEES, PROJECTS, TIMESHEETS, Feed
 from hourledger.functions.money import total_hours
 from hourledger.operators.gate import Gate
+from hourledger.operators.joins import join_lookup
 from hourledger.operators.keys import all_present, first_per_key, without_keys_of
 from hourledger.plans.ingest.messages import ERROR_PREFIX, LOADED
 from hourledger.plans.ingest.policy import DEFAULT_POLICY, Policy
-from hourledger.plans.ingest.rows import ReadTable, resolved, storable, stored_beside, with_batch
+from hourledger.plans.ingest.rows import (
+    ReadTable,
+    due_month,
+    join_batches,
+    resolved,
+    storable,
+    stored_beside,
+    text_name,
+    with_batch,
+)
 from hourledger.plans.ingest.rules import file_rules, gate_for
 from hourledger.scratch import materialize
 from hourledger.sources.deliveries import as_staging_rows
@@ -54,23 +64,30 @@ class Decision:
 
     def new_rows(self, tables: Tables) -> DataFrame:
         """The rows to append, still without ids, each with the `detail` that logs it."""
-        passed = self.rows.join(self.accepted, "batch_id", "left_semi")
+        passed = join_batches(self.rows, self.accepted, "left_semi")
         candidates = storable(passed, self.feed, self._load_detail().alias("detail"))
-        stored = stored_beside(candidates, self.feed, tables)
-        key = self.feed.load_key
-        return without_keys_of(first_per_key(candidates, key), stored, key)
+        # An accepted batch holds a key only once, and timesheets only of the month that is due.
+        due = self.accepted.select(due_month().alias("work_date"))
+        firsts = first_per_key(candidates, self.feed.load_key, order=["batch_id"])
+        return without_keys_of(firsts, stored_beside(due, self.feed, tables), self.feed.load_key)
 
     def error_logs(self) -> dict[str, DataFrame]:
         """A header for each rejected batch, and the details of the rule that rejected it."""
         description = F.concat(F.lit(ERROR_PREFIX.format(feed=self.feed.name)), "message")
-        details = self.violations.join(self.rejected, ["batch_id", "rule_order"])
+        decisive = join_lookup(
+            self.violations, self.rejected, ["batch_id", "rule_order"], ["row_id", "details"]
+        )
+        details = decisive.select("log_id", "row_id", F.explode("details").alias("detail"))
         return {
             "error_log": self._headers(self.rejected).withColumn("description", description),
-            "error_details": details.select("log_id", F.explode("details").alias("detail")),
+            "error_details": details.where(F.isnotnull("detail")),
         }
 
     def load_logs(self, added: DataFrame) -> dict[str, DataFrame]:
-        """A header for each accepted batch, and a detail for each row of `added`."""
+        """A header for each accepted batch, and a detail for each row of `added`.
+
+        A detail's `stored_id` is the id that its row was given, if it has one.
+        """
         hours = F.col("hours_worked") if self.feed is TIMESHEETS else F.lit(0)
         totals = added.groupBy("batch_id").agg(
             F.count("*").alias("rows_added"),
@@ -83,14 +100,16 @@ class Decision:
             .fillna(0, ["rows_added", "hours_added", "counted"])
         )
         description = F.concat(F.lit(LOADED[self.feed.name]), F.col("counted").cast("string"))
-        details = added.join(self.accepted, "batch_id")
+        stored_id = F.col(self.feed.id) if self.feed.id in added.columns else F.lit(None)
+        details = join_batches(added, self.accepted).withColumn("stored_id", stored_id)
         return {
             "load_log": headers.withColumn("description", description),
-            "load_details": details.select("log_id", "row_id", "detail"),
+            "load_details": details.select("log_id", "row_id", "stored_id", "detail"),
         }
 
     def _headers(self, batches: DataFrame) -> DataFrame:
-        return batches.withColumns({"feed": F.lit(self.feed.name), "logged_at": F.col("received_at")})
+        named = batches.withColumn("feed", F.lit(self.feed.name))
+        return named.withColumnRenamed("received_at", "logged_at")
 
     def _load_detail(self) -> Column:
         if self.feed is TIMESHEETS:
@@ -98,6 +117,20 @@ class Decision:
         return F.col(_COUNTED[self.feed])
 
 
+def examine(
+    gate: Gate,
+    feed: Feed,
+    raw_rows: DataFrame,
+    batches: DataFrame,
+    read_table: ReadTable,
+    policy: Policy = DEFAULT_POLICY,
+) -> DataFrame:
+    """The rows of `batches`, parsed, resolved and marked by the gate's row rules, once for all."""
+    marked = gate.mark(resolved(with_batch(raw_rows, batches), feed, read_table, policy))
+    number_texts = (text_name(feed, column) for column in feed.numbers)
+    return materialize(marked.drop("received_at", "due_month", "defect_text", *number_texts))
+
+
 def decide(
     feed: Feed,
     raw_rows: DataFrame,
@@ -111,9 +144,8 @@ def decide(
     Each batch gets a `log_id` above `last_log_id`. The feeds take turns in the id space, so
     several can be decided side by side.
     """
-    staged = with_batch(as_staging_rows(raw_rows, feed), batches)
-    rows = materialize(resolved(staged, feed, read_table, policy))
     gate = Gate([*file_rules(feed), *gate_for(feed, read_table, policy).rules])
+    rows = examine(gate, feed, as_staging_rows(raw_rows, feed), batches, read_table, policy)
     violations = materialize(gate.violations(rows, batches))
     sizes = rows.groupBy("batch_id").agg(
         F.count_if(~F.col("defect").eqNullSafe("bad_header")).alias("rows_staged"),

@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 
 from hourledger.feeds import ALL_FEEDS, MASTER_FEEDS, Feed
 from hourledger.operators.keys import ARRIVAL_ORDER, union_all
-from hourledger.operators.numbering import highest, with_new_ids
+from hourledger.operators.numbering import highest
 from hourledger.parallel import for_each
 from hourledger.plans.ingest.decision import decide
 from hourledger.plans.ingest.policy import DEFAULT_POLICY, Policy
-from hourledger.schemas import BATCHES
+from hourledger.schemas import BATCHES, DELIVERED, STAGED_BATCHES, UPLOADED
+from hourledger.scratch import short_lived
 from hourledger.sources.deliveries import (
     COMMA_SEPARATED,
     CsvFormat,
@@ -32,6 +33,9 @@ from hourledger.sources.uploads import read_uploads
 
 ACCEPTED, REJECTED = 0, 1
 
+# What identifies a batch in the logs of a feed.
+BATCH_KEY = ["channel", "batch_id"]
+
 
 def _utc_now() -> datetime:
     return datetime.now(UTC).replace(tzinfo=None)
@@ -67,11 +71,14 @@ def outcomes(store: Store) -> DataFrame:
 
 def stage(store: Store, batches: DataFrame, incoming: Mapping[Feed, DataFrame]) -> None:
     """Replace the staged batches, and the staging table of each incoming feed."""
+    if "channel" not in batches.columns:
+        batches = batches.withColumn("channel", F.lit(DELIVERED))
     staged = {feed.staging: as_staging_rows(rows, feed) for feed, rows in incoming.items()}
     staged["staged_batches"] = batches
     for_each(store.spark, lambda name: store.table(name).replace(staged[name]), staged)
 
 
+@short_lived()
 def prepare_load(store: Store, feeds: Sequence[Feed], policy: Policy = DEFAULT_POLICY) -> str:
     """Judge the staged batches and write their new rows and logs, unpublished; return the label.
 
@@ -86,29 +93,38 @@ def prepare_load(store: Store, feeds: Sequence[Feed], policy: Policy = DEFAULT_P
     logs = defaultdict(list)
 
     def read_with_added(name: str) -> DataFrame:
-        stored = store.read(name)
-        return stored.unionByName(added[name], allowMissingColumns=True) if name in added else stored
+        if name in added:
+            return store.read(name).unionByName(added[name], allowMissingColumns=True)
+        return store.read(name)
 
     running = store.batches()
     for feed in sorted(feeds, key=ALL_FEEDS.index):
         logged = history.where(F.col("feed") == feed.name)
-        undecided = running.join(logged, "batch_id", "left_anti")
+        undecided = running.join(logged, BATCH_KEY, "left_anti")
+        running = running.join(logged.where(F.col("status") == ACCEPTED), BATCH_KEY, "left_semi")
+        if undecided.isEmpty():
+            continue
         rows = store.read(feed.staging)
         decision = decide(feed, rows, undecided, read_with_added, policy, last_log_id)
+        running = running.unionByName(decision.accepted.select(*STAGED_BATCHES))
 
         # A name stands for its lowest id, so ids that are looked up must rise with arrival.
         order = ARRIVAL_ORDER if feed in MASTER_FEEDS else ()
-        new_rows = decision.new_rows(store)
-        added[feed.table] = with_new_ids(new_rows, store.read(feed.table), feed.id, order)
+        added[feed.table] = store.with_ids(feed, decision.new_rows(store), order)
         for name, lines in (decision.error_logs() | decision.load_logs(added[feed.table])).items():
             logs[name].append(lines)
 
-        loaded_before = running.join(logged.where(F.col("status") == ACCEPTED), "batch_id", "semi")
-        running = decision.accepted.select(*BATCHES).unionByName(loaded_before)
-
     return store.prepare(added | {name: union_all(parts) for name, parts in logs.items()})
 
 
+def load_staged(store: Store, feeds: Sequence[Feed], policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Load what is staged of these feeds; return the log headers of the staged batches."""
+    prepare_load(store, feeds, policy)
+    store.finish_prepared()
+    of_feeds = outcomes(store).where(F.col("feed").isin(*(feed.name for feed in feeds)))
+    return of_feeds.join(store.batches(), BATCH_KEY, "left_semi")
+
+
 def ingest(
     store: Store,
     batches: DataFrame,
@@ -117,10 +133,7 @@ def ingest(
 ) -> DataFrame:
     """Load raw rows of any number of batches and feeds; return the log headers of those batches."""
     stage(store, batches, incoming)
-    prepare_load(store, list(incoming), policy)
-    store.finish_prepared()
-    of_feeds = outcomes(store).where(F.col("feed").isin(*(feed.name for feed in incoming)))
-    return of_feeds.join(store.batches(), "batch_id", "left_semi")
+    return load_staged(store, list(incoming), policy)
 
 
 def load_directory(
@@ -139,7 +152,8 @@ def load_directory(
     receipt = receipt or Receipt()
     if receipt.batch_id is None:
         store.finish_prepared()
-        receipt = replace(receipt, batch_id=highest(outcomes(store), "batch_id") + 1)
+        delivered = outcomes(store).where(F.col("channel") == DELIVERED)
+        receipt = replace(receipt, batch_id=highest(delivered, "batch_id") + 1)
     batch = literal_rows(spark, [astuple(receipt)], BATCHES)
     incoming = {
         feed: read_delivery(spark, directory, feed, receipt.batch_id, csv_format) for feed in feeds
@@ -175,5 +189,6 @@ def load_uploads(
         F.lit(receipt.work_month).alias("work_month"),
         F.lit(receipt.username).alias("username"),
         F.lit(receipt.hostname).alias("hostname"),
+        F.lit(UPLOADED).alias("channel"),
     )
     return ingest(store, batches, {feed: read_uploads(uploads, feed)}, policy)

@@ -12,17 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourledger.feeds import ALL_FEEDS, MASTER_FEEDS, TIMESHEETS, Feed
+from hourledger.operators.joins import join_lookup
 from hourledger.operators.keys import union_all
 from hourledger.operators.numbering import highest
 from hourledger.parallel import for_each
 from hourledger.plans.ingest.decision import Decision, decide
-from hourledger.plans.ingest.loader import outcomes
-from hourledger.scratch import materialize
+from hourledger.plans.ingest.loader import BATCH_KEY, outcomes
+from hourledger.scratch import materialize, short_lived
 from hourledger.sources.store import Store, Tables, open_tables
 
 _HEADER = ("batch_id", "log_id", "description", "logged_at", "username", "hostname")
 
 
+@short_lived()
 def _write_logs(
     source: Tables,
     feeds: Sequence[Feed],
@@ -30,27 +32,31 @@ def _write_logs(
     logs_of: Callable[[Decision], dict[str, DataFrame]],
 ) -> Store:
     store = Store.create(source.spark, store_dir)
-    store.finish_prepared()
     history = outcomes(store)
     last_log_id = highest(history, "log_id")
 
     def logs_for(feed: Feed) -> dict[str, DataFrame]:
         logged = history.where(F.col("feed") == feed.name)
-        batches = source.batches().join(logged, "batch_id", "left_anti")
-        return logs_of(decide(feed, source.feed(feed), batches, source.read, last_log_id=last_log_id))
+        rows, batches = source.feed(feed), source.batches().join(logged, BATCH_KEY, "left_anti")
+        return logs_of(decide(feed, rows, batches, source.read, last_log_id=last_log_id))
 
     by_feed = for_each(source.spark, logs_for, feeds)
     store.append_all({name: union_all(logs[name] for logs in by_feed) for name in by_feed[0]})
     return store
 
 
+def with_headers(details: DataFrame, headers: DataFrame) -> DataFrame:
+    """The details of a log that belong to `headers`, each beside its header."""
+    return join_lookup(details, headers, ["log_id"], spread_by=["row_id", "detail"])
+
+
 def _log_errors(
     source: Tables, feeds: Sequence[Feed], store_dir: str | None
 ) -> tuple[DataFrame, DataFrame]:
     """The written headers of these feeds' rejected batches, alone and joined to their details."""
     store = _write_logs(source, feeds, store_dir, Decision.error_logs)
     headers = store.read("error_log").where(F.col("feed").isin(*(feed.name for feed in feeds)))
-    return headers, store.read("error_details").join(headers, "log_id")
+    return headers, with_headers(store.read("error_details"), headers)
 
 
 def _log_loads(source: Tables, store_dir: str | None) -> tuple[DataFrame, DataFrame]:
@@ -61,7 +67,7 @@ def _log_loads(source: Tables, store_dir: str | None) -> tuple[DataFrame, DataFr
 
     store = _write_logs(source, ALL_FEEDS, store_dir, load_logs)
     headers = store.read("load_log")
-    return headers, store.read("load_details").join(headers, "log_id")
+    return headers, with_headers(store.read("load_details"), headers)
 
 
 def master_error_log(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from hourledger.feeds import CLIENTS, EMPLOYEES, TIMESHEETS
 from hourledger.functions.money import total_hours
 from hourledger.functions.text import is_email
-from hourledger.operators.keys import any_of, join_summary, last_per_key, without_keys_of
-from hourledger.operators.numbering import with_new_ids
-from hourledger.plans.ingest.backfill import while_copying
+from hourledger.operators.joins import join_lookup
+from hourledger.operators.keys import any_of, last_per_key, without_keys_of
+from hourledger.operators.timeline import months_in
 from hourledger.plans.ingest.policy import HOURS_IN_A_DAY
 from hourledger.plans.ingest.rows import stored_beside, typed, usable_rows
 from hourledger.plans.ingest.rules import vat_in_range
+from hourledger.plans.ingest.working_copy import working_copy
 from hourledger.schemas import ORIGIN
 from hourledger.scratch import materialize
 from hourledger.sources.store import Tables, open_tables
@@ -29,8 +30,8 @@ def upsert_clients(spark: SparkSession, data_dir: str, store_dir: str | None = N
     key = CLIENTS.load_key
     fields = [name for name in CLIENTS.required if name not in key]
     valid = usable_rows(source, CLIENTS).where(vat_in_range() & is_email(F.col("email")))
-    store, latest = while_copying(
-        source, CLIENTS, store_dir, lambda: materialize(last_per_key(valid, key))
+    store, latest = working_copy(
+        source, [CLIENTS.table], store_dir, lambda _: materialize(last_per_key(valid, key))
     )
     table = store.table(CLIENTS.table)
     stored = table.read()
@@ -40,12 +41,13 @@ def upsert_clients(spark: SparkSession, data_dir: str, store_dir: str | None = N
         name: F.when(differs, F.col(f"new.{name}")).otherwise(F.col(name))
         for name in (*fields, *ORIGIN)
     }
+    news = latest.select(*key, F.struct(*refreshed).alias("new"))
     known = (
-        stored.join(latest.select(*key, F.struct(*refreshed).alias("new")), list(key), "left")
+        join_lookup(stored, news, key, spread_by=[CLIENTS.id], how="left")
         .withColumns({**refreshed, "outcome": F.when(differs, "updated").otherwise("unchanged")})
         .drop("new")
     )
-    inserted = with_new_ids(without_keys_of(latest, stored, key), stored, CLIENTS.id, key)
+    inserted = store.with_ids(CLIENTS, without_keys_of(latest, stored, key), order=key)
     merged = materialize(known.unionByName(inserted.withColumn("outcome", F.lit("inserted"))))
     table.replace(merged)
 
@@ -68,9 +70,8 @@ def merge_timesheet_corrections(
     """
     source = open_tables(spark, data_dir)
     feed, key = TIMESHEETS, TIMESHEETS.load_key
-    store, latest = while_copying(
-        source, feed, store_dir, lambda: materialize(last_per_key(plausible_entries(source), key))
-    )
+    latest = last_per_key(plausible_entries(source), key)
+    store, latest = working_copy(source, [feed.table], store_dir, lambda _: materialize(latest))
     stored = (
         stored_beside(latest, feed, store)
         .groupBy(*key)
@@ -80,8 +81,11 @@ def merge_timesheet_corrections(
     changes = materialize(latest.join(stored, list(key), "left").where(differs))
 
     is_new = F.isnull("old_hours")
-    inserted = with_new_ids(changes.where(is_new), store.work(), feed.id, key)
-    store.table(feed.table).upsert(changes.where(~is_new).unionByName(inserted), key)
+    updated, inserted = changes.where(~is_new), store.with_ids(feed, changes.where(is_new), key)
+    table = store.table(feed.table)
+    of_changed_months = table.read(months_in(changes, "work_date"))
+    untouched = join_lookup(of_changed_months, updated, key, [feed.id], "left_anti")
+    table.replace_partitions(untouched.unionByName(updated.unionByName(inserted).drop("old_hours")))
     return changes.select(
         *key,
         F.when(is_new, "inserted").otherwise("updated").alias("outcome"),
@@ -98,10 +102,10 @@ def ignored_employee_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = open_tables(spark, data_dir)
     key = EMPLOYEES.load_key
     fields = [name for name in EMPLOYEES.columns if name not in key]
-    latest = typed(last_per_key(tables.feed(EMPLOYEES), key).withColumn("key", F.struct(*key)), EMPLOYEES)
-    delivered = latest.select("key.*", "batch_id", F.struct(*fields).alias("new"))
+    # The key is set aside first, because here an empty name still matches an empty name.
+    latest = last_per_key(tables.feed(EMPLOYEES), key).withColumn("key", F.struct(*key))
+    delivered = typed(latest, EMPLOYEES).select("key.*", "batch_id", F.struct(*fields).alias("new"))
     departments = tables.read("departments").withColumnRenamed("department_name", "department")
-    stored = tables.employees().join(departments, "department_id", "left")
 
     comparisons = [
         F.struct(
@@ -112,7 +116,8 @@ def ignored_employee_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         for name in fields
     ]
     return (
-        join_summary(stored, delivered, key)
+        join_lookup(tables.employees(), delivered, key, spread_by=["employee_id"])
+        .join(departments, "department_id", "left")
         .select("employee_id", F.inline(F.array(*comparisons)), "batch_id")
         .where(F.col("stored_value") != F.col("feed_value"))
     )

@@ -16,7 +16,9 @@ REJECTIONS = {
         "empty": "No clients were found in the temporary table!",
         "duplicate": "There are clients with the same nip in the temporary table!",
         "duplicate_name": "There are clients with the same name in the temporary table!",
-        "vat_range": "There are clients with vat rate over 100% or below 0% in the temporary table!",
+        "vat_range": (
+            "There are clients with vat rate over 100% or below 0% in the temporary table!"
+        ),
         "invalid_email": "There are clients with invalid emails in the temporary table!",
     },
     "projects": {
@@ -25,7 +27,9 @@ REJECTIONS = {
             "There are projects with start date later than end date"
             " or start date earlier than now in the temporary table!"
         ),
-        "unknown_client": "There are projects with clients that do not exist in the temporary table!",
+        "unknown_client": (
+            "There are projects with clients that do not exist in the temporary table!"
+        ),
         "duplicate": "There are duplicated projects in the temporary table!",
     },
     "employees": {

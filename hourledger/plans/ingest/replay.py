@@ -7,7 +7,6 @@ the very path of a live delivery. This rebuilds a store, or rehearses a backlog
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,15 +14,17 @@ from pyspark.sql import functions as F
 from hourledger.feeds import ALL_FEEDS, CLIENTS, EMPLOYEES, PROJECTS, TIMESHEETS, Feed
 from hourledger.functions.dates import month_of, year_month
 from hourledger.functions.money import total_hours
-from hourledger.parallel import together
+from hourledger.parallel import for_each
 from hourledger.plans.ingest.loader import (
     ACCEPTED,
     REJECTED,
-    load_deliveries,
+    load_staged,
     load_uploads,
     prepare_load,
     stage,
 )
+from hourledger.plans.ingest.logs import with_headers
+from hourledger.plans.ingest.working_copy import tables_of, working_copy
 from hourledger.scratch import new_folder
 from hourledger.sources.deliveries import read_deliveries, write_deliveries
 from hourledger.sources.store import Store, Tables, open_tables
@@ -31,28 +32,26 @@ from hourledger.sources.store import Store, Tables, open_tables
 _OUTCOME = ("batch_id", "status", "failed_rule", "rows_staged", "rows_added")
 
 
-def tables_of(feeds: Sequence[Feed]) -> list[str]:
-    """The tables that loading these feeds appends to or looks up."""
-    parents = [lookup.table for feed in feeds for lookup in feed.lookups]
-    return [*(feed.table for feed in feeds), *parents]
+def _stage_archive(source: Tables, feeds: Sequence[Feed], store_dir: str | None) -> Store:
+    """The working store, with every archived delivery of these feeds staged from its files."""
+    spark = source.spark
+    root = new_folder(spark, "deliveries")
 
+    def deliver(feed: Feed) -> DataFrame:
+        write_deliveries(source.feed(feed), feed, root)
+        return read_deliveries(spark, root, feed)
 
-def _lay_out(source: Tables, feeds: Sequence[Feed], store_dir: str | None) -> tuple[Store, str]:
-    """The working store with the tables that it needs, and the root of the deliveries."""
-    spark = source.spark
-    store, root = Store.create(spark, store_dir), new_folder(spark, "deliveries")
-    together(
-        spark,
-        partial(store.copy_missing, source, *tables_of(feeds)),
-        *(partial(write_deliveries, source.feed(feed), feed, root) for feed in feeds),
-    )
-    return store, root
+    def stage_all(store: Store) -> None:
+        incoming = zip(feeds, for_each(spark, deliver, feeds), strict=True)
+        stage(store, source.batches(), dict(incoming))
+
+    store, _ = working_copy(source, tables_of(feeds), store_dir, stage_all)
+    return store
 
 
 def replay(source: Tables, feeds: Sequence[Feed], store_dir: str | None = None) -> DataFrame:
     """Load every archived delivery of these feeds; return the headers that were logged for them."""
-    store, root = _lay_out(source, feeds, store_dir)
-    return load_deliveries(root, store, source.batches(), feeds)
+    return load_staged(_stage_archive(source, feeds, store_dir), feeds)
 
 
 def ingest_clients(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -70,7 +69,9 @@ def ingest_employees(spark: SparkSession, data_dir: str, store_dir: str | None =
     return replay(open_tables(spark, data_dir), [EMPLOYEES], store_dir).select(*_OUTCOME)
 
 
-def ingest_timesheets(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def ingest_timesheets(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Load the timesheet batches, also telling the hours added and the rows of unknown people."""
     logged = replay(open_tables(spark, data_dir), [TIMESHEETS], store_dir)
     return logged.select(*_OUTCOME, "hours_added", "rows_unmatched")
@@ -121,9 +122,9 @@ def work_audit(store: Store) -> DataFrame:
     )
     headers = store.read("load_log").where(F.col("feed") == TIMESHEETS.name)
     logged = (
-        store.read("load_details")
-        .join(headers, "log_id")
-        .join(entries, ["batch_id", "row_id"])
+        with_headers(store.read("load_details"), headers)
+        .withColumnRenamed("stored_id", "work_id")
+        .join(entries, ["batch_id", "work_id"])
         .groupBy("month")
         .agg(F.count("*").alias("details_logged"))
     )
@@ -137,13 +138,11 @@ def resume_interrupted_ingest(
     """A recovery drill: break off a timesheet load, restart it, and audit the store by month.
 
     The load stops at the worst moment, with its entries appended and none of its logs. The restart
-    is an ordinary run that shares nothing with the first but the folders.
+    is an ordinary load of the staged batches that knows nothing but the store's folder.
     """
-    source = open_tables(spark, data_dir)
-    store, root = _lay_out(source, [TIMESHEETS], store_dir)
-    stage(store, source.batches(), {TIMESHEETS: read_deliveries(spark, root, TIMESHEETS)})
+    store = _stage_archive(open_tables(spark, data_dir), [TIMESHEETS], store_dir)
     store.table(TIMESHEETS.table).publish(prepare_load(store, [TIMESHEETS]))
 
     reopened = Store.open(spark, store.root)
-    load_deliveries(root, reopened, source.batches(), [TIMESHEETS])
+    load_staged(reopened, [TIMESHEETS])
     return work_audit(reopened)

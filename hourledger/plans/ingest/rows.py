@@ -8,19 +8,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourledger.feeds import PROJECTS, TIMESHEETS, Feed, Lookup
-from hourledger.functions.dates import parse_date, year_month
+from hourledger.functions.dates import month_of, parse_date, parse_month
 from hourledger.functions.numbers import parse_number
 from hourledger.functions.text import empty_as_null
-from hourledger.operators.keys import all_present, join_summary
+from hourledger.operators.joins import join_lookup
+from hourledger.operators.keys import ARRIVAL_ORDER, all_present
 from hourledger.operators.timeline import months_in
 from hourledger.plans.ingest.messages import NO_DESCRIPTION
 from hourledger.plans.ingest.policy import DEFAULT_POLICY, Policy
-from hourledger.schemas import STORE_TABLES
+from hourledger.schemas import LOWEST_ID, STORE_TABLES
 from hourledger.sources.store import Tables
 
 ReadTable = Callable[[str], DataFrame]
 
-_BEFORE_ANY_BATCH = -(2**63)
+
+def blanked(rows: DataFrame, feed: Feed) -> DataFrame:
+    """The rows with null in place of empty text, in those of the feed's columns that they have."""
+    present = [name for name in rows.columns if name in feed.columns]
+    return rows.withColumns({name: empty_as_null(F.col(name)) for name in present})
 
 
 def typed(rows: DataFrame, feed: Feed, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -28,9 +33,17 @@ def typed(rows: DataFrame, feed: Feed, policy: Policy = DEFAULT_POLICY) -> DataF
 
     Only the feed columns that `rows` has are handled, so drop those that need not be parsed.
     """
-    present = [name for name in rows.columns if name in feed.columns]
-    texts = rows.withColumns({name: empty_as_null(F.col(name)) for name in present})
-    values = [_parsed(feed, name, policy).alias(name) for name in present if name in feed.parsed]
+    return _with_values(blanked(rows, feed), feed, policy)
+
+
+def _with_values(texts: DataFrame, feed: Feed, policy: Policy) -> DataFrame:
+    def value(column: str) -> Column:
+        text = F.col(text_name(feed, column))
+        if column in feed.dates:
+            return parse_date(text)
+        return parse_number(text, feed.numbers[column], policy.notation)
+
+    values = [value(name).alias(name) for name in texts.columns if name in feed.parsed]
     if not values:
         return texts
     # Catalyst copies a projection into every filter on it, which would parse each value several
@@ -39,13 +52,6 @@ def typed(rows: DataFrame, feed: Feed, policy: Policy = DEFAULT_POLICY) -> DataF
     return renamed.select("*", F.inline(F.array(F.struct(*values))))
 
 
-def _parsed(feed: Feed, column: str, policy: Policy) -> Column:
-    text = F.col(text_name(feed, column))
-    if column in feed.dates:
-        return parse_date(text)
-    return parse_number(text, feed.numbers[column], policy.notation)
-
-
 def text_name(feed: Feed, column: str) -> str:
     """The name under which `typed` keeps a column's delivered text."""
     return f"{column}_text" if column in feed.parsed else column
@@ -61,11 +67,21 @@ def missing_fields(feed: Feed) -> dict[str, Column]:
     return {name: F.isnull(text_name(feed, name)) for name in feed.required}
 
 
+def due_month() -> Column:
+    """The month that a batch's timesheets are for, as its first day; by default that of receipt."""
+    named = F.col("work_month")
+    return F.when(named != "", parse_month(named)).otherwise(month_of("received_at"))
+
+
+def join_batches(rows: DataFrame, batches: DataFrame, how: str = "inner") -> DataFrame:
+    """Join feed rows to a table with one row per batch. One batch may hold most of the rows."""
+    return join_lookup(rows, batches, ["batch_id"], spread_by=["row_id"], how=how)
+
+
 def with_batch(rows: DataFrame, batches: DataFrame, how: str = "inner") -> DataFrame:
-    """Add the batch's `received_at`, and its `work_month`, by default the month of receipt."""
-    month = F.coalesce(empty_as_null(F.col("work_month")), year_month("received_at"))
-    context = batches.select("batch_id", "received_at", month.alias("work_month"))
-    return rows.join(context, "batch_id", how)
+    """Add the batch's `received_at` and `due_month`."""
+    context = batches.select("batch_id", "received_at", due_month().alias("due_month"))
+    return join_batches(rows, context, how)
 
 
 def with_arrival(parents: DataFrame) -> DataFrame:
@@ -74,11 +90,12 @@ def with_arrival(parents: DataFrame) -> DataFrame:
     Rows that the running load has added carry their `batch_id`. All others were there before it.
     """
     added_by = F.col("batch_id") if "batch_id" in parents.columns else F.lit(None)
-    known_from = F.coalesce(added_by, F.lit(_BEFORE_ANY_BATCH))
-    return parents.withColumn("known_from", known_from).drop("batch_id")
+    return parents.withColumn("known_from", F.coalesce(added_by, F.lit(LOWEST_ID))).drop("batch_id")
 
 
-def with_parent_id(rows: DataFrame, lookup: Lookup, parents: DataFrame) -> DataFrame:
+def with_parent_id(
+    rows: DataFrame, lookup: Lookup, parents: DataFrame, like: DataFrame | None = None
+) -> DataFrame:
     """Add the lowest id among the parents that a row names, or null if its batch knows none."""
     ids = (
         with_arrival(parents)
@@ -86,21 +103,21 @@ def with_parent_id(rows: DataFrame, lookup: Lookup, parents: DataFrame) -> DataF
         .agg(F.min(lookup.id).alias(lookup.id), F.min("known_from").alias("known_from"))
     )
     known_id = F.when(F.col("known_from") <= F.col("batch_id"), F.col(lookup.id))
-    joined = join_summary(rows, ids, [lookup.column], "left")
+    joined = join_lookup(rows, ids, [lookup.column], ARRIVAL_ORDER, "left", like)
     return joined.withColumn(lookup.id, known_id).drop("known_from")
 
 
 def resolved(
-    rows: DataFrame, feed: Feed, read_table: ReadTable, policy: Policy = DEFAULT_POLICY
+    raw_rows: DataFrame, feed: Feed, read_table: ReadTable, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """Raw rows typed, and with the id of every parent that the feed refers to."""
-    rows = typed(rows, feed, policy)
+    rows = texts = blanked(raw_rows, feed)
     for lookup in feed.lookups:
-        rows = with_parent_id(rows, lookup, read_table(lookup.table))
+        rows = with_parent_id(rows, lookup, read_table(lookup.table), like=texts)
     if feed is PROJECTS:
         delivered = F.col("description") if policy.keep_description else F.lit(None)
         rows = rows.withColumn("description", F.coalesce(delivered, F.lit(NO_DESCRIPTION)))
-    return rows
+    return _with_values(rows, feed, policy)
 
 
 def storable(rows: DataFrame, feed: Feed, *extra: Column) -> DataFrame:
@@ -114,6 +131,11 @@ def usable_rows(tables: Tables, feed: Feed) -> DataFrame:
     return storable(resolved(tables.feed(feed), feed, tables.read), feed)
 
 
+def complete_reports(raw_rows: DataFrame) -> DataFrame:
+    """The timesheet rows, of a table or a stream, whose four fields are all there and readable."""
+    return typed(raw_rows, TIMESHEETS).select(*ARRIVAL_ORDER, *TIMESHEETS.columns).dropna()
+
+
 def stored_beside(rows: DataFrame, feed: Feed, tables: Tables) -> DataFrame:
     """The stored rows that can share a load key with `rows`: of entries, only the same months."""
     if feed is TIMESHEETS:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourledger.feeds import CLIENTS, EMPLOYEES, PROJECTS, TIMESHEETS, Feed
-from hourledger.functions.dates import midnight, year_month
+from hourledger.functions.dates import midnight, month_of
 from hourledger.functions.numbers import without_trailing_zeros
 from hourledger.functions.text import full_name, is_email
 from hourledger.operators.constraints import absences
@@ -64,7 +64,7 @@ def client_gate(policy: Policy = DEFAULT_POLICY) -> Gate:
 
 
 def project_gate(client_is_known: Column | None = None) -> Gate:
-    """Projects must be distinct, still to start, and for a known client: by default a stored one."""
+    """Projects must be distinct, still to start, and for a known (by default, stored) client."""
     name, start = F.col("project_name"), F.col("start_date")
     out_of_range = (start > F.col("end_date")) | (midnight(start) < F.col("received_at"))
     known = F.isnotnull("client_id") if client_is_known is None else client_is_known
@@ -125,7 +125,8 @@ def timesheet_gate(employees: DataFrame, policy: Policy = DEFAULT_POLICY) -> Gat
     feed = TIMESHEETS
     day, day_text, pesel = F.col("work_date"), F.col("work_date_text"), F.col("pesel")
     day_key = ("pesel", "work_date", *(["project_name"] if policy.split_days else []))
-    other_month = year_month(day) != F.col("work_month")
+    person_day = F.concat(day.cast("string"), pesel)
+    other_month = day.isNotNull() & ~month_of(day).eqNullSafe(F.col("due_month"))
     no_project, project = F.isnull("project_id"), F.col("project_name")
     stranger = row_rule(*_named(feed, "unknown_employee"), F.isnull("employee_id"), pesel)
     return Gate(
@@ -136,7 +137,7 @@ def timesheet_gate(employees: DataFrame, policy: Policy = DEFAULT_POLICY) -> Gat
                 *_named(feed, "missing_employee"),
                 lambda rows, batches: absent_employees(rows, batches, employees),
             ),
-            UniqueRule(*_named(feed, "duplicate_day"), day_key, F.concat(day.cast("string"), pesel)),
+            UniqueRule(*_named(feed, "duplicate_day"), day_key, person_day),
             row_rule(*_named(feed, "future_day"), midnight(day) > F.col("received_at"), day_text),
             row_rule(*_named(feed, "outside_month"), other_month, day_text),
             row_rule(*_named(feed, "unknown_project"), no_project, project),

@@ -1,80 +1,61 @@
 """Who reported what and when: attendance sheets, silences, late timesheets and resends.
 
-Every window here runs over one row per day or per batch, after the entries have been grouped, so
-its size does not depend on how many rows a person has.
+Every window here runs over at most one row per day or per batch, after the entries have been
+grouped, so its size does not depend on how many rows a person has.
 """
 
 from __future__ import annotations
 
-from decimal import Decimal
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hourledger.feeds import TIMESHEETS
-from hourledger.functions.dates import month_of, weekdays_between, year_month
+from hourledger.functions.dates import weekdays_between, year_month
+from hourledger.operators.joins import join_lookup
 from hourledger.operators.keys import ARRIVAL_ORDER, last_per_key, without_keys_of
-from hourledger.operators.timeline import months_in
 from hourledger.plans.billing.pay import with_month_text
-from hourledger.plans.ingest.rows import typed, with_batch
-from hourledger.schemas import HOURS
+from hourledger.plans.ingest.rows import complete_reports, stored_beside, typed, with_batch
+from hourledger.plans.sheets import as_hours, month_sheets
 from hourledger.scratch import materialize
 from hourledger.sources.store import open_tables
 
-# The smallest step of stored hours.
-_TICK = Decimal("0.0001")
-
-
-def complete_reports(raw_rows: DataFrame) -> DataFrame:
-    """The timesheet rows, of a table or a stream, whose four fields are all there and readable."""
-    return typed(raw_rows, TIMESHEETS).select(*ARRIVAL_ORDER, *TIMESHEETS.columns).dropna()
-
 
 def timesheet_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each employee's month as a list of daily hours, with null for a day without entries."""
-    # Every entry updates all 31 sums, which is cheap for integers but not for wide decimals.
-    entries = open_tables(spark, data_dir).work().select(
-        "employee_id",
-        month_of("work_date").alias("month"),
-        F.day("work_date").alias("day"),
-        (F.col("hours_worked") * int(1 / _TICK)).cast("bigint").alias("ticks"),
-    )
-    cells = F.array(*(F.sum(F.when(F.col("day") == day, F.col("ticks"))) for day in range(1, 32)))
-    months = entries.groupBy("employee_id", "month").agg(
-        F.slice(cells, 1, F.day(F.last_day("month"))).alias("cells"), F.sum("ticks").alias("ticks")
-    )
-
-    def as_hours(ticks: Column) -> Column:
-        return (ticks * F.lit(_TICK)).cast(HOURS)
-
-    return with_month_text(months).select(
+    days = F.slice("by_day", 1, F.day(F.last_day("month")))
+    return with_month_text(month_sheets(open_tables(spark, data_dir).work())).select(
         "employee_id",
         "year_month",
-        F.transform("cells", as_hours).alias("daily_hours"),
+        F.transform(days, as_hours).alias("daily_hours"),
         as_hours(F.col("ticks")).alias("hours_worked"),
     )
 
 
 def timesheet_gaps(spark: SparkSession, data_dir: str, min_weekdays: int = 5) -> DataFrame:
-    """Stretches of weekdays between two reported days on which an employee reported nothing."""
+    """Stretches of weekdays between two reported days on which an employee reported nothing.
+
+    The calendar is cut into spans too short to hold such a gap. Only the first and last reported
+    day of a span can then border one, and the days between them are not shuffled.
+    """
+    span = F.floor(F.unix_date("work_date") / (min_weekdays + 1))
     in_time = Window.partitionBy("employee_id").orderBy("last_reported")
     silent = weekdays_between(F.date_add("last_reported", 1), F.col("next_reported"))
     return (
         open_tables(spark, data_dir)
         .work()
-        .select("employee_id", F.col("work_date").alias("last_reported"))
-        .distinct()
-        .withColumn("next_reported", F.lead("last_reported").over(in_time))
-        .withColumn("missing_weekdays", silent)
+        .groupBy("employee_id", span)
+        .agg(F.min("work_date").alias("first_reported"), F.max("work_date").alias("last_reported"))
+        .withColumn("next_reported", F.lead("first_reported").over(in_time))
+        .select("employee_id", "last_reported", "next_reported", silent.alias("missing_weekdays"))
         .where(F.isnotnull("next_reported") & (F.col("missing_weekdays") >= min_weekdays))
     )
 
 
 def late_timesheets(spark: SparkSession, data_dir: str, grace_days: int = 7) -> DataFrame:
-    """Per month worked, how many days passed until a person's day, if not stored, was first sent."""
+    """Per month worked, how long it took until a person's day, if not stored, was first sent."""
     tables = open_tables(spark, data_dir)
     person_day = ["pesel", "work_date"]
-    sent = tables.feed(TIMESHEETS).select("batch_id", *person_day)
+    sent = tables.feed(TIMESHEETS).select(*ARRIVAL_ORDER, *person_day)
     first_sent = (
         typed(with_batch(sent, tables.batches()), TIMESHEETS)
         .dropna(subset=person_day)
@@ -83,7 +64,8 @@ def late_timesheets(spark: SparkSession, data_dir: str, grace_days: int = 7) ->
     )
     delay = F.datediff("received", "work_date")
     first_sent = materialize(first_sent.where(delay >= 0))
-    stored = tables.work(months_in(first_sent, "work_date")).join(tables.employees(), "employee_id")
+    entries = stored_beside(first_sent, TIMESHEETS, tables)
+    stored = join_lookup(entries, tables.employees(), ["employee_id"], spread_by=["work_id"])
     return (
         without_keys_of(first_sent, stored, person_day)
         .groupBy(year_month("work_date").alias("year_month"))

@@ -1,4 +1,4 @@
-"""Labour cost by department and by project, whether or not it can be billed."""
+"""Labour cost by department, by project and of overtime, whether or not it can be billed."""
 
 from __future__ import annotations
 
@@ -6,22 +6,30 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hourledger.functions.dates import month_of, year_month
-from hourledger.functions.money import cost, total_hours, total_money
-from hourledger.plans.billing.pay import hours_by_line, with_month_text
+from hourledger.functions.money import cents, cost, total_hours, total_money
+from hourledger.operators.joins import join_lookup
+from hourledger.plans.billing.pay import priced_lines, with_month_text
+from hourledger.plans.sheets import TICKS_PER_HOUR, as_hours, days_of, month_sheets
 from hourledger.schemas import HOURS, MONEY
 from hourledger.sources.store import open_tables
 
+_FRIDAY = 4
+
 
 def department_cost_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headcount, hours and cost per month and department name; null stands for all of either."""
     tables = open_tables(spark, data_dir)
+    staff = join_lookup(
+        tables.employees(), tables.read("departments"), ["department_id"], spread_by=["employee_id"]
+    )
     people = (
         tables.work()
         .groupBy(month_of("work_date").alias("month"), "employee_id")
         .agg(total_hours().alias("hours_worked"))
-        .join(tables.employees().join(tables.read("departments"), "department_id"), "employee_id")
+        .join(staff, "employee_id")
     )
-    return with_month_text(people).cube("year_month", "department_name").agg(
+    all_levels = with_month_text(people).cube("year_month", "department_name")
+    return all_levels.agg(
         F.count_distinct("employee_id").alias("headcount"),
         total_hours().alias("hours_worked"),
         total_money(cost()).alias("labour_cost"),
@@ -29,13 +37,12 @@ def department_cost_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def project_cost_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each project's hours, cost and accumulated cost for every month from its first to its last."""
+    """Each project's hours, cost and accumulated cost per month, from its first to its last."""
     tables = open_tables(spark, data_dir)
     in_time = Window.partitionBy("project_id").orderBy("month")
     last_idle_month = F.coalesce(F.add_months(F.lead("month").over(in_time), -1), "month")
     worked = (
-        hours_by_line(tables.work())
-        .join(tables.employees(), "employee_id")
+        priced_lines(tables.work(), tables.employees())
         .groupBy("project_id", "month")
         .agg(total_hours().alias("hours_worked"), total_money(cost()).alias("labour_cost"))
         .withColumn("cost_to_date", F.sum("labour_cost").over(in_time).cast(MONEY))
@@ -49,3 +56,33 @@ def project_cost_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(is_worked, F.col("labour_cost")).otherwise(0).cast(MONEY).alias("labour_cost"),
         "cost_to_date",
     )
+
+
+def overtime_hours(spark: SparkSession, data_dir: str, regular_hours: int = 8) -> DataFrame:
+    """Each employee's overtime per month, and what it costs at their plain rate.
+
+    Overtime is whatever a weekday has beyond `regular_hours` over all projects, and all the work
+    on a Saturday or Sunday. A short day does not make up for a long one.
+    """
+    tables = open_tables(spark, data_dir)
+    on_weekday = F.weekday("work_date") <= _FRIDAY
+    extra = F.col("ticks") - F.when(on_weekday, regular_hours * TICKS_PER_HOUR).otherwise(0)
+    months = (
+        days_of(month_sheets(tables.work()))
+        .where(extra > 0)
+        .groupBy("employee_id", "month")
+        .agg(
+            F.count_if(on_weekday).alias("long_days"),
+            as_hours(F.sum(F.when(on_weekday, extra).otherwise(0))).alias("weekday_overtime"),
+            as_hours(F.sum(F.when(on_weekday, 0).otherwise(extra))).alias("weekend_hours"),
+            as_hours(F.sum(extra)).alias("overtime"),
+        )
+    )
+    return with_month_text(months.join(tables.employees(), "employee_id")).select(
+        "employee_id",
+        "year_month",
+        "long_days",
+        "weekday_overtime",
+        "weekend_hours",
+        cents(cost("overtime")).alias("overtime_cost"),
+    )

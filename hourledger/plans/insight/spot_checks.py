@@ -1,4 +1,4 @@
-"""Aids for checking entries by hand: cost thresholds and a random sample, per month and department."""
+"""Cost thresholds and a random sample per month and department, for checking entries by hand."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hourledger.functions.dates import month_of
 from hourledger.functions.money import cost
+from hourledger.operators.joins import join_lookup
 from hourledger.plans.billing.pay import with_month_text
 from hourledger.sources.store import Tables, open_tables
 
@@ -18,7 +19,7 @@ _ACCURACY = 10_000
 
 
 def _entries(tables: Tables) -> DataFrame:
-    entries = tables.work().join(tables.employees(), "employee_id")
+    entries = join_lookup(tables.work(), tables.employees(), ["employee_id"], spread_by=["work_id"])
     return entries.withColumn("month", month_of("work_date"))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hourledger.functions.dates import month_of, year_month
 from hourledger.operators.components import linked_groups
-from hourledger.operators.keys import join_summary
+from hourledger.operators.joins import join_lookup
 from hourledger.scratch import materialize
 from hourledger.sources.store import open_tables
 
@@ -27,12 +27,13 @@ def staffing_groups(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .distinct()
     )
-    grouped = linked_groups(assignments)
-    sizes = grouped.groupBy("scope", "group_id").agg(
-        F.count_distinct("node").alias("group_projects"),
-        F.count_distinct("tie").alias("group_employees"),
+    # Each person is counted once, at the lowest of their projects.
+    people = F.count_if(F.col("node") == F.col("hub")).alias("people")
+    projects = materialize(linked_groups(assignments, people))
+    sizes = projects.groupBy("scope", "group_id").agg(
+        F.count("*").alias("group_projects"), F.sum("people").alias("group_employees")
     )
-    return join_summary(grouped.drop("tie").distinct(), sizes, ["scope", "group_id"]).select(
+    return join_lookup(projects, sizes, ["scope", "group_id"], spread_by=["node"]).select(
         year_month(F.date_from_unix_date("scope")).alias("year_month"),
         F.col("node").alias("project_id"),
         "group_id",
@@ -54,8 +55,7 @@ def approx_client_headcount(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = open_tables(spark, data_dir)
     return (
-        tables.work()
-        .join(tables.projects(), "project_id")
+        join_lookup(tables.work(), tables.projects(), ["project_id"], spread_by=["work_id"])
         .groupBy("client_id", F.trunc("work_date", "quarter").alias("quarter_start"))
         .agg(
             F.count("*").alias("entries"),

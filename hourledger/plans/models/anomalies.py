@@ -11,13 +11,15 @@ logarithm of a probability:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hourledger.functions.dates import month_of
 from hourledger.functions.money import cents, cost
-from hourledger.operators.keys import join_summary
-from hourledger.plans.billing.pay import hours_by_day
+from hourledger.operators.joins import join_lookup
 from hourledger.plans.ingest.policy import HOURS_IN_A_DAY
+from hourledger.plans.sheets import TICKS_PER_HOUR, as_hours, days_of, month_sheets
+from hourledger.scratch import materialize
 from hourledger.sources.store import open_tables
 
 MIN_SCORE = 5.0
@@ -26,61 +28,79 @@ MIN_SCORE = 5.0
 _LEAST_SPREAD_HOURS = 1.5
 
 
-def _scored_days(work: DataFrame) -> DataFrame:
-    """Each employee's days, with their usual hours and the surprise at the length and weekday."""
-    days = hours_by_day(work).withColumnRenamed("hours_worked", "day_hours")
-    hours, weekday = F.col("day_hours").cast("double"), F.weekday("work_date")
-    patterns = days.groupBy("employee_id").agg(
-        F.percentile(hours, [0.25, 0.5, 0.75]).alias("quartiles"),
-        F.array(*(F.count_if(weekday == number) for number in range(7))).alias("per_weekday"),
-    )
-    low, usual, high = (F.col("quartiles")[index] for index in range(3))
-    spread = F.greatest(high - low, F.lit(_LEAST_SPREAD_HOURS))
-    return days.join(patterns, "employee_id").select(
-        "employee_id",
-        "work_date",
-        "day_hours",
-        usual.alias("usual_day_hours"),
-        (F.abs(hours - usual) / spread).alias("day_length"),
-        F.log(F.array_max("per_weekday") / F.get("per_weekday", weekday)).alias("weekday"),
+def _patterns(sheets: DataFrame) -> DataFrame:
+    """Per employee: the usual hours of a day, their `spread`, and the days worked `per_weekday`.
+
+    The calendar bounds the days that a person's exact quartiles are taken over.
+    """
+    weekday, quartiles = F.weekday("work_date"), F.col("quartiles")
+    return (
+        days_of(sheets)
+        .groupBy("employee_id")
+        .agg(
+            F.percentile(F.col("ticks") / TICKS_PER_HOUR, [0.25, 0.5, 0.75]).alias("quartiles"),
+            F.array(*(F.count_if(weekday == number) for number in range(7))).alias("per_weekday"),
+        )
+        .select(
+            "employee_id",
+            quartiles[1].alias("usual_day_hours"),
+            F.greatest(quartiles[2] - quartiles[0], F.lit(_LEAST_SPREAD_HOURS)).alias("spread"),
+            "per_weekday",
+        )
     )
 
 
-def score_entries(work: DataFrame, employees: DataFrame, projects: DataFrame) -> DataFrame:
-    """Every entry that the gate would pass, with its `score`, main `reason` and cost."""
+def _surprises() -> dict[str, Column]:
+    """Each kind of surprise at an entry that has its day's `ticks`, pattern and planned dates."""
     day = F.col("work_date")
+    hours_off = F.abs(F.col("ticks") / TICKS_PER_HOUR - F.col("usual_day_hours"))
     days_outside = F.greatest(
         F.datediff(F.greatest("start_date", "employment_date"), day),
         F.datediff(day, "end_date"),
         F.lit(0),
     )
-    surprises = ("day_length", "weekday", "schedule")
+    return {
+        "day_length": hours_off / F.col("spread"),
+        "weekday": F.log(F.array_max("per_weekday") / F.get("per_weekday", F.weekday(day))),
+        "schedule": F.log1p(days_outside),
+    }
+
+
+def score_entries(work: DataFrame, employees: DataFrame, projects: DataFrame) -> DataFrame:
+    """Every entry that the gate would pass, with its `score`, main `reason` and cost."""
+    passing = work.where(F.col("hours_worked") <= HOURS_IN_A_DAY)
+    passing = passing.withColumn("month", month_of("work_date"))
+    sheets = materialize(month_sheets(passing).drop("ticks"))
+    context = sheets.join(_patterns(sheets).join(employees, "employee_id"), "employee_id")
+    planned = join_lookup(passing, projects, ["project_id"], spread_by=["work_id"])
+
+    surprises = _surprises()
     strongest = F.greatest(
         *(F.struct(F.col(name).alias("size"), F.lit(name).alias("name")) for name in surprises)
     )
-    passing = work.where(F.col("hours_worked") <= HOURS_IN_A_DAY)
     return (
-        join_summary(passing, _scored_days(passing), ["employee_id", "work_date"])
-        .join(employees, "employee_id")
-        .join(projects, "project_id")
-        .withColumn("schedule", F.log1p(days_outside))
+        join_lookup(planned, context, ["employee_id", "month"], ["work_id"], like=passing)
+        .withColumn("ticks", F.element_at("by_day", F.day("work_date")))
+        .withColumns(surprises)
         .select(
             "work_id",
             "employee_id",
             "project_id",
             "work_date",
             "hours_worked",
-            "day_hours",
+            as_hours(F.col("ticks")).alias("day_hours"),
             "usual_day_hours",
             cents(cost()).alias("entry_cost"),
-            F.round(sum(map(F.col, surprises)), 4).alias("score"),
+            sum(map(F.col, surprises)).alias("score"),
             strongest["name"].alias("reason"),
         )
     )
 
 
-def unusual_timesheets(spark: SparkSession, data_dir: str, min_score: float = MIN_SCORE) -> DataFrame:
+def unusual_timesheets(
+    spark: SparkSession, data_dir: str, min_score: float = MIN_SCORE
+) -> DataFrame:
     """The stored entries that are unusual enough to be looked at before they are invoiced."""
     tables = open_tables(spark, data_dir)
     scored = score_entries(tables.work(), tables.employees(), tables.projects())
-    return scored.where(F.col("score") >= min_score)
+    return scored.where(F.col("score") >= min_score).withColumn("score", F.round("score", 4))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from hourledger.feeds import EMPLOYEES
 from hourledger.functions.text import folded
 from hourledger.operators.constraints import orphans
-from hourledger.operators.keys import join_summary
+from hourledger.operators.joins import join_lookup
 from hourledger.sources.store import open_tables
 
 
@@ -41,7 +41,8 @@ def _cues(spellings: Column) -> Column:
 def fit_cues(labelled: DataFrame) -> DataFrame:
     """Per `cue`, its most frequent department and that one's smoothed share as `confidence`."""
     name = F.array_join(_words("department"), "")
-    abbreviations = F.transform(F.sequence(F.lit(0), F.length(name)), lambda size: F.left(name, size))
+    lengths = F.sequence(F.lit(0), F.length(name))
+    abbreviations = F.transform(lengths, lambda length: F.left(name, length))
     return (
         labelled.groupBy("department", "job_position")
         .count()
@@ -58,13 +59,14 @@ def fit_cues(labelled: DataFrame) -> DataFrame:
 
 def suggest_departments(rows: DataFrame, departments: DataFrame) -> DataFrame:
     """Each employee row without a known department, with a suggestion and its confidence."""
+    rows = rows.select("row_id", "pesel", "department", "job_position")
     names = departments.select(F.col("department_name").alias("department"))
-    cues = fit_cues(rows.join(names, "department", "left_semi"))
+    cues = fit_cues(join_lookup(rows, names, ["department"], ["row_id"], "left_semi"))
     as_written = F.array(F.array_join(_words("department"), ""))
-    unlabelled = orphans(rows, names, {"department": "department"})
+    asked = orphans(rows, names, {"department": "department"}).withColumn("cue", _cues(as_written))
     best = F.max(F.struct("confidence", "suggested_department")).alias("best")
     return (
-        join_summary(unlabelled.withColumn("cue", _cues(as_written)), cues, ["cue"], "left")
+        join_lookup(asked, cues, ["cue"], spread_by=["row_id"], how="left")
         .groupBy("row_id", "pesel", "department")
         .agg(best)
         .select("row_id", "pesel", "department", "best.suggested_department", "best.confidence")
@@ -72,6 +74,6 @@ def suggest_departments(rows: DataFrame, departments: DataFrame) -> DataFrame:
 
 
 def suggest_department(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A proposed department for every delivered employee row that the gate would reject for its own."""
+    """A proposed department for every delivered employee row whose own is missing or unknown."""
     tables = open_tables(spark, data_dir)
     return suggest_departments(tables.feed(EMPLOYEES), tables.read("departments"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from hourledger.functions.dates import month_of, weekdays_between, year_month
 from hourledger.functions.money import total_hours
-from hourledger.operators.keys import join_summary
+from hourledger.operators.joins import join_lookup
 from hourledger.operators.medians import weighted_median
 from hourledger.schemas import HOURS
 from hourledger.scratch import materialize
@@ -27,7 +27,8 @@ _MAX_FACTOR = 50
 
 def _planned_weekdays(start: Column, end: Column) -> Column:
     """The weekdays of a period that lie in the project's plan; all of them if it is not stored."""
-    return weekdays_between(F.greatest(start, "start_date"), F.least(end, F.date_add("end_date", 1)))
+    after_the_plan = F.date_add("end_date", 1)
+    return weekdays_between(F.greatest(start, "start_date"), F.least(end, after_the_plan))
 
 
 def project_months(work: DataFrame, projects: DataFrame) -> DataFrame:
@@ -78,7 +79,7 @@ def fit_factors(examples: DataFrame) -> DataFrame:
 def predict(examples: DataFrame, factors: DataFrame) -> DataFrame:
     """Add `forecast_hours`. In a situation never seen before, the pace is taken as it is."""
     forecast = F.col("at_pace").cast("double") * F.coalesce("factor", F.lit(1.0))
-    return join_summary(examples, factors, _SITUATION, "left").withColumns(
+    return join_lookup(examples, factors, _SITUATION, ["project_id"], "left").withColumns(
         {"year_month": year_month("target"), "forecast_hours": forecast}
     )
 
@@ -99,7 +100,7 @@ def forecast_project_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def next_month_project_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The forecast itself: the month after the latest, for every project worked on in the latest."""
+    """Forecast the month after the latest, for every project that was worked on in the latest."""
     examples, latest = _history(spark, data_dir)
     factors = fit_factors(examples.where(F.col("month") < latest))
     return predict(examples.where(F.col("month") == latest), factors).select(

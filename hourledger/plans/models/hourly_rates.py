@@ -13,7 +13,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourledger.operators.keys import join_summary
+from hourledger.operators.joins import join_lookup
 from hourledger.operators.medians import weighted_median
 from hourledger.scratch import materialize
 from hourledger.sources.store import open_tables
@@ -51,7 +51,7 @@ def _fit(members: DataFrame) -> DataFrame:
     medians = weighted_median(training, _COHORT, F.round("log_rate", 2), F.lit(1), "median")
     is_typical = F.abs(F.col("log_rate") - F.col("median")) < math.log(SUSPECT_FACTOR)
     cohorts = materialize(
-        join_summary(training, medians, _COHORT)
+        join_lookup(training, medians, _COHORT, spread_by=["employee_id"])
         .where(is_typical)
         .groupBy(*_COHORT)
         .agg(
@@ -72,7 +72,7 @@ def _fit(members: DataFrame) -> DataFrame:
             F.max("last_hired").alias("latest"),
         )
     )
-    return join_summary(cohorts, trends, ["fold"])
+    return join_lookup(cohorts, trends, ["fold"], spread_by=["cohort"])
 
 
 def expected_rates(employees: DataFrame) -> DataFrame:
@@ -84,7 +84,7 @@ def expected_rates(employees: DataFrame) -> DataFrame:
     rate, expected = F.col("salary_per_hour"), F.col("expected_rate")
     suspect = (rate > expected * SUSPECT_FACTOR) | (rate < expected / SUSPECT_FACTOR)
     return (
-        join_summary(members, _fit(members), _COHORT, "left")
+        join_lookup(members, _fit(members), _COHORT, spread_by=["employee_id"], how="left")
         .groupBy("employee_id", "salary_per_hour")
         .agg(F.round(narrowest, 6).alias("expected_rate"))
         .withColumn("is_suspect", F.coalesce(suspect, F.lit(False)))

@@ -1,8 +1,8 @@
-"""Column by column views of the feeds: typed values, missing values and profiles."""
+"""The feeds as they were delivered: typed values, missing values, profiles and repeats."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hourledger.feeds import ALL_FEEDS, CLIENTS, EMPLOYEES, Feed
@@ -29,7 +29,7 @@ def _status(value: str) -> Column:
 
 
 def normalize_numbers(spark: SparkSession, data_dir: str, notation: str = "auto") -> DataFrame:
-    """Every delivered VAT rate, hourly rate and number of hours, typed: 'ok', 'null' or 'invalid'."""
+    """Every delivered VAT rate, pay rate and count of hours, typed: 'ok', 'null' or 'invalid'."""
     tables = open_tables(spark, data_dir)
     values = union_all(
         _labelled(tables, feed).select(
@@ -93,3 +93,29 @@ def feed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min(F.length("text")).alias("min_length"),
         F.max(F.length("text")).alias("max_length"),
     )
+
+
+def repeated_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each batch whose file for a feed has just the rows of an earlier one, in whatever order.
+
+    Such a batch loads without complaint and adds nothing, which can hide an export that is stuck.
+    Files are compared by two sums of 64-bit row hashes, so their rows are never shuffled.
+    """
+    tables = open_tables(spark, data_dir)
+
+    def fingerprints(feed: Feed) -> DataFrame:
+        texts = [F.coalesce(column, F.lit("")) for column in feed.columns]
+        sums = [F.sum(F.xxhash64(F.lit(seed), *texts).cast("decimal(28)")) for seed in (1, 2)]
+        return (
+            _labelled(tables, feed)
+            .groupBy("feed", "batch_id")
+            .agg(F.count("*").alias("row_count"), F.array(*sums).alias("fingerprint"))
+        )
+
+    alike = Window.partitionBy("feed", "row_count", "fingerprint")
+    return (
+        union_all(map(fingerprints, ALL_FEEDS))
+        .withColumn("first_batch_id", F.min("batch_id").over(alike))
+        .where(F.col("batch_id") > F.col("first_batch_id"))
+        .select("feed", "batch_id", "first_batch_id", "row_count")
+    )

@@ -15,8 +15,8 @@ from hourledger.feeds import (
     WORK_EMPLOYEE,
     WORK_PROJECT,
 )
-from hourledger.operators.constraints import bad_primary_keys, null_fields, orphans, repeated_keys
-from hourledger.operators.keys import union_all
+from hourledger.operators.constraints import bad_primary_keys, null_fields, repeated_keys
+from hourledger.operators.keys import union_all, without_keys_of
 from hourledger.schemas import SNAPSHOT_TABLES
 from hourledger.sources.store import open_tables
 
@@ -51,7 +51,7 @@ _MAY_BE_NULL = ("version_name",)
 
 
 def repeated_store_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load and lookup keys that several stored rows share, and that could double hours or bills."""
+    """Load and lookup keys that several stored rows share, which could double hours or bills."""
     tables = open_tables(spark, data_dir)
     return union_all(
         repeated_keys(
@@ -79,7 +79,8 @@ def unmatched_references(spark: SparkSession, data_dir: str) -> DataFrame:
                 F.max("batch_id").alias("last_batch_id"),
             )
         )
-        unknown = orphans(values, tables.read(lookup.table), {"unmatched_value": lookup.name})
+        known = tables.read(lookup.table).withColumnRenamed(lookup.name, "unmatched_value")
+        unknown = without_keys_of(values, known, ["unmatched_value"])
         found.append(unknown.select(F.lit(name).alias("reference_name"), "*"))
     return union_all(found)
 
@@ -108,7 +109,7 @@ def store_constraint_report(spark: SparkSession, data_dir: str) -> DataFrame:
         lines.append(line(table, "not_null", ("*",), null_fields(rows, required)))
     for feed, lookup in LINKS.values():
         ids = tables.read(feed.table).groupBy(lookup.id).agg(F.count("*").alias("row_count"))
-        dangling = orphans(ids.dropna(), tables.read(lookup.table), {lookup.id: lookup.id})
+        dangling = without_keys_of(ids.dropna(), tables.read(lookup.table), [lookup.id])
         lines.append(line(feed.table, "foreign_key", (lookup.id,), dangling))
     return union_all(lines)
 

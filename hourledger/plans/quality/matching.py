@@ -9,13 +9,17 @@ from hourledger.feeds import TIMESHEETS
 from hourledger.functions.text import empty_as_null, folded
 from hourledger.operators.components import linked_groups
 from hourledger.operators.edit_distance import one_edit_apart
-from hourledger.operators.keys import join_summary
+from hourledger.operators.joins import join_lookup
+from hourledger.operators.keys import union_all
+from hourledger.plans.quality.integrity import LINKS, unmatched_references
 from hourledger.scratch import materialize
 from hourledger.sources.store import open_tables
 
+_LINKS_BY_NAME = ("project_client", "employee_department", "work_project")
+
 
 def client_groups(clients: DataFrame) -> DataFrame:
-    """Each `client_id` with the `group_id` of its firm, which is the lowest id among the firm's rows.
+    """Each `client_id` with the `group_id` of its firm: the lowest id among the firm's rows.
 
     Rows are one firm if a chain of equal names, or of nips with the same digits, joins them.
     """
@@ -24,21 +28,22 @@ def client_groups(clients: DataFrame) -> DataFrame:
     ties = clients.select(
         F.lit(0).alias("scope"), F.col("client_id").alias("node"), F.explode(shared).alias("tie")
     )
-    by_name = linked_groups(ties).where(F.col("tie").startswith("name:"))
-    return by_name.select(F.col("node").alias("client_id"), "group_id")
+    return materialize(linked_groups(ties).select(F.col("node").alias("client_id"), "group_id"))
 
 
 def client_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored client with the firm that it is a row of, and that firm's number of rows."""
     groups = client_groups(open_tables(spark, data_dir).clients())
     sizes = groups.groupBy("group_id").agg(F.count("*").alias("group_size"))
-    return join_summary(groups, sizes, ["group_id"]).select("client_id", "group_id", "group_size")
+    sized = join_lookup(groups, sizes, ["group_id"], spread_by=["client_id"])
+    return sized.select("client_id", "group_id", "group_size")
 
 
 def similar_client_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of stored clients whose names differ only in case and outer spaces, or by one slip.
 
-    The search runs on distinct names. Only its findings are expanded to pairs of clients.
+    The search runs on distinct names. Only its findings are expanded to pairs of clients, and the
+    pairs of a name that many clients share are made in many tasks.
     """
     clients = open_tables(spark, data_dir).clients()
     named = clients.select("client_id", "nip", folded(F.col("client_name")).alias("text"))
@@ -48,10 +53,13 @@ def similar_client_names(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     matches = one_edit_apart(names).select("left_text", "right_text").unionByName(equal)
 
+    left = named.toDF("left_id", "left_nip", "left_text")
+    right = named.toDF("right_id", "right_nip", "right_text")
+    halves = join_lookup(left, matches, ["left_text"], spread_by=["left_id"])
+    halves = halves.repartition(spark.sparkContext.defaultParallelism, "left_id")
     differ = F.col("left_text") != F.col("right_text")
     return (
-        matches.join(named.toDF("left_id", "left_nip", "left_text"), "left_text")
-        .join(named.toDF("right_id", "right_nip", "right_text"), "right_text")
+        join_lookup(halves, right, ["right_text"], spread_by=["left_id"], like=right)
         .where(differ | (F.col("left_id") < F.col("right_id")))
         .select(
             F.least("left_id", "right_id").alias("client_id"),
@@ -89,3 +97,46 @@ def suggest_pesel_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce("candidates", F.lit(0)).alias("candidates"),
         F.when(F.col("candidates") == 1, F.col("candidate")).alias("suggested_pesel"),
     )
+
+
+def nearest_names(unknown: DataFrame, stored: DataFrame) -> DataFrame:
+    """Add to each distinct `unmatched_value` its number of `candidates` among the stored `name`s.
+
+    Candidates are equal to it but for case and outer spaces or, if there are none such, one slip
+    further away. A single candidate is the `suggested_value`.
+    """
+    values = unknown.withColumn("text", folded(F.col("unmatched_value")))
+    known = stored.groupBy(folded(F.col("name")).alias("text")).agg(
+        F.count_distinct("name").alias("candidates"), F.min("name").alias("candidate")
+    )
+    unequal = values.join(known, "text", "left_anti").select("text").distinct()
+    digest = F.unhex(F.md5("text"))
+    near = (
+        one_edit_apart(unequal.withColumn("id", digest), known.withColumn("id", digest))
+        .join(known.withColumnRenamed("text", "right_text"), "right_text")
+        .groupBy(F.col("left_text").alias("text"))
+        .agg(F.sum("candidates").alias("candidates"), F.min("candidate").alias("candidate"))
+    )
+    return values.join(known.unionByName(near), "text", "left").select(
+        *unknown.columns,
+        F.coalesce("candidates", F.lit(0)).alias("candidates"),
+        F.when(F.col("candidates") == 1, F.col("candidate")).alias("suggested_value"),
+    )
+
+
+def suggest_name_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each unknown client, department or project name, with the stored one that it may misspell.
+
+    One such name is enough to have a whole batch rejected.
+    """
+    tables = open_tables(spark, data_dir)
+    link = F.col("reference_name")
+    unmatched = unmatched_references(spark, data_dir).where(link.isin(*_LINKS_BY_NAME))
+    unmatched = materialize(unmatched.select(link, "unmatched_value", "row_count"))
+
+    def fixes(name: str) -> DataFrame:
+        _, lookup = LINKS[name]
+        stored = tables.read(lookup.table).select(F.col(lookup.name).alias("name"))
+        return nearest_names(unmatched.where(link == name), stored)
+
+    return union_all(map(fixes, _LINKS_BY_NAME))

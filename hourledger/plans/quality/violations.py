@@ -1,4 +1,4 @@
-"""Dry runs of the gate. It stops at a batch's first fault; these list them all, to be fixed at once."""
+"""Dry runs of the gate. It stops at a batch's first fault; these list them all, to fix at once."""
 
 from __future__ import annotations
 
@@ -8,66 +8,76 @@ from pyspark.sql import functions as F
 from hourledger.feeds import CLIENTS, EMPLOYEES, MASTER_FEEDS, PROJECTS, TIMESHEETS, Feed
 from hourledger.functions.dates import month_of, year_month
 from hourledger.functions.money import total_hours
-from hourledger.operators.keys import join_summary, union_all
+from hourledger.operators.joins import join_lookup
+from hourledger.operators.keys import union_all
 from hourledger.parallel import for_each
+from hourledger.plans.ingest.decision import examine
 from hourledger.plans.ingest.policy import HOURS_IN_A_DAY
-from hourledger.plans.ingest.rows import resolved, typed, with_batch
+from hourledger.plans.ingest.rows import blanked, resolved, typed, with_batch
 from hourledger.plans.ingest.rules import (
     absent_employees,
     client_gate,
     employee_gate,
     gate_for,
     project_gate,
+    timesheet_gate,
 )
-from hourledger.scratch import materialize
 from hourledger.sources.store import Tables, open_tables
 
 
-def _gate_input(tables: Tables, feed: Feed) -> DataFrame:
-    return resolved(with_batch(tables.feed(feed), tables.batches()), feed, tables.read)
+def _duplicates(tables: Tables, feed: Feed) -> DataFrame:
+    """The rows of a master feed that repeat a key. Finding them needs no parsing and no lookup."""
+    gate = gate_for(feed, tables.read).only("duplicate")
+    return gate.row_violations(blanked(tables.feed(feed), feed))
 
 
 def _scorecard(tables: Tables, feed: Feed) -> DataFrame:
-    rows = materialize(_gate_input(tables, feed))
-    return gate_for(feed, tables.read).scorecard(rows, tables.batches())
+    gate, batches = gate_for(feed, tables.read), tables.batches()
+    rows = examine(gate, feed, tables.feed(feed), batches, tables.read)
+    return gate.scorecard(gate.violations(rows, batches), batches)
 
 
 def client_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Client rows with an unreadable or impossible VAT rate, a repeated nip or a bad address."""
-    gate = client_gate().only("unreadable", "duplicate", "vat_range", "invalid_email")
-    return gate.row_violations(typed(open_tables(spark, data_dir).feed(CLIENTS), CLIENTS))
+    tables = open_tables(spark, data_dir)
+    gate = client_gate().only("unreadable", "vat_range", "invalid_email")
+    rows = typed(tables.feed(CLIENTS), CLIENTS)
+    return gate.row_violations(rows).unionByName(_duplicates(tables, CLIENTS))
 
 
 def project_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Project rows with bad dates, a repeated name, or a client neither stored nor in their batch."""
+    """Project rows with bad dates, a repeated name, or a client neither stored nor in the batch."""
     tables = open_tables(spark, data_dir)
-    dated = with_batch(tables.feed(PROJECTS), tables.batches(), "left")
-    same_batch = ["batch_id", "client_name"]
+    raw_rows, same_batch = tables.feed(PROJECTS), ["batch_id", "client_name"]
     delivered = tables.feed(CLIENTS).groupBy(*same_batch).agg(F.count("*").alias("client_rows"))
-    rows = join_summary(resolved(dated, PROJECTS, tables.read), delivered, same_batch, "left")
+    rows = resolved(with_batch(raw_rows, tables.batches(), "left"), PROJECTS, tables.read)
+    rows = join_lookup(rows, delivered, same_batch, ["row_id"], "left", blanked(raw_rows, PROJECTS))
     gate = project_gate(client_is_known=F.isnotnull("client_id") | F.isnotnull("client_rows"))
-    return gate.only("unreadable", "date_range", "unknown_client", "duplicate").row_violations(rows)
+    gate = gate.only("unreadable", "date_range", "unknown_client")
+    return gate.row_violations(rows).unionByName(_duplicates(tables, PROJECTS))
 
 
 def employee_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Employee rows with an unreadable rate or date, a repeated pesel or an unknown department."""
     tables = open_tables(spark, data_dir)
-    gate = employee_gate().only("unreadable", "duplicate", "unknown_department")
-    return gate.row_violations(resolved(tables.feed(EMPLOYEES), EMPLOYEES, tables.read))
+    gate = employee_gate().only("unreadable", "unknown_department")
+    rows = resolved(tables.feed(EMPLOYEES), EMPLOYEES, tables.read)
+    return gate.row_violations(rows).unionByName(_duplicates(tables, EMPLOYEES))
 
 
 def timesheet_row_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Timesheet rows for a future day, another month or an unknown project, or of over 24 hours."""
     tables = open_tables(spark, data_dir)
-    gate = gate_for(TIMESHEETS, tables.read)
-    rules = gate.only("future_day", "outside_month", "unknown_project", "excess_hours")
-    return rules.row_violations(_gate_input(tables, TIMESHEETS))
+    gate = timesheet_gate(tables.employees())
+    gate = gate.only("future_day", "outside_month", "unknown_project", "excess_hours")
+    rows = resolved(with_batch(tables.feed(TIMESHEETS), tables.batches()), TIMESHEETS, tables.read)
+    return gate.row_violations(rows)
 
 
 def timesheet_missing_employees(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each batch, the stored employees who have no timesheet row in it."""
     tables = open_tables(spark, data_dir)
-    rows = typed(tables.feed(TIMESHEETS).select("batch_id", "pesel"), TIMESHEETS)
+    rows = blanked(tables.feed(TIMESHEETS), TIMESHEETS)
     return absent_employees(rows, tables.batches(), tables.employees())
 
 
@@ -85,7 +95,7 @@ def timesheet_day_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def timesheet_mixed_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Batches whose days fall in several months, with each month's rows and its first and last day."""
+    """Batches whose days fall in several months, with each month's rows and first and last day."""
     rows = open_tables(spark, data_dir).feed(TIMESHEETS).select("batch_id", "work_date")
     months = (
         typed(rows, TIMESHEETS)
@@ -104,12 +114,12 @@ def timesheet_mixed_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def timesheet_gate_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every timesheet rule's violations per batch, marking the rule that would reject the batch."""
+    """Every timesheet rule's violations per batch, marking the rule that would reject it."""
     return _scorecard(open_tables(spark, data_dir), TIMESHEETS)
 
 
 def master_gate_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same scorecard for the client, project and employee feeds."""
+    """Every client, project and employee rule's violations per batch, marking the decisive one."""
     tables = open_tables(spark, data_dir)
 
     def labelled(feed: Feed) -> DataFrame:

@@ -11,6 +11,9 @@ Schema = Mapping[str, str]
 HOURS = "decimal(18,4)"
 MONEY = "decimal(18,2)"
 
+# Ids are bigint, and none is below this.
+LOWEST_ID = -(2**63)
+
 
 def ddl(schema: Schema) -> str:
     """The schema in the notation that Spark's readers accept."""
@@ -42,6 +45,10 @@ BATCHES = {
     **text_columns("work_month", "username", "hostname"),
 }
 
+# How a batch came in. Each channel numbers its batches on its own.
+DELIVERED, UPLOADED = "delivery", "upload"
+STAGED_BATCHES = {**BATCHES, "channel": "string"}
+
 TYPED_TABLES: dict[str, Schema] = {
     "stored_clients": {
         "client_id": "bigint",
@@ -81,7 +88,7 @@ LOOKUP_TABLES: dict[str, Schema] = {
 
 _LOG_HEADER = {
     "log_id": "bigint",
-    "feed": "string",
+    **text_columns("feed", "channel"),
     "batch_id": "bigint",
     "description": "string",
     "logged_at": "timestamp_ntz",
@@ -91,8 +98,13 @@ _LOG_HEADER = {
 
 # Details come first: tables are published in this order, and a header marks its batch as done.
 LOG_TABLES: dict[str, Schema] = {
-    "error_details": {"log_id": "bigint", "detail": "string"},
-    "load_details": {"log_id": "bigint", "row_id": "bigint", "detail": "string"},
+    "error_details": {"log_id": "bigint", "row_id": "bigint", "detail": "string"},
+    "load_details": {
+        "log_id": "bigint",
+        "row_id": "bigint",
+        "stored_id": "bigint",
+        "detail": "string",
+    },
     "error_log": {**_LOG_HEADER, "failed_rule": "string"},
     "load_log": {
         **_LOG_HEADER,
@@ -171,6 +183,7 @@ RESULT_TABLES: dict[str, Schema] = {
         "epoch": "bigint",
     },
     "daily_hours_alerts": {
+        "year_month": "string",
         "employee_id": "bigint",
         "work_date": "date",
         "entries": "bigint",
@@ -202,7 +215,7 @@ SNAPSHOT_TABLES: dict[str, Schema] = {
 ORIGIN = {"batch_id": "bigint", "row_id": "bigint"}
 
 STORE_TABLES: dict[str, Schema] = {
-    "staged_batches": BATCHES,
+    "staged_batches": STAGED_BATCHES,
     **STAGING_TABLES,
     **LOOKUP_TABLES,
     **{name: {**schema, **ORIGIN} for name, schema in TYPED_TABLES.items()},

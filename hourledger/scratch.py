@@ -1,22 +1,30 @@
-"""Working space in the folder that the cluster shares through `spark.checkpoint.dir`."""
+"""Working space in the folder that the cluster shares through `spark.checkpoint.dir`.
+
+This is the only module that removes anything, and only folders that `materialize` has just made.
+"""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hourledger.sources import files
+from hourledger.sources.files import locate
+
+_clean_up: ContextVar[ExitStack | None] = ContextVar("clean_up", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a local session may go without one."""
+    """The session's checkpoint folder. Only a session on one machine may go without one."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="hourledger-"))
     return context.getCheckpointDir()
@@ -28,13 +36,25 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into shared storage and return a scan of the result.
+    """Compute `rows` once into a new folder in shared storage, and return a scan of the result.
 
     Unlike a cache, the copy outlives lost executors, cuts the lineage and tells the optimizer its
-    true size. Its folder, which is made here, is removed when the application ends.
+    true size. It lasts until the end of the enclosing `short_lived` block, or of the application.
     """
     spark = rows.sparkSession
     path = new_folder(spark, "step")
     rows.write.parquet(path)
-    files.discard_at_exit(spark, path)
+    system, own_folder = locate(spark, path)
+    if (clean_up := _clean_up.get()) is None:
+        system.deleteOnExit(own_folder)
+    else:
+        clean_up.callback(system.delete, own_folder, True)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def short_lived() -> Iterator[None]:
+    """A block that writes all its results to a store, so that its working copies can go with it."""
+    with ExitStack() as clean_up:
+        clean_up.callback(_clean_up.reset, _clean_up.set(clean_up))
+        yield

@@ -24,6 +24,8 @@ from hourledger.schemas import ddl, staging_schema, text_columns
 from hourledger.sources import files
 from hourledger.sources.literals import literal_rows
 
+_BAD_FILE = {"batch_id": "bigint", **text_columns("defect", "defect_text")}
+
 
 @dataclass(frozen=True)
 class CsvFormat:
@@ -104,32 +106,24 @@ def _read_files(
     for path, line in zip(batch_ids, lines, strict=True):
         paths_by_header[line].append(path)
 
+    def scan(paths: list[str], names: list[str]) -> DataFrame:
+        reader = spark.read.options(**csv_format.options())
+        schema = ddl(text_columns(*names, "defect_text"))
+        if root:
+            return reader.schema(f"{schema}, batch_id bigint").option("basePath", root).csv(paths)
+        return reader.schema(schema).csv(paths).withColumn("batch_id", F.lit(batch_ids[paths[0]]))
+
     scans, bad_files = [], []
     for line, paths in paths_by_header.items():
         names = next(csv.reader([line], delimiter=csv_format.separator))
-        bound = {feed.header_names.get(name): name for name in names}
-        if not names or None in bound or len(bound) < len(names):
+        columns = {feed.header_names.get(name) for name in names}
+        if not names or None in columns or len(columns) < len(names):
             bad_files += [(batch_ids[path], "bad_header", line) for path in paths]
             continue
-        reader = spark.read.options(**csv_format.options())
-        schema = ddl(text_columns(*names, "defect_text"))
-        if root:
-            records = reader.schema(f"{schema}, batch_id bigint").option("basePath", root).csv(paths)
-        else:
-            records = reader.schema(schema).csv(paths)
-            records = records.withColumn("batch_id", F.lit(batch_ids[paths[0]]))
-        scans.append(
-            records.select(
-                "batch_id",
-                *(F.col(name).alias(column) for column, name in bound.items()),
-                F.when(F.isnotnull("defect_text"), "ragged").alias("defect"),
-                "defect_text",
-            )
-        )
-    scans.append(
-        literal_rows(spark, bad_files, {"batch_id": "bigint", **text_columns("defect", "defect_text")})
-    )
-    rows = union_all(as_staging_rows(scan, feed) for scan in scans)
+        records = scan(paths, names).withColumnsRenamed(feed.header_names)
+        scans.append(records.withColumn("defect", F.when(F.isnotnull("defect_text"), "ragged")))
+    scans.append(literal_rows(spark, bad_files, _BAD_FILE))
+    rows = union_all(as_staging_rows(records, feed) for records in scans)
     return rows.withColumn("row_id", F.monotonically_increasing_id() + 1)
 
 

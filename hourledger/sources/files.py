@@ -8,54 +8,49 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop `FileSystem` that holds `path`, and the path as a Hadoop `Path`."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match `pattern`, sorted."""
-    system, location = _locate(spark, pattern)
+    system, location = locate(spark, pattern)
     matches = system.globStatus(location) or []
     return sorted(match.getPath().toString() for match in matches)
 
 
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file unless it is there already."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     system.createNewFile(location)
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     system.mkdirs(location)
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a new path, which must still be free."""
-    system, destination = _locate(spark, target)
+    system, destination = locate(spark, target)
     system.mkdirs(destination.getParent())
-    if system.exists(destination) or not system.rename(_locate(spark, source)[1], destination):
+    if system.exists(destination) or not system.rename(locate(spark, source)[1], destination):
         raise FileExistsError(f"cannot move {source} to {target}")
 
 
 def first_line(spark: SparkSession, path: str) -> str:
     """The first non-empty line of a UTF-8 file, without a byte order mark; '' if there is none."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     decoder = getattr(spark._jvm, "java.io.InputStreamReader")(system.open(location), "UTF-8")
     with closing(getattr(spark._jvm, "java.io.BufferedReader")(decoder)) as reader:
-        lines = (line.removeprefix("\ufeff") for line in iter(reader.readLine, None))
+        lines = (line.removeprefix("\N{BOM}") for line in iter(reader.readLine, None))
         return next(filter(None, lines), "")
-
-
-def discard_at_exit(spark: SparkSession, own_folder: str) -> None:
-    """Have a working folder that this application just made removed when the application ends."""
-    system, location = _locate(spark, own_folder)
-    system.deleteOnExit(location)

@@ -10,10 +10,20 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourledger.feeds import Feed
-from hourledger.functions.dates import first_day, month_of
+from hourledger.feeds import ALL_FEEDS, Feed
+from hourledger.functions.dates import in_months
+from hourledger.operators.numbering import with_new_ids
 from hourledger.parallel import for_each
-from hourledger.schemas import ORIGIN, SNAPSHOT_TABLES, STORE_TABLES, TYPED_TABLES, ddl, feed_schema
+from hourledger.schemas import (
+    DELIVERED,
+    LOG_TABLES,
+    ORIGIN,
+    SNAPSHOT_TABLES,
+    STORE_TABLES,
+    TYPED_TABLES,
+    ddl,
+    feed_schema,
+)
 from hourledger.scratch import new_folder
 from hourledger.sources import files
 from hourledger.sources.table import Table, by_month_of
@@ -24,7 +34,7 @@ _BY_MONTH_WORKED = by_month_of("work_date")
 PARTITIONS = {
     "stored_work": _BY_MONTH_WORKED,
     "pay_lines": _BY_MONTH,
-    "report_lines": {"report": "concat(report_type, '_report')", **_BY_MONTH},
+    "report_lines": {"report": "concat(url_encode(report_type), '_report')", **_BY_MONTH},
     "invoices": _BY_MONTH,
     "itemised_invoices": _BY_MONTH,
     "upload_defects": {"file_name": "file_name"},
@@ -85,21 +95,14 @@ class Snapshot(Tables):
         return self.spark.read.schema(ddl(SNAPSHOT_TABLES[name])).parquet(self.path(name))
 
     def batches(self) -> DataFrame:
-        return self.read("batches")
+        return self.read("batches").withColumn("channel", F.lit(DELIVERED))
 
     def feed(self, feed: Feed) -> DataFrame:
         return self.read(feed.archive)
 
     def work(self, months: Sequence[str] | None = None) -> DataFrame:
         entries = self.read("stored_work")
-        if months is None:
-            return entries
-        if not months:
-            return entries.limit(0)
-        # The plain range is what reaches the Parquet reader; the list makes it exact.
-        day = F.col("work_date")
-        in_range = day.between(first_day(min(months)), F.last_day(first_day(max(months))))
-        return entries.where(in_range & month_of(day).isin(*map(first_day, months)))
+        return entries if months is None else entries.where(in_months("work_date", months))
 
 
 class Store(Tables):
@@ -107,7 +110,7 @@ class Store(Tables):
 
     A load appends to several tables. It first writes all their rows out of sight, then notes in
     the journal that they are complete, and only then publishes them. If it stops before the note,
-    nothing has changed; if after, `finish_prepared` completes it from what is on disk.
+    nothing has changed; if after, whoever next creates or opens the store completes it.
     """
 
     @classmethod
@@ -115,6 +118,7 @@ class Store(Tables):
         """The store at `root`, made if need be. Without `root`, a new one in the shared folder."""
         store = cls(spark, root or new_folder(spark, "store"))
         files.touch(spark, f"{store.root}/{_STORE_MARKER}")
+        store.finish_prepared()
         return store
 
     @classmethod
@@ -122,7 +126,7 @@ class Store(Tables):
         """The existing store at `root`. A mistyped path is an error, not an empty store."""
         if not files.exists(spark, f"{root}/{_STORE_MARKER}"):
             raise FileNotFoundError(f"There is no store at {root}.")
-        return cls(spark, root)
+        return cls.create(spark, root)
 
     def table(self, name: str) -> Table:
         """The table with this name, for writing or for reading with each row's origin."""
@@ -142,15 +146,18 @@ class Store(Tables):
     def work(self, months: Sequence[str] | None = None) -> DataFrame:
         return self.table("stored_work").read(months).drop(*ORIGIN)
 
-    def copy_missing(self, source: Tables, *names: str) -> Store:
-        """Copy from `source` each of the named tables that this store does not have yet."""
+    def with_ids(self, feed: Feed, new_rows: DataFrame, order: Sequence[str] = ()) -> DataFrame:
+        """Rows for the feed's table, with the ids that come next, in ascending `order`."""
+        return with_new_ids(new_rows, self.table(feed.table).newest_rows(feed.id), feed.id, order)
 
-        def copy(name: str) -> None:
-            table = self.table(name)
-            if not table.exists():
-                table.replace(source.read(name).withColumns(dict.fromkeys(ORIGIN, F.lit(None))))
+    def adopt(self, name: str, rows: DataFrame) -> None:
+        """Make rows that come from elsewhere, and so have no origin, a table's only rows."""
+        self.table(name).replace(rows.withColumns(dict.fromkeys(ORIGIN, F.lit(None))))
 
-        for_each(self.spark, copy, dict.fromkeys(names))
+    def copy_missing(self, source: Tables, *names: str) -> Store:
+        """Copy from `source` each of the named tables that this store does not have yet."""
+        missing = {name for name in names if not self.table(name).exists()}
+        for_each(self.spark, lambda name: self.adopt(name, source.read(name)), missing)
         return self
 
     def prepare(self, appends: Mapping[str, DataFrame]) -> str:
@@ -165,7 +172,9 @@ class Store(Tables):
     def finish_prepared(self) -> None:
         """Publish every completely prepared change that is not yet, or only partly, published."""
         for label in self._labels("ready") - self._labels("done"):
-            for name in STORE_TABLES:
+            writes = files.glob(self.spark, f"{self.root}/*/*-{label}")
+            names = [posixpath.basename(posixpath.dirname(write)) for write in writes]
+            for name in sorted(names, key=list(STORE_TABLES).index):
                 self.table(name).publish(label)
             files.touch(self.spark, self._journal(f"done/{label}"))
 
@@ -174,6 +183,17 @@ class Store(Tables):
         self.prepare(appends)
         self.finish_prepared()
 
+    def compact(self) -> list[str]:
+        """Rewrite the tables that loads append to; return the folders that are no longer needed.
+
+        Typed tables are sorted by load key. That puts each person's entries side by side, so that
+        reports can sum them before their first shuffle.
+        """
+        orders = {feed.table: (*feed.load_key, feed.id) for feed in ALL_FEEDS}
+        names = [name for name in (*orders, *LOG_TABLES) if self.table(name).exists()]
+        for_each(self.spark, lambda name: self.table(name).compact(orders.get(name, ())), names)
+        return [folder for name in STORE_TABLES for folder in self.table(name).superseded()]
+
     def _journal(self, entry: str) -> str:
         return f"{self.root}/_journal/{entry}"
 

@@ -20,7 +20,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourledger.schemas import Schema, ddl
+from hourledger.operators.joins import join_lookup
+from hourledger.schemas import LOWEST_ID, Schema, ddl
 from hourledger.scratch import materialize
 from hourledger.sources import files
 from hourledger.sources.literals import no_rows
@@ -52,14 +53,19 @@ class Table:
 
     def read(self, months: Sequence[str] | None = None) -> DataFrame:
         """The table's present rows. With `months`, only those yyyyMM partitions are scanned."""
+        return self._scan(self._live_folders(), months)
+
+    def newest_rows(self, id_column: str) -> DataFrame:
+        """A few rows, among them the one with the highest id.
+
+        Ids mostly rise from folder to folder, so the last folder gives a floor below which
+        Parquet's statistics let the scan skip nearly all of the table.
+        """
         folders = self._live_folders()
-        if not folders:
-            return no_rows(self.spark, self.schema)
-        on_disk = {**dict.fromkeys(self.partitions, "string"), **self.schema}
-        rows = self.spark.read.schema(ddl(on_disk)).option("basePath", self.path).parquet(*folders)
-        if months is not None:
-            rows = rows.where(F.col("year_month").isin(*months))
-        return rows.selectExpr(*self.schema)
+        if len(folders) <= 1:
+            return self._scan(folders)
+        floor = self._scan(folders[-1:]).agg(F.coalesce(F.max(id_column), F.lit(LOWEST_ID)))
+        return self._scan(folders).where(F.col(id_column) >= floor.scalar())
 
     def append(self, rows: DataFrame) -> None:
         """Add rows."""
@@ -88,7 +94,7 @@ class Table:
     def upsert(
         self, changes: DataFrame, key: Sequence[str], keep: Column | None = None
     ) -> list[str]:
-        """Put each row of `changes` in place of all rows with its key, in a monthly table.
+        """Put the rows of `changes` in place of all rows with their keys, in a monthly table.
 
         A change that fails `keep` only deletes. The key must determine the month. Only months that
         change are rewritten, and they are returned. `changes` is computed once, and applying it a
@@ -100,7 +106,9 @@ class Table:
             return [folder.rpartition("=")[2] for folder in self._live_folders()]
         changes = materialize(self._conform(changes))
         months = [row.year_month for row in changes.select("year_month").distinct().collect()]
-        untouched = self.read(months).join(changes, list(key), "left_anti")
+        untouched = join_lookup(
+            self.read(months), changes.select(*key), key, list(self.schema), "left_anti"
+        )
         merged = untouched.unionByName(changes.where(kept).select(*self.schema))
         self.replace_partitions(merged, months)
         return months
@@ -114,17 +122,30 @@ class Table:
         for folder in files.glob(self.spark, f"{self.path}/write=*-{label}"):
             self._publish(folder)
 
-    def compact(self) -> None:
+    def compact(self, sorted_by: Sequence[str] = ()) -> None:
         """Rewrite the table as one folder of well-sized files, after many small changes."""
-        rows = self._conform(self.read()).hint("rebalance", *self.partitions)
+        rows, order = self._conform(self.read()), [*self.partitions, *sorted_by]
+        if sorted_by:
+            rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+        else:
+            rows = rows.hint("rebalance", *order)
         self._publish(self._write(rows, _REPLACE))
 
     def superseded(self) -> list[str]:
-        """Published folders that no longer hold any of the table's rows, for a retention job."""
+        """Folders that hold none of the table's rows any more, to be removed oldest first."""
         depth = len(self.partitions)
         live = {folder.rsplit("/", depth)[0] for folder in self._live_folders()}
         return [folder for folder in self._published()[:-1] if folder not in live]
 
+    def _scan(self, folders: Sequence[str], months: Sequence[str] | None = None) -> DataFrame:
+        if not folders:
+            return no_rows(self.spark, self.schema)
+        on_disk = {**dict.fromkeys(self.partitions, "string"), **self.schema}
+        rows = self.spark.read.schema(ddl(on_disk)).option("basePath", self.path).parquet(*folders)
+        if months is not None:
+            rows = rows.where(F.col("year_month").isin(*months))
+        return rows.selectExpr(*self.schema)
+
     def _conform(self, rows: DataFrame) -> DataFrame:
         columns = {name: f"CAST({name} AS {kind})" for name, kind in self.schema.items()}
         return rows.selectExpr(
@@ -149,18 +170,19 @@ class Table:
         return [posixpath.dirname(marker) for marker in markers]
 
     def _live_folders(self) -> list[str]:
-        """The data folders that are left after going through the published writes in order."""
-        partitions = "".join(f"/{column}=*" for column in self.partitions)
-        live: dict[str, list[str]] = {}
-        for write in self._published():
+        """The data folders that no later write has replaced, oldest first."""
+        pattern = "".join(f"/{column}=*" for column in self.partitions)
+        live, replaced = [], set()
+        for write in reversed(self._published()):
             kind = _name_parts(write)[1]
+            folders = files.glob(self.spark, write + pattern) if pattern else [write]
+            partitions = {folder.removeprefix(write) for folder in folders}
+            live += [write + partition for partition in partitions - replaced]
             if kind == _REPLACE:
-                live.clear()
-            for folder in files.glob(self.spark, write + partitions) if partitions else [write]:
-                partition = folder.removeprefix(write)
-                earlier = live.get(partition, []) if kind == _APPEND else []
-                live[partition] = [*earlier, folder]
-        return [folder for folders in live.values() for folder in folders]
+                break
+            if kind == _REPLACE_PARTITIONS:
+                replaced |= partitions
+        return sorted(live)
 
 
 def _name_parts(folder: str) -> list[str]:

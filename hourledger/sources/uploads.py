@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourledger.feeds import ALL_FEEDS, Feed
-from hourledger.functions.csv_text import field_value, raw_fields, records
+from hourledger.functions.csv_text import fields, records
+from hourledger.functions.text import empty_as_null
 
 
 def _header(first_record: Column, feeds: tuple[Feed, ...]) -> Column:
@@ -23,8 +24,8 @@ def _header(first_record: Column, feeds: tuple[Feed, ...]) -> Column:
     }
     columns = F.create_map(*map(F.lit, chain.from_iterable(known.items())))
     return F.transform(
-        raw_fields(first_record, F.col("field_sep")),
-        lambda name: F.try_element_at(columns, F.concat("file_name", F.lit("/"), field_value(name))),
+        fields(first_record, F.col("field_sep")),
+        lambda name: F.try_element_at(columns, F.concat("file_name", F.lit("/"), name)),
     )
 
 
@@ -50,7 +51,7 @@ def inspect_uploads(uploads: DataFrame) -> DataFrame:
     name = F.col("file_name")
     width = F.coalesce(*(F.when(name == feed.file_name, len(feed.columns)) for feed in ALL_FEEDS))
     ragged = F.filter(
-        "body", lambda record: F.size(raw_fields(record, F.col("field_sep"))) != F.size("header")
+        "body", lambda record: F.size(fields(record, F.col("field_sep"))) != F.size("header")
     )
     sound = ~F.col("bad_header")
     counted = _split(uploads, ALL_FEEDS).withColumns(
@@ -79,21 +80,21 @@ def read_uploads(uploads: DataFrame, feed: Feed) -> DataFrame:
     header, from 1; the row that reports a bad header has 0.
     """
     bad_header = F.col("bad_header")
-    places = F.array(*(F.array_position("header", column).cast("int") - 1 for column in feed.columns))
+    places = [F.array_position("header", column).cast("int") - 1 for column in feed.columns]
     lines = F.when(bad_header, F.array("header_text")).otherwise(F.col("body"))
     split_records = (
         _split(uploads.where(F.col("file_name") == feed.file_name), (feed,))
-        .withColumns({"places": places, "width": F.size("header")})
+        .withColumns({"places": F.array(*places), "width": F.size("header")})
         .select("*", F.posexplode(lines).alias("place", "record"))
-        .withColumn("fields", raw_fields(F.col("record"), F.col("field_sep")))
+        .withColumn("fields", fields(F.col("record"), F.col("field_sep")))
     )
     defect = F.when(bad_header, "bad_header").when(F.size("fields") != F.col("width"), "ragged")
     return split_records.select(
         F.when(bad_header, 0).otherwise(F.col("place") + 1).cast("bigint").alias("row_id"),
         F.col("file_id").alias("batch_id"),
         *(
-            F.when(~bad_header, field_value(F.get("fields", F.get("places", index)))).alias(column)
-            for index, column in enumerate(feed.columns)
+            F.when(~bad_header, empty_as_null(F.get("fields", F.get("places", index)))).alias(name)
+            for index, name in enumerate(feed.columns)
         ),
         defect.alias("defect"),
         F.when(defect.isNotNull(), F.col("record")).alias("defect_text"),

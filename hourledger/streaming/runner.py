@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from hourledger.schemas import SNAPSHOT_TABLES, ddl
+from hourledger.scratch import short_lived
 from hourledger.sources.store import Snapshot, Store
 
 # No entry is ever too late, so there is no watermark and state only grows: keep it off the heap.
@@ -56,12 +57,13 @@ def run_stream(
 ) -> None:
     """Pass each micro-batch's new or changed rows to `handle`, saving progress in the store.
 
-    After a failure the last micro-batch comes again, so `handle` must be idempotent.
+    After a failure the last micro-batch comes again, so `handle` must be idempotent. Its working
+    copies are removed after each micro-batch, so they do not pile up while the stream runs.
     """
     writer = (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", f"{store.root}/_streams/{name}")
-        .foreachBatch(handle)
+        .foreachBatch(short_lived()(handle))
     )
     if pace.keep_running_every:
         writer = writer.trigger(processingTime=pace.keep_running_every)

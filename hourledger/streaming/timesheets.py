@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from hourledger.feeds import TIMESHEETS
 from hourledger.operators.keys import ARRIVAL_ORDER
-from hourledger.plans.ingest.loader import prepare_load
-from hourledger.plans.ingest.replay import tables_of
-from hourledger.plans.insight.attendance import complete_reports
+from hourledger.plans.ingest.loader import load_staged
+from hourledger.plans.ingest.rows import complete_reports
+from hourledger.plans.ingest.working_copy import tables_of
 from hourledger.sources.deliveries import as_staging_rows
 from hourledger.sources.store import Snapshot, Store
 from hourledger.streaming.runner import CATCH_UP, Pace, read_stream, run_stream
@@ -33,8 +33,7 @@ def stream_ingest_timesheets(
         store.table(feed.staging).replace(as_staging_rows(arrived, feed))
         newest = store.read(feed.staging).agg(F.max("batch_id")).scalar()
         store.table("staged_batches").replace(source.batches().where(F.col("batch_id") <= newest))
-        prepare_load(store, [feed])
-        store.finish_prepared()
+        load_staged(store, [feed])
 
     run_stream(read_stream(source, feed.archive, pace), store, "ingest_timesheets", load, pace)
     loaded = store.table(feed.table).read().where(F.isnotnull("batch_id"))

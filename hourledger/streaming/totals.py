@@ -8,9 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourledger.functions.money import cents, cost, total_hours
+from hourledger.operators.timeline import months_in
 from hourledger.plans.billing.invoices import sum_by_project
-from hourledger.plans.billing.pay import hours_by_line, with_month_text
+from hourledger.plans.billing.pay import priced_lines, with_month_text
 from hourledger.plans.ingest.policy import HOURS_IN_A_DAY
+from hourledger.plans.sheets import TICKS_PER_HOUR, as_hours, month_sheets, per_day
+from hourledger.scratch import materialize
 from hourledger.sources.store import Snapshot, Store
 from hourledger.streaming.runner import CATCH_UP, Pace, read_stream, run_stream
 
@@ -32,18 +35,29 @@ def keep_current(
 def stream_daily_hours_alerts(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep `daily_hours_alerts`: people whose day adds up to more than 24 hours over all projects.
+    """Keep `daily_hours_alerts`: people whose day adds up to over 24 hours across all projects.
 
-    A negative entry that brings the day back within the limit withdraws its alert.
+    The state is one month sheet per person. A sheet that changes replaces all its alerts, so a
+    negative entry that brings a day back within the limit withdraws that day's alert.
     """
-    key = ["employee_id", "work_date"]
-    days = (
-        read_stream(Snapshot(spark, data_dir), "stored_work", pace)
-        .groupBy(*key)
-        .agg(F.count("*").alias("entries"), total_hours().alias("hours_worked"))
+    work = read_stream(Snapshot(spark, data_dir), "stored_work", pace)
+    sheets = month_sheets(work, per_day("1").alias("entries_by_day"))
+    limit = HOURS_IN_A_DAY * TICKS_PER_HOUR
+    too_long = F.transform("by_day", lambda ticks, place: F.when(ticks > limit, place))
+    alerts = (
+        with_month_text(sheets)
+        .withColumn("place", F.explode_outer(F.array_compact(too_long)))
+        .select(
+            "year_month",
+            "employee_id",
+            F.date_add("month", "place").alias("work_date"),
+            F.get("entries_by_day", "place").alias("entries"),
+            as_hours(F.get("by_day", "place")).alias("hours_worked"),
+        )
     )
-    too_long = F.col("hours_worked") > HOURS_IN_A_DAY
-    return keep_current(days, Store.create(spark, store_dir), "daily_hours_alerts", key, pace, too_long)
+    store, sheet = Store.create(spark, store_dir), ["year_month", "employee_id"]
+    kept = keep_current(alerts, store, "daily_hours_alerts", sheet, pace, F.isnotnull("work_date"))
+    return kept.drop("year_month")
 
 
 def stream_weekly_project_hours(
@@ -91,17 +105,14 @@ def stream_client_accruals(
     key, sums = ["year_month", "client_id"], ["entries", "hours_worked", "exact_cost"]
 
     def accrue(entries: DataFrame, epoch: int) -> None:
-        lines = (
-            hours_by_line(entries, F.count("*").alias("entries"))
-            .join(source.employees(), "employee_id")
-            .withColumn("exact_cost", cost())
-        )
-        items = with_month_text(sum_by_project(lines, source.projects(), sums))
-        so_far = accruals.read().select(*key, F.struct("epoch", *sums).alias("so_far"))
+        lines = priced_lines(entries, source.employees(), F.count("*").alias("entries"))
+        items = sum_by_project(lines.withColumn("exact_cost", cost()), source.projects(), sums)
+        by_client = items.groupBy("month", "client_id")
+        arrived = materialize(by_client.agg(*(F.sum(name).alias(name) for name in sums)))
+        so_far = accruals.read(months_in(arrived, "month"))
         totals = (
-            items.groupBy(*key)
-            .agg(*(F.sum(name).alias(name) for name in sums))
-            .join(so_far, key, "left")
+            with_month_text(arrived)
+            .join(so_far.select(*key, F.struct("epoch", *sums).alias("so_far")), key, "left")
             .where(~F.col("so_far.epoch").eqNullSafe(epoch))
             .withColumns({name: _added(name, accruals.schema[name]) for name in sums})
             .withColumns({"accrued_cost": cents(F.col("exact_cost")), "epoch": F.lit(epoch)})
