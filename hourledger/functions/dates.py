@@ -54,6 +54,11 @@ def month_of(day: Column | str) -> Column:
     return F.trunc(day, "month")
 
 
+def week_of(day: Column | str) -> Column:
+    """The Monday on or before the day."""
+    return F.trunc(day, "week")
+
+
 def year_month(day: Column | str) -> Column:
     """The month of a date or timestamp as yyyyMM text."""
     return F.lpad((F.year(day) * 100 + F.month(day)).cast("string"), 6, "0")

@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 HOT_KEYS = 32
 SALTS = 512
 
+# The size of the sketch that finds them. It misses no key that has a hundredth of the rows.
+_TRACKED_KEYS = 512
+
 
 def join_lookup(
     rows: DataFrame,
@@ -38,8 +41,8 @@ def join_lookup(
 
     types = dict(rows.dtypes)
     key_hash = f"xxhash64({', '.join(f'try_cast({name} AS {types[name]})' for name in key)})"
-    (commonest,) = scanned.selectExpr(f"approx_top_k({key_hash}, {HOT_KEYS}, {SALTS})").first()
-    hot_hashes = [f"{value}L" for value, row_count in commonest if row_count >= SALTS]
+    commonest = scanned.selectExpr(f"inline(approx_top_k({key_hash}, {HOT_KEYS}, {_TRACKED_KEYS}))")
+    hot_hashes = [f"{value}L" for value, row_count in commonest.collect() if row_count >= SALTS]
     if not hot_hashes:
         return rows.join(lookup, list(key), how)
 

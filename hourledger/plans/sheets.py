@@ -18,33 +18,35 @@ from hourledger.schemas import HOURS
 TICKS_PER_HOUR = 10_000
 
 
-def per_day(value: str) -> Column:
-    """An aggregate for `month_sheets`: 31 sums of a SQL expression, null for a day without rows."""
-    sums = (f"sum(if(day = {day}, {value}, NULL))" for day in range(1, 32))
+def as_ticks(hours: Column) -> Column:
+    """Stored hours as a whole number of ticks."""
+    return (hours * TICKS_PER_HOUR).cast("bigint")
+
+
+def as_hours(ticks: Column) -> Column:
+    """Ticks as exact hours."""
+    return (ticks * F.lit(1 / Decimal(TICKS_PER_HOUR))).cast(HOURS)
+
+
+def cells(value: str, days: int) -> Column:
+    """An aggregate: a SQL expression's sum for each `place` from 0, null for one without rows."""
+    sums = (f"sum({value}) FILTER (WHERE place = {place})" for place in range(days))
     return F.expr(f"array({', '.join(sums)})")
 
 
-def month_sheets(work: DataFrame, *measures: Column) -> DataFrame:
-    """Per `employee_id` and `month`, of a table or a stream: `ticks`, and the same `by_day`."""
-    entries = work.select(
-        "employee_id",
-        month_of("work_date").alias("month"),
-        F.day("work_date").alias("day"),
-        (F.col("hours_worked") * TICKS_PER_HOUR).cast("bigint").alias("ticks"),
+def month_sheets(work: DataFrame) -> DataFrame:
+    """Per `employee_id` and `month`, the `ticks` worked, and the same `by_day`."""
+    entries = work.withColumns(
+        {"place": F.day("work_date") - 1, "ticks": as_ticks(F.col("hours_worked"))}
     )
-    return entries.groupBy("employee_id", "month").agg(
-        per_day("ticks").alias("by_day"), F.sum("ticks").alias("ticks"), *measures
+    return entries.groupBy("employee_id", month_of("work_date").alias("month")).agg(
+        cells("ticks", days=31).alias("by_day"), F.sum("ticks").alias("ticks")
     )
 
 
 def days_of(sheets: DataFrame) -> DataFrame:
     """The days with entries, as `employee_id`, `month`, `work_date` and `ticks`."""
-    cells = sheets.select("employee_id", "month", F.posexplode("by_day").alias("place", "ticks"))
-    return cells.where(F.isnotnull("ticks")).select(
+    days = sheets.select("employee_id", "month", F.posexplode("by_day").alias("place", "ticks"))
+    return days.where(F.isnotnull("ticks")).select(
         "employee_id", "month", F.date_add("month", "place").alias("work_date"), "ticks"
     )
-
-
-def as_hours(ticks: Column) -> Column:
-    """Ticks as exact hours."""
-    return (ticks * F.lit(1 / Decimal(TICKS_PER_HOUR))).cast(HOURS)

@@ -40,7 +40,7 @@ PARTITIONS = {
     "upload_defects": {"file_name": "file_name"},
     "latest_timesheets": _BY_MONTH_WORKED,
     "client_accruals": _BY_MONTH,
-    "daily_hours_alerts": _BY_MONTH_WORKED,
+    "daily_hours_alerts": by_month_of("week_start"),
     "weekly_member_hours": by_month_of("week_start"),
     "weekly_project_hours": by_month_of("week_start"),
 }

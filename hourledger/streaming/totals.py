@@ -7,12 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hourledger.functions.dates import week_of
 from hourledger.functions.money import cents, cost, total_hours
 from hourledger.operators.timeline import months_in
 from hourledger.plans.billing.invoices import sum_by_project
 from hourledger.plans.billing.pay import priced_lines, with_month_text
 from hourledger.plans.ingest.policy import HOURS_IN_A_DAY
-from hourledger.plans.sheets import TICKS_PER_HOUR, as_hours, month_sheets, per_day
+from hourledger.plans.sheets import TICKS_PER_HOUR, as_hours, as_ticks, cells
 from hourledger.scratch import materialize
 from hourledger.sources.store import Snapshot, Store
 from hourledger.streaming.runner import CATCH_UP, Pace, read_stream, run_stream
@@ -37,27 +38,33 @@ def stream_daily_hours_alerts(
 ) -> DataFrame:
     """Keep `daily_hours_alerts`: people whose day adds up to over 24 hours across all projects.
 
-    The state is one month sheet per person. A sheet that changes replaces all its alerts, so a
-    negative entry that brings a day back within the limit withdraws that day's alert.
+    The state is one row per person and week, with a cell for each day. A week that changes replaces
+    all its alerts, so a negative entry that brings a day back within the limit withdraws its alert.
     """
-    work = read_stream(Snapshot(spark, data_dir), "stored_work", pace)
-    sheets = month_sheets(work, per_day("1").alias("entries_by_day"))
+    person_week = ["employee_id", "week_start"]
     limit = HOURS_IN_A_DAY * TICKS_PER_HOUR
-    too_long = F.transform("by_day", lambda ticks, place: F.when(ticks > limit, place))
+    too_long = F.transform("ticks", lambda ticks, place: F.when(ticks > limit, place))
     alerts = (
-        with_month_text(sheets)
-        .withColumn("place", F.explode_outer(F.array_compact(too_long)))
+        read_stream(Snapshot(spark, data_dir), "stored_work", pace)
         .select(
-            "year_month",
             "employee_id",
-            F.date_add("month", "place").alias("work_date"),
-            F.get("entries_by_day", "place").alias("entries"),
-            as_hours(F.get("by_day", "place")).alias("hours_worked"),
+            week_of("work_date").alias("week_start"),
+            F.weekday("work_date").alias("place"),
+            as_ticks(F.col("hours_worked")).alias("ticks"),
+        )
+        .groupBy(*person_week)
+        .agg(cells("1", days=7).alias("entries"), cells("ticks", days=7).alias("ticks"))
+        .withColumn("place", F.explode_outer(F.array_compact(too_long)))
+        .select(
+            *person_week,
+            F.date_add("week_start", "place").alias("work_date"),
+            F.get("entries", "place").alias("entries"),
+            as_hours(F.get("ticks", "place")).alias("hours_worked"),
         )
     )
-    store, sheet = Store.create(spark, store_dir), ["year_month", "employee_id"]
-    kept = keep_current(alerts, store, "daily_hours_alerts", sheet, pace, F.isnotnull("work_date"))
-    return kept.drop("year_month")
+    store, is_alert = Store.create(spark, store_dir), F.isnotnull("work_date")
+    kept = keep_current(alerts, store, "daily_hours_alerts", person_week, pace, is_alert)
+    return kept.drop("week_start")
 
 
 def stream_weekly_project_hours(
@@ -82,7 +89,7 @@ def stream_weekly_project_hours(
 
     member_hours = (
         read_stream(Snapshot(spark, data_dir), "stored_work", pace)
-        .withColumn("week_start", F.date_sub("work_date", F.weekday("work_date")))
+        .withColumn("week_start", week_of("work_date"))
         .groupBy(*member)
         .agg(hours)
     )

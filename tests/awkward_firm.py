@@ -141,7 +141,8 @@ def _spoil(rows: list[dict], fault: str | dict) -> list[dict]:
         return [*rows, dict(rows[0]), dict(rows[0])]
     if fault == _ONE_ABSENT:
         return [row for row in rows if row["pesel"] != PESELS[0]]
-    return [rows[0] | fault, rows[1] | fault, *rows[2:]] if len(fault) > 1 else [rows[0] | fault, *rows[1:]]
+    spoilt = 2 if len(fault) > 1 else 1
+    return [row | fault for row in rows[:spoilt]] + rows[spoilt:]
 
 
 def _feed(rng: random.Random, feed: Feed, deliveries: list[dict]) -> list[dict]:
@@ -156,7 +157,8 @@ def _feed(rng: random.Random, feed: Feed, deliveries: list[dict]) -> list[dict]:
     for index, delivery in enumerate(deliveries):
         made = make(rng, delivery)
         for row in _spoil(made, spoilt[index]) if index in spoilt else made:
-            rows.append({name: row[name] for name in feed.columns} | {"batch_id": delivery["batch_id"]})
+            fields = {name: row[name] for name in feed.columns}
+            rows.append(fields | {"batch_id": delivery["batch_id"]})
     rng.shuffle(rows)
     return [row | {"row_id": row_id} for row_id, row in enumerate(rows)]
 
@@ -233,7 +235,8 @@ def _store(rng: random.Random) -> dict[str, list[dict]]:
         ],
         "stored_work": entries(*work, (1, date(1500, 3, 1), 30, 8), first_id=-5),
         "departments": [
-            {"department_id": index, "department_name": name} for index, name in enumerate(DEPARTMENTS)
+            {"department_id": index, "department_name": name}
+            for index, name in enumerate(DEPARTMENTS)
         ],
         "report_versions": [
             {"report_type": kind, "from_date": day, "version_name": name}
@@ -262,14 +265,12 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     ]
     feeds = {feed.archive: _feed(rng, feed, deliveries) for feed in ALL_FEEDS}
     uploads = [
-        _upload(rng, feed, [row for row in feeds[feed.archive] if row["batch_id"] == one["batch_id"]])
-        for one in deliveries
+        _upload(rng, feed, [row for row in feeds[feed.archive] if row["batch_id"] == batch_id])
+        for batch_id in (delivery["batch_id"] for delivery in deliveries)
         for feed in ALL_FEEDS
     ]
-    uploads += [
-        uploads[0] | change
-        for change in ({}, {"file_text": ""}, {"file_text": "\N{BOM}\r\n"}, {"file_name": "Clients.csv"})
-    ]
+    variations = ({}, {"file_text": ""}, {"file_text": "\N{BOM}\r\n"}, {"file_name": "Clients.csv"})
+    uploads += [uploads[0] | variation for variation in variations]
     return {
         "batches": rng.sample(deliveries[:-1], len(deliveries) - 1),
         "feed_files": [upload | {"file_id": index * 3} for index, upload in enumerate(uploads)],

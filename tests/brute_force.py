@@ -149,7 +149,8 @@ class Loader:
 
         now = delivery["received_at"]
         if feed is PROJECTS:
-            started = any(datetime.combine(start, time()) < now for (start,) in present("start_date"))
+            starts = [datetime.combine(start, time()) for (start,) in present("start_date")]
+            started = any(start < now for start in starts)
             backwards = any(start > end for start, end in present("start_date", "end_date"))
             return {
                 "date_range": started or backwards,

@@ -17,6 +17,7 @@ def spark():
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.maxMetadataStringLength": "1000",
             "spark.ui.showConsoleProgress": "false",
             # The tests run thousands of tiny plans, so start-up costs outweigh peak speed.
             "spark.driver.memory": "4g",

@@ -1,9 +1,10 @@
-"""Building small snapshots, and comparing tables."""
+"""Building small snapshots, comparing tables, and looking at plans."""
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
@@ -12,11 +13,16 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from hourledger.catalog import Job
 from hourledger.schemas import SNAPSHOT_TABLES
 from hourledger.sqlcheck import sql_for
 
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "string": pa.string(),
@@ -28,9 +34,9 @@ _ARROW_TYPES = {
 
 def write_table(path: Path, name: str, rows: list[dict]) -> None:
     """Write rows as one Parquet file with the schema of the named snapshot table."""
-    schema = pa.schema({column: _ARROW_TYPES[kind] for column, kind in SNAPSHOT_TABLES[name].items()})
+    types = {column: _ARROW_TYPES[kind] for column, kind in SNAPSHOT_TABLES[name].items()}
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(rows, schema), path)
+    pq.write_table(pa.Table.from_pylist(rows, pa.schema(types)), path)
 
 
 def write_snapshot(folder: Path, **tables: list[dict]) -> str:
@@ -95,6 +101,31 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def largest_task(rows: DataFrame) -> int:
+    """The most rows that one task of the last stage produces."""
+    tasks = rows.withColumn("task", F.spark_partition_id()).toArrow()["task"]
+    return max(Counter(tasks.to_pylist()).values())
+
+
+def run_selected_jobs(
+    request: pytest.FixtureRequest, action: Callable[[Job], object]
+) -> dict[Job, Future]:
+    """For a fixture: apply `action` to the `job` of every selected test that uses the fixture.
+
+    Tiny jobs mostly wait for the planner, so running them side by side is several times faster.
+    A failure is raised in the test that asks for the result.
+    """
+    users = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    jobs = dict.fromkeys(test.callspec.params["job"] for test in users)
+    with ThreadPoolExecutor(6) as pool:
+        return {job: pool.submit(action, job) for job in jobs}
+
+
 # The people, firms and ids below are made up for the tests.
 
 

@@ -1,9 +1,8 @@
-"""What the jobs that bypass the gate leave in the store, and that running them again is harmless."""
+"""What the jobs that bypass the gate leave in the store, and that a second run is harmless."""
 
 from __future__ import annotations
 
 from datetime import date
-from decimal import Decimal
 
 import pytest
 
@@ -35,7 +34,8 @@ def test_quarantine_keeps_raw_rows_and_loads_the_rest_once(spark, awkward, store
     assert bag(second) == bag(first.replace("added", "known"))
 
     set_aside = source.feed(TIMESHEETS).join(first, ["row_id", "batch_id"])
-    assert bag(store.read("quarantined_work")) == bag(set_aside.where("outcome NOT IN ('added', 'known')"))
+    set_aside = set_aside.where("outcome NOT IN ('added', 'known')")
+    assert bag(store.read("quarantined_work")) == bag(set_aside)
     assert store.work().count() == source.work().count() + first.where("outcome = 'added'").count()
     assert_ids_are_unique(store.work(), "work_id")
 
@@ -45,16 +45,18 @@ def test_merged_clients_keep_their_ids_and_settle(spark, awkward, store):
     written = store.clients()
     assert bag(written.select(*CLIENTS.required)) == bag(merged.select(*CLIENTS.required))
     identity = ("client_id", *CLIENTS.load_key)
-    assert bag(open_tables(spark, awkward).clients().select(*identity)) < bag(written.select(*identity))
+    before = open_tables(spark, awkward).clients()
+    assert bag(before.select(*identity)) < bag(written.select(*identity))
     assert_ids_are_unique(written, "client_id")
 
-    assert set(bag(upsert_clients(spark, awkward, store.root).select("outcome"))) == {("unchanged",)}
+    again = upsert_clients(spark, awkward, store.root)
+    assert set(bag(again.select("outcome"))) == {("unchanged",)}
     assert bag(store.clients()) == bag(written)
 
 
 def test_corrections_replace_only_entries_whose_total_differs(spark, tmp_path, store):
     first, second, third, in_march = *(date(2024, 4, day) for day in (1, 2, 3)), date(2024, 3, 1)
-    stored = [(1, first, 1, 4), (1, first, 1, 4), (1, second, 1, 3), (1, second, 1, 3), (1, in_march, 1, 5)]
+    stored = [(1, first, 1, 4)] * 2 + [(1, second, 1, 3)] * 2 + [(1, in_march, 1, 5)]
     sent = [(first, "9"), (first, "8"), (second, "7"), (second, "25"), (third, "2")]
     person = {"batch_id": 1, "pesel": "1", "project_name": "Project 1"}
     folder = write_snapshot(
@@ -67,7 +69,7 @@ def test_corrections_replace_only_entries_whose_total_differs(spark, tmp_path, s
             for row_id, (day, hours) in enumerate(sent)
         ],
     )
-    expected = [(1, first, 4), (2, first, 4), (3, second, 7), (5, in_march, 5), (6, third, Decimal(2))]
+    expected = [(1, first, 4), (2, first, 4), (3, second, 7), (5, in_march, 5), (6, third, 2)]
     for changes in (2, 0):
         assert merge_timesheet_corrections(spark, folder, store.root).count() == changes
         assert bag(store.work().select("work_id", "work_date", "hours_worked")) == bag(expected)

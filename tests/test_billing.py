@@ -11,7 +11,11 @@ from hourledger.plans.billing.closing import close_months
 from hourledger.plans.billing.invoices import monthly_invoices
 from hourledger.plans.billing.pay import monthly_payroll, payroll
 from hourledger.plans.billing.reports import monthly_report_xml
-from hourledger.plans.billing.versions import NoReportVersionError, generate_report, generate_reports
+from hourledger.plans.billing.versions import (
+    NoReportVersionError,
+    generate_report,
+    generate_reports,
+)
 from hourledger.schemas import TYPED_TABLES
 from hourledger.sources.report_xml import read_reports, write_reports
 from hourledger.sources.store import open_tables
@@ -63,8 +67,10 @@ def test_xml_parses_back_to_the_stored_text(spark, snapshot, tmp_path):
         for row in run_sql(sql_for("project_report"), snapshot).to_pylist()
     }
     rows = monthly_report_xml(spark, snapshot, "202404", str(tmp_path)).collect()
-    assert {row.project_id: parsed(ElementTree.fromstring(row.project_xml)) for row in rows} == expected
-    assert bag([row[:3] for row in rows]) == bag([(k, name, len(e)) for k, (name, e) in expected.items()])
+    elements = {row.project_id: ElementTree.fromstring(row.project_xml) for row in rows}
+    assert {key: parsed(element) for key, element in elements.items()} == expected
+    counts = [(key, name, len(people)) for key, (name, people) in expected.items()]
+    assert bag([row[:3] for row in rows]) == bag(counts)
     (document,) = tmp_path.glob("202404/*.xml")
     assert bag(map(parsed, ElementTree.parse(document).getroot())) == bag(expected.values())
 
@@ -72,7 +78,8 @@ def test_xml_parses_back_to_the_stored_text(spark, snapshot, tmp_path):
 def test_characters_that_xml_cannot_hold_are_replaced(spark, tmp_path):
     folder = small_firm(tmp_path, (1, APRIL, 1, 8), first_name=f"a\0b\x1b{chr(0xFFFF)}")
     element = ElementTree.fromstring(monthly_report_xml(spark, folder).first().project_xml)
-    assert element.findtext("work_entry/first_name") == "a?b??".replace("?", "\N{REPLACEMENT CHARACTER}")
+    expected = "a?b??".replace("?", "\N{REPLACEMENT CHARACTER}")
+    assert element.findtext("work_entry/first_name") == expected
 
 
 def test_a_large_month_is_split_into_whole_documents(spark, tmp_path):
@@ -84,12 +91,13 @@ def test_a_large_month_is_split_into_whole_documents(spark, tmp_path):
     )
     lines = monthly_payroll(spark, folder)
     listed = lines.select("year_month", "project_id", "project_name").distinct()
-    write_reports(listed, lines.drop("project_name"), str(tmp_path / "xml"), entries_per_document=20)
+    archive = str(tmp_path / "xml")
+    write_reports(listed, lines, archive, entries_per_document=20)
 
     documents = [ElementTree.parse(path).getroot() for path in tmp_path.glob("xml/202404/*.xml")]
     assert len(documents) > 1
     assert max(len(element) for document in documents for element in document) < 40
-    assert bag(read_reports(spark, str(tmp_path / "xml"))) == bag(lines.drop("project_id", "employee_id"))
+    assert bag(read_reports(spark, archive)) == bag(lines.drop("project_id", "employee_id"))
 
 
 def test_reissuing_a_month_replaces_only_that_month(spark, tmp_path, store):
@@ -97,8 +105,9 @@ def test_reissuing_a_month_replaces_only_that_month(spark, tmp_path, store):
         monthly_invoices(spark, small_firm(tmp_path / name, *work), months, store.root)
         return dict(bag(store.read("invoices").select("year_month", "amount")).elements())
 
-    assert amounts_after("a", None, (1, MARCH, 1, 1), (1, APRIL, 1, 2)) == {"202403": 50, "202404": 100}
-    assert amounts_after("b", ["202404"], (1, MARCH, 1, 9), (1, APRIL, 1, 3)) == {"202403": 50, "202404": 150}
+    first, corrected = [(1, MARCH, 1, 1), (1, APRIL, 1, 2)], [(1, MARCH, 1, 9), (1, APRIL, 1, 3)]
+    assert amounts_after("a", None, *first) == {"202403": 50, "202404": 100}
+    assert amounts_after("b", ["202404"], *corrected) == {"202403": 50, "202404": 150}
     assert amounts_after("c", ["202404"], (1, MARCH, 1, 9)) == {"202403": 50}
 
 
@@ -129,7 +138,8 @@ def test_a_version_can_have_a_report_of_its_own(spark, awkward, store):
 
 
 @pytest.mark.parametrize(
-    ("report_type", "day"), [("standard", date(2023, 12, 29)), ("a/b=c", date(2024, 4, 2)), ("Standard", APRIL)]
+    ("report_type", "day"),
+    [("standard", date(2023, 12, 29)), ("a/b=c", date(2024, 4, 2)), ("Standard", APRIL)],
 )
 def test_a_report_needs_a_named_version_in_force(spark, awkward, store, report_type, day):
     with pytest.raises(NoReportVersionError, match="There is no schema for the given date!"):

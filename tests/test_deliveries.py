@@ -3,7 +3,12 @@ from __future__ import annotations
 from pathlib import Path
 
 from hourledger.feeds import ALL_FEEDS, EMPLOYEES, TIMESHEETS
-from hourledger.sources.deliveries import CsvFormat, read_deliveries, read_delivery, write_deliveries
+from hourledger.sources.deliveries import (
+    CsvFormat,
+    read_deliveries,
+    read_delivery,
+    write_deliveries,
+)
 from hourledger.sources.store import open_tables
 from tests.helpers import bag, read_snapshot
 
@@ -17,7 +22,8 @@ def test_feeds_survive_the_trip_through_csv(spark, awkward, tmp_path):
     tables = read_snapshot(awkward)
     for feed in ALL_FEEDS:
         write_deliveries(open_tables(spark, awkward).feed(feed), feed, str(tmp_path))
-        rows = read_deliveries(spark, str(tmp_path), feed).select("batch_id", *feed.columns, "defect")
+        staged = read_deliveries(spark, str(tmp_path), feed)
+        rows = staged.select("batch_id", *feed.columns, "defect")
         expected = [
             (row["batch_id"], *(row[name] or None for name in feed.columns), None)
             for row in tables[feed.archive]
@@ -27,7 +33,9 @@ def test_feeds_survive_the_trip_through_csv(spark, awkward, tmp_path):
 
 def test_each_delivery_is_bound_by_its_own_header(spark, tmp_path):
     texts = {
-        "1/month_work.csv": "date,pesel,project_name,hours_worked\nd1,007,p,8\n\nd2,007\nd3,1,p,8,extra\n",
+        "1/month_work.csv": (
+            "date,pesel,project_name,hours_worked\nd1,007,p,8\n\nd2,007\nd3,1,p,8,extra\n"
+        ),
         "2/month_work.csv": '\N{BOM}"hours_worked",pesel,date\r\n"7,5",008,d4\r\n',
         "3/month_work.csv/part-0": "pesel,date\n009,d5\n",
         "3/month_work.csv/part-1": "pesel,date\n010,d6\n",
@@ -56,7 +64,8 @@ def test_each_delivery_is_bound_by_its_own_header(spark, tmp_path):
 def test_aliases_and_other_separators(spark, tmp_path):
     def read(text: str):
         put(tmp_path / "employees.csv", text)
-        rows = read_delivery(spark, str(tmp_path), EMPLOYEES, 9, CsvFormat(";", quoted_line_breaks=False))
+        csv_format = CsvFormat(";", quoted_line_breaks=False)
+        rows = read_delivery(spark, str(tmp_path), EMPLOYEES, 9, csv_format)
         return bag(rows.select("batch_id", "job_position", "employment_date", "defect"))
 
     assert read("position;start_date\n a,b ;2020\n") == bag([(9, " a,b ", "2020", None)])

@@ -21,7 +21,8 @@ def strata(folder: str) -> dict[tuple, list[tuple[int, float]]]:
     for row in tables["stored_work"]:
         if person := staff.get(row["employee_id"]):
             cost = float(row["hours_worked"] * person["salary_per_hour"])
-            found[f"{row['work_date']:%Y%m}", person["department_id"]].append((row["work_id"], cost))
+            stratum = f"{row['work_date']:%Y%m}", person["department_id"]
+            found[stratum].append((row["work_id"], cost))
     return found
 
 
@@ -37,12 +38,12 @@ def test_small_headcounts_are_exact(spark, snapshot):
 def test_large_headcounts_are_close_and_ignore_repeats(spark, tmp_path):
     people = 40_000
     work = [(person, date(2024, 4, day), 1, 8) for person in range(people) for day in (1, 2)]
-    once, repeated = (
-        approx_client_headcount(
-            spark, write_snapshot(tmp_path / name, stored_projects=[project(1)], stored_work=entries(*rows))
-        ).first()
-        for name, rows in (("once", work), ("repeated", work[::-3] + work))
-    )
+
+    def estimate(name: str, rows: list[tuple]):
+        tables = {"stored_projects": [project(1)], "stored_work": entries(*rows)}
+        return approx_client_headcount(spark, write_snapshot(tmp_path / name, **tables)).first()
+
+    once, repeated = estimate("once", work), estimate("repeated", work[::-3] + work)
     assert math.isclose(once.headcount, people, rel_tol=0.03)
     assert math.isclose(once.person_days, 2 * people, rel_tol=0.03)
     assert (repeated.headcount, repeated.person_days) == (once.headcount, once.person_days)
@@ -51,7 +52,7 @@ def test_large_headcounts_are_close_and_ignore_repeats(spark, tmp_path):
 def test_quantiles_are_costs_at_the_right_rank(spark, snapshot):
     exact = strata(snapshot)
     rows = approx_entry_cost_quantiles(spark, snapshot).collect()
-    assert {row[:2]: row.entries for row in rows} == {key: len(found) for key, found in exact.items()}
+    assert {row[:2]: row.entries for row in rows} == {key: len(exact[key]) for key in exact}
     for row in rows:
         costs = sorted(cost for _, cost in exact[row[:2]])
         slack = 0.001 * len(costs) + 1
@@ -76,10 +77,11 @@ def test_every_stratum_gets_its_draws(spark, snapshot):
 def test_the_sample_is_even_and_ignores_row_order(spark, tmp_path):
     staff = [employee(n, department_id=n) for n in range(40)]
     work = entries(*((n % 40, date(2024, 4, 1), 1, 8) for n in range(8000)))
-    samples = [
-        audit_sample(spark, write_snapshot(tmp_path / name, stored_employees=staff, stored_work=rows)).collect()
-        for name, rows in (("sorted", work), ("shuffled", random.Random(0).sample(work, len(work))))
+    folders = [
+        write_snapshot(tmp_path / str(index), stored_employees=staff, stored_work=rows)
+        for index, rows in enumerate((work, random.Random(0).sample(work, len(work))))
     ]
+    samples = [audit_sample(spark, folder).collect() for folder in folders]
     assert bag(samples[0]) == bag(samples[1])
     lower_half = sum(row.work_id <= 4000 for row in samples[0]) / len(samples[0])
     assert abs(lower_half - 0.5) < 2.5 / math.sqrt(len(samples[0]))

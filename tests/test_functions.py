@@ -43,7 +43,8 @@ def test_unknown_notation_is_refused(spark):
 def test_numbers_agree_with_plain_python(spark):
     rng = random.Random(0)
     texts = ["".join(rng.choices("0159959,.. -+", k=rng.randrange(11))) for _ in range(5000)]
-    texts += ["NaN", "1e1", "8\n", "\t8", "8\xa00", "\N{FULLWIDTH DIGIT EIGHT}", "9" * 60, "0" * 60 + "1"]
+    texts += ["NaN", "1e1", "8\n", "\t8", "8\xa00", "\N{FULLWIDTH DIGIT EIGHT}"]
+    texts += ["9" * 60, "0" * 60 + "1"]
     texts += ["99999.99994", "99999.99995", "-.00005", "0." + "4" * 80, "5.", "."]
     values = evaluate(spark, lambda text: parse_number(text, "decimal(9,4)"), texts)
     assert dict(zip(texts, values)) == {text: brute_force.number(text, 10**5) for text in texts}
@@ -51,7 +52,8 @@ def test_numbers_agree_with_plain_python(spark):
 
 def test_dates_agree_with_plain_python(spark):
     rng = random.Random(0)
-    parts = ["2024", "2023", "0000", "0001", "1582", "9999", "02", "10", "13", "29", "31", "4", "00", ""]
+    years = ["2024", "2023", "0000", "0001", "1582", "9999"]
+    parts = [*years, "02", "10", "13", "29", "31", "4", "00", ""]
     texts = [
         rng.choice(["-", ".", "/", "", " "]).join(rng.choices(parts, k=3))
         + rng.choice(["", "", "", " 10:30", "\n", "7"])
@@ -65,19 +67,22 @@ def test_dates_agree_with_plain_python(spark):
 
 def test_null_text_stays_null(spark):
     assert evaluate(spark, parse_date, [None, "5-4-2024"]) == [None, date(2024, 4, 5)]
-    assert evaluate(spark, lambda text: parse_number(text, "decimal(7,4)"), [None, "1"]) == [None, 1]
+    numbers = evaluate(spark, lambda text: parse_number(text, "decimal(7,4)"), [None, "1"])
+    assert numbers == [None, 1]
 
 
 def test_email_must_match_as_a_whole(spark):
     valid = ["a@example.com", "A.b+c%d@mail.EXAMPLE.org"]
-    invalid = ["", "a@", "a@b.c", "a b@example.com", "a@example.com\n", " a@example.com", "ż@example.com"]
+    invalid = ["", "a@", "a@b.c", "a b@example.com", "ż@example.com"]
+    invalid += ["a@example.com\n", " a@example.com"]
     flags = evaluate(spark, is_email, [*valid, *invalid, None])
     assert flags == [True] * len(valid) + [False] * len(invalid) + [None]
 
 
 def test_hours_are_shown_without_trailing_zeros(spark):
     hours = [Decimal(text) for text in ("120.0000", "7.5000", "0.0000", "-0.0010", "100.0001")]
-    assert evaluate(spark, without_trailing_zeros, hours) == ["120", "7.5", "0", "-0.001", "100.0001"]
+    shown = evaluate(spark, without_trailing_zeros, hours)
+    assert shown == ["120", "7.5", "0", "-0.001", "100.0001"]
 
 
 def test_folding_follows_unicode(spark):

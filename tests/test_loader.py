@@ -5,10 +5,11 @@ from collections import Counter
 import pytest
 
 from hourledger.feeds import ALL_FEEDS, CLIENTS, MASTER_FEEDS, TIMESHEETS
-from hourledger.plans.ingest.loader import ingest, outcomes
+from hourledger.plans.ingest.loader import ingest, load_uploads, outcomes
 from hourledger.plans.ingest.logs import load_log, master_error_log, timesheet_error_log
 from hourledger.plans.ingest.replay import ingest_directory
-from hourledger.schemas import LOG_TABLES, TYPED_TABLES
+from hourledger.schemas import ORIGIN, SNAPSHOT_TABLES, TYPED_TABLES
+from hourledger.sources.literals import literal_rows
 from hourledger.sources.store import Store, open_tables
 from hourledger.sources.table import Table
 from hourledger.sqlcheck import sql_for
@@ -43,23 +44,31 @@ def test_a_backlog_loads_as_its_directories_would_one_by_one(spark, snapshot, st
     assert_audit_is_whole(store)
     for feed in ALL_FEEDS:
         stored = store.read(feed.table).toArrow()
-        values = [name for name in TYPED_TABLES[feed.table] if not name.endswith(("_id", "description"))]
+        generated = ("_id", "description")
+        values = [name for name in TYPED_TABLES[feed.table] if not name.endswith(generated)]
         expected = [[row[name] for name in values] for row in loader.tables[feed.table]]
         assert bag(stored.select(values)) == bag(expected)
         assert len(stored[feed.id].unique()) == len(expected)
 
+        headers = store.read("load_log").where(f"feed = '{feed.name}'")
+        traced = store.read("load_details").join(headers, "log_id").select("stored_id", *ORIGIN)
+        assert bag(traced) == bag(store.table(feed.table).read().select(feed.id, *ORIGIN).dropna())
+
 
 @pytest.mark.parametrize(
     ("step", "table"),
     [("prepare_append", "load_log"), ("publish", "stored_clients"), ("publish", "load_log")],
 )
-def test_a_restart_finishes_the_load_wherever_it_stopped(spark, awkward, store, monkeypatch, step, table):
+def test_a_restart_finishes_the_load_wherever_it_stopped(
+    spark, awkward, store, monkeypatch, step, table
+):
     source = open_tables(spark, awkward)
     store.copy_missing(source, CLIENTS.table)
     undisturbed = getattr(Table, step)
 
     def run():
-        return ingest(Store.open(spark, store.root), source.batches(), {CLIENTS: source.feed(CLIENTS)})
+        reopened = Store.open(spark, store.root)
+        return ingest(reopened, source.batches(), {CLIENTS: source.feed(CLIENTS)})
 
     def stopping(self, *args):
         if self.path.endswith(f"/{table}"):
@@ -91,13 +100,29 @@ def test_deliveries_sent_again_as_new_batches_add_nothing(spark, awkward, store)
     assert_audit_is_whole(store)
 
 
+def test_an_upload_is_not_mistaken_for_the_delivery_with_its_number(spark, awkward, store):
+    source = open_tables(spark, awkward)
+    delivered = ingest(store, source.batches(), {CLIENTS: source.feed(CLIENTS)}).first()
+
+    text = f"{','.join(CLIENTS.columns)}\nNewcomer,Quay,Quay 1,Port,1,23,0,a@new.example,77,XA"
+    upload = (delivered.batch_id, CLIENTS.file_name, ",", text)
+    uploads = literal_rows(spark, [upload], SNAPSHOT_TABLES["feed_files"])
+    for _ in range(2):
+        logged = load_uploads(uploads, store, CLIENTS)
+        assert bag(logged.select("channel", "rows_added")) == bag([("upload", 1)])
+    assert store.clients().where("client_name = 'Newcomer'").count() == 1
+
+
 def test_log_headers(spark, awkward, store):
-    assert master_error_log(spark, awkward, store.root).columns[:3] == ["feed", "batch_id", "log_id"]
+    masters = master_error_log(spark, awkward, store.root)
+    assert masters.columns[:3] == ["feed", "batch_id", "log_id"]
     timesheets = timesheet_error_log(spark, awkward, store.root)
     errors = store.read("error_log")
-    assert bag(timesheets) == bag(errors.where(errors.feed == TIMESHEETS.name).select(*timesheets.columns))
-    assert_matches_sql(errors.drop("log_id", "rows_staged", "failed_rule"), "error_log_headers", awkward)
-    assert_matches_sql(load_log(spark, awkward, store.root).drop("log_id"), "load_log_headers", awkward)
+    of_timesheets = errors.where(errors.feed == TIMESHEETS.name)
+    assert bag(timesheets) == bag(of_timesheets.select(*timesheets.columns))
+    assert_matches_sql(errors.select(*masters.columns).drop("log_id"), "error_log_headers", awkward)
+    loads = load_log(spark, awkward, store.root)
+    assert_matches_sql(loads.drop("log_id"), "load_log_headers", awkward)
 
     again = master_error_log(spark, awkward, store.root)
     assert set(bag(again.select("feed"))) == {(feed.name,) for feed in MASTER_FEEDS}

@@ -7,28 +7,57 @@ from collections import Counter, defaultdict
 from datetime import date
 from itertools import combinations
 
+from hourledger.plans.billing.accounts import firm_statements
 from hourledger.plans.insight.staffing import staffing_groups
-from hourledger.plans.quality.integrity import store_constraint_report
+from hourledger.plans.quality.integrity import LINKS, store_constraint_report
 from hourledger.plans.quality.matching import (
     client_identity_groups,
     similar_client_names,
+    suggest_name_fixes,
     suggest_pesel_fixes,
 )
+from hourledger.sqlcheck import sql_for
 from tests.brute_force import edit_distance, merge_overlapping
-from tests.helpers import bag, client, employee, entries, project, read_snapshot, write_snapshot
+from tests.helpers import (
+    bag,
+    client,
+    employee,
+    entries,
+    project,
+    read_snapshot,
+    run_sql,
+    write_snapshot,
+)
 
 
-def test_client_identity_groups(spark, snapshot):
+def firms_among(clients: list[dict]) -> list[set[int]]:
     sharing = defaultdict(set)
-    for row in read_snapshot(snapshot)["stored_clients"]:
+    for row in clients:
         sharing["name", row["client_name"]].add(row["client_id"])
         if digits := re.sub("[^0-9]", "", row["nip"]):
             sharing["nip", digits].add(row["client_id"])
-    groups = merge_overlapping(list(sharing.values()))
+    return merge_overlapping(list(sharing.values()))
+
+
+def test_client_identity_groups(spark, snapshot):
+    groups = firms_among(read_snapshot(snapshot)["stored_clients"])
     expected = [(member, min(group), len(group)) for group in groups for member in group]
     assert bag(client_identity_groups(spark, snapshot)) == bag(expected)
 
 
+def test_firm_statements(spark, snapshot):
+    clients = read_snapshot(snapshot)["stored_clients"]
+    names = {row["client_id"]: row["client_name"] for row in clients}
+    firms = {member: firm for firm in firms_among(clients) for member in firm}
+    statements = defaultdict(list)
+    for row in run_sql(sql_for("monthly_invoices"), snapshot).to_pylist():
+        firm = firms[row["client_id"]]
+        figures = (1, row["amount"], row["vat"], row["total"])
+        statements[row["year_month"], min(firm), names[max(firm)]].append(figures)
+    expected = [(*key, *map(sum, zip(*figures))) for key, figures in statements.items()]
+    assert bag(firm_statements(spark, snapshot)) == bag(expected)
+
+
 def test_staffing_groups(spark, snapshot):
     months = defaultdict(lambda: defaultdict(set))
     for row in read_snapshot(snapshot)["stored_work"]:
@@ -66,6 +95,40 @@ def test_suggest_pesel_fixes(spark, snapshot):
     assert bag(suggest_pesel_fixes(spark, snapshot)) == bag(expected)
 
 
+def name_fixes(folder: str) -> list[tuple]:
+    def distance(ours: str, theirs: str) -> int:
+        return edit_distance(ours.strip(" ").lower(), theirs.strip(" ").lower())
+
+    tables, expected = read_snapshot(folder), []
+    for link in ("project_client", "employee_department", "work_project"):
+        feed, lookup = LINKS[link]
+        stored = {row[lookup.name] for row in tables[lookup.table]}
+        for name, rows in Counter(row[lookup.column] for row in tables[feed.archive]).items():
+            if name and name not in stored:
+                equal, close = ([one for one in stored if distance(name, one) == n] for n in (0, 1))
+                near = equal or close
+                expected.append((link, name, rows, len(near), near[0] if len(near) == 1 else None))
+    return expected
+
+
+def test_suggest_name_fixes(spark, snapshot):
+    assert bag(suggest_name_fixes(spark, snapshot)) == bag(name_fixes(snapshot))
+
+
+def test_a_name_that_differs_only_in_case_beats_one_that_is_a_slip_away(spark, tmp_path):
+    sent = {"ACME ": (1, "Acme"), "Acre": (2, None), "zenit": (1, "Zenith"), "Other": (0, None)}
+    stored = ["Acme", "Acme", "Acne", "Zenith"]
+    folder = write_snapshot(
+        tmp_path,
+        stored_clients=[client(n, client_name=name) for n, name in enumerate(stored)],
+        project_feed=[
+            {"row_id": n, "batch_id": 1, "client_name": name} for n, name in enumerate(sent)
+        ],
+    )
+    fixes = suggest_name_fixes(spark, folder).collect()
+    assert {row.unmatched_value: (row.candidates, row.suggested_value) for row in fixes} == sent
+
+
 def test_store_constraint_report(spark, tmp_path):
     day = date(2024, 4, 1)
     folder = write_snapshot(

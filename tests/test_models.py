@@ -26,12 +26,14 @@ def large(data_root) -> str:
 def test_forecast_beats_repeating_last_month(spark, large):
     rows = forecast_project_hours(spark, large).collect()
     naive_error = mean(abs(float(row.previous_hours - row.actual_hours)) for row in rows)
-    assert mean(abs(row.forecast_hours - float(row.actual_hours)) for row in rows) < 0.7 * naive_error
+    error = mean(abs(row.forecast_hours - float(row.actual_hours)) for row in rows)
+    assert error < 0.7 * naive_error
 
 
 def test_forecast_covers_last_months_projects_stored_or_not(spark, snapshot):
     exact = """
-        SELECT project_id, strftime(latest, '%Y%m'), sum(hours_worked) FILTER (work_date < latest) AS before,
+        SELECT project_id, strftime(latest, '%Y%m'),
+               sum(hours_worked) FILTER (work_date < latest) AS before,
                coalesce(sum(hours_worked) FILTER (work_date >= latest), 0)
         FROM stored_work, (SELECT date_trunc('month', max(work_date)) AS latest FROM stored_work)
         WHERE work_date >= latest - INTERVAL 1 MONTH GROUP BY 1, 2 HAVING before IS NOT NULL
@@ -45,7 +47,8 @@ def test_the_backtest_equals_a_forecast_made_without_the_latest_month(spark, sam
     tables = read_snapshot(sample)
     latest = max(row["work_date"] for row in tables["stored_work"]).replace(day=1)
     earlier = [row for row in tables["stored_work"] if row["work_date"] < latest]
-    blind = next_month_project_hours(spark, write_snapshot(tmp_path, **tables | {"stored_work": earlier}))
+    folder = write_snapshot(tmp_path, **tables | {"stored_work": earlier})
+    blind = next_month_project_hours(spark, folder)
     assert bag(forecast_project_hours(spark, sample).drop("actual_hours")) == bag(blind)
 
 
@@ -63,7 +66,7 @@ def test_absurd_rates_are_flagged_and_never_vouch_for_themselves(spark, tmp_path
         staff += [
             employee(60, salary_per_hour=Decimal(5000)),
             employee(61, salary_per_hour=Decimal(0)),
-            employee(62, job_position="Unheard of", department_id=9, employment_date=date(9999, 1, 1)),
+            employee(62, job_position="Rare", department_id=9, employment_date=date(9999, 1, 1)),
             *(employee(n, pesel="twin", salary_per_hour=Decimal(twins_rate)) for n in (63, 64)),
         ]
         rows = expected_hourly_rate(spark, write_snapshot(tmp_path / name, stored_employees=staff))
@@ -83,8 +86,9 @@ def test_a_rate_is_null_only_without_anyone_else_to_learn_from(spark, tmp_path):
 
 def test_suggestions_agree_with_the_persons_known_department(spark, large):
     names = set(pq.read_table(f"{large}/departments.parquet")["department_name"].to_pylist())
-    feed = pq.read_table(f"{large}/employee_feed.parquet").sort_by([("batch_id", "ascending"), ("row_id", "ascending")])
-    known = {row["pesel"]: row["department"] for row in feed.to_pylist() if row["department"] in names}
+    feed = pq.read_table(f"{large}/employee_feed.parquet").to_pylist()
+    feed.sort(key=lambda row: (row["batch_id"], row["row_id"]))
+    known = {row["pesel"]: row["department"] for row in feed if row["department"] in names}
     rows = [row for row in suggest_department(spark, large).collect() if row.pesel in known]
     assert len(rows) >= 100
     assert mean(row.suggested_department == known[row.pesel] for row in rows) > 0.85
@@ -102,7 +106,9 @@ def test_every_row_gets_a_suggestion_if_there_is_anything_to_learn_from(spark, t
         {"row_id": row_id, "batch_id": 1, "department": department, "job_position": post}
         for row_id, (department, post) in enumerate([*unknown, *known])
     ]
-    departments = [{"department_id": n, "department_name": name} for n, (name, _) in enumerate(known)]
+    departments = [
+        {"department_id": index, "department_name": name} for index, (name, _) in enumerate(known)
+    ]
 
     taught = write_snapshot(tmp_path / "taught", employee_feed=feed, departments=departments)
     rows = sorted(suggest_department(spark, taught).collect())

@@ -36,10 +36,11 @@ def test_numbers_follow_the_order_however_rows_are_divided(spark, partitions):
 
 def test_numbers_restart_in_each_group(spark):
     sizes = {"hot": 300, "one": 1, "some": 20}
-    rows = frame(spark, "group value", [(g, 7 * n) for g, size in sizes.items() for n in range(size)])
+    expected = [(group, 7 * n, n + 1) for group, size in sizes.items() for n in range(size)]
+    rows = frame(spark, "group value", [row[:2] for row in expected])
     with settings(spark, MANY_PARTITIONS):
         numbered = number_within(rows, ["group"], ["value"], "number")
-    assert bag(numbered) == bag([(g, 7 * n, n + 1) for g, size in sizes.items() for n in range(size)])
+    assert bag(numbered) == bag(expected)
 
 
 @pytest.mark.parametrize(("stored", "first"), [([], 1), ([-9, -4], -3), ([3, 2**40], 2**40 + 1)])
@@ -52,8 +53,9 @@ def test_new_ids_continue_from_the_highest(spark, stored, first):
 def test_constraint_checks(spark):
     rows = frame(spark, "a b", [(1, "x"), (1, "x"), (2, None), (None, None), (3, "y")])
     parents = frame(spark, "name", ["x", "x", [None]])
-    assert bag(null_fields(rows, ["a", "b"])) == bag([(2, None, "b"), (None, None, "a"), (None, None, "b")])
-    assert bag(bad_primary_keys(rows, ["a", "b"])) == bag([(1, "x", 2), (2, None, 1), (None, None, 1)])
+    nulls, bad_keys = null_fields(rows, ["a", "b"]), bad_primary_keys(rows, ["a", "b"])
+    assert bag(nulls) == bag([(2, None, "b"), (None, None, "a"), (None, None, "b")])
+    assert bag(bad_keys) == bag([(1, "x", 2), (2, None, 1), (None, None, 1)])
     assert bag(orphans(rows, parents, {"b": "name"}).select("a")) == bag([(2,), (None,), (3,)])
 
 
@@ -69,7 +71,8 @@ def test_absences_are_all_pairs_less_the_attendance(spark):
         "member",
         "occasion",
     )
-    expected = [(i, one) for (i, who), one in product(roster, occasions) if (who, one) not in attendance]
+    pairs = product(roster, occasions)
+    expected = [(index, one) for (index, who), one in pairs if (who, one) not in attendance]
     assert bag(absent.select("id", "occasion")) == bag(expected)
 
 
@@ -88,7 +91,8 @@ def test_as_of_join_takes_the_latest_change_even_if_its_value_is_null(spark):
 
 
 def test_weighted_median(spark):
-    rows = frame(spark, "group value weight", [("a", 1, 1), ("a", 2, 1), ("a", 9, 3), ("b", 4, 2), ("b", 5, 2)])
+    weighted = [("a", 1, 1), ("a", 2, 1), ("a", 9, 3), ("b", 4, 2), ("b", 5, 2)]
+    rows = frame(spark, "group value weight", weighted)
     medians = weighted_median(rows, ["group"], F.col("value"), F.col("weight"), "median")
     assert bag(medians) == bag([("a", 9), ("b", 4)])
 

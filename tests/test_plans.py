@@ -2,58 +2,79 @@
 
 from __future__ import annotations
 
-import inspect
 import re
 
 import pytest
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hourledger.catalog import all_jobs, writes_to_store
 from hourledger.feeds import WORK_PROJECT
 from hourledger.plans.billing.pay import monthly_payroll
 from hourledger.plans.billing.reports import month_entries
 from hourledger.plans.ingest.rows import with_parent_id
-from hourledger.plans.insight.attendance import resend_differences
+from hourledger.plans.insight.attendance import resend_differences, timesheet_grid
+from hourledger.plans.insight.costs import overtime_hours
 from hourledger.plans.insight.spot_checks import audit_sample
+from hourledger.plans.quality.matching import similar_client_names
 from hourledger.sources.store import open_tables
-from tests.helpers import settings
-from tests.test_sql_agreement import all_jobs
+from tests.helpers import (
+    NO_BROADCAST,
+    client,
+    largest_task,
+    plan_of,
+    run_selected_jobs,
+    settings,
+    write_snapshot,
+)
 
-NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+READ_ONLY_JOBS = [job for job in all_jobs() if not writes_to_store(job)]
 
 
-def plan_of(rows: DataFrame) -> str:
-    with settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "1000"}):
-        return rows._jdf.queryExecution().executedPlan().toString()
+@pytest.fixture(scope="module")
+def blank_runs(request, spark, blank):
+    """Each job's plan without broadcasts, and whether it returns nothing for empty tables."""
 
+    def run(job) -> tuple[str, bool]:
+        result = job(spark, blank)
+        return plan_of(result), result.isEmpty()
 
-READ_ONLY_JOBS = [job for job in all_jobs() if "store_dir" not in inspect.signature(job).parameters]
+    with settings(spark, NO_BROADCAST):
+        return run_selected_jobs(request, run)
 
 
 @pytest.mark.parametrize("job", READ_ONLY_JOBS, ids=lambda job: job.__name__)
-def test_no_job_needs_a_broadcast_a_cross_join_or_python_per_row(spark, blank, job):
-    with settings(spark, NO_BROADCAST):
-        result = job(spark, blank)
-        assert not re.search("Broadcast|CartesianProduct|EvalPython", plan_of(result))
-    assert result.isEmpty() or job.__name__ == "store_constraint_report"
+def test_no_job_needs_a_broadcast_a_cross_join_or_python_per_row(blank_runs, job):
+    plan, is_empty = blank_runs[job].result()
+    assert not re.search("Broadcast|CartesianProduct|EvalPython", plan)
+    assert is_empty or job.__name__ == "store_constraint_report"
 
 
 def test_a_hot_name_is_split_when_the_lookup_is_too_large_to_broadcast(spark):
     name = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 5000).cast("string")
     rows = spark.range(90_000, numPartitions=8).select(
-        F.col("id").alias("batch_id"), name.alias("project_name")
+        F.col("id").alias("row_id"), F.lit(1).alias("batch_id"), name.alias("project_name")
     )
     projects = spark.range(5000).selectExpr("id AS project_id", "string(id) AS project_name")
     small_cluster = {
         "spark.sql.shuffle.partitions": "32",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+        "spark.sql.adaptive.skewJoin.enabled": "false",
     }
     with settings(spark, NO_BROADCAST | small_cluster):
-        resolved = with_parent_id(rows, WORK_PROJECT, projects)
-        largest_task = resolved.groupBy(F.spark_partition_id()).agg(F.count("project_id").alias("n"))
-        assert largest_task.agg(F.max("n")).first()[0] < 15_000
+        assert largest_task(with_parent_id(rows, WORK_PROJECT, projects)) < 5000
+
+
+def test_the_pairs_of_a_common_name_are_made_in_all_tasks(spark, tmp_path):
+    namesakes = [client(number, client_name="Acme") for number in range(400)]
+    pairs = similar_client_names(spark, write_snapshot(tmp_path, stored_clients=namesakes))
+    assert pairs.count() == 400 * 399 // 2
+    assert largest_task(pairs) <= 3 * pairs.count() / min(spark.sparkContext.defaultParallelism, 8)
+
+
+@pytest.mark.parametrize("job", [monthly_payroll, timesheet_grid, overtime_hours])
+def test_entries_are_shuffled_once(spark, awkward, job):
+    assert plan_of(job(spark, awkward)).count("Exchange hashpartitioning") == 1
 
 
 def test_a_month_is_pushed_into_the_scan(spark, awkward, store):
@@ -64,7 +85,8 @@ def test_a_month_is_pushed_into_the_scan(spark, awkward, store):
 
 
 def test_unused_columns_are_not_read(spark, awkward):
-    assert not re.search("description|work_id|phone_number", plan_of(monthly_payroll(spark, awkward)))
+    plan = plan_of(monthly_payroll(spark, awkward))
+    assert not re.search("description|work_id|phone_number", plan)
 
 
 def test_text_is_parsed_once(spark, awkward):

@@ -24,19 +24,25 @@ TIMESHEET_BATCHES = {
 @pytest.fixture(scope="module")
 def tables(spark, tmp_path_factory):
     work = [
-        {"batch_id": batch_id, "pesel": pesel, "work_date": "20240401", "project_name": name, "hours_worked": hours}
+        {"batch_id": batch_id, "pesel": pesel, "project_name": name, "hours_worked": hours}
         for batch_id, rows in TIMESHEET_BATCHES.items()
         for pesel, name, hours in rows
     ]
-    plans = {"client_name": "Client 1", "start_date": "20250101", "end_date": "20250101", "batch_id": 1}
+    twin = {"batch_id": 1, "client_name": "Twin", "vat_rate_percent": "8"}
+    plans = {
+        "batch_id": 1,
+        "client_name": "Client 1",
+        "start_date": "20250101",
+        "end_date": "20250101",
+    }
     folder = write_snapshot(
         tmp_path_factory.mktemp("policy"),
         batches=[batch(batch_id, datetime(2024, 4, 30)) for batch_id in TIMESHEET_BATCHES],
         stored_clients=[client(1)],
         stored_employees=[employee(1, pesel="1")],
         stored_projects=[project(1), project(2)],
-        work_feed=[row | {"row_id": row_id} for row_id, row in enumerate(work)],
-        client_feed=[client(n, row_id=n, batch_id=1, client_name="Twin", vat_rate_percent="8") for n in (2, 3)],
+        work_feed=[row | {"row_id": n, "work_date": "20240401"} for n, row in enumerate(work)],
+        client_feed=[client(n, row_id=n, **twin) for n in (2, 3)],
         project_feed=[
             plans | {"row_id": 1, "project_name": "Told", "description": "A long story"},
             plans | {"row_id": 2, "project_name": "Untold", "description": ""},

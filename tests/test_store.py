@@ -8,9 +8,11 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from hourledger.operators.numbering import highest
+from hourledger.parallel import together
 from hourledger.plans.ingest.setup import DEPARTMENTS, set_up
 from hourledger.schemas import LOG_TABLES, STAGING_TABLES, TYPED_TABLES
-from hourledger.scratch import materialize, shared_folder
+from hourledger.scratch import materialize, shared_folder, short_lived
 from hourledger.sources.literals import literal_rows
 from hourledger.sources.store import Snapshot, Store, open_tables
 from hourledger.sources.table import Table, by_month_of
@@ -50,9 +52,8 @@ def test_appends_and_replacements(table):
 
 def test_a_failed_write_changes_nothing(table):
     table.replace(rows(table, (MARCH, 1)))
-    failing = table.spark.range(4, numPartitions=4).select(
-        F.lit(APRIL).alias("day"), F.when(F.col("id") < 3, 1).otherwise(F.raise_error("stop")).alias("value")
-    )
+    value = F.when(F.col("id") < 3, 1).otherwise(F.raise_error("stop")).alias("value")
+    failing = table.spark.range(4, numPartitions=4).select(F.lit(APRIL).alias("day"), value)
     with pytest.raises(PySparkException):
         table.replace(failing)
     table.append(rows(table, (MAY, 2)))
@@ -68,6 +69,22 @@ def test_upsert_rewrites_only_the_months_that_change(table):
     assert table.read(["202403"]).select(F.input_file_name()).collect() == march_files
 
 
+@pytest.mark.parametrize("last_values", [[], [None], [-20], [9, 30]])
+def test_the_highest_id_is_found_whichever_folder_has_it(table, last_values):
+    table.append(rows(table, (MARCH, -3), (APRIL, -8)))
+    table.append(rows(table, *((MAY, value) for value in last_values)))
+    assert highest(table.newest_rows("value"), "value") == max([-3, *filter(None, last_values)])
+
+
+def test_a_prepared_change_is_finished_before_anything_else_is_written(spark, store):
+    detail = literal_rows(spark, [(1, 1, "kept")], LOG_TABLES["error_details"])
+    store.table("error_details").clear()
+    store.prepare({"error_details": detail})
+    assert open_tables(spark, store.root).read("error_details").isEmpty()
+    Store.open(spark, store.root).compact()
+    assert bag(store.read("error_details")) == bag(detail)
+
+
 def test_a_store_reads_like_the_snapshot_it_was_copied_from(spark, store, awkward):
     source = open_tables(spark, awkward)
     store.copy_missing(source, "stored_work")
@@ -99,6 +116,19 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert shared_folder(spark).removeprefix("file:") in path
 
 
+def test_only_the_working_copies_made_in_a_block_go_with_it(spark):
+    def copy() -> Path:
+        (path,) = materialize(spark.range(3, numPartitions=1)).inputFiles()
+        return Path(path.removeprefix("file:"))
+
+    before = copy()
+    with short_lived():
+        within = [copy(), *together(spark, copy, copy)]
+        assert all(path.exists() for path in within)
+    assert before.exists() and copy().exists()
+    assert not any(path.exists() for path in within)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

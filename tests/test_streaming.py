@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import date
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from hourledger.plans.ingest.loader import outcomes
 from hourledger.sources.table import Table
 from hourledger.streaming.runner import Pace
 from hourledger.streaming.timesheets import stream_ingest_timesheets, stream_latest_timesheets
@@ -16,7 +18,7 @@ from hourledger.streaming.totals import (
     stream_weekly_project_hours,
 )
 from tests.awkward_firm import awkward_tables
-from tests.helpers import assert_matches_sql, bag, write_snapshot, write_table
+from tests.helpers import assert_matches_sql, bag, entries, write_snapshot, write_table
 from tests.test_loader import Stop, assert_audit_is_whole
 
 
@@ -47,7 +49,9 @@ def crash_after(monkeypatch, method: str, table: str, run) -> None:
         (stream_weekly_project_hours, "stored_work", "weekly_member_hours"),
     ],
 )
-def test_totals_survive_restarts_and_a_repeated_micro_batch(spark, tmp_path, store, monkeypatch, job, source, table):
+def test_totals_survive_restarts_and_a_repeated_micro_batch(
+    spark, tmp_path, store, monkeypatch, job, source, table
+):
     tables = awkward_tables(seed=2)
     rows = tables[source]
     folder = write_snapshot(tmp_path / "input", **tables | {source: rows[::3]})
@@ -60,6 +64,17 @@ def test_totals_survive_restarts_and_a_repeated_micro_batch(spark, tmp_path, sto
     assert_matches_sql(job(spark, folder, store.root, file_by_file), job.__name__, folder)
 
 
+def test_a_correction_withdraws_only_its_own_days_alert(spark, tmp_path, store):
+    in_april, in_may = date(2024, 4, 30), date(2024, 5, 1)
+    long_days = entries((1, in_april, 1, 25), (1, in_may, 1, 13), (1, in_may, 2, 12))
+    folder = write_snapshot(tmp_path / "input", stored_work=long_days)
+    alerts = stream_daily_hours_alerts(spark, folder, store.root)
+    assert bag(alerts) == bag([(1, in_april, 1, 25), (1, in_may, 2, 25)])
+
+    land(folder, "stored_work", 1, entries((1, in_may, 2, -1), first_id=4))
+    assert bag(stream_daily_hours_alerts(spark, folder, store.root)) == bag([(1, in_april, 1, 25)])
+
+
 def test_batches_are_loaded_exactly_once(spark, tmp_path, store, monkeypatch):
     tables = awkward_tables(seed=2)
     early = [row for row in tables["work_feed"] if row["batch_id"] < 15_000]
@@ -72,7 +87,7 @@ def test_batches_are_loaded_exactly_once(spark, tmp_path, store, monkeypatch):
     land(folder, "work_feed", 1, [row for row in tables["work_feed"] if row not in early])
     assert_matches_sql(run(), "stream_ingest_timesheets", folder)
     assert_audit_is_whole(store)
-    logged = bag(store.read("load_log").select("batch_id")) + bag(store.read("error_log").select("batch_id"))
+    logged = bag(outcomes(store).select("batch_id"))
     assert logged == bag([(row["batch_id"],) for row in tables["batches"]])
     assert set(bag(store.work().select("work_id")).values()) == {1}
 

@@ -4,7 +4,11 @@ from __future__ import annotations
 
 from hourledger.feeds import ALL_FEEDS, CLIENTS, MASTER_FEEDS, TIMESHEETS
 from hourledger.plans.ingest.replay import ingest_client_files
-from hourledger.plans.ingest.staging import check_feed_files, read_master_files, read_timesheet_files
+from hourledger.plans.ingest.staging import (
+    check_feed_files,
+    read_master_files,
+    read_timesheet_files,
+)
 from tests.brute_force import Loader, parse_upload
 from tests.helpers import bag, read_snapshot, write_snapshot
 
@@ -18,14 +22,17 @@ def parsed_uploads(folder: str, feeds):
 
 
 def shape_verdict(header, records) -> str:
-    return "bad_header" if not header else "empty" if not records else "ragged" if None in records else "ok"
+    faults = {"bad_header": not header, "empty": not records, "ragged": None in records}
+    return next((name for name, found in faults.items() if found), "ok")
 
 
 def test_every_file_gets_its_verdict(spark, snapshot):
     files = read_snapshot(snapshot)["feed_files"]
     expected = {row["file_id"]: ("unknown_file", None, None, None) for row in files}
     for file_id, feed, header, records in parsed_uploads(snapshot, ALL_FEEDS):
-        counts = (len(records), records.count(None), len(feed.columns) - len(header)) if header else [None] * 3
+        counts = [None] * 3
+        if header:
+            counts = [len(records), records.count(None), len(feed.columns) - len(header)]
         expected[file_id] = (shape_verdict(header, records), *counts)
     assert bag(check_feed_files(spark, snapshot)) == bag([(k, *v) for k, v in expected.items()])
 
@@ -46,7 +53,8 @@ def test_sound_records_are_staged_and_the_others_reported(spark, snapshot, store
     assert bag(read_master_files(spark, snapshot, store.root)) == bag(masters)
     for _ in range(2):
         assert bag(read_timesheet_files(spark, snapshot, store.root)) == bag(timesheets)
-    assert bag(store.read("upload_defects").select("file_id", "record_no", "defect")) == bag(defects)
+    reported = store.read("upload_defects").select("file_id", "record_no", "defect")
+    assert bag(reported) == bag(defects)
 
 
 def test_client_files_load_one_after_another(spark, snapshot, store):
