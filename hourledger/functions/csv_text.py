@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SEPARATORS = (",", ";", "\t")
+SEPARATORS = (",", ";", "\t", "|")
 
 _QUOTED = '"[^"]*+"'
 _RECORD = rf'(?:[^"\r\n]++|{_QUOTED}|\r(?!\n)|")++'
@@ -25,9 +25,10 @@ def records(file_text: Column) -> Column:
 def fields(record: Column, separator: Column) -> Column:
     """A record's fields without their quoting. An unknown separator is taken for a comma."""
     mark = F.when(separator.isin(*SEPARATORS), separator).otherwise(",")
-    pattern = F.concat(mark, F.lit('((?:[^"'), mark, F.lit(f']++|{_QUOTED}|")*+)'))
+    escaped = F.concat(F.lit("\\"), mark)
+    pattern = F.concat(escaped, F.lit('((?:[^"'), escaped, F.lit(f']++|{_QUOTED}|")*+)'))
     around_quotes = F.transform(F.regexp_extract_all(F.concat(mark, record), pattern, 1), _unquoted)
-    return F.when(record.contains('"'), around_quotes).otherwise(F.split(record, mark))
+    return F.when(record.contains('"'), around_quotes).otherwise(F.split(record, escaped))
 
 
 def _unquoted(field: Column) -> Column:

@@ -1,8 +1,9 @@
 """Delivered directories of header CSV files, one file per feed.
 
-A large file should arrive as a folder of parts under the file's name, each with the same header,
-because Spark cannot split a file whose fields may hold line breaks. Many deliveries lie side by
-side under one root as `batch_id=<n>/clients.csv` and so on.
+A feed may also arrive as a folder of parts under the file's name, each with the same header. Many
+deliveries lie side by side under one root as `batch_id=<n>/clients.csv` and so on.
+
+Fields are kept as they are, except that Spark's CSV reader may drop a NUL character inside quotes.
 """
 
 from __future__ import annotations
@@ -11,31 +12,41 @@ import csv
 import posixpath
 import uuid
 from collections import defaultdict
-from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourledger.feeds import Feed
+from hourledger.functions.csv_text import SEPARATORS, fields
+from hourledger.functions.text import empty_as_null
 from hourledger.operators.keys import union_all
 from hourledger.parallel import for_each
 from hourledger.schemas import ddl, staging_schema, text_columns
+from hourledger.scratch import materialize
 from hourledger.sources import files
+from hourledger.sources.large_csv import read_records
 from hourledger.sources.literals import literal_rows
 
-_BAD_FILE = {"batch_id": "bigint", **text_columns("defect", "defect_text")}
-
 
 @dataclass(frozen=True)
 class CsvFormat:
     """How delivered files are written.
 
-    Turn `quoted_line_breaks` off for a sender who never uses them; any file can then be split.
+    Attributes:
+        separator: A comma, a semicolon, a tab or a vertical bar.
+        quoted_line_breaks: Whether a field may hold a line break. Large files are read faster if
+            the sender can promise that none does.
+        large_file_bytes: The size above which such a file is no longer left to a single task.
     """
 
     separator: str = ","
     quoted_line_breaks: bool = True
+    large_file_bytes: int = 2**29
+
+    def __post_init__(self) -> None:
+        if self.separator not in SEPARATORS:
+            raise ValueError(f"separator must be one of {SEPARATORS}, not {self.separator!r}")
 
     def options(self) -> dict[str, str | bool]:
         """Options for Spark's CSV reader and writer that leave every field as it is."""
@@ -79,65 +90,82 @@ def read_delivery(
     """The feed's file in one directory as staging rows. An absent file has no rows."""
     if not files.exists(spark, directory):
         raise FileNotFoundError(f"There is no directory {directory}.")
-    path = f"{directory}/{feed.file_name}"
-    batch_ids = {path: batch_id} if files.exists(spark, path) else {}
-    return _read_files(spark, feed, batch_ids, csv_format, root=None)
+    return _read_files(spark, directory, feed, F.lit(batch_id), csv_format)
 
 
 def read_deliveries(
     spark: SparkSession, root: str, feed: Feed, csv_format: CsvFormat = COMMA_SEPARATED
 ) -> DataFrame:
     """The feed's files in all the `batch_id=<n>` directories under `root` as staging rows."""
-    paths = files.glob(spark, f"{root}/batch_id=*/{feed.file_name}")
-    batch_ids = {path: int(posixpath.dirname(path).rpartition("=")[2]) for path in paths}
-    return _read_files(spark, feed, batch_ids, csv_format, root)
+    batch_id = F.substring_index(F.substring_index("file_path", "/batch_id=", -1), "/", 1)
+    return _read_files(spark, f"{root}/batch_id=*", feed, batch_id, csv_format)
+
+
+def as_staging_rows(rows: DataFrame, feed: Feed) -> DataFrame:
+    """The rows in the feed's staging schema, with null in each column that they lack."""
+    present = set(rows.columns)
+    return rows.selectExpr(
+        *(
+            f"CAST({column if column in present else 'NULL'} AS {kind}) AS {column}"
+            for column, kind in staging_schema(feed).items()
+        )
+    )
 
 
 def _read_files(
-    spark: SparkSession,
-    feed: Feed,
-    batch_ids: Mapping[str, int],
-    csv_format: CsvFormat,
-    root: str | None,
+    spark: SparkSession, directories: str, feed: Feed, batch_id: Column, csv_format: CsvFormat
 ) -> DataFrame:
     """Bind columns by name. Spark binds by position, so files are read in groups of one header."""
+    paths = files.glob(spark, f"{directories}/{feed.file_name}")
+    headers = for_each(spark, lambda path: _header_line(spark, path), paths)
     paths_by_header = defaultdict(list)
-    lines = for_each(spark, lambda path: _header_line(spark, path), batch_ids)
-    for path, line in zip(batch_ids, lines, strict=True):
-        paths_by_header[line].append(path)
-
-    def scan(paths: list[str], names: list[str]) -> DataFrame:
-        reader = spark.read.options(**csv_format.options())
-        schema = ddl(text_columns(*names, "defect_text"))
-        if root:
-            return reader.schema(f"{schema}, batch_id bigint").option("basePath", root).csv(paths)
-        return reader.schema(schema).csv(paths).withColumn("batch_id", F.lit(batch_ids[paths[0]]))
+    for path, header in zip(paths, headers, strict=True):
+        paths_by_header[header].append(path)
 
     scans, bad_files = [], []
-    for line, paths in paths_by_header.items():
-        names = next(csv.reader([line], delimiter=csv_format.separator))
+    for header, alike in paths_by_header.items():
+        names = next(csv.reader([header], delimiter=csv_format.separator))
         columns = {feed.header_names.get(name) for name in names}
         if not names or None in columns or len(columns) < len(names):
-            bad_files += [(batch_ids[path], "bad_header", line) for path in paths]
+            bad_files += [(path, "bad_header", header) for path in alike]
             continue
-        records = scan(paths, names).withColumnsRenamed(feed.header_names)
+        records = _scan(spark, alike, names, csv_format).withColumnsRenamed(feed.header_names)
         scans.append(records.withColumn("defect", F.when(F.isnotnull("defect_text"), "ragged")))
-    scans.append(literal_rows(spark, bad_files, _BAD_FILE))
-    rows = union_all(as_staging_rows(records, feed) for records in scans)
-    return rows.withColumn("row_id", F.monotonically_increasing_id() + 1)
-
+    scans.append(literal_rows(spark, bad_files, text_columns("file_path", "defect", "defect_text")))
 
-def as_staging_rows(rows: DataFrame, feed: Feed) -> DataFrame:
-    """The rows in the feed's staging schema, with null in each column that they lack."""
-    present = set(rows.columns)
-    return rows.selectExpr(
-        *(
-            f"CAST({column if column in present else 'NULL'} AS {kind}) AS {column}"
-            for column, kind in staging_schema(feed).items()
-        )
-    )
+    rows = union_all(as_staging_rows(scan.withColumn("batch_id", batch_id), feed) for scan in scans)
+    return rows.withColumn("row_id", F.monotonically_increasing_id() + 1)
 
 
 def _header_line(spark: SparkSession, path: str) -> str:
     parts = files.glob(spark, f"{path}/[!._]*")
     return files.first_line(spark, parts[0] if parts else path)
+
+
+def _scan(
+    spark: SparkSession, paths: list[str], names: list[str], csv_format: CsvFormat
+) -> DataFrame:
+    """Each record's named fields and `file_path`, and the `defect_text` of a ragged one."""
+    # Only the listing is consulted for this, unless there is such a file.
+    is_large = F.col("_metadata.file_size") > csv_format.large_file_bytes
+    in_large_files = spark.read.text(paths, recursiveFileLookup=True).where(is_large)
+    if csv_format.quoted_line_breaks and not in_large_files.isEmpty():
+        return _scan_large(spark, paths, names, csv_format.separator)
+    reader = spark.read.options(**csv_format.options(), recursiveFileLookup=True)
+    records = reader.schema(ddl(text_columns(*names, "defect_text"))).csv(paths)
+    return records.select("*", "_metadata.file_path")
+
+
+def _scan_large(
+    spark: SparkSession, paths: list[str], names: list[str], separator: str
+) -> DataFrame:
+    records = read_records(spark, paths)
+    records = records.withColumn("fields", fields(F.col("record"), F.lit(separator)))
+    headers = materialize(records.groupBy("file_path").agg(F.min("line_no").alias("line_no")))
+    if not records.join(headers, headers.columns).where(F.col("fields") != F.lit(names)).isEmpty():
+        raise ValueError(f"every part of a file must start with the header {names}")
+    return records.join(headers, headers.columns, "left_anti").select(
+        *(empty_as_null(F.get("fields", place)).alias(name) for place, name in enumerate(names)),
+        F.when(F.size("fields") != len(names), F.col("record")).alias("defect_text"),
+        "file_path",
+    )

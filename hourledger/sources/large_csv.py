@@ -1,0 +1,69 @@
+"""Read large CSV files in parallel, although their quoted fields may hold line breaks.
+
+Spark gives such a file to one task, because a task that starts in the middle cannot tell whether
+it is inside quotes. But a line with an odd number of quotes either opens or closes a record of
+several lines, and these take turns. So the file is split into lines like any text, its odd lines
+are numbered and paired, and only the lines of each pair's span are put together again.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from hourledger.operators.numbering import number_within
+from hourledger.scratch import materialize
+
+_LINE = ["file_path", "line_no"]
+
+
+def _numbered_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Every line's `text` and place in its file. A file is read in blocks of bounded size."""
+    block = ["file_path", "file_block_start"]
+    lines = materialize(
+        spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).select(
+            *(f"_metadata.{name}" for name in block),
+            F.monotonically_increasing_id().alias("id"),
+            F.col("value").alias("text"),
+        )
+    )
+    so_far = F.sum("lines").over(Window.partitionBy("file_path").orderBy("file_block_start"))
+    shifts = materialize(
+        lines.groupBy(*block)
+        .agg(F.count("*").alias("lines"), F.max("id").alias("last_id"))
+        .select(*block, (so_far - F.col("last_id")).alias("shift"))
+    )
+    line_no = (F.col("id") + F.col("shift")).alias("line_no")
+    return lines.join(shifts, block).select("file_path", line_no, "text")
+
+
+def _continued_lines(lines: DataFrame) -> DataFrame:
+    """The lines of the records that have several, each with its record's `first_line`."""
+    quotes = F.length("text") - F.length(F.replace("text", F.lit('"')))
+    odd_lines = lines.where(quotes % 2 == 1).select(*_LINE)
+    return (
+        number_within(odd_lines, ["file_path"], ["line_no"], "turn")
+        .groupBy("file_path", F.ceil(F.col("turn") / 2))
+        .agg(F.min("line_no").alias("first_line"), F.max("line_no").alias("last_line"))
+        .withColumn("line_no", F.explode(F.sequence("first_line", "last_line")))
+        .select(*_LINE, "first_line")
+    )
+
+
+def read_records(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Every `record` of the files, headers included, with its `file_path` and first `line_no`."""
+    lines = _numbered_lines(spark, paths)
+    continued = materialize(_continued_lines(lines))
+    pieces = F.sort_array(F.collect_list(F.struct("line_no", "text")))["text"]
+    rejoined = (
+        lines.join(continued, _LINE)
+        .groupBy("file_path", "first_line")
+        .agg(F.array_join(pieces, "\n").alias("text"))
+        .withColumnRenamed("first_line", "line_no")
+    )
+    return (
+        lines.join(continued, _LINE, "left_anti")
+        .unionByName(rejoined)
+        .where(~F.col("text").isin("", "\r"))
+        .select(*_LINE, F.regexp_replace("text", r"\r\z", "").alias("record"))
+    )

@@ -1,7 +1,12 @@
 from __future__ import annotations
 
+import csv
+import io
+import random
 from pathlib import Path
 
+import pytest
+
 from hourledger.feeds import ALL_FEEDS, EMPLOYEES, TIMESHEETS
 from hourledger.sources.deliveries import (
     CsvFormat,
@@ -10,7 +15,9 @@ from hourledger.sources.deliveries import (
     write_deliveries,
 )
 from hourledger.sources.store import open_tables
-from tests.helpers import bag, read_snapshot
+from tests.helpers import bag, largest_task, read_snapshot, settings, write_snapshot
+
+ALL_LARGE = CsvFormat(large_file_bytes=0)
 
 
 def put(path: Path, text: str) -> None:
@@ -18,6 +25,49 @@ def put(path: Path, text: str) -> None:
     path.write_bytes(text.encode())
 
 
+def garbled_records(count: int, *more_marks: str) -> list[tuple]:
+    """Timesheet fields made up for the test from all the characters that matter to a CSV reader."""
+    rng = random.Random(0)
+    marks = [*'ab ,;|\t"\\#\n\ré🚧', "\r\n", "\n\n", "\N{BOM}", "\N{LINE SEPARATOR}", *more_marks]
+    return [
+        tuple("".join(rng.choices(marks, k=rng.randrange(5))) or None for _ in TIMESHEETS.columns)
+        for _ in range(count)
+    ]
+
+
+def test_any_text_without_nul_survives_the_trip_through_csv(spark, tmp_path):
+    records = garbled_records(3000)
+    feed = [
+        {"row_id": row_id, "batch_id": row_id % 3, **dict(zip(TIMESHEETS.columns, record))}
+        for row_id, record in enumerate(records)
+    ]
+    tables = open_tables(spark, write_snapshot(tmp_path / "input", work_feed=feed))
+    write_deliveries(tables.feed(TIMESHEETS), TIMESHEETS, str(tmp_path))
+    rows = read_deliveries(spark, str(tmp_path), TIMESHEETS)
+    assert bag(rows.select(*TIMESHEETS.columns)) == bag(records)
+
+
+@pytest.mark.parametrize("separator", [",", "|"])
+def test_a_large_file_with_quoted_line_breaks_is_read_by_many_tasks(spark, tmp_path, separator):
+    records, text = garbled_records(3000, "\0"), io.StringIO()
+    csv.writer(text, delimiter=separator).writerows([list(TIMESHEETS.header_names), *records])
+    put(tmp_path / TIMESHEETS.file_name, text.getvalue())
+
+    csv_format = CsvFormat(separator, large_file_bytes=10_000)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        rows = read_delivery(spark, str(tmp_path), TIMESHEETS, 1, csv_format)
+    assert bag(rows.select(*TIMESHEETS.columns)) == bag(records)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert largest_task(rows) < len(records) / 3
+
+
+def test_the_parts_of_a_large_file_must_have_one_header(spark, tmp_path):
+    put(tmp_path / "month_work.csv/part-0", "pesel,date\n1,2\n")
+    put(tmp_path / "month_work.csv/part-1", "date,pesel\n2,1\n")
+    with pytest.raises(ValueError, match="header"):
+        read_delivery(spark, str(tmp_path), TIMESHEETS, 1, ALL_LARGE)
+
+
 def test_feeds_survive_the_trip_through_csv(spark, awkward, tmp_path):
     tables = read_snapshot(awkward)
     for feed in ALL_FEEDS:
@@ -31,7 +81,8 @@ def test_feeds_survive_the_trip_through_csv(spark, awkward, tmp_path):
         assert bag(rows) == bag(expected)
 
 
-def test_each_delivery_is_bound_by_its_own_header(spark, tmp_path):
+@pytest.mark.parametrize("csv_format", [CsvFormat(), ALL_LARGE], ids=["small", "large"])
+def test_each_delivery_is_bound_by_its_own_header(spark, tmp_path, csv_format):
     texts = {
         "1/month_work.csv": (
             "date,pesel,project_name,hours_worked\nd1,007,p,8\n\nd2,007\nd3,1,p,8,extra\n"
@@ -45,7 +96,7 @@ def test_each_delivery_is_bound_by_its_own_header(spark, tmp_path):
     }
     for name, text in texts.items():
         put(tmp_path / f"batch_id={name}", text)
-    rows = read_deliveries(spark, str(tmp_path), TIMESHEETS)
+    rows = read_deliveries(spark, str(tmp_path), TIMESHEETS, csv_format)
     assert bag(rows.select("batch_id", "pesel", "work_date", "hours_worked", "defect")) == bag(
         [
             (1, "007", "d1", "8", None),
