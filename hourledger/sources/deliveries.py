@@ -116,51 +116,48 @@ def _read_files(
     spark: SparkSession, directories: str, feed: Feed, batch_id: Column, csv_format: CsvFormat
 ) -> DataFrame:
     """Bind columns by name. Spark binds by position, so files are read in groups of one header."""
+
+    def shape(path: str) -> tuple[str, bool]:
+        first_part, *_ = files.glob(spark, f"{path}/[!._]*") or [path]
+        is_large = files.size(spark, first_part) > csv_format.large_file_bytes
+        return files.first_line(spark, first_part), is_large
+
     paths = files.glob(spark, f"{directories}/{feed.file_name}")
-    headers = for_each(spark, lambda path: _header_line(spark, path), paths)
-    paths_by_header = defaultdict(list)
-    for path, header in zip(paths, headers, strict=True):
-        paths_by_header[header].append(path)
+    groups = defaultdict(list)
+    for path, its_shape in zip(paths, for_each(spark, shape, paths), strict=True):
+        groups[its_shape].append(path)
 
     scans, bad_files = [], []
-    for header, alike in paths_by_header.items():
+    for (header, is_large), alike in groups.items():
         names = next(csv.reader([header], delimiter=csv_format.separator))
         columns = {feed.header_names.get(name) for name in names}
         if not names or None in columns or len(columns) < len(names):
             bad_files += [(path, "bad_header", header) for path in alike]
             continue
-        records = _scan(spark, alike, names, csv_format).withColumnsRenamed(feed.header_names)
+        scan = _scan_large if is_large and csv_format.quoted_line_breaks else _scan
+        records = scan(spark, alike, names, csv_format).withColumnsRenamed(feed.header_names)
         scans.append(records.withColumn("defect", F.when(F.isnotnull("defect_text"), "ragged")))
     scans.append(literal_rows(spark, bad_files, text_columns("file_path", "defect", "defect_text")))
 
-    rows = union_all(as_staging_rows(scan.withColumn("batch_id", batch_id), feed) for scan in scans)
+    rows = union_all(as_staging_rows(part.withColumn("batch_id", batch_id), feed) for part in scans)
     return rows.withColumn("row_id", F.monotonically_increasing_id() + 1)
 
 
-def _header_line(spark: SparkSession, path: str) -> str:
-    parts = files.glob(spark, f"{path}/[!._]*")
-    return files.first_line(spark, parts[0] if parts else path)
-
-
 def _scan(
     spark: SparkSession, paths: list[str], names: list[str], csv_format: CsvFormat
 ) -> DataFrame:
     """Each record's named fields and `file_path`, and the `defect_text` of a ragged one."""
-    # Only the listing is consulted for this, unless there is such a file.
-    is_large = F.col("_metadata.file_size") > csv_format.large_file_bytes
-    in_large_files = spark.read.text(paths, recursiveFileLookup=True).where(is_large)
-    if csv_format.quoted_line_breaks and not in_large_files.isEmpty():
-        return _scan_large(spark, paths, names, csv_format.separator)
     reader = spark.read.options(**csv_format.options(), recursiveFileLookup=True)
     records = reader.schema(ddl(text_columns(*names, "defect_text"))).csv(paths)
     return records.select("*", "_metadata.file_path")
 
 
 def _scan_large(
-    spark: SparkSession, paths: list[str], names: list[str], separator: str
+    spark: SparkSession, paths: list[str], names: list[str], csv_format: CsvFormat
 ) -> DataFrame:
+    """The same for files that are too large for one task each."""
     records = read_records(spark, paths)
-    records = records.withColumn("fields", fields(F.col("record"), F.lit(separator)))
+    records = records.withColumn("fields", fields(F.col("record"), F.lit(csv_format.separator)))
     headers = materialize(records.groupBy("file_path").agg(F.min("line_no").alias("line_no")))
     if not records.join(headers, headers.columns).where(F.col("fields") != F.lit(names)).isEmpty():
         raise ValueError(f"every part of a file must start with the header {names}")

@@ -20,6 +20,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The length of a file in bytes."""
+    system, location = locate(spark, path)
+    return system.getFileStatus(location).getLen()
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match `pattern`, sorted."""
     system, location = locate(spark, pattern)
