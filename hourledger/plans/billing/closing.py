@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from hourledger.feeds import TIMESHEETS
 from hourledger.functions.dates import in_months
 from hourledger.functions.money import cents, cost, total_hours, total_money, vat_on
+from hourledger.operators.constraints import repeated_keys
 from hourledger.operators.joins import join_lookup
 from hourledger.operators.keys import all_present, first_per_key, without_keys_of
 from hourledger.operators.timeline import months_in
@@ -96,11 +97,14 @@ def billing_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def amended_invoices(entries: DataFrame, tables: Tables, like: DataFrame) -> DataFrame:
-    """The invoices that change if entries billed with `old_hours` should have `hours_worked`."""
+def amended_invoices(billed: DataFrame, further: DataFrame, tables: Tables) -> DataFrame:
+    """The invoices for the `billed` entries that change when `further` entries are added."""
+    entries = billed.withColumn("old_hours", F.col("hours_worked")).unionByName(
+        further, allowMissingColumns=True
+    )
     hours = hours_by_line(entries, total_hours("old_hours").alias("old_hours"))
     amounts = {"old_amount": cents(cost("old_hours")), "new_amount": F.col("gross")}
-    lines = priced(hours, tables.employees(), like=like).withColumns(amounts)
+    lines = priced(hours, tables.employees(), like=billed).withColumns(amounts)
     items = sum_by_project(lines, tables.projects(), list(amounts))
     vat_change = (vat_on("new_amount") - vat_on("old_amount")).cast(MONEY)
     return (
@@ -117,10 +121,7 @@ def invoice_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     is_billed = in_months("work_date", months_in(tables.work(), "work_date"))
     candidates = materialize(first_per_key(plausible_entries(tables).where(is_billed), key))
     stored = stored_beside(candidates, TIMESHEETS, tables)
-    entries = stored.withColumn("old_hours", F.col("hours_worked")).unionByName(
-        without_keys_of(candidates, stored, key), allowMissingColumns=True
-    )
-    return amended_invoices(entries, tables, like=stored)
+    return amended_invoices(stored, without_keys_of(candidates, stored, key), tables)
 
 
 def double_billing_credits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,8 +130,6 @@ def double_billing_credits(spark: SparkSession, data_dir: str) -> DataFrame:
     Of the entries for one employee, day and project, the one with the lowest id is kept.
     """
     tables = open_tables(spark, data_dir)
-    work = tables.work()
-    entries = work.groupBy(*TIMESHEETS.load_key).agg(
-        total_hours().alias("old_hours"), F.min_by("hours_worked", "work_id").alias("hours_worked")
-    )
-    return amended_invoices(entries, tables, like=work)
+    taken_back = F.min_by("hours_worked", "work_id") - total_hours()
+    reversals = repeated_keys(tables.work(), TIMESHEETS.load_key, taken_back.alias("hours_worked"))
+    return amended_invoices(tables.work(), reversals, tables)

@@ -11,6 +11,7 @@ from hourledger.operators.components import linked_groups
 from hourledger.operators.edit_distance import one_edit_apart
 from hourledger.operators.joins import join_lookup
 from hourledger.operators.keys import union_all
+from hourledger.parallel import for_each
 from hourledger.plans.quality.integrity import LINKS, unmatched_references
 from hourledger.scratch import materialize
 from hourledger.sources.store import open_tables
@@ -106,18 +107,20 @@ def nearest_names(unknown: DataFrame, stored: DataFrame) -> DataFrame:
     further away. A single candidate is the `suggested_value`.
     """
     values = unknown.withColumn("text", folded(F.col("unmatched_value")))
-    known = stored.groupBy(folded(F.col("name")).alias("text")).agg(
-        F.count_distinct("name").alias("candidates"), F.min("name").alias("candidate")
+    known = materialize(
+        stored.groupBy(folded(F.col("name")).alias("text"))
+        .agg(F.count_distinct("name").alias("candidates"), F.min("name").alias("candidate"))
+        .withColumn("id", F.monotonically_increasing_id())
     )
-    unequal = values.join(known, "text", "left_anti").select("text").distinct()
-    digest = F.unhex(F.md5("text"))
+    unequal = values.select("text").subtract(known.select("text"))
+    unequal = materialize(unequal.withColumn("id", F.monotonically_increasing_id()))
     near = (
-        one_edit_apart(unequal.withColumn("id", digest), known.withColumn("id", digest))
+        one_edit_apart(unequal, known)
         .join(known.withColumnRenamed("text", "right_text"), "right_text")
         .groupBy(F.col("left_text").alias("text"))
         .agg(F.sum("candidates").alias("candidates"), F.min("candidate").alias("candidate"))
     )
-    return values.join(known.unionByName(near), "text", "left").select(
+    return values.join(known.drop("id").unionByName(near), "text", "left").select(
         *unknown.columns,
         F.coalesce("candidates", F.lit(0)).alias("candidates"),
         F.when(F.col("candidates") == 1, F.col("candidate")).alias("suggested_value"),
@@ -139,4 +142,4 @@ def suggest_name_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
         stored = tables.read(lookup.table).select(F.col(lookup.name).alias("name"))
         return nearest_names(unmatched.where(link == name), stored)
 
-    return union_all(map(fixes, _LINKS_BY_NAME))
+    return union_all(for_each(spark, fixes, _LINKS_BY_NAME))

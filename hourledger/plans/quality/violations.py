@@ -96,13 +96,14 @@ def timesheet_day_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def timesheet_mixed_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batches whose days fall in several months, with each month's rows and first and last day."""
-    rows = open_tables(spark, data_dir).feed(TIMESHEETS).select("batch_id", "work_date")
+    # A batch has few different date texts, so they are counted first and parsed afterwards.
+    texts = open_tables(spark, data_dir).feed(TIMESHEETS).groupBy("batch_id", "work_date").count()
     months = (
-        typed(rows, TIMESHEETS)
+        typed(texts, TIMESHEETS)
         .dropna(subset="work_date")
         .groupBy("batch_id", month_of("work_date").alias("month"))
         .agg(
-            F.count("*").alias("row_count"),
+            F.sum("count").alias("row_count"),
             F.min("work_date").alias("first_day"),
             F.max("work_date").alias("last_day"),
         )

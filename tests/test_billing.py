@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import random
 from datetime import date
 from decimal import Decimal
 from xml.etree import ElementTree
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from hourledger.plans.billing.closing import close_months
 from hourledger.plans.billing.invoices import monthly_invoices
 from hourledger.plans.billing.pay import monthly_payroll, payroll
-from hourledger.plans.billing.reports import monthly_report_xml
+from hourledger.plans.billing.reports import monthly_report_xml, read_report_xml
 from hourledger.plans.billing.versions import (
     NoReportVersionError,
     generate_report,
@@ -75,6 +76,33 @@ def test_xml_parses_back_to_the_stored_text(spark, snapshot, tmp_path):
     assert bag(map(parsed, ElementTree.parse(document).getroot())) == bag(expected.values())
 
 
+def test_markup_and_white_space_come_back_from_the_archive(spark, tmp_path):
+    # Garbled names, made up for the test from everything that means something to an XML parser.
+    rng = random.Random(0)
+    marks = [*"a \t\n\r<>&'\"é🚧\x85", "\r\n", "]]>", "&amp;", "</project>", "<!--", "null"]
+
+    def text() -> str:
+        return "".join(rng.choices(marks, k=rng.randrange(4)))
+
+    people = range(400)
+    folder = write_snapshot(
+        tmp_path,
+        stored_projects=[project(n, project_name=text()) for n in people],
+        stored_employees=[employee(n, first_name=text(), email=text()) for n in people],
+        stored_work=entries(*((n, APRIL, n // 2, 8) for n in people)),
+    )
+    lines = monthly_payroll(spark, folder)
+    assert bag(read_report_xml(spark, folder)) == bag(lines.drop("project_id", "employee_id"))
+
+    elements = [row.project_xml for row in monthly_report_xml(spark, folder).collect()]
+    shown = [
+        (element.get("name"), entry.findtext("first_name"), entry.findtext("email"))
+        for element in map(ElementTree.fromstring, elements)
+        for entry in element
+    ]
+    assert bag(shown) == bag(lines.select("project_name", "first_name", "email"))
+
+
 def test_characters_that_xml_cannot_hold_are_replaced(spark, tmp_path):
     folder = small_firm(tmp_path, (1, APRIL, 1, 8), first_name=f"a\0b\x1b{chr(0xFFFF)}")
     element = ElementTree.fromstring(monthly_report_xml(spark, folder).first().project_xml)
