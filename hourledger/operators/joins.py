@@ -27,9 +27,8 @@ def join_lookup(
 
     While a side is within the session's broadcast limit this is a plain join. Beyond it, one scan
     finds the commonest keys. Their rows are salted and their lookup rows copied to every salt.
-    Adaptive execution cannot be left to do this: it goes by compressed bytes, of which a hot key
-    has few, and it never splits a join whose lookup was just aggregated on the key. It still takes
-    care of the keys that are merely warm. The result is the same whichever keys are salted.
+    Adaptive execution cannot be left to do this, because it goes by compressed bytes, of which a
+    hot key has few. The result is the same whichever keys are salted.
 
     Args:
         spread_by: Columns that tell the rows of one key apart. Their hash is the salt.
@@ -43,10 +42,10 @@ def join_lookup(
     key_hash = f"xxhash64({', '.join(f'try_cast({name} AS {types[name]})' for name in key)})"
     commonest = scanned.selectExpr(f"inline(approx_top_k({key_hash}, {HOT_KEYS}, {_TRACKED_KEYS}))")
     hot_hashes = [f"{value}L" for value, row_count in commonest.collect() if row_count >= SALTS]
-    if not hot_hashes:
-        return rows.join(lookup, list(key), how)
 
-    is_hot = F.expr(f"{key_hash} IN ({', '.join(hot_hashes)})")
+    # The salt is added even if no key is hot. It has both sides shuffled afresh, which is what lets
+    # adaptive execution split the partitions of keys that are merely warm.
+    is_hot = F.expr(f"{key_hash} IN ({', '.join(hot_hashes or ['0L'])})")
     salts = F.when(is_hot, SALTS).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))

@@ -110,10 +110,11 @@ def with_parent_id(
 def resolved(
     raw_rows: DataFrame, feed: Feed, read_table: ReadTable, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
-    """Raw rows typed, and with the id of every parent that the feed refers to."""
+    """Raw rows typed, and with the id of every parent that their columns refer to."""
     rows = texts = blanked(raw_rows, feed)
     for lookup in feed.lookups:
-        rows = with_parent_id(rows, lookup, read_table(lookup.table), like=texts)
+        if lookup.column in raw_rows.columns:
+            rows = with_parent_id(rows, lookup, read_table(lookup.table), like=texts)
     if feed is PROJECTS:
         delivered = F.col("description") if policy.keep_description else F.lit(None)
         rows = rows.withColumn("description", F.coalesce(delivered, F.lit(NO_DESCRIPTION)))

@@ -70,8 +70,8 @@ def timesheet_row_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = open_tables(spark, data_dir)
     gate = timesheet_gate(tables.employees())
     gate = gate.only("future_day", "outside_month", "unknown_project", "excess_hours")
-    rows = resolved(with_batch(tables.feed(TIMESHEETS), tables.batches()), TIMESHEETS, tables.read)
-    return gate.row_violations(rows)
+    rows = with_batch(tables.feed(TIMESHEETS).drop("pesel"), tables.batches())
+    return gate.row_violations(resolved(rows, TIMESHEETS, tables.read))
 
 
 def timesheet_missing_employees(spark: SparkSession, data_dir: str) -> DataFrame:

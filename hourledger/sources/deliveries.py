@@ -8,7 +8,6 @@ Fields are kept as they are, except that Spark's CSV reader may drop a NUL chara
 
 from __future__ import annotations
 
-import csv
 import posixpath
 import uuid
 from collections import defaultdict
@@ -23,9 +22,8 @@ from hourledger.functions.text import empty_as_null
 from hourledger.operators.keys import union_all
 from hourledger.parallel import for_each
 from hourledger.schemas import ddl, staging_schema, text_columns
-from hourledger.scratch import materialize
 from hourledger.sources import files
-from hourledger.sources.large_csv import read_records
+from hourledger.sources.large_csv import has_quoted_line_breaks, read_records
 from hourledger.sources.literals import literal_rows
 
 
@@ -35,9 +33,9 @@ class CsvFormat:
 
     Attributes:
         separator: A comma, a semicolon, a tab or a vertical bar.
-        quoted_line_breaks: Whether a field may hold a line break. Large files are read faster if
-            the sender can promise that none does.
-        large_file_bytes: The size above which such a file is no longer left to a single task.
+        quoted_line_breaks: Whether a field may hold a line break. Large files are searched for
+            one, unless the sender promises that there is none.
+        large_file_bytes: The size above which a file is no longer left to a single task.
     """
 
     separator: str = ","
@@ -128,26 +126,33 @@ def _read_files(
         groups[its_shape].append(path)
 
     scans, bad_files = [], []
-    for (header, is_large), alike in groups.items():
-        names = next(csv.reader([header], delimiter=csv_format.separator))
+    for (line, is_large), alike in groups.items():
+        header, line_end = (line[:-1], "\r\n") if line.endswith("\r") else (line, "\n")
+        names = [_unquoted(name) for name in header.split(csv_format.separator)]
         columns = {feed.header_names.get(name) for name in names}
-        if not names or None in columns or len(columns) < len(names):
+        if None in columns or len(columns) < len(names):
             bad_files += [(path, "bad_header", header) for path in alike]
             continue
-        scan = _scan_large if is_large and csv_format.quoted_line_breaks else _scan
-        records = scan(spark, alike, names, csv_format).withColumnsRenamed(feed.header_names)
-        scans.append(records.withColumn("defect", F.when(F.isnotnull("defect_text"), "ragged")))
+        if is_large:
+            records = _scan_large(spark, alike, names, csv_format)
+        else:
+            # Unless Spark is told the line end, it turns each CRLF inside quotes into LF.
+            records = _scan(spark, alike, names, csv_format.options() | {"lineSep": line_end})
+        ragged = F.when(F.isnotnull("defect_text"), "ragged")
+        scans.append(records.withColumnsRenamed(feed.header_names).withColumn("defect", ragged))
     scans.append(literal_rows(spark, bad_files, text_columns("file_path", "defect", "defect_text")))
 
     rows = union_all(as_staging_rows(part.withColumn("batch_id", batch_id), feed) for part in scans)
     return rows.withColumn("row_id", F.monotonically_increasing_id() + 1)
 
 
-def _scan(
-    spark: SparkSession, paths: list[str], names: list[str], csv_format: CsvFormat
-) -> DataFrame:
+def _unquoted(name: str) -> str:
+    return name[1:-1] if name.startswith('"') and name.endswith('"') else name
+
+
+def _scan(spark: SparkSession, paths: list[str], names: list[str], options: dict) -> DataFrame:
     """Each record's named fields and `file_path`, and the `defect_text` of a ragged one."""
-    reader = spark.read.options(**csv_format.options(), recursiveFileLookup=True)
+    reader = spark.read.options(**options, recursiveFileLookup=True)
     records = reader.schema(ddl(text_columns(*names, "defect_text"))).csv(paths)
     return records.select("*", "_metadata.file_path")
 
@@ -156,12 +161,14 @@ def _scan_large(
     spark: SparkSession, paths: list[str], names: list[str], csv_format: CsvFormat
 ) -> DataFrame:
     """The same for files that are too large for one task each."""
+    if not (csv_format.quoted_line_breaks and has_quoted_line_breaks(spark, paths)):
+        return _scan(spark, paths, names, csv_format.options() | {"multiLine": False})
     records = read_records(spark, paths)
     records = records.withColumn("fields", fields(F.col("record"), F.lit(csv_format.separator)))
-    headers = materialize(records.groupBy("file_path").agg(F.min("line_no").alias("line_no")))
-    if not records.join(headers, headers.columns).where(F.col("fields") != F.lit(names)).isEmpty():
+    is_header = F.col("line_no") == 0
+    if records.where(is_header & (F.col("fields") != F.lit(names))).count():
         raise ValueError(f"every part of a file must start with the header {names}")
-    return records.join(headers, headers.columns, "left_anti").select(
+    return records.where(~is_header).select(
         *(empty_as_null(F.get("fields", place)).alias(name) for place, name in enumerate(names)),
         F.when(F.size("fields") != len(names), F.col("record")).alias("defect_text"),
         "file_path",

@@ -54,9 +54,14 @@ def move(spark: SparkSession, source: str, target: str) -> None:
 
 
 def first_line(spark: SparkSession, path: str) -> str:
-    """The first non-empty line of a UTF-8 file, without a byte order mark; '' if there is none."""
+    """The first line of a UTF-8 file that is not blank, or ''. It keeps the CR of a CRLF."""
     system, location = locate(spark, path)
-    decoder = getattr(spark._jvm, "java.io.InputStreamReader")(system.open(location), "UTF-8")
-    with closing(getattr(spark._jvm, "java.io.BufferedReader")(decoder)) as reader:
-        lines = (line.removeprefix("\N{BOM}") for line in iter(reader.readLine, None))
-        return next(filter(None, lines), "")
+    scanner = getattr(spark._jvm, "java.util.Scanner")(system.open(location), "UTF-8")
+    with closing(scanner.useDelimiter("\n")):
+        while scanner.hasNext():
+            line = scanner.next().removeprefix("\N{BOM}")
+            if line not in ("", "\r"):
+                return line
+        if error := scanner.ioException():
+            raise OSError(f"cannot read {path}: {error.getMessage()}")
+    return ""

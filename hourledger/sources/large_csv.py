@@ -4,11 +4,12 @@ Spark gives such a file to one task, because a task that starts in the middle ca
 it is inside quotes. But a line with an odd number of quotes either opens or closes a record of
 several lines, and these take turns. So the file is split into lines like any text, its odd lines
 are numbered and paired, and only the lines of each pair's span are put together again.
+That takes about ten times the CPU of a plain read, so check `has_quoted_line_breaks` first.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hourledger.operators.numbering import number_within
@@ -17,30 +18,54 @@ from hourledger.scratch import materialize
 _LINE = ["file_path", "line_no"]
 
 
+def _lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    return spark.read.schema("text string").text(paths, lineSep="\n", recursiveFileLookup=True)
+
+
+def _is_blank() -> Column:
+    return F.col("text").isin("", "\r")
+
+
+def _is_odd() -> Column:
+    quotes = F.octet_length("text") - F.octet_length(F.replace("text", F.lit('"')))
+    return quotes % 2 == 1
+
+
+def has_quoted_line_breaks(spark: SparkSession, paths: list[str]) -> bool:
+    """Whether any record of the files has several lines. If none has, Spark can split them."""
+    return _lines(spark, paths).where(_is_odd()).count() > 0
+
+
 def _numbered_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Every line's `text` and place in its file. A file is read in blocks of bounded size."""
+    """Every line's `text`, and its place after its file's first line that is not blank."""
     block = ["file_path", "file_block_start"]
     lines = materialize(
-        spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).select(
+        _lines(spark, paths).select(
             *(f"_metadata.{name}" for name in block),
             F.monotonically_increasing_id().alias("id"),
-            F.col("value").alias("text"),
+            "text",
         )
     )
-    so_far = F.sum("lines").over(Window.partitionBy("file_path").orderBy("file_block_start"))
+    # Ids are consecutive within the block that a task has read, so each block needs one shift.
+    in_file, shift = Window.partitionBy("file_path"), F.col("shift")
+    lines_so_far = F.sum("lines").over(in_file.orderBy("file_block_start"))
     shifts = materialize(
         lines.groupBy(*block)
-        .agg(F.count("*").alias("lines"), F.max("id").alias("last_id"))
-        .select(*block, (so_far - F.col("last_id")).alias("shift"))
+        .agg(
+            F.count("*").alias("lines"),
+            F.min(F.when(~_is_blank(), F.col("id"))).alias("first_id"),
+            F.max("id").alias("last_id"),
+        )
+        .withColumn("shift", lines_so_far - F.col("last_id"))
+        .withColumn("shift", shift - F.min(F.col("first_id") + shift).over(in_file))
     )
-    line_no = (F.col("id") + F.col("shift")).alias("line_no")
+    line_no = (F.col("id") + shift).alias("line_no")
     return lines.join(shifts, block).select("file_path", line_no, "text")
 
 
 def _continued_lines(lines: DataFrame) -> DataFrame:
     """The lines of the records that have several, each with its record's `first_line`."""
-    quotes = F.length("text") - F.length(F.replace("text", F.lit('"')))
-    odd_lines = lines.where(quotes % 2 == 1).select(*_LINE)
+    odd_lines = lines.where(_is_odd()).select(*_LINE)
     return (
         number_within(odd_lines, ["file_path"], ["line_no"], "turn")
         .groupBy("file_path", F.ceil(F.col("turn") / 2))
@@ -51,7 +76,7 @@ def _continued_lines(lines: DataFrame) -> DataFrame:
 
 
 def read_records(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Every `record` of the files, headers included, with its `file_path` and first `line_no`."""
+    """Every `record` of the files with its `file_path` and `line_no`, which is 0 for a header."""
     lines = _numbered_lines(spark, paths)
     continued = materialize(_continued_lines(lines))
     pieces = F.sort_array(F.collect_list(F.struct("line_no", "text")))["text"]
@@ -61,9 +86,11 @@ def read_records(spark: SparkSession, paths: list[str]) -> DataFrame:
         .agg(F.array_join(pieces, "\n").alias("text"))
         .withColumnRenamed("first_line", "line_no")
     )
+    text = F.col("text")
+    record = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
     return (
         lines.join(continued, _LINE, "left_anti")
         .unionByName(rejoined)
-        .where(~F.col("text").isin("", "\r"))
-        .select(*_LINE, F.regexp_replace("text", r"\r\z", "").alias("record"))
+        .where(~_is_blank())
+        .select(*_LINE, record.alias("record"))
     )

@@ -61,8 +61,25 @@ def test_a_large_file_with_quoted_line_breaks_is_read_by_many_tasks(spark, tmp_p
         assert largest_task(rows) < len(records) / 3
 
 
+def test_line_breaks_inside_quotes_are_kept_in_a_file_with_crlf(spark, tmp_path):
+    records, text = garbled_records(3000), io.StringIO()
+    csv.writer(text, lineterminator="\r\n").writerows([list(TIMESHEETS.header_names), *records])
+    put(tmp_path / TIMESHEETS.file_name, text.getvalue())
+    rows = read_delivery(spark, str(tmp_path), TIMESHEETS, 1)
+    assert bag(rows.select(*TIMESHEETS.columns)) == bag(records)
+
+
+def test_a_large_file_of_single_lines_is_split_as_it_is(spark, tmp_path):
+    put(tmp_path / TIMESHEETS.file_name, "pesel,date\n" + '007,"a ""b"", c"\n' * 1000)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        rows = read_delivery(spark, str(tmp_path), TIMESHEETS, 1, ALL_LARGE)
+        assert bag(rows.select("pesel", "work_date")) == {("007", 'a "b", c'): 1000}
+        assert largest_task(rows) < 200
+    assert [Path(path).name for path in rows.inputFiles()] == [TIMESHEETS.file_name]
+
+
 def test_the_parts_of_a_large_file_must_have_one_header(spark, tmp_path):
-    put(tmp_path / "month_work.csv/part-0", "pesel,date\n1,2\n")
+    put(tmp_path / "month_work.csv/part-0", 'pesel,date\n"1\n",2\n')
     put(tmp_path / "month_work.csv/part-1", "date,pesel\n2,1\n")
     with pytest.raises(ValueError, match="header"):
         read_delivery(spark, str(tmp_path), TIMESHEETS, 1, ALL_LARGE)
@@ -93,6 +110,7 @@ def test_each_delivery_is_bound_by_its_own_header(spark, tmp_path, csv_format):
         "4/month_work.csv": "pesel,work_date\n011,d7\n",
         "5/month_work.csv": "",
         "6/month_work.csv": "pesel,date\n",
+        "7/month_work.csv": '\N{BOM}\r\n\ndate,hours_worked\r\n"d\r\n\n8",1\r\n\r\n"d\n9"',
     }
     for name, text in texts.items():
         put(tmp_path / f"batch_id={name}", text)
@@ -107,9 +125,11 @@ def test_each_delivery_is_bound_by_its_own_header(spark, tmp_path, csv_format):
             (3, "010", "d6", None, None),
             (4, None, None, None, "bad_header"),
             (5, None, None, None, "bad_header"),
+            (7, None, "d\r\n\n8", "1", None),
+            (7, None, "d\n9", None, "ragged"),
         ]
     )
-    assert rows.select("row_id").distinct().count() == 8
+    assert rows.select("row_id").distinct().count() == 10
 
 
 def test_aliases_and_other_separators(spark, tmp_path):
