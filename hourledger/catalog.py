@@ -39,3 +39,12 @@ def summary(job: Job) -> str:
 def writes_to_store(job: Job) -> bool:
     """Whether the job writes tables, and so takes a `store_dir`."""
     return "store_dir" in inspect.signature(job).parameters
+
+
+def plain_options(job: Job) -> dict[str, str | int | float]:
+    """The job's parameters that are a text or a number, with their defaults."""
+    return {
+        name: parameter.default
+        for name, parameter in inspect.signature(job).parameters.items()
+        if isinstance(parameter.default, str | int | float)
+    }

@@ -1,6 +1,6 @@
 """Working space in the folder that the cluster shares through `spark.checkpoint.dir`.
 
-This is the only module that removes anything, and only folders that `materialize` has just made.
+This is the only module that removes anything, and only folders that it has just made itself.
 """
 
 from __future__ import annotations
@@ -35,20 +35,27 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/hourledger/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into a new folder in shared storage, and return a scan of the result.
-
-    Unlike a cache, the copy outlives lost executors, cuts the lineage and tells the optimizer its
-    true size. It lasts until the end of the enclosing `short_lived` block, or of the application.
-    """
-    spark = rows.sparkSession
-    path = new_folder(spark, "step")
-    rows.write.parquet(path)
+def working_folder(spark: SparkSession, purpose: str) -> str:
+    """Make a new folder that lasts as long as the enclosing `short_lived` block, or the session."""
+    path = new_folder(spark, purpose)
     system, own_folder = locate(spark, path)
+    system.mkdirs(own_folder)
     if (clean_up := _clean_up.get()) is None:
         system.deleteOnExit(own_folder)
     else:
         clean_up.callback(system.delete, own_folder, True)
+    return path
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once into a working folder, and return a scan of the result.
+
+    Unlike a cache, the copy outlives lost executors, cuts the lineage and tells the optimizer its
+    true size.
+    """
+    spark = rows.sparkSession
+    path = working_folder(spark, "step")
+    rows.write.mode("append").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

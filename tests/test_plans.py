@@ -15,7 +15,10 @@ from hourledger.plans.ingest.rows import with_parent_id
 from hourledger.plans.insight.attendance import resend_differences, timesheet_grid
 from hourledger.plans.insight.costs import overtime_hours
 from hourledger.plans.insight.spot_checks import audit_sample
+from hourledger.plans.insight.staffing import approx_client_headcount
+from hourledger.plans.quality.integrity import work_outside_dates
 from hourledger.plans.quality.matching import similar_client_names
+from hourledger.plans.quality.violations import timesheet_row_violations
 from hourledger.sources.store import open_tables
 from tests.helpers import (
     NO_BROADCAST,
@@ -65,6 +68,22 @@ def test_a_hot_name_is_split_when_the_lookup_is_too_large_to_broadcast(spark):
         assert largest_task(with_parent_id(rows, WORK_PROJECT, projects)) < 5000
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        approx_client_headcount,
+        month_entries,
+        monthly_payroll,
+        timesheet_row_violations,
+        work_outside_dates,
+    ],
+)
+def test_rows_with_a_hot_key_reach_large_lookups_only_salted(spark, awkward, job):
+    with settings(spark, NO_BROADCAST):
+        joins = re.findall(r"Join \[.*", plan_of(job(spark, awkward)))
+    assert joins and all("_salt" in join for join in joins)
+
+
 def test_the_pairs_of_a_common_name_are_made_in_all_tasks(spark, tmp_path):
     namesakes = [client(number, client_name="Acme") for number in range(400)]
     pairs = similar_client_names(spark, write_snapshot(tmp_path, stored_clients=namesakes))
