@@ -115,9 +115,10 @@ def ignored_employee_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         for name in fields
     ]
+    stored = tables.employees()
+    resent = join_lookup(stored, delivered, key, spread_by=["employee_id"])
     return (
-        join_lookup(tables.employees(), delivered, key, spread_by=["employee_id"])
-        .join(departments, "department_id", "left")
+        join_lookup(resent, departments, ["department_id"], ["employee_id"], "left", like=stored)
         .select("employee_id", F.inline(F.array(*comparisons)), "batch_id")
         .where(F.col("stored_value") != F.col("feed_value"))
     )
