@@ -1,3 +1,10 @@
 """Validated ingestion of time-keeping feeds, and monthly pay reports and invoices, on Spark."""
 
+import sys
+
+from pyspark import cloudpickle
+
+# Functions that run in tasks travel with the job, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __version__ = "0.1.0"

@@ -10,7 +10,6 @@ edges, which saves most of the passes. Edges are spread by both ends, so a hub b
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -25,55 +24,54 @@ CHUNK_EDGES = 1_000_000
 Batches = Iterator[pa.RecordBatch]
 
 
-def _chunk_merger(chunk_edges: int) -> Callable[[Batches], Batches]:
-    """A task that tells each node of a chunk the lowest-ranked node that the chunk joins it to.
+def lowest_reachable(ends: np.ndarray, size: int) -> np.ndarray:
+    """For nodes numbered below `size`, the lowest one that the edges (two rows of ends) lead to."""
+    leader = np.arange(size)
+    while ends.size:
+        np.minimum.at(leader, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(leader, leader[leader]):
+            leader = leader[leader]
+        ends = leader[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    return leader
+
+
+def _merge(chunk: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """Tell each node of a chunk the lowest-ranked node that the chunk joins it to."""
+    scope, a, b, a_rank, b_rank = (c.to_numpy() for c in pa.Table.from_batches(chunk).columns)
+    ends = np.stack([np.r_[a_rank, b_rank], np.r_[scope, scope], np.r_[a, b]])
+    by_rank = np.lexsort(ends[::-1])
+    ends = ends[:, by_rank]
+    is_new = np.r_[True, (ends[:, 1:] != ends[:, :-1]).any(axis=0)]
+    index = np.empty_like(by_rank)
+    index[by_rank] = np.cumsum(is_new) - 1
+    ranks, scopes, nodes = ends[:, is_new]
+    leader = lowest_reachable(index.reshape(2, -1), len(nodes))
+    return pa.record_batch(
+        [scopes, nodes, nodes[leader], ranks[leader]], ["scope", "node", "leader", "rank"]
+    )
 
-    Its helpers are nested so that they are sent to the executors along with it.
-    """
 
-    def lowest_reachable(ends: np.ndarray, size: int) -> np.ndarray:
-        leader = np.arange(size)
-        while ends.size:
-            np.minimum.at(leader, ends.max(axis=0), ends.min(axis=0))
-            while not np.array_equal(leader, leader[leader]):
-                leader = leader[leader]
-            ends = leader[ends]
-            ends = ends[:, ends[0] != ends[1]]
-        return leader
-
-    def merge(chunk: list[pa.RecordBatch]) -> pa.RecordBatch:
-        scope, a, b, a_rank, b_rank = (c.to_numpy() for c in pa.Table.from_batches(chunk).columns)
-        ends = np.stack([np.r_[a_rank, b_rank], np.r_[scope, scope], np.r_[a, b]])
-        by_rank = np.lexsort(ends[::-1])
-        ends = ends[:, by_rank]
-        is_new = np.r_[True, (ends[:, 1:] != ends[:, :-1]).any(axis=0)]
-        index = np.empty_like(by_rank)
-        index[by_rank] = np.cumsum(is_new) - 1
-        ranks, scopes, nodes = ends[:, is_new]
-        leader = lowest_reachable(index.reshape(2, -1), len(nodes))
-        return pa.record_batch(
-            [scopes, nodes, nodes[leader], ranks[leader]], ["scope", "node", "leader", "rank"]
-        )
+def _offers(edges: DataFrame, rank: Callable[[str], Column], chunk_edges: int) -> DataFrame:
+    """The `leader` that each chunk of edges offers to each of its nodes."""
 
     def merge_chunks(batches: Batches) -> Batches:
-        chunk, edges = [], 0
+        chunk, size = [], 0
         for batch in batches:
             chunk.append(batch)
-            edges += batch.num_rows
-            if edges >= chunk_edges:
-                yield merge(chunk)
-                chunk, edges = [], 0
-        if edges:
-            yield merge(chunk)
+            size += batch.num_rows
+            if size >= chunk_edges:
+                yield _merge(chunk)
+                chunk, size = [], 0
+        if size:
+            yield _merge(chunk)
 
-    return merge_chunks
+    ranked = edges.select("scope", "a", "b", *(rank(end).alias(f"{end}_rank") for end in "ab"))
+    return ranked.mapInArrow(merge_chunks, "scope bigint, node bigint, leader bigint, rank bigint")
 
 
 def _leaders(edges: DataFrame, seed: int, chunk_edges: int) -> DataFrame:
-    ranks = (F.xxhash64(F.lit(seed), "scope", end).alias(f"{end}_rank") for end in "ab")
-    offers = edges.select("scope", "a", "b", *ranks).mapInArrow(
-        _chunk_merger(chunk_edges), "scope bigint, node bigint, leader bigint, rank bigint"
-    )
+    offers = _offers(edges, lambda end: F.xxhash64(F.lit(seed), "scope", end), chunk_edges)
     return offers.groupBy("scope", "node").agg(F.min_by("leader", "rank").alias("leader"))
 
 
@@ -115,13 +113,16 @@ def connected_components(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> Da
     """
     passes = []
     edges = materialize(_simple(edges, "a", "b"))
-    for seed in count():
-        passes.append(materialize(_leaders(edges, seed, chunk_edges)))
+    while edges.count() > chunk_edges:
+        passes.append(materialize(_leaders(edges, len(passes), chunk_edges)))
         edges = materialize(_contract(edges, passes[-1]))
-        if edges.isEmpty():
-            break
 
-    labelled = materialize(_labels(passes).select("scope", "node", "label.*"))
+    # What is left fits in one chunk, where every node sees its whole component.
+    last = materialize(_offers(edges.coalesce(1), F.col, chunk_edges).drop("rank"))
+    if not passes:
+        return last.withColumnRenamed("leader", "component")
+
+    labelled = materialize(_labels([*passes, last]).select("scope", "node", "label.*"))
     label = ["scope", "last_pass", "leader"]
     lowest = labelled.groupBy(*label).agg(F.min("node").alias("component"))
     return join_lookup(labelled, lowest, label, ["node"]).select("scope", "node", "component")

@@ -38,14 +38,45 @@ def join_lookup(
     if _fits_broadcast(lookup) or _fits_broadcast(scanned):
         return rows.join(lookup, list(key), how)
 
+    sketch = f"approx_top_k({_key_hash(rows, key)}, {HOT_KEYS}, {_TRACKED_KEYS})"
+    commonest = scanned.selectExpr(f"inline({sketch})")
+    return _salted_join(rows, lookup, key, spread_by, how, commonest.collect())
+
+
+def join_groups(
+    rows: DataFrame,
+    groups: DataFrame,
+    key: Sequence[str],
+    spread_by: Sequence[str],
+    size: str,
+    how: str = "inner",
+) -> DataFrame:
+    """`join_lookup` to a written summary of `rows`, whose column `size` shows the hot keys."""
+    if _fits_broadcast(groups):
+        return rows.join(groups, list(key), how)
+    commonest = groups.selectExpr(_key_hash(rows, key), size).orderBy(F.desc(size)).limit(HOT_KEYS)
+    return _salted_join(rows, groups, key, spread_by, how, commonest.collect())
+
+
+def _key_hash(rows: DataFrame, key: Sequence[str]) -> str:
     types = dict(rows.dtypes)
-    key_hash = f"xxhash64({', '.join(f'try_cast({name} AS {types[name]})' for name in key)})"
-    commonest = scanned.selectExpr(f"inline(approx_top_k({key_hash}, {HOT_KEYS}, {_TRACKED_KEYS}))")
-    hot_hashes = [f"{value}L" for value, row_count in commonest.collect() if row_count >= SALTS]
+    return f"xxhash64({', '.join(f'try_cast({name} AS {types[name]})' for name in key)})"
+
+
+def _salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: Sequence[str],
+    spread_by: Sequence[str],
+    how: str,
+    commonest: Sequence[tuple[int, int]],
+) -> DataFrame:
+    """The join, given the hashes of the commonest keys with their numbers of rows."""
+    hot_hashes = [f"{value}L" for value, row_count in commonest if row_count >= SALTS]
 
     # The salt is added even if no key is hot. It has both sides shuffled afresh, which is what lets
     # adaptive execution split the partitions of keys that are merely warm.
-    is_hot = F.expr(f"{key_hash} IN ({', '.join(hot_hashes or ['0L'])})")
+    is_hot = F.expr(f"{_key_hash(rows, key)} IN ({', '.join(hot_hashes or ['0L'])})")
     salts = F.when(is_hot, SALTS).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
@@ -47,15 +47,17 @@ def working_folder(spark: SparkSession, purpose: str) -> str:
     return path
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(
+    rows: DataFrame, path: str | None = None, options: Mapping[str, str] | None = None
+) -> DataFrame:
     """Compute `rows` once into a working folder, and return a scan of the result.
 
     Unlike a cache, the copy outlives lost executors, cuts the lineage and tells the optimizer its
-    true size.
+    true size. `path` is an unused working folder to write to, and `options` go to the writer.
     """
     spark = rows.sparkSession
-    path = working_folder(spark, "step")
-    rows.write.mode("append").parquet(path)
+    path = path or working_folder(spark, "step")
+    rows.write.mode("append").options(**options or {}).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
