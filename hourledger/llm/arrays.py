@@ -45,6 +45,13 @@ def as_lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 
 
+def as_binaries(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """A ragged array as an Arrow column that holds the bytes of each row."""
+    offsets = (np.asarray(bounds) * values.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+
+
 def flat(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """The values of a list column."""
     return np.asarray(pc.list_flatten(lists))

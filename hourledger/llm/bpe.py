@@ -1,98 +1,118 @@
 """Byte-level BPE encoding and decoding with Spark's higher-order functions.
 
-Each block of documents becomes one row that holds its distinct words as byte arrays. Spark folds
-the ranked merges over those words, looking pairs up in a literal map, and the documents are then
-spelled out from the encoded words. Nothing is shuffled, so no word or source can be hot.
+Spark folds the ranked merges over the byte array of a word, looking pairs up in a literal map. It
+does so once for each of the corpus's commonest words, which are then broadcast, and once per block
+of documents for each other distinct word. The documents are spelled out from their encoded words
+where they lie, so no text is shuffled and no word or source can be hot.
 """
 
 from __future__ import annotations
 
 import base64
 import json
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from itertools import chain
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourledger.llm.arrays import as_lists, bounds_of, flat, list_bounds
-from hourledger.llm.text import doc_id, indexed, substitute, text_blocks, text_bytes, whole_text
+from hourledger.llm.arrays import as_binaries, as_lists, bounds_of, flat, list_bounds
+from hourledger.llm.text import (
+    Words,
+    doc_id,
+    indexed,
+    substitute,
+    text_blocks,
+    text_bytes,
+    whole_text,
+)
 from hourledger.llm.vocabulary import SPLIT_PATTERN, Ranks, split_chunks
+from hourledger.scratch import materialize, short_lived
 
 Batches = Iterator[pa.RecordBatch]
 
-# Larger blocks repeat fewer words between them, and need more memory.
-BLOCK_BYTES = 12 << 20
+# Up to so many words, of so many bytes at most, are encoded once for all. They are chosen in a
+# sample of about so many documents. The choice only saves work; the ids do not depend on it.
+COMMON_WORDS = 600_000
+_COMMON_WORD_BYTES = 32
+_SAMPLE_DOCUMENTS = 60_000
 
-# Spark searches a map key by key, so the rank map is cut into this prime number of small ones.
-_RANK_BUCKETS = 16381
+# A part of a word is one integer: the rank of its merge with the next part, above its own id.
+_ID_BITS = 32
+_NO_MERGE = 2**31 - 1
 
-# In a word with more pieces than this, all places of the best pair are merged in one step.
-_LONG_WORD = 48
+# A word with more parts than this has all places of its best pair merged in one step.
+_LONG_WORD = 64
 
-_BLOCK = "doc_ids array<bigint>, texts array<array<int>>, words array<array<int>>"
+_BLOCK = "doc_ids array<bigint>, bounds array<bigint>, index binary, rare array<array<int>>"
 
 
-def encode(docs: DataFrame, ranks: Ranks, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def encode(docs: DataFrame, ranks: Ranks, common_words: int = COMMON_WORDS) -> DataFrame:
     """The `doc_id` and the token `ids` of each row's whole `text`, without special tokens.
 
+    `packed` has the same ids as trainers read them: little-endian unsigned 32-bit integers.
+
     Every row gives one row, also if it is repeated or its id is null; other columns are ignored. A
     null or empty text has no ids. Of two places with the same best pair, the left merges first.
     """
-    if not all(bytes([byte]) in ranks for byte in range(256)):
-        raise ValueError("a byte-level vocabulary must hold all 256 single bytes")
-
-    def gather_words(batches: Batches) -> Batches:
-        return map(_word_block, text_blocks(batches, block_bytes))
-
-    blocks = docs.select(doc_id(), whole_text()).mapInArrow(gather_words, _BLOCK)
-    merged = blocks.withColumn("words", F.transform("words", lambda word: encode_word(word, ranks)))
-    return merged.mapInArrow(_spell_out, "doc_id bigint, ids array<int>")
+    encode_word = word_encoder(ranks)
+    texts = docs.select(doc_id(), whole_text())
+    common = _encode_common_words(texts, encode_word, common_words)
+    known_words, known_ids = map(docs.sparkSession.sparkContext.broadcast, common.columns)
+
+    def find_words(batches: Batches) -> Batches:
+        return (_word_block(block, known_words.value) for block in text_blocks(batches))
+
+    def spell_out(batches: Batches) -> Batches:
+        for batch in batches:
+            for doc_ids, bounds, index, rare in zip(*batch.columns, strict=True):
+                lists = [*known_ids.value.chunks, rare.values]
+                words = pa.concat_arrays([part.cast(pa.list_(pa.int32())) for part in lists])
+                places = np.frombuffer(index.as_buffer(), np.int32)
+                ids = substitute(words, places, np.asarray(bounds.values))
+                packed = as_binaries(flat(ids).astype("<u4"), list_bounds(ids))
+                yield pa.record_batch({"doc_id": doc_ids.values, "ids": ids, "packed": packed})
+
+    return (
+        texts.mapInArrow(find_words, _BLOCK)
+        .withColumn("rare", F.transform("rare", encode_word))
+        .mapInArrow(spell_out, "doc_id bigint, ids array<int>, packed binary")
+    )
 
 
-def encode_word(word: Column, ranks: Ranks) -> Column:
-    """The ids of one word, given as a non-empty array of its byte values."""
+def word_encoder(ranks: Ranks) -> Callable[[Column], Column]:
+    """An expression for the ids of one word, given as an array of its byte values."""
+    if not all(bytes([byte]) in ranks for byte in range(256)):
+        raise ValueError("a byte-level vocabulary must hold all 256 single bytes")
     byte_ids = _literal([ranks[bytes([byte])] for byte in range(256)], "array<int>")
-    pair_rank = _pair_ranker(ranks)
-
-    def merge_best(ids: Column) -> Column:
-        pairs = F.transform(
-            F.slice(ids, 2, F.size(ids)), lambda right, place: pair_rank(ids[place], right)
+    # An id that merges with nothing stands at both ends, so that every part has neighbours.
+    edge = max(ranks.values()) + 1
+    rank_map, ends = _rank_map(ranks, edge), F.array(F.lit(edge))
+
+    def fold(word: Column, table: Column) -> Column:
+        ids = F.concat(ends, F.transform(word, lambda byte: byte_ids[byte]), ends)
+        return F.aggregate(
+            word,
+            _let(ids, lambda ids: _as_parts(ids, table)),
+            lambda parts, _: _let(F.array_min(parts), lambda best: _merge(parts, best, table)),
+            lambda parts: F.transform(F.slice(parts, 2, F.size(parts) - 2), _id),
         )
-        return _let(pairs, lambda ranked: _merge(ids, ranked))
 
-    return F.aggregate(
-        F.slice(word, 2, F.size(word)),
-        _state(F.transform(word, lambda byte: byte_ids[byte]), done=False),
-        lambda state, _: F.when(state["done"], state).otherwise(merge_best(state["ids"])),
-        lambda state: state["ids"],
-    )
+    return lambda word: _let(rank_map, lambda table: fold(word, table))
 
 
 def decode(ids: Column, ranks: Ranks) -> Column:
-    """The bytes that an array of ids stands for.
-
-    Null gives null and null elements are skipped. An id outside the vocabulary is an error.
-    """
-    pieces = [None] * (max(ranks.values()) + 1)
+    """The bytes that an array of the vocabulary's ids stands for. Null gives null."""
+    pieces = [""] * (max(ranks.values()) + 1)
     for piece, rank in ranks.items():
-        pieces[rank] = piece
-    return concatenate(ids, pieces)
-
-
-def concatenate(ids: Column, pieces: Sequence[bytes | None]) -> Column:
-    """The binary `pieces` at the positions `ids`, joined."""
-    encoded = [None if piece is None else base64.b64encode(piece).decode() for piece in pieces]
+        pieces[rank] = base64.b64encode(piece).decode()
     # A cast between binary and string keeps the bytes, and only strings can be joined in one pass.
-    table = _literal(encoded, "array<binary>").cast("array<string>")
-
-    def piece(at: Column) -> Column:
-        unknown = F.raise_error(F.concat(F.lit("unknown token id "), at.cast("string")))
-        return F.coalesce(F.get(table, at), F.when(at.isNotNull(), unknown))
-
-    return F.array_join(F.transform(ids, piece), "").cast("binary")
+    table = _literal(pieces, "array<binary>").cast("array<string>")
+    return F.array_join(F.transform(ids, lambda at: table[at]), "").cast("binary")
 
 
 def _literal(value: list, kind: str) -> Column:
@@ -102,85 +122,132 @@ def _literal(value: list, kind: str) -> Column:
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)`, with `value` computed once however often it is used."""
-    return F.transform(F.array(value), body)[0]
-
+    return F.aggregate(F.array(), value, lambda same, _: same, body)
 
-def _state(ids: Column, done: bool) -> Column:
-    return F.struct(ids.alias("ids"), F.lit(done).alias("done"))
 
+def _rank_map(ranks: Ranks, largest_id: int) -> Column:
+    """The rank of each pair of ids that makes a piece, at `[left ^ right][left]`.
 
-def _pair_ranker(ranks: Ranks) -> Callable[[Column, Column], Column]:
-    """A lookup of the rank, and so the id, of two pieces joined; null if they make no piece."""
-    stride = max(ranks.values()) + 1
-    buckets = [{} for _ in range(_RANK_BUCKETS)]
+    Spark searches a map key by key, so it is cut into many small ones.
+    """
+    buckets = [{} for _ in range(1 << largest_id.bit_length())]
     for piece, rank in ranks.items():
         for cut in range(1, len(piece)):
-            if piece[:cut] in ranks and piece[cut:] in ranks:
-                key = ranks[piece[:cut]] * stride + ranks[piece[cut:]]
-                buckets[key % _RANK_BUCKETS][key] = rank
-    rank_map = _literal(buckets, "array<map<string,int>>").cast("array<map<bigint,int>>")
+            left, right = ranks.get(piece[:cut]), ranks.get(piece[cut:])
+            if left is not None and right is not None:
+                buckets[left ^ right][left] = rank
+    maps = _literal([bucket or None for bucket in buckets], "array<map<string,bigint>>")
+    return maps.cast("array<map<int,bigint>>")
 
-    def pair_rank(left: Column, right: Column) -> Column:
-        key = left.cast("bigint") * stride + right
-        return rank_map[(key % _RANK_BUCKETS).cast("int")][key]
 
-    return pair_rank
+def _part(own: Column, following: Column, table: Column) -> Column:
+    rank = F.coalesce(table[own.bitwiseXOR(following)][own], F.lit(_NO_MERGE))
+    return F.shiftleft(rank, _ID_BITS).bitwiseOR(own)
 
 
-def _merge(ids: Column, pair_ranks: Column) -> Column:
-    """The state after merging the neighbours with the lowest rank; done if none can merge."""
+def _id(part: Column) -> Column:
+    return part.bitwiseAND(_NO_MERGE).cast("int")
 
-    def merge(best: Column) -> Column:
-        leftmost = _let(
-            F.array_position(pair_ranks, best).cast("int"),
-            lambda at: F.concat(
-                F.slice(ids, 1, at - 1), F.array(best), F.slice(ids, at + 2, F.size(ids))
-            ),
-        )
-        merged = F.when(F.size(ids) <= _LONG_WORD, leftmost).otherwise(
-            _merge_everywhere(ids, pair_ranks, best)
-        )
-        return F.when(best.isNull(), _state(ids, done=True)).otherwise(_state(merged, done=False))
 
-    return _let(F.array_min(pair_ranks), merge)
+def _rank(part: Column) -> Column:
+    return F.shiftright(part, _ID_BITS).cast("int")
+
+
+def _as_parts(ids: Column, table: Column) -> Column:
+    following = F.slice(ids, 2, F.size(ids))
+    return F.zip_with(ids, following, lambda own, after: _part(own, after, table))
+
 
+def _merge(parts: Column, best: Column, table: Column) -> Column:
+    """The parts once the `best` is merged with the next into the piece that its rank names."""
 
-def _merge_everywhere(ids: Column, pair_ranks: Column, best: Column) -> Column:
+    def merge_at(place: Column) -> Column:
+        before, after = _id(parts[place - 2]), _id(parts[place + 1])
+        changed = F.array(_part(before, _rank(best), table), _part(_rank(best), after, table))
+        rest = F.slice(parts, place + 2, F.size(parts))
+        return F.concat(F.slice(parts, 1, place - 2), changed, rest)
+
+    return (
+        F.when(best >= _NO_MERGE << _ID_BITS, parts)
+        .when(F.size(parts) > _LONG_WORD, _merge_everywhere(parts, best, table))
+        .otherwise(_let(F.array_position(parts, best).cast("int"), merge_at))
+    )
+
+
+def _merge_everywhere(parts: Column, best: Column, table: Column) -> Column:
     """Merge the best pair at all its places from left to right, so long runs take few steps.
 
-    This equals merging one place at a time, since a trained piece ranks after its parts. Each
-    piece is marked to be merged (m), kept (k) or dropped (d) as the right half of a merge.
+    This equals merging one place at a time, since a trained piece ranks after its halves. Each
+    part is marked to be merged (m), kept (k) or dropped (d) as the right half of a merge.
     """
-    wishes = F.transform(pair_ranks, lambda rank: F.when(rank == best, "m").otherwise("k"))
-    marks = F.regexp_replace(F.concat(F.array_join(wishes, ""), F.lit("k")), "m.", "md")
-    merged = F.zip_with(
-        ids,
-        F.split(marks, ""),
-        lambda piece, mark: F.when(mark == "m", best).when(mark == "k", piece),
+    wishes = F.transform(parts, lambda part: F.when(part == best, "m").otherwise("k"))
+    marks = F.split(F.regexp_replace(F.array_join(wishes, ""), "m.", "md"), "")
+    ids = F.zip_with(
+        parts,
+        marks,
+        lambda part, mark: F.when(mark == "m", _rank(best)).when(mark == "k", _id(part)),
     )
-    return F.filter(merged, lambda piece: piece.isNotNull())
+    return _let(F.array_compact(ids), lambda ids: _as_parts(ids, table))
+
+
+def _split(texts: pa.Array) -> Words:
+    """The texts as matches of the split pattern."""
+    chunks = split_chunks(texts)
+    find_all = regex.compile(SPLIT_PATTERN).findall
+    matches = list(map(find_all, chunks.distinct.to_numpy(zero_copy_only=False)))
+    found = pa.array(list(chain.from_iterable(matches)), pa.string())
+    words = indexed(found, bounds_of(list(map(len, matches))))
+    spelled = chunks.spelled(as_lists(words.index, words.bounds))
+    return Words(words.distinct, flat(spelled), list_bounds(spelled))
+
+
+def _byte_arrays(words: pa.Array) -> pa.ListArray:
+    data, bounds = text_bytes(words)
+    return as_lists(data.astype(np.int32), bounds)
+
+
+def _encode_common_words(
+    texts: DataFrame, encode_word: Callable[[Column], Column], limit: int
+) -> pa.Table:
+    """At most `limit` of the commonest words, as `word` and `ids`."""
+
+    def count(batches: Batches) -> Batches:
+        for block in text_blocks(batches):
+            words = _split(block["text"])
+            yield pa.record_batch({"word": words.distinct, "uses": np.bincount(words.index)})
+
+    def with_bytes(batches: Batches) -> Batches:
+        return (batch.append_column("bytes", _byte_arrays(batch["word"])) for batch in batches)
+
+    sample = texts.sample(min(1.0, _SAMPLE_DOCUMENTS / max(texts.count(), 1)), seed=0)
+    with short_lived():
+        words = materialize(
+            sample.mapInArrow(count, "word string, uses bigint")
+            .where(F.octet_length("word") <= _COMMON_WORD_BYTES)
+            .groupBy("word")
+            .agg(F.ceil(4 * F.log2(F.sum("uses"))).alias("grade"))
+            .where("grade > 0")
+        )
+        grades = dict(words.groupBy("grade").count().collect())
+        fitting = [g for g in grades if sum(n for own, n in grades.items() if own >= g) <= limit]
+        return (
+            words.where(F.col("grade").isin(fitting))
+            .select("word")
+            .mapInArrow(with_bytes, "word string, bytes array<int>")
+            .select("word", encode_word(F.col("bytes")).alias("ids"))
+            .toArrow()
+        )
 
 
-def _word_block(block: pa.RecordBatch) -> pa.RecordBatch:
-    """One row with a block's distinct words, and its texts as positions among them."""
-    chunks = split_chunks(block["text"])
-    split = regex.compile(SPLIT_PATTERN).findall
-    matches = [split(chunk) for chunk in chunks.distinct.to_numpy(zero_copy_only=False)]
-    words = indexed(
-        pa.array(list(chain.from_iterable(matches)), pa.string()),
-        bounds_of([len(found) for found in matches]),
-    )
-    data, bounds = text_bytes(words.distinct)
-    columns = {
-        "doc_ids": block["doc_id"],
-        "texts": chunks.spelled(as_lists(words.index, words.bounds)),
-        "words": as_lists(data.astype("int32"), bounds),
-    }
-    return pa.record_batch({name: as_lists(x, [0, len(x)]) for name, x in columns.items()})
-
-
-def _spell_out(batches: Batches) -> Batches:
-    for batch in batches:
-        for doc_ids, texts, words in zip(*batch.columns, strict=True):
-            ids = substitute(words.values, flat(texts.values), list_bounds(texts.values))
-            yield pa.record_batch({"doc_id": doc_ids.values, "ids": ids})
+def _word_block(block: pa.RecordBatch, common: pa.ChunkedArray) -> pa.RecordBatch:
+    """A block as one row: its `rare` words, and its texts as places among common and rare ones."""
+    words = _split(block["text"])
+    found = np.asarray(pc.index_in(common, words.distinct).fill_null(-1))
+    places = np.full(len(words.distinct), -1, np.int32)
+    places[found[found >= 0]] = np.flatnonzero(found >= 0)
+    is_rare = places < 0
+    places[is_rare] = len(common) + np.arange(is_rare.sum())
+    lists = (block["doc_id"], pa.array(words.bounds), _byte_arrays(words.distinct.filter(is_rare)))
+    doc_ids, bounds, rare = (as_lists(values, [0, len(values)]) for values in lists)
+    index = pa.array([places[words.index].tobytes()])
+    return pa.record_batch({"doc_ids": doc_ids, "bounds": bounds, "index": index, "rare": rare})

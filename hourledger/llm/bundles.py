@@ -9,7 +9,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
-from hourledger.llm.arrays import as_lists, flat, run_starts
+from hourledger.llm.arrays import as_binaries, as_lists, flat, run_starts
 from hourledger.llm.text import text_bytes
 
 # Writer options for tables with cells of megabytes, which keep a reader's batches small.
@@ -41,9 +41,7 @@ def bundled(key_name: str, keys: np.ndarray, **columns: np.ndarray | pa.Array |
         if isinstance(values, pa.Array):
             return as_lists(values, bounds)
         data = _to_varints(values)
-        offsets = np.r_[0, np.flatnonzero(data < 128) + 1][bounds].astype(np.int32)
-        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
-        return pa.Array.from_buffers(pa.binary(), len(starts), buffers)
+        return as_binaries(data, np.r_[0, np.flatnonzero(data < 128) + 1][bounds])
 
     made = {name: cells(values) for name, values in columns.items()}
     return pa.table({key_name: keys[starts].astype(np.int64), "size": np.diff(bounds), **made})

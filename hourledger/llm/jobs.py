@@ -76,12 +76,11 @@ def token_round_trip(
 ) -> DataFrame:
     """Encode and decode every document; gives its number of tokens and digests of both results."""
     ranks = read_rank_file(tokenizer_file(RANK_FILE, tokenizer_dir))
-    as_uint32 = [rank.to_bytes(4, "little") for rank in range(max(ranks.values()) + 1)]
     ids = F.col("ids")
     return bpe.encode(read_table(spark, data_dir, "documents"), ranks).select(
         "doc_id",
         F.size(ids).cast("bigint").alias("n_tokens"),
-        F.sha2(bpe.concatenate(ids, as_uint32), 256).alias("ids_sha256"),
+        F.sha2("packed", 256).alias("ids_sha256"),
         F.sha2(bpe.decode(ids, ranks), 256).alias("decoded_sha256"),
     )
 

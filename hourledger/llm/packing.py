@@ -16,7 +16,15 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourledger.llm.arrays import as_lists, bounds_of, flat, list_bounds, owners, ranges
+from hourledger.llm.arrays import (
+    as_binaries,
+    as_lists,
+    bounds_of,
+    flat,
+    list_bounds,
+    owners,
+    ranges,
+)
 from hourledger.llm.text import doc_id, text_blocks, whole_text
 from hourledger.llm.vocabulary import SPLIT_PATTERN, Ranks, split_chunks
 from hourledger.llm.workspace import leaves_only_result
@@ -176,14 +184,12 @@ def _pieces(doc_ids: pa.Array, texts: pa.ListArray, capacity: int, end_id: int)
     piece = ranges(np.zeros_like(counts), counts)
     end = sizes[doc] - (counts[doc] - 1 - piece) * capacity
     start = np.maximum(end - capacity, 0)
-    offsets = (bounds_of(end - start) * ids.itemsize).astype(np.int32)
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(ids)]
     return pa.record_batch(
         {
             "doc_id": doc_ids.take(doc),
             "piece": piece.astype(np.int32),
             "start": start,
             "length": end - start,
-            "ids": pa.Array.from_buffers(pa.binary(), len(doc), buffers),
+            "ids": as_binaries(ids, bounds_of(end - start)),
         }
     )

@@ -14,7 +14,7 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hourledger.llm.arrays import as_lists, bounds_of, row_sums
+from hourledger.llm.arrays import as_binaries, as_lists, bounds_of, row_sums
 
 WHITESPACE = b" \t\n\v\f\r"
 
@@ -87,8 +87,7 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def as_strings(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """The reverse of `text_bytes`."""
-    offsets = pa.py_buffer(bounds.astype(np.int32))
-    return pa.StringArray.from_buffers(len(bounds) - 1, offsets, pa.py_buffer(data))
+    return as_binaries(data, bounds).view(pa.string())
 
 
 def translate(data: np.ndarray, table: bytes) -> np.ndarray:

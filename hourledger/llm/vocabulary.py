@@ -57,15 +57,17 @@ def read_tokenizer_json(path: str | Path) -> Ranks:
 def split_chunks(texts: pa.Array) -> Words:
     """Cut texts into chunks that can each be split by `SPLIT_PATTERN` without their neighbours.
 
-    No match of the pattern has white space after another character, so a chunk starts at ASCII
-    white space that follows a visible ASCII character or one from U+00C0 to U+07FF.
+    No match of the pattern has white space after another character, or anything but a letter after
+    a letter. Such places are cut where ASCII, or a character from U+00C0 to U+07FF, shows them.
     """
     data, bounds = text_bytes(texts)
     ends_visible = (data > 0x20) & (data < 0x7F)
     ends_visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
     is_space = (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
     is_cut = np.zeros(len(data) + 1, bool)
+    is_letter = (data | 0x20) - np.uint8(ord("a")) < 26
     is_cut[1:-1] = ends_visible[:-1] & is_space[1:]
+    is_cut[1:-1] |= is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80)
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
     return indexed(as_strings(data, cuts), np.searchsorted(cuts, bounds))
