@@ -1,8 +1,12 @@
-"""Split CSV text that is held in a column.
+"""The one grammar by which all CSV text is read, whatever its size or source.
 
-`from_csv` reads one record with a fixed separator and cannot count its fields, whereas an upload
-is a whole file with a separator of its own. The patterns are possessive, so they run in linear
-time and constant stack on text of any length.
+Records end at LF or CRLF, in any mix; a lone CR is plain text, and an empty line is no record. A
+quote opens quoting only as a field's first character. Inside, a doubled quote stands for one, and
+separators and line breaks are text. Text after the closing quote continues the field, and any other
+quote is plain text. Nothing is trimmed.
+
+Spark's own reader differs in several of these points, and differently for whole and split files.
+The patterns here are possessive, so they run in linear time and constant stack.
 """
 
 from __future__ import annotations
@@ -12,25 +16,50 @@ from pyspark.sql import functions as F
 
 SEPARATORS = (",", ";", "\t", "|")
 
-_QUOTED = '"[^"]*+"'
-_RECORD = rf'(?:[^"\r\n]++|{_QUOTED}|\r(?!\n)|")++'
+_INSIDE_QUOTES = '(?:[^"]++|"")*+'
+
+
+def records(text: Column, separator: Column) -> Column:
+    """The records of a text that begins with one. One whose quoting never closes is the last."""
+    pattern = _pattern(
+        rf'(?:[^"\r\n]++|(?<![^\n%s])"{_INSIDE_QUOTES}"?|"|\r(?!\n))++', _mark(separator)
+    )
+    return F.regexp_extract_all(text, pattern, 0)
 
 
-def records(file_text: Column) -> Column:
-    """The file's records, header included. A quoted line break ends none; empty lines are none."""
-    text = F.regexp_replace(file_text, "^\N{BOM}", "")
-    return F.regexp_extract_all(text, F.lit(_RECORD), 0)
+def without_byte_order_mark(file_text: Column) -> Column:
+    """A file's text from where its records begin."""
+    return F.regexp_replace(file_text, "^\N{BOM}", "")
 
 
 def fields(record: Column, separator: Column) -> Column:
-    """A record's fields without their quoting. An unknown separator is taken for a comma."""
-    mark = F.when(separator.isin(*SEPARATORS), separator).otherwise(",")
-    escaped = F.concat(F.lit("\\"), mark)
-    pattern = F.concat(escaped, F.lit('((?:[^"'), escaped, F.lit(f']++|{_QUOTED}|")*+)'))
-    around_quotes = F.transform(F.regexp_extract_all(F.concat(mark, record), pattern, 1), _unquoted)
-    return F.when(record.contains('"'), around_quotes).otherwise(F.split(record, escaped))
+    """A record's fields without their quoting, or null if its quoting never closes."""
+    mark = _mark(separator)
+    marked = F.concat(mark, record)
+    field = f'(?:"{_INSIDE_QUOTES}"|(?!"))[^%s]*+'
+    is_closed = F.regexp_like(marked, _pattern(rf"\A(?:%s{field})*+\z", mark))
+    quoted = F.transform(F.regexp_extract_all(marked, _pattern(f"%s({field})", mark), 1), _unquoted)
+    plain = F.split(record, _pattern("%s", mark))
+    return F.when(~record.contains('"'), plain).when(is_closed, quoted)
+
+
+def is_ragged(record_fields: Column, width: Column) -> Column:
+    """Whether a record's `fields` are not as many as its header's, or its quoting never closes."""
+    return ~F.size(record_fields).eqNullSafe(width)
+
+
+def _mark(separator: Column) -> Column:
+    """The separator; an unknown one is taken for a comma."""
+    return F.when(separator.isin(*SEPARATORS), separator).otherwise(",")
+
+
+def _pattern(template: str, mark: Column) -> Column:
+    """A regular expression with the separator in place of each `%s`."""
+    return F.replace(F.lit(template), F.lit("%s"), F.concat(F.lit("\\"), mark))
 
 
 def _unquoted(field: Column) -> Column:
-    inside = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"') & field.endswith('"'), inside).otherwise(field)
+    inside = F.regexp_extract(field, f'^"({_INSIDE_QUOTES})', 1)
+    after = F.substr(field, F.length(inside) + 3)
+    text = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
+    return F.when(field.startswith('"'), text).otherwise(field)

@@ -136,6 +136,7 @@ def ingest(
     return load_staged(store, list(incoming), policy)
 
 
+@short_lived()
 def load_directory(
     directory: str,
     store: Store,
@@ -161,6 +162,7 @@ def load_directory(
     return highest(ingest(store, batch, incoming, policy), "status")
 
 
+@short_lived()
 def load_deliveries(
     root: str,
     store: Store,

@@ -25,13 +25,14 @@ from hourledger.plans.ingest.loader import (
 )
 from hourledger.plans.ingest.logs import with_headers
 from hourledger.plans.ingest.working_copy import tables_of, working_copy
-from hourledger.scratch import working_folder
+from hourledger.scratch import short_lived, working_folder
 from hourledger.sources.deliveries import read_deliveries, write_deliveries
 from hourledger.sources.store import Store, Tables, open_tables
 
 _OUTCOME = ("batch_id", "status", "failed_rule", "rows_staged", "rows_added")
 
 
+@short_lived()
 def _stage_archive(source: Tables, feeds: Sequence[Feed], store_dir: str | None) -> Store:
     """The working store, with every archived delivery of these feeds staged from its files."""
     spark = source.spark

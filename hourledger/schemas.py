@@ -165,6 +165,7 @@ RESULT_TABLES: dict[str, Schema] = {
         "record_no": "bigint",
         **text_columns("file_name", "defect", "defect_text"),
     },
+    "file_defects": {"record_no": "bigint", **text_columns("file_name", "defect", "defect_text")},
     "latest_timesheets": {
         "pesel": "string",
         "work_date": "date",

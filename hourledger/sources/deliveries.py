@@ -1,66 +1,50 @@
 """Delivered directories of header CSV files, one file per feed.
 
-A feed may also arrive as a folder of parts under the file's name, each with the same header. Many
-deliveries lie side by side under one root as `batch_id=<n>/clients.csv` and so on.
-
-Fields are kept as they are, except that Spark's CSV reader may drop a NUL character inside quotes.
+A feed may also arrive as a folder of parts under the file's name, each with a header of its own.
+Many deliveries lie side by side under one root as `batch_id=<n>/clients.csv` and so on.
 """
 
 from __future__ import annotations
 
 import posixpath
 import uuid
-from collections import defaultdict
 from dataclasses import dataclass
+from itertools import chain
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourledger.feeds import Feed
-from hourledger.functions.csv_text import SEPARATORS, fields
+from hourledger.functions.csv_text import SEPARATORS, fields, is_ragged
 from hourledger.functions.text import empty_as_null
-from hourledger.operators.keys import union_all
-from hourledger.parallel import for_each
-from hourledger.schemas import ddl, staging_schema, text_columns
+from hourledger.schemas import staging_schema
 from hourledger.sources import files
-from hourledger.sources.large_csv import has_quoted_line_breaks, read_records
-from hourledger.sources.literals import literal_rows
+from hourledger.sources.csv_files import read_chunks, read_lines, records_of
+from hourledger.sources.literals import no_rows
+
+# A row's id is its record's place after the header, plus this for each file before its own.
+_IDS_PER_FILE = 10**11
+
+# Options with which Spark's CSV writer leaves every field as it is.
+_VERBATIM = {
+    "header": True,
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 
 @dataclass(frozen=True)
 class CsvFormat:
-    """How delivered files are written.
-
-    Attributes:
-        separator: A comma, a semicolon, a tab or a vertical bar.
-        quoted_line_breaks: Whether a field may hold a line break. Large files are searched for
-            one, unless the sender promises that there is none.
-        large_file_bytes: The size above which a file is no longer left to a single task.
-    """
+    """How delivered files are written: with a comma, a semicolon, a tab or a vertical bar."""
 
     separator: str = ","
-    quoted_line_breaks: bool = True
-    large_file_bytes: int = 2**29
 
     def __post_init__(self) -> None:
         if self.separator not in SEPARATORS:
             raise ValueError(f"separator must be one of {SEPARATORS}, not {self.separator!r}")
 
-    def options(self) -> dict[str, str | bool]:
-        """Options for Spark's CSV reader and writer that leave every field as it is."""
-        return {
-            "header": True,
-            "sep": self.separator,
-            "escape": '"',
-            "multiLine": self.quoted_line_breaks,
-            "ignoreLeadingWhiteSpace": False,
-            "ignoreTrailingWhiteSpace": False,
-            # Fail on a part whose header differs, and parse all fields so that ragged rows show.
-            "enforceSchema": False,
-            "columnPruning": False,
-            "columnNameOfCorruptRecord": "defect_text",
-        }
-
 
 COMMA_SEPARATED = CsvFormat()
 
@@ -73,7 +57,7 @@ def write_deliveries(
     header = [F.col(name).alias(feed.spellings.get(name, (name,))[0]) for name in feed.columns]
     draft = f"{root}/_draft-{uuid.uuid4().hex}"
     writer = rows.select("batch_id", *header).write.partitionBy("batch_id")
-    writer.options(**csv_format.options()).csv(draft)
+    writer.options(**_VERBATIM, sep=csv_format.separator).csv(draft)
     for folder in files.glob(spark, f"{draft}/batch_id=*"):
         files.move(spark, folder, f"{root}/{posixpath.basename(folder)}/{feed.file_name}")
 
@@ -88,7 +72,20 @@ def read_delivery(
     """The feed's file in one directory as staging rows. An absent file has no rows."""
     if not files.exists(spark, directory):
         raise FileNotFoundError(f"There is no directory {directory}.")
-    return _read_files(spark, directory, feed, F.lit(batch_id), csv_format)
+    return _read_files(spark, f"{directory}/{feed.file_name}", feed, F.lit(batch_id), csv_format)
+
+
+def read_file(
+    spark: SparkSession,
+    path: str,
+    feed: Feed,
+    batch_id: int,
+    csv_format: CsvFormat = COMMA_SEPARATED,
+) -> DataFrame:
+    """One file of any name as staging rows, whose `row_id` is their place after the header."""
+    if not files.exists(spark, path):
+        raise FileNotFoundError(f"There is no file {path}.")
+    return _read_files(spark, path, feed, F.lit(batch_id), csv_format)
 
 
 def read_deliveries(
@@ -96,7 +93,7 @@ def read_deliveries(
 ) -> DataFrame:
     """The feed's files in all the `batch_id=<n>` directories under `root` as staging rows."""
     batch_id = F.substring_index(F.substring_index("file_path", "/batch_id=", -1), "/", 1)
-    return _read_files(spark, f"{root}/batch_id=*", feed, batch_id, csv_format)
+    return _read_files(spark, f"{root}/batch_id=*/{feed.file_name}", feed, batch_id, csv_format)
 
 
 def as_staging_rows(rows: DataFrame, feed: Feed) -> DataFrame:
@@ -111,65 +108,64 @@ def as_staging_rows(rows: DataFrame, feed: Feed) -> DataFrame:
 
 
 def _read_files(
-    spark: SparkSession, directories: str, feed: Feed, batch_id: Column, csv_format: CsvFormat
-) -> DataFrame:
-    """Bind columns by name. Spark binds by position, so files are read in groups of one header."""
-
-    def shape(path: str) -> tuple[str, bool]:
-        first_part, *_ = files.glob(spark, f"{path}/[!._]*") or [path]
-        is_large = files.size(spark, first_part) > csv_format.large_file_bytes
-        return files.first_line(spark, first_part), is_large
-
-    paths = files.glob(spark, f"{directories}/{feed.file_name}")
-    groups = defaultdict(list)
-    for path, its_shape in zip(paths, for_each(spark, shape, paths), strict=True):
-        groups[its_shape].append(path)
-
-    scans, bad_files = [], []
-    for (line, is_large), alike in groups.items():
-        header, line_end = (line[:-1], "\r\n") if line.endswith("\r") else (line, "\n")
-        names = [_unquoted(name) for name in header.split(csv_format.separator)]
-        columns = {feed.header_names.get(name) for name in names}
-        if None in columns or len(columns) < len(names):
-            bad_files += [(path, "bad_header", header) for path in alike]
-            continue
-        if is_large:
-            records = _scan_large(spark, alike, names, csv_format)
-        else:
-            # Unless Spark is told the line end, it turns each CRLF inside quotes into LF.
-            records = _scan(spark, alike, names, csv_format.options() | {"lineSep": line_end})
-        ragged = F.when(F.isnotnull("defect_text"), "ragged")
-        scans.append(records.withColumnsRenamed(feed.header_names).withColumn("defect", ragged))
-    scans.append(literal_rows(spark, bad_files, text_columns("file_path", "defect", "defect_text")))
-
-    rows = union_all(as_staging_rows(part.withColumn("batch_id", batch_id), feed) for part in scans)
-    return rows.withColumn("row_id", F.monotonically_increasing_id() + 1)
-
-
-def _unquoted(name: str) -> str:
-    return name[1:-1] if name.startswith('"') and name.endswith('"') else name
-
-
-def _scan(spark: SparkSession, paths: list[str], names: list[str], options: dict) -> DataFrame:
-    """Each record's named fields and `file_path`, and the `defect_text` of a ragged one."""
-    reader = spark.read.options(**options, recursiveFileLookup=True)
-    records = reader.schema(ddl(text_columns(*names, "defect_text"))).csv(paths)
-    return records.select("*", "_metadata.file_path")
-
-
-def _scan_large(
-    spark: SparkSession, paths: list[str], names: list[str], csv_format: CsvFormat
+    spark: SparkSession, pattern: str, feed: Feed, batch_id: Column, csv_format: CsvFormat
 ) -> DataFrame:
-    """The same for files that are too large for one task each."""
-    if not (csv_format.quoted_line_breaks and has_quoted_line_breaks(spark, paths)):
-        return _scan(spark, paths, names, csv_format.options() | {"multiLine": False})
-    records = read_records(spark, paths)
-    records = records.withColumn("fields", fields(F.col("record"), F.lit(csv_format.separator)))
-    is_header = F.col("line_no") == 0
-    if records.where(is_header & (F.col("fields") != F.lit(names))).count():
-        raise ValueError(f"every part of a file must start with the header {names}")
-    return records.where(~is_header).select(
-        *(empty_as_null(F.get("fields", place)).alias(name) for place, name in enumerate(names)),
-        F.when(F.size("fields") != len(names), F.col("record")).alias("defect_text"),
-        "file_path",
+    """The records of all files that match, each bound by the names in its own file's header."""
+    paths = files.glob(spark, pattern)
+    if not paths:
+        return no_rows(spark, staging_schema(feed))
+    lines, mark = read_lines(spark, paths), F.lit(csv_format.separator)
+    known = F.create_map(*map(F.lit, chain.from_iterable(feed.header_names.items())))
+    bound = F.transform(fields(F.col("header"), mark), lambda name: F.try_element_at(known, name))
+    is_sound = F.size(F.array_distinct(F.array_compact("bound"))) == F.size("bound")
+    places = (F.array_position("bound", column).cast("int") - 1 for column in feed.columns)
+
+    def bind_headers(layout: DataFrame) -> DataFrame:
+        """Files without text have no chunk, so they come from the listing."""
+        return (
+            _listing(lines)
+            .join(layout.withColumn("file_path", _without_scheme()), "file_path", "left")
+            .withColumn("bound", bound)
+            .withColumn("is_sound", F.isnotnull("bound") & is_sound)
+            .withColumns({"places": F.array(*places), "width": F.size("bound")})
+            .withColumn("batch_id", batch_id)
+        )
+
+    chunks, layout = read_chunks(lines, mark, bind_headers)
+    ragged = is_ragged(F.col("fields"), F.col("width"))
+    by_file = ["batch_id", "first_id", "places", "width"]
+    body = (
+        records_of(chunks, layout.where("is_sound"), mark, by_file)
+        .where("record_no > 0")
+        .withColumn("fields", fields(F.col("record"), mark))
+        .select(
+            "batch_id",
+            (F.col("first_id") + F.col("record_no")).alias("row_id"),
+            *(
+                empty_as_null(F.get("fields", F.get("places", index))).alias(name)
+                for index, name in enumerate(feed.columns)
+            ),
+            F.when(ragged, "ragged").alias("defect"),
+            F.when(ragged, F.col("record")).alias("defect_text"),
+        )
     )
+    bad_headers = layout.where("NOT is_sound AND is_last IS NOT FALSE").select(
+        "batch_id",
+        F.col("first_id").alias("row_id"),
+        F.lit("bad_header").alias("defect"),
+        F.coalesce("header", F.lit("")).alias("defect_text"),
+    )
+    return as_staging_rows(body, feed).union(as_staging_rows(bad_headers, feed))
+
+
+def _listing(lines: DataFrame) -> DataFrame:
+    """Each `file_path` that Spark has found, with the `first_id` of its rows."""
+    paths = pa.array(sorted(lines.inputFiles()), pa.string())
+    first_ids = pa.array(range(0, len(paths) * _IDS_PER_FILE, _IDS_PER_FILE), pa.int64())
+    listing = pa.table({"file_path": paths, "first_id": first_ids})
+    return lines.sparkSession.createDataFrame(listing).withColumn("file_path", _without_scheme())
+
+
+def _without_scheme() -> Column:
+    """Spark spells a file's URI with one slash after the scheme in some places, three in others."""
+    return F.regexp_replace("file_path", "^[^/]*:/+", "/")

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from contextlib import closing
-
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -20,12 +18,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def size(spark: SparkSession, path: str) -> int:
-    """The length of a file in bytes."""
-    system, location = locate(spark, path)
-    return system.getFileStatus(location).getLen()
-
-
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match `pattern`, sorted."""
     system, location = locate(spark, pattern)
@@ -51,17 +43,3 @@ def move(spark: SparkSession, source: str, target: str) -> None:
     system.mkdirs(destination.getParent())
     if system.exists(destination) or not system.rename(locate(spark, source)[1], destination):
         raise FileExistsError(f"cannot move {source} to {target}")
-
-
-def first_line(spark: SparkSession, path: str) -> str:
-    """The first line of a UTF-8 file that is not blank, or ''. It keeps the CR of a CRLF."""
-    system, location = locate(spark, path)
-    scanner = getattr(spark._jvm, "java.util.Scanner")(system.open(location), "UTF-8")
-    with closing(scanner.useDelimiter("\n")):
-        while scanner.hasNext():
-            line = scanner.next().removeprefix("\N{BOM}")
-            if line not in ("", "\r"):
-                return line
-        if error := scanner.ioException():
-            raise OSError(f"cannot read {path}: {error.getMessage()}")
-    return ""

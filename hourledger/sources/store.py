@@ -38,6 +38,7 @@ PARTITIONS = {
     "invoices": _BY_MONTH,
     "itemised_invoices": _BY_MONTH,
     "upload_defects": {"file_name": "file_name"},
+    "file_defects": {"file_name": "file_name"},
     "latest_timesheets": _BY_MONTH_WORKED,
     "client_accruals": _BY_MONTH,
     "daily_hours_alerts": by_month_of("week_start"),

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourledger.feeds import ALL_FEEDS, Feed
-from hourledger.functions.csv_text import fields, records
+from hourledger.functions.csv_text import fields, is_ragged, records, without_byte_order_mark
 from hourledger.functions.text import empty_as_null
 
 
@@ -33,8 +33,9 @@ def _split(uploads: DataFrame, feeds: tuple[Feed, ...]) -> DataFrame:
     """Add each file's `header_text`, bound `header`, `bad_header` flag and `body` of records."""
     header_text = F.get("records", 0)
     distinct_known = F.size(F.array_distinct(F.array_compact("header")))
+    text = without_byte_order_mark(F.col("file_text"))
     return (
-        uploads.withColumn("records", records(F.col("file_text")))
+        uploads.withColumn("records", records(text, F.col("field_sep")))
         .withColumns(
             {
                 "header_text": F.coalesce(header_text, F.lit("")),
@@ -51,7 +52,7 @@ def inspect_uploads(uploads: DataFrame) -> DataFrame:
     name = F.col("file_name")
     width = F.coalesce(*(F.when(name == feed.file_name, len(feed.columns)) for feed in ALL_FEEDS))
     ragged = F.filter(
-        "body", lambda record: F.size(fields(record, F.col("field_sep"))) != F.size("header")
+        "body", lambda record: is_ragged(fields(record, F.col("field_sep")), F.size("header"))
     )
     sound = ~F.col("bad_header")
     counted = _split(uploads, ALL_FEEDS).withColumns(
@@ -88,7 +89,8 @@ def read_uploads(uploads: DataFrame, feed: Feed) -> DataFrame:
         .select("*", F.posexplode(lines).alias("place", "record"))
         .withColumn("fields", fields(F.col("record"), F.col("field_sep")))
     )
-    defect = F.when(bad_header, "bad_header").when(F.size("fields") != F.col("width"), "ragged")
+    ragged = is_ragged(F.col("fields"), F.col("width"))
+    defect = F.when(bad_header, "bad_header").when(ragged, "ragged")
     return split_records.select(
         F.when(bad_header, 0).otherwise(F.col("place") + 1).cast("bigint").alias("row_id"),
         F.col("file_id").alias("batch_id"),

@@ -7,7 +7,9 @@ from pathlib import Path
 
 import pytest
 
-from hourledger.feeds import ALL_FEEDS, EMPLOYEES, TIMESHEETS
+from hourledger.feeds import ALL_FEEDS, CLIENTS, EMPLOYEES, TIMESHEETS
+from hourledger.plans.ingest.loader import load_directory
+from hourledger.plans.ingest.staging import stage_file
 from hourledger.sources.deliveries import (
     CsvFormat,
     read_deliveries,
@@ -15,9 +17,21 @@ from hourledger.sources.deliveries import (
     write_deliveries,
 )
 from hourledger.sources.store import open_tables
+from hourledger.sources.uploads import read_uploads
 from tests.helpers import bag, largest_task, read_snapshot, settings, write_snapshot
 
-ALL_LARGE = CsvFormat(large_file_bytes=0)
+# However a file is cut into tasks and chunks, it must read the same.
+CUTS = {
+    "whole": {},
+    "split": {"spark.sql.files.maxPartitionBytes": "25"},
+    "line-by-line": {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"},
+}
+
+
+@pytest.fixture(params=CUTS)
+def any_cut(request, spark):
+    with settings(spark, CUTS[request.param]):
+        yield
 
 
 def put(path: Path, text: str) -> None:
@@ -25,17 +39,17 @@ def put(path: Path, text: str) -> None:
     path.write_bytes(text.encode())
 
 
-def garbled_records(count: int, *more_marks: str) -> list[tuple]:
+def garbled_records(count: int) -> list[tuple]:
     """Timesheet fields made up for the test from all the characters that matter to a CSV reader."""
     rng = random.Random(0)
-    marks = [*'ab ,;|\t"\\#\n\ré🚧', "\r\n", "\n\n", "\N{BOM}", "\N{LINE SEPARATOR}", *more_marks]
+    marks = [*'ab ,;|\t"\\#\n\ré🚧', "\r\n", "\n\n", "\N{BOM}", "\N{LINE SEPARATOR}", "\0"]
     return [
         tuple("".join(rng.choices(marks, k=rng.randrange(5))) or None for _ in TIMESHEETS.columns)
         for _ in range(count)
     ]
 
 
-def test_any_text_without_nul_survives_the_trip_through_csv(spark, tmp_path):
+def test_any_text_survives_the_trip_through_csv(spark, tmp_path):
     records = garbled_records(3000)
     feed = [
         {"row_id": row_id, "batch_id": row_id % 3, **dict(zip(TIMESHEETS.columns, record))}
@@ -49,11 +63,11 @@ def test_any_text_without_nul_survives_the_trip_through_csv(spark, tmp_path):
 
 @pytest.mark.parametrize("separator", [",", "|"])
 def test_a_large_file_with_quoted_line_breaks_is_read_by_many_tasks(spark, tmp_path, separator):
-    records, text = garbled_records(3000, "\0"), io.StringIO()
+    records, text = garbled_records(3000), io.StringIO()
     csv.writer(text, delimiter=separator).writerows([list(TIMESHEETS.header_names), *records])
     put(tmp_path / TIMESHEETS.file_name, text.getvalue())
 
-    csv_format = CsvFormat(separator, large_file_bytes=10_000)
+    csv_format = CsvFormat(separator)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
         rows = read_delivery(spark, str(tmp_path), TIMESHEETS, 1, csv_format)
     assert bag(rows.select(*TIMESHEETS.columns)) == bag(records)
@@ -69,20 +83,73 @@ def test_line_breaks_inside_quotes_are_kept_in_a_file_with_crlf(spark, tmp_path)
     assert bag(rows.select(*TIMESHEETS.columns)) == bag(records)
 
 
-def test_a_large_file_of_single_lines_is_split_as_it_is(spark, tmp_path):
-    put(tmp_path / TIMESHEETS.file_name, "pesel,date\n" + '007,"a ""b"", c"\n' * 1000)
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
-        rows = read_delivery(spark, str(tmp_path), TIMESHEETS, 1, ALL_LARGE)
-        assert bag(rows.select("pesel", "work_date")) == {("007", 'a "b", c'): 1000}
-        assert largest_task(rows) < 200
-    assert [Path(path).name for path in rows.inputFiles()] == [TIMESHEETS.file_name]
+def test_line_ends_spaces_and_stray_quotes_read_the_same_at_every_size(spark, tmp_path, any_cut):
+    files = [
+        ("pesel,date\n1,a\r\n2,b\r\n", [("1", "a"), ("2", "b")]),
+        ("pesel,date\r\n1,a\n2,b\n3,c\n", [("1", "a"), ("2", "b"), ("3", "c")]),
+        ('pesel,date\n"\0""\0",a\0"\n', [('\0"\0', 'a\0"')]),
+        ('pesel,date\n"A\rB",a\r', [("A\rB", "a\r")]),
+        ("pesel,date\n  \n\n1,a", ["ragged", ("1", "a")]),
+        ('pesel,date\n1,5" A\n2,b\n3,5" A\n', [("1", '5" A'), ("2", "b"), ("3", '5" A')]),
+        ('pesel,date\n"1"x"y,"""a\n""\n"\n2,"open\n3,c\n', [('1x"y', '"a\n"\n'), "ragged"]),
+    ]
+    for batch_id, (text, _) in enumerate(files):
+        put(tmp_path / f"batch_id={batch_id}" / TIMESHEETS.file_name, text)
+    rows = read_deliveries(spark, str(tmp_path), TIMESHEETS).orderBy("row_id").collect()
+    for batch_id, (_, expected) in enumerate(files):
+        own = (row for row in rows if row.batch_id == batch_id)
+        assert [row.defect or (row.pesel, row.work_date) for row in own] == expected
+
+
+def by_characters(text: str) -> list[list[str] | None]:
+    """The records of comma-separated text; null for one whose quoting never closes."""
+    records, record, state, at = [], [""], "new line", 0
+    while at < len(text):
+        step = 2 if text.startswith('""' if state == "quoted" else "\r\n", at) else 1
+        mark, at = text[at : at + step], at + step
+        if state == "quoted" and mark == '"':
+            state = "text"
+        elif state == "quoted":
+            record[-1] += mark[0]
+        elif mark.endswith("\n"):
+            records += [record] * (state != "new line")
+            record, state = [""], "new line"
+        elif mark == ",":
+            record, state = [*record, ""], "new field"
+        elif mark == '"' and state != "text":
+            state = "quoted"
+        else:
+            record[-1], state = record[-1] + mark, "text"
+    return records + {"new line": [], "quoted": [None]}.get(state, [record])
+
+
+def test_random_text_reads_as_it_does_character_by_character(spark, tmp_path, store):
+    # Deliberately corrupt CSV, made up for the test.
+    marks = random.Random(0).choices('a ,"\n\r', [3, 1, 3, 2, 3, 1], k=20_000)
+    text = "pesel,date\n" + "".join(marks)
+    expected = [
+        (number, False, *(field or None for field in record))
+        if record and len(record) == 2
+        else (number, True, None, None)
+        for number, record in enumerate(by_characters(text)[1:], 1)
+    ]
+    put(tmp_path / "export.txt", text)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        rows = stage_file(str(tmp_path / "export.txt"), store, TIMESHEETS)
+    assert bag(rows.select("record_no", "is_ragged", "pesel", "work_date")) == bag(expected)
 
+    columns = ["file_id", "file_name", "field_sep", "file_text"]
+    upload = spark.createDataFrame([(0, TIMESHEETS.file_name, ",", text)], columns)
+    sound = read_uploads(upload, TIMESHEETS).where("defect IS NULL")
+    assert bag(sound) == bag(store.read(TIMESHEETS.staging))
 
-def test_the_parts_of_a_large_file_must_have_one_header(spark, tmp_path):
-    put(tmp_path / "month_work.csv/part-0", 'pesel,date\n"1\n",2\n')
-    put(tmp_path / "month_work.csv/part-1", "date,pesel\n2,1\n")
-    with pytest.raises(ValueError, match="header"):
-        read_delivery(spark, str(tmp_path), TIMESHEETS, 1, ALL_LARGE)
+
+def test_a_client_sent_again_with_other_line_ends_adds_nothing(tmp_path, store):
+    header = ",".join(CLIENTS.required)
+    for line_end in ("\n", "\r\n"):
+        put(tmp_path / "clients.csv", f"{header}\nA,s,a,c,p,23,0,a@b.example,123{line_end}")
+        assert load_directory(str(tmp_path), store, feeds=[CLIENTS]) == 0
+    assert bag(store.clients().select("nip")) == {("123",): 1}
 
 
 def test_feeds_survive_the_trip_through_csv(spark, awkward, tmp_path):
@@ -98,15 +165,14 @@ def test_feeds_survive_the_trip_through_csv(spark, awkward, tmp_path):
         assert bag(rows) == bag(expected)
 
 
-@pytest.mark.parametrize("csv_format", [CsvFormat(), ALL_LARGE], ids=["small", "large"])
-def test_each_delivery_is_bound_by_its_own_header(spark, tmp_path, csv_format):
+def test_each_file_is_bound_by_its_own_header(spark, tmp_path, any_cut):
     texts = {
         "1/month_work.csv": (
             "date,pesel,project_name,hours_worked\nd1,007,p,8\n\nd2,007\nd3,1,p,8,extra\n"
         ),
         "2/month_work.csv": '\N{BOM}"hours_worked",pesel,date\r\n"7,5",008,d4\r\n',
         "3/month_work.csv/part-0": "pesel,date\n009,d5\n",
-        "3/month_work.csv/part-1": "pesel,date\n010,d6\n",
+        "3/month_work.csv/part-1": "date,pesel\nd6,010\n",
         "4/month_work.csv": "pesel,work_date\n011,d7\n",
         "5/month_work.csv": "",
         "6/month_work.csv": "pesel,date\n",
@@ -114,7 +180,7 @@ def test_each_delivery_is_bound_by_its_own_header(spark, tmp_path, csv_format):
     }
     for name, text in texts.items():
         put(tmp_path / f"batch_id={name}", text)
-    rows = read_deliveries(spark, str(tmp_path), TIMESHEETS, csv_format)
+    rows = read_deliveries(spark, str(tmp_path), TIMESHEETS)
     assert bag(rows.select("batch_id", "pesel", "work_date", "hours_worked", "defect")) == bag(
         [
             (1, "007", "d1", "8", None),
@@ -135,7 +201,7 @@ def test_each_delivery_is_bound_by_its_own_header(spark, tmp_path, csv_format):
 def test_aliases_and_other_separators(spark, tmp_path):
     def read(text: str):
         put(tmp_path / "employees.csv", text)
-        csv_format = CsvFormat(";", quoted_line_breaks=False)
+        csv_format = CsvFormat(";")
         rows = read_delivery(spark, str(tmp_path), EMPLOYEES, 9, csv_format)
         return bag(rows.select("batch_id", "job_position", "employment_date", "defect"))
 
