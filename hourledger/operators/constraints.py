@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourledger.operators.joins import join_lookup
 from hourledger.operators.keys import all_present, any_of
-from hourledger.operators.numbering import number_rows
+from hourledger.operators.numbering import number_and_count
 
 
 def names_where(conditions: Mapping[str, Column]) -> Column:
@@ -53,20 +53,23 @@ def absences(
     Members are not paired with all occasions. The occasions are numbered, and only the gaps in a
     member's own numbers are expanded, so the work follows the attendance plus the result.
     """
-    numbered = number_rows(occasions.select(occasion), [], "_place")
-    past_the_end = numbered.agg(F.count("*") + 1).scalar()
+    numbered, occasion_count = number_and_count(occasions.select(occasion), [], "_place")
+    past_the_end = F.lit(occasion_count + 1).cast("bigint")
     attended = attendance.select(member, occasion).dropna()
-    marks = (
+    places = (
         join_lookup(attended, numbered, [occasion], spread_by=[member])
-        .select(member, "_place")
-        .unionByName(roster.select(member, past_the_end.alias("_place")))
-        .distinct()
+        .groupBy(member)
+        .agg(F.sort_array(F.collect_set("_place")).alias("_places"))
+    )
+    own = F.coalesce("_places", F.array())
+    gaps = F.zip_with(
+        F.concat(F.array(F.lit(0)), own),
+        F.concat(own, F.array(past_the_end)),
+        lambda last, then: F.when(then > last + 1, F.sequence(last + 1, then - 1)),
     )
-    previous = F.lag("_place", default=0).over(Window.partitionBy(member).orderBy("_place"))
-    gaps = marks.select(member, (previous + 1).alias("_from"), (F.col("_place") - 1).alias("_to"))
     missed = (
-        join_lookup(roster, gaps.where("_from <= _to"), [member], spread_by=roster.columns)
-        .withColumn("_place", F.explode(F.sequence("_from", "_to")))
-        .drop("_from", "_to")
+        join_lookup(roster, places, [member], spread_by=roster.columns, how="left")
+        .withColumn("_place", F.explode(F.flatten(F.array_compact(gaps))))
+        .drop("_places")
     )
     return join_lookup(missed, numbered, ["_place"], spread_by=roster.columns).drop("_place")

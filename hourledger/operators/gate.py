@@ -1,15 +1,17 @@
 """An ordered list of data-quality rules that accepts or rejects whole batches.
 
 Rows carry a `row_id`, and both rows and batches a `batch_id`. Any number of batches is judged in
-one plan, and all the rules that look at single rows share one pass:
+one plan, and all the rules that look at single rows share one pass. Batches are judged by counting,
+and details are then sought only for the rule that rejected each:
 
-    violations = gate.violations(gate.mark(rows), batches)
-    verdicts = gate.verdicts(violations, batches)
+    marked = gate.mark(rows)
+    verdicts = gate.verdicts(marked, batches)
+    details = gate.decisive_violations(marked, verdicts, failed_rules)
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,6 +22,8 @@ from hourledger.operators.constraints import names_where, repeated_keys
 from hourledger.operators.joins import join_lookup
 from hourledger.operators.keys import any_of, union_all, without_keys_of
 
+Search = Callable[[DataFrame, DataFrame], DataFrame]
+
 
 @dataclass(frozen=True, eq=False)
 class Rule:
@@ -44,7 +48,21 @@ class RowRule(Rule):
 class BatchRule(Rule):
     """Broken by what `find(rows, batches)` returns, as `batch_id` and `detail`."""
 
-    find: Callable[[DataFrame, DataFrame], DataFrame]
+    find: Search
+
+
+@dataclass(frozen=True, eq=False)
+class QuotaRule(BatchRule):
+    """A batch rule that is broken exactly if the aggregate `tally` of the rows is below a quota.
+
+    `with_quota` adds the quota to batches under a given name, and `find` is only given batches
+    that fall short. `count` gives rows of `batch_id` and `count` that add up to each batch's
+    violations, without listing them.
+    """
+
+    tally: Column
+    with_quota: Callable[[DataFrame, str], DataFrame]
+    count: Search
 
 
 @dataclass(frozen=True, eq=False)
@@ -83,13 +101,19 @@ def field_rule(name: str, message: str, broken: Mapping[str, Column]) -> RowRule
     return RowRule(name, message, any_of(broken.values()), names_where(broken))
 
 
-def not_empty_rule(name: str, message: str) -> BatchRule:
+def not_empty_rule(name: str, message: str) -> QuotaRule:
     """A rule that a batch breaks by having no rows. Its only detail is its message."""
 
-    def find(rows: DataFrame, batches: DataFrame) -> DataFrame:
-        return without_keys_of(batches, rows, ["batch_id"]).withColumn("detail", F.lit(message))
+    def find(_rows: DataFrame, rejected: DataFrame) -> DataFrame:
+        return rejected.withColumn("detail", F.lit(message))
+
+    def count(rows: DataFrame, batches: DataFrame) -> DataFrame:
+        return without_keys_of(batches, rows, ["batch_id"]).withColumn("count", F.lit(1))
+
+    def with_quota(batches: DataFrame, column: str) -> DataFrame:
+        return batches.withColumn(column, F.lit(1))
 
-    return BatchRule(name, message, find)
+    return QuotaRule(name, message, find, F.count("*"), with_quota, count)
 
 
 class Gate:
@@ -111,40 +135,79 @@ class Gate:
         if not rules:
             return rows
         findings = [
-            F.when(
-                rule.broken,
-                F.struct(F.lit(order).alias("rule_order"), rule.details.alias("details")),
-            )
+            F.when(rule.broken, F.struct(_order(order), rule.details.alias("details")))
             for order, rule in rules
         ]
         any_broken = any_of(rule.broken for _, rule in rules)
         return rows.withColumn("findings", F.when(any_broken, F.array(*findings)))
 
-    def violations(self, marked: DataFrame, batches: DataFrame) -> DataFrame:
-        """Every violation of every rule, as `batch_id`, `row_id`, `rule_order` and `details`.
-
-        `row_id` is null unless a row rule is broken.
-        """
-        no_row = F.lit(None).cast("bigint")
-        of_groups = [
-            _as_violations(rule.find(marked, batches).withColumn("row_id", no_row), order)
-            for order, rule in self._of_kind(BatchRule, UniqueRule)
-        ]
-        return union_all([*self._findings(marked), *of_groups])
-
-    def verdicts(self, violations: DataFrame, batches: DataFrame) -> DataFrame:
+    def verdicts(self, marked: DataFrame, batches: DataFrame, **sizes: Column) -> DataFrame:
         """The batches with `rule_order`, `failed_rule` and `message` of their first broken rule.
 
-        All three are null for a batch that passes.
+        All three are null for a batch that passes. `sizes` are counts to take of its rows as well.
         """
-        first = violations.groupBy("batch_id").agg(F.min("rule_order").alias("rule_order"))
+        quotas = self._of_kind(QuotaRule)
+        counts = sizes | {f"_tally{order}": rule.tally for order, rule in quotas}
+        found = F.array_min("findings.rule_order") if self._of_kind(RowRule) else F.lit(None)
+        facts = marked.groupBy("batch_id").agg(
+            F.min(found.cast("int")).alias("rule_order"),
+            *(count.alias(name) for name, count in counts.items()),
+        )
+        for order, rule in self._of_kind(BatchRule, UniqueRule):
+            if not isinstance(rule, QuotaRule):
+                broken = rule.find(marked, batches).select("batch_id", _order(order))
+                facts = facts.unionByName(broken, allowMissingColumns=True)
+        totals = facts.groupBy("batch_id").agg(
+            *(F.min(name).alias(name) for name in ("rule_order", *counts))
+        )
+
+        judged = batches.join(totals, "batch_id", "left").fillna(0, list(counts))
+        for order, rule in quotas:
+            unmet = F.when(F.col(f"_tally{order}") < F.col("_quota"), order)
+            judged = rule.with_quota(judged, "_quota")
+            judged = judged.withColumn("rule_order", F.least("rule_order", unmet))
+            judged = judged.drop("_quota", f"_tally{order}")
         message = _by_order([rule.message for rule in self.rules])
-        judged = batches.join(first, "batch_id", "left")
         return judged.withColumns({"failed_rule": self._rule_name(), "message": message})
 
-    def scorecard(self, violations: DataFrame, batches: DataFrame) -> DataFrame:
+    def decisive_violations(
+        self, marked: DataFrame, verdicts: DataFrame, failed_rules: Collection[str]
+    ) -> DataFrame:
+        """Each rejected batch's verdict with the `row_id` and `details` of what its rule found.
+
+        `row_id` is null unless that is a row rule. Only `failed_rules` are searched again, each in
+        the batches that it rejected.
+        """
+        found = self._findings(marked)
+        for order, rule in self._of_kind(BatchRule, UniqueRule):
+            if rule.name in failed_rules:
+                rejected = verdicts.where(F.col("rule_order") == order).select("batch_id")
+                rows = join_lookup(marked, rejected, ["batch_id"], ["row_id"], "left_semi")
+                no_row = F.lit(None).cast("bigint")
+                blamed = rule.find(rows, rejected).withColumn("row_id", no_row)
+                found.append(_as_violations(blamed, order))
+        if not found:
+            nothing = ("bigint(NULL) AS row_id", "array(string(NULL)) AS details")
+            return verdicts.limit(0).selectExpr("*", *nothing)
+        key = ["batch_id", "rule_order"]
+        return join_lookup(union_all(found), verdicts, key, ["row_id", "details"])
+
+    def scorecard(self, marked: DataFrame, batches: DataFrame) -> DataFrame:
         """For each batch and rule, the number of violations and whether it rejects the batch."""
-        counts = violations.groupBy("batch_id", "rule_order").count()
+        one = F.lit(1).alias("count")
+        tallies = [found.select("batch_id", "rule_order", one) for found in self._findings(marked)]
+        for order, rule in self._of_kind(BatchRule, UniqueRule):
+            if isinstance(rule, QuotaRule):
+                counted = rule.count(marked, batches)
+            else:
+                counted = rule.find(marked, batches).select("batch_id", one)
+            tallies.append(counted.select("batch_id", _order(order), "count"))
+        counts = (
+            union_all(tallies)
+            .groupBy("batch_id", "rule_order")
+            .agg(F.sum("count").alias("count"))
+            .where(F.col("count") > 0)
+        )
         orders = F.explode(F.sequence(F.lit(1), F.lit(len(self.rules))))
         first = F.min(F.when(F.isnotnull("count"), F.col("rule_order")))
         rejects = F.col("rule_order").eqNullSafe(first.over(Window.partitionBy("batch_id")))
@@ -193,7 +256,11 @@ class Gate:
 
 def _as_violations(found: DataFrame, order: int) -> DataFrame:
     details = F.array(loggable(F.col("detail"))).alias("details")
-    return found.select("batch_id", "row_id", F.lit(order).alias("rule_order"), details)
+    return found.select("batch_id", "row_id", _order(order), details)
+
+
+def _order(order: int) -> Column:
+    return F.lit(order).alias("rule_order")
 
 
 def _by_order(values: list[str]) -> Column:

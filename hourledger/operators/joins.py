@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hourledger.scratch import materialize
+
 # How many of the commonest keys are salted, and into how many pieces each is cut.
 HOT_KEYS = 32
 SALTS = 512
@@ -15,13 +18,39 @@ SALTS = 512
 _TRACKED_KEYS = 512
 
 
+class HotKeys:
+    """The commonest values of several keys of a table, found in one scan when a join needs them."""
+
+    def __init__(self, rows: DataFrame, *keys: Sequence[str]) -> None:
+        self.rows, self._keys = rows, [tuple(key) for key in keys]
+
+    @cached_property
+    def counts(self) -> dict[tuple[str, ...], list[tuple[int, int]]]:
+        """For each key, the hashes of its commonest values with their numbers of rows."""
+        hashes = (_key_hash(self.rows, key) for key in self._keys)
+        sketches = (f"approx_top_k({value}, {HOT_KEYS}, {_TRACKED_KEYS})" for value in hashes)
+        return dict(zip(self._keys, self.rows.selectExpr(*sketches).first(), strict=True))
+
+
+def ready_for_lookups(
+    rows: DataFrame, lookups: Mapping[str, DataFrame]
+) -> tuple[DataFrame, HotKeys]:
+    """Computed rows and their hot keys, for joining to each of the `lookups` by its key column.
+
+    If a lookup is too large to broadcast the rows are written first, so they are computed once.
+    """
+    if not all(map(_fits_broadcast, lookups.values())):
+        rows = materialize(rows)
+    return rows, HotKeys(rows, *zip(lookups))
+
+
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,
     key: Sequence[str],
     spread_by: Sequence[str],
     how: str = "inner",
-    like: DataFrame | None = None,
+    like: DataFrame | HotKeys | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join of `rows`, among which a key may be hot, to `lookup`.
 
@@ -32,15 +61,14 @@ def join_lookup(
 
     Args:
         spread_by: Columns that tell the rows of one key apart. Their hash is the salt.
-        like: A table that has the same hot keys as `rows` and is cheaper to scan.
+        like: A table that has the same hot keys as `rows` and is cheaper to scan, or its
+            `HotKeys` if several joins are to share that scan.
     """
-    scanned = rows if like is None else like
-    if _fits_broadcast(lookup) or _fits_broadcast(scanned):
+    hot = like if isinstance(like, HotKeys) else HotKeys(rows if like is None else like, key)
+    if _fits_broadcast(lookup) or _fits_broadcast(hot.rows):
         return rows.join(lookup, list(key), how)
-
-    sketch = f"approx_top_k({_key_hash(rows, key)}, {HOT_KEYS}, {_TRACKED_KEYS})"
-    commonest = scanned.selectExpr(f"inline({sketch})")
-    return _salted_join(rows, lookup, key, spread_by, how, commonest.collect())
+    is_hot = _is_hot(_key_hash(hot.rows, key), hot.counts[tuple(key)])
+    return _salted_join(rows, lookup, key, spread_by, how, is_hot)
 
 
 def join_groups(
@@ -54,8 +82,9 @@ def join_groups(
     """`join_lookup` to a written summary of `rows`, whose column `size` shows the hot keys."""
     if _fits_broadcast(groups):
         return rows.join(groups, list(key), how)
-    commonest = groups.selectExpr(_key_hash(rows, key), size).orderBy(F.desc(size)).limit(HOT_KEYS)
-    return _salted_join(rows, groups, key, spread_by, how, commonest.collect())
+    key_hash = _key_hash(rows, key)
+    commonest = groups.selectExpr(key_hash, size).orderBy(F.desc(size)).limit(HOT_KEYS)
+    return _salted_join(rows, groups, key, spread_by, how, _is_hot(key_hash, commonest.collect()))
 
 
 def _key_hash(rows: DataFrame, key: Sequence[str]) -> str:
@@ -63,20 +92,21 @@ def _key_hash(rows: DataFrame, key: Sequence[str]) -> str:
     return f"xxhash64({', '.join(f'try_cast({name} AS {types[name]})' for name in key)})"
 
 
+def _is_hot(key_hash: str, commonest: Sequence[tuple[int, int]]) -> Column:
+    hot_hashes = [f"{value}L" for value, row_count in commonest if row_count >= SALTS]
+    return F.expr(f"{key_hash} IN ({', '.join(hot_hashes or ['0L'])})")
+
+
 def _salted_join(
     rows: DataFrame,
     lookup: DataFrame,
     key: Sequence[str],
     spread_by: Sequence[str],
     how: str,
-    commonest: Sequence[tuple[int, int]],
+    is_hot: Column,
 ) -> DataFrame:
-    """The join, given the hashes of the commonest keys with their numbers of rows."""
-    hot_hashes = [f"{value}L" for value, row_count in commonest if row_count >= SALTS]
-
     # The salt is added even if no key is hot. It has both sides shuffled afresh, which is what lets
     # adaptive execution split the partitions of keys that are merely warm.
-    is_hot = F.expr(f"{_key_hash(rows, key)} IN ({', '.join(hot_hashes or ['0L'])})")
     salts = F.when(is_hot, SALTS).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))

@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 from operator import and_, or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ARRIVAL_ORDER = ("batch_id", "row_id")
@@ -52,3 +52,17 @@ def _one_per_key(
 def without_keys_of(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key `others` do not have, for `rows` in which no key is hot."""
     return rows.join(others.select(*key).distinct(), list(key), "left_anti")
+
+
+def first_of_new_keys(
+    rows: DataFrame, others: DataFrame, key: Sequence[str], order: str
+) -> DataFrame:
+    """For each key that `others` do not have, the first of `rows` by the non-null column `order`.
+
+    The keys of `others` are ranked ahead of all rows, so one shuffle does for both steps. Each task
+    passes on only its own first of a key.
+    """
+    both = rows.unionByName(others.select(*key), allowMissingColumns=True)
+    place = F.row_number().over(Window.partitionBy(*key).orderBy(F.asc_nulls_first(order)))
+    firsts = both.withColumn("_place", place).where(F.col("_place") == 1)
+    return firsts.where(F.isnotnull(order)).drop("_place")

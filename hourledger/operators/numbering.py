@@ -24,6 +24,11 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     rows are written out first, so a retried task cannot change any number. With an empty `order`
     the rows are numbered where they lie, which saves the shuffle.
     """
+    return number_and_count(rows, order, name)[0]
+
+
+def number_and_count(rows: DataFrame, order: Sequence[str], name: str) -> tuple[DataFrame, int]:
+    """The result of `number_rows`, and how many rows there are."""
     ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order) if order else rows
     placed = materialize(ranges.withColumn(name, F.monotonically_increasing_id()))
     part = F.shiftright(name, _PLACE_BITS).cast("int")
@@ -33,7 +38,7 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     parts = range(max(sizes, default=0))
     starts = accumulate((sizes.get(index, 0) for index in parts), initial=1)
     start = F.get(F.expr(f"array({', '.join(f'{value}L' for value in starts)})"), part)
-    return placed.withColumn(name, start + place)
+    return placed.withColumn(name, start + place), sum(sizes.values())
 
 
 def number_within(
@@ -51,7 +56,8 @@ def number_within(
 
 def highest(rows: DataFrame, column: str) -> int:
     """The greatest value of an integer column, 0 if there is none."""
-    return rows.agg(F.max(column)).first()[0] or 0
+    greatest = rows.select(column).dropna().orderBy(F.desc(column)).first()
+    return greatest[0] if greatest else 0
 
 
 def with_new_ids(

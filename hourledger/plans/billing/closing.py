@@ -11,14 +11,14 @@ from hourledger.feeds import TIMESHEETS
 from hourledger.functions.dates import in_months
 from hourledger.functions.money import cents, cost, total_hours, total_money, vat_on
 from hourledger.operators.constraints import repeated_keys
-from hourledger.operators.joins import join_lookup
+from hourledger.operators.joins import join_lookup, ready_for_lookups
 from hourledger.operators.keys import all_present, first_per_key, without_keys_of
 from hourledger.operators.timeline import months_in
 from hourledger.parallel import together
 from hourledger.plans.billing.invoices import invoice, sum_by_client, sum_by_project
 from hourledger.plans.billing.pay import (
-    as_pay_lines,
     hours_by_line,
+    pay_lines,
     priced,
     priced_lines,
     still_running,
@@ -40,12 +40,11 @@ def close_months(store: Store, months: Sequence[str]) -> DataFrame:
     """
     entries = store.table(TIMESHEETS.table).read(months)
     hours = materialize(hours_by_line(entries, F.count("batch_id").alias("entries_added")))
-    lines = priced(hours, store.employees())
-    pay_lines = as_pay_lines(lines, store.projects(), like=hours)
-    invoices = invoice(lines, store, carried=["entries_added"])
+    lines = pay_lines(hours, store.employees(), store.projects())
+    invoices = invoice(priced(hours, store.employees()), store, carried=["entries_added"])
     together(
         store.spark,
-        lambda: store.table("pay_lines").replace_partitions(pay_lines, months),
+        lambda: store.table("pay_lines").replace_partitions(lines, months),
         lambda: store.table("invoices").replace_partitions(invoices, months),
     )
     return invoices
@@ -97,14 +96,29 @@ def billing_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def amended_invoices(billed: DataFrame, further: DataFrame, tables: Tables) -> DataFrame:
-    """The invoices for the `billed` entries that change when `further` entries are added."""
-    entries = billed.withColumn("old_hours", F.col("hours_worked")).unionByName(
-        further, allowMissingColumns=True
+def amended_invoices(further: DataFrame, tables: Tables) -> DataFrame:
+    """The invoices for the stored entries that change when `further` entries are added.
+
+    Only the months with such entries are read, and only the clients with any are priced again.
+    """
+    changes = materialize(hours_by_line(further))
+    owners = tables.projects().select("project_id", "client_id")
+    clients = owners.join(changes.select("project_id").distinct(), "project_id").select("client_id")
+    concerned = materialize(
+        join_lookup(owners, clients.distinct(), ["client_id"], ["project_id"], "left_semi")
+    )
+
+    billed = tables.work(months_in(changes, "month")).withColumn("old_hours", F.col("hours_worked"))
+    entries = billed.unionByName(
+        changes.withColumnRenamed("month", "work_date"), allowMissingColumns=True
+    )
+    hours, hot = ready_for_lookups(
+        hours_by_line(entries, total_hours("old_hours").alias("old_hours")),
+        {"project_id": concerned, "employee_id": tables.employees()},
     )
-    hours = hours_by_line(entries, total_hours("old_hours").alias("old_hours"))
+    hours = join_lookup(hours, concerned, ["project_id"], ["employee_id"], "left_semi", hot)
     amounts = {"old_amount": cents(cost("old_hours")), "new_amount": F.col("gross")}
-    lines = priced(hours, tables.employees(), like=billed).withColumns(amounts)
+    lines = priced(hours, tables.employees(), like=hot).withColumns(amounts)
     items = sum_by_project(lines, tables.projects(), list(amounts))
     vat_change = (vat_on("new_amount") - vat_on("old_amount")).cast(MONEY)
     return (
@@ -121,7 +135,7 @@ def invoice_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     is_billed = in_months("work_date", months_in(tables.work(), "work_date"))
     candidates = materialize(first_per_key(plausible_entries(tables).where(is_billed), key))
     stored = stored_beside(candidates, TIMESHEETS, tables)
-    return amended_invoices(stored, without_keys_of(candidates, stored, key), tables)
+    return amended_invoices(without_keys_of(candidates, stored, key), tables)
 
 
 def double_billing_credits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,4 +146,4 @@ def double_billing_credits(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = open_tables(spark, data_dir)
     taken_back = F.min_by("hours_worked", "work_id") - total_hours()
     reversals = repeated_keys(tables.work(), TIMESHEETS.load_key, taken_back.alias("hours_worked"))
-    return amended_invoices(tables.work(), reversals, tables)
+    return amended_invoices(reversals, tables)

@@ -15,6 +15,7 @@ from hourledger.functions.money import total_money, vat_on
 from hourledger.operators.numbering import number_within
 from hourledger.plans.billing.pay import priced_lines, still_running, with_month_text
 from hourledger.schemas import MONEY
+from hourledger.scratch import materialize
 from hourledger.sources.store import Store, Tables, open_tables
 
 _BILLED = ("hours_worked", "amount")
@@ -30,35 +31,27 @@ def sum_by_project(lines: DataFrame, projects: DataFrame, sums: Sequence[str]) -
     return totals.join(projects, "project_id").where(still_running())
 
 
-def sum_by_client(
-    items: DataFrame, clients: DataFrame, sums: Sequence[str], *measures: Column
-) -> DataFrame:
+def sum_by_client(items: DataFrame, clients: DataFrame, sums: Sequence[str]) -> DataFrame:
     """Per-project sums summed again per month and stored client, with the client's fields."""
-    totals = items.groupBy("month", "client_id").agg(*_sums(items, sums), *measures)
+    totals = items.groupBy("month", "client_id").agg(*_sums(items, sums))
     return with_month_text(totals.join(clients, "client_id"))
 
 
-def invoice(
-    lines: DataFrame, tables: Tables, *measures: Column, carried: Sequence[str] = ()
-) -> DataFrame:
-    """One invoice per month and client from priced lines.
-
-    `carried` columns of the lines are summed as well, and `measures` aggregate its projects.
-    """
+def invoice(lines: DataFrame, tables: Tables, carried: Sequence[str] = ()) -> DataFrame:
+    """One invoice per month and client from priced lines. `carried` columns are summed as well."""
     sums = (*_BILLED, *carried)
     items = sum_by_project(lines.withColumnRenamed("gross", "amount"), tables.projects(), sums)
-    return (
-        sum_by_client(items, tables.clients(), sums, *measures)
-        .withColumn("vat", vat_on("amount"))
-        .withColumn("total", (F.col("amount") + F.col("vat")).cast(MONEY))
-    )
+    return _taxed(sum_by_client(items, tables.clients(), sums))
 
 
-def invoices_of(
-    tables: Tables, *measures: Column, months: Sequence[str] | None = None
-) -> DataFrame:
+def _taxed(invoices: DataFrame) -> DataFrame:
+    total = (F.col("amount") + F.col("vat")).cast(MONEY)
+    return invoices.withColumn("vat", vat_on("amount")).withColumn("total", total)
+
+
+def invoices_of(tables: Tables, months: Sequence[str] | None = None) -> DataFrame:
     """The invoices for the stored entries of the given yyyyMM months, or of all."""
-    return invoice(priced_lines(tables.work(months), tables.employees()), tables, *measures)
+    return invoice(priced_lines(tables.work(months), tables.employees()), tables)
 
 
 def monthly_invoices(
@@ -82,14 +75,20 @@ def itemised_invoices(
 ) -> DataFrame:
     """Issue invoices with an address and one item per project, numbered from 1 in each month."""
     tables = open_tables(spark, data_dir)
-    item = F.struct("project_id", "project_name", *_BILLED)
-    items = F.sort_array(F.collect_list(item)).alias("invoice_items")
+    lines = priced_lines(tables.work(months), tables.employees())
+    items = sum_by_project(lines.withColumnRenamed("gross", "amount"), tables.projects(), _BILLED)
+    key, item = ["month", "client_id"], ["project_id", "project_name", *_BILLED]
+    items = materialize(items.select(*key, *item))
+
+    # Only the keys are sorted and numbered. The lists of items are attached last.
+    billed = items.select(*key).distinct().join(tables.clients(), "client_id", "left_semi")
+    numbers = number_within(billed, ["month"], ["client_id"], "invoice_no")
+    listed = F.sort_array(F.collect_list(F.struct(*item))).alias("invoice_items")
+    bodies = items.groupBy(*key).agg(*_sums(items, _BILLED), listed)
+    invoices = numbers.join(tables.clients(), "client_id").join(bodies.hint("merge"), key)
+
     issued = Store.create(spark, store_dir).table("itemised_invoices")
-    unnumbered = invoices_of(tables, items, months=months).select(
-        *(name for name in issued.schema if name != "invoice_no")
-    )
-    numbered = number_within(unnumbered, ["year_month"], ["client_id"], "invoice_no")
-    issued.replace_partitions(numbered, months or ())
+    issued.replace_partitions(_taxed(with_month_text(invoices)), months or ())
     return issued.read(months)
 
 

@@ -13,11 +13,15 @@ from pyspark.sql import functions as F
 
 from hourledger.functions.dates import month_of, year_month
 from hourledger.functions.money import NET_FACTOR, gross_and_net, total_hours
-from hourledger.operators.joins import join_lookup
+from hourledger.operators.joins import HotKeys, join_lookup, ready_for_lookups
 from hourledger.plans.sheets import as_hours, month_sheets
 from hourledger.schemas import MONEY, RESULT_TABLES
 from hourledger.sources.store import open_tables
 
+# What a pay line needs to know of its employee and of its project.
+_PERSON = ("employee_id", "first_name", "last_name", "job_position", "email", "salary_per_hour")
+_PROJECT = ("project_id", "project_name", "end_date")
+
 
 def hours_by_line(work: DataFrame, *measures: Column) -> DataFrame:
     """Hours, and further `measures`, per `month` (as its first day), project and employee."""
@@ -26,7 +30,7 @@ def hours_by_line(work: DataFrame, *measures: Column) -> DataFrame:
 
 
 def priced(
-    hours: DataFrame, employees: DataFrame, how: str = "inner", like: DataFrame | None = None
+    hours: DataFrame, employees: DataFrame, how: str = "inner", like: HotKeys | None = None
 ) -> DataFrame:
     """Add the employee's fields and `gross` and `net` pay to lines; see `join_lookup` for `like`.
 
@@ -40,7 +44,8 @@ def priced_lines(
     work: DataFrame, employees: DataFrame, *measures: Column, how: str = "inner"
 ) -> DataFrame:
     """The entries summed into lines, with further `measures`, and priced."""
-    return priced(hours_by_line(work, *measures), employees, how, like=work)
+    hours, hot = ready_for_lookups(hours_by_line(work, *measures), {"employee_id": employees})
+    return priced(hours, employees, how, hot)
 
 
 def still_running() -> Column:
@@ -53,18 +58,32 @@ def with_month_text(rows: DataFrame) -> DataFrame:
     return rows.withColumn("year_month", year_month("month"))
 
 
-def as_pay_lines(lines: DataFrame, projects: DataFrame, like: DataFrame) -> DataFrame:
-    """Priced lines as reports show them: without unknown projects and those that have ended."""
-    named = join_lookup(lines, projects, ["project_id"], ["month", "employee_id"], like=like)
-    return with_month_text(named.where(still_running())).select(*RESULT_TABLES["pay_lines"])
+def pay_lines(
+    hours: DataFrame,
+    employees: DataFrame,
+    projects: DataFrame,
+    net_factor: Decimal = NET_FACTOR,
+) -> DataFrame:
+    """Lines priced as reports show them: without unknown projects and those that have ended.
+
+    Large lookups cost one more scan of `hours`, so they should have been written.
+    """
+    hot = HotKeys(hours, ["employee_id"], ["project_id"])
+    lines = priced(hours, employees.select(*_PERSON), like=hot)
+    named = join_lookup(
+        lines, projects.select(*_PROJECT), ["project_id"], ["month", "employee_id"], like=hot
+    )
+    shown = with_month_text(named.where(still_running())).withColumns(gross_and_net(net_factor))
+    return shown.select(*RESULT_TABLES["pay_lines"])
 
 
 def payroll(
     work: DataFrame, employees: DataFrame, projects: DataFrame, net_factor: Decimal = NET_FACTOR
 ) -> DataFrame:
-    """The pay lines of the given entries."""
-    lines = priced_lines(work, employees).withColumns(gross_and_net(net_factor))
-    return as_pay_lines(lines, projects, like=work)
+    """The pay lines of the given entries, which are read once."""
+    lookups = {"employee_id": employees.select(*_PERSON), "project_id": projects.select(*_PROJECT)}
+    hours, _ = ready_for_lookups(hours_by_line(work), lookups)
+    return pay_lines(hours, employees, projects, net_factor)
 
 
 def monthly_payroll(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,20 +8,23 @@ accepted batch that holds it, which is a grouping.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from hourledger.feeds import ALL_FEEDS, CLIENTS, EMPLOYEES, PROJECTS, TIMESHEETS, Feed
+from hourledger.functions.dates import year_month
 from hourledger.functions.money import total_hours
 from hourledger.operators.gate import Gate
-from hourledger.operators.joins import join_lookup
-from hourledger.operators.keys import all_present, first_per_key, without_keys_of
+from hourledger.operators.keys import all_present, first_of_new_keys
+from hourledger.operators.numbering import number_rows
 from hourledger.plans.ingest.messages import ERROR_PREFIX, LOADED
 from hourledger.plans.ingest.policy import DEFAULT_POLICY, Policy
 from hourledger.plans.ingest.rows import (
     ReadTable,
     due_month,
+    entry_detail,
     join_batches,
     resolved,
     storable,
@@ -45,13 +48,23 @@ _COUNTED = {
 
 @dataclass(frozen=True)
 class Decision:
-    """A feed's resolved `rows`, their `violations`, and one of the `verdicts` for each batch."""
+    """A feed's resolved and marked `rows`, and one of the gate's `verdicts` for each batch.
+
+    Timesheet rows are numbered from 1 in `row_no`.
+    """
 
     feed: Feed
+    gate: Gate
     rows: DataFrame
-    violations: DataFrame
     verdicts: DataFrame
 
+    @cached_property
+    def _summary(self) -> Row:
+        """The `rules` that rejected a batch, and the yyyyMM `months` that accepted ones are for."""
+        month = F.when(F.isnull("failed_rule"), year_month(due_month()))
+        rules, months = F.collect_set("failed_rule"), F.collect_set(month)
+        return self.verdicts.agg(rules.alias("rules"), months.alias("months")).first()
+
     @property
     def accepted(self) -> DataFrame:
         """The batches that passed every rule."""
@@ -65,18 +78,20 @@ class Decision:
     def new_rows(self, tables: Tables) -> DataFrame:
         """The rows to append, still without ids, each with the `detail` that logs it."""
         passed = join_batches(self.rows, self.accepted, "left_semi")
-        candidates = storable(passed, self.feed, self._load_detail().alias("detail"))
+        feed = self.feed
         # An accepted batch holds a key only once, and timesheets only of the month that is due.
-        due = self.accepted.select(due_month().alias("work_date"))
-        firsts = first_per_key(candidates, self.feed.load_key, order=["batch_id"])
-        return without_keys_of(firsts, stored_beside(due, self.feed, tables), self.feed.load_key)
+        if feed is TIMESHEETS:
+            candidates = storable(passed, feed, entry_detail(), F.col("row_no"))
+            stored = tables.work(self._summary.months)
+        else:
+            candidates = storable(passed, feed, F.col(_COUNTED[feed]).alias("detail"))
+            stored = tables.read(feed.table)
+        return first_of_new_keys(candidates, stored, feed.load_key, "batch_id")
 
     def error_logs(self) -> dict[str, DataFrame]:
         """A header for each rejected batch, and the details of the rule that rejected it."""
         description = F.concat(F.lit(ERROR_PREFIX.format(feed=self.feed.name)), "message")
-        decisive = join_lookup(
-            self.violations, self.rejected, ["batch_id", "rule_order"], ["row_id", "details"]
-        )
+        decisive = self.gate.decisive_violations(self.rows, self.rejected, self._summary.rules)
         details = decisive.select("log_id", "row_id", F.explode("details").alias("detail"))
         return {
             "error_log": self._headers(self.rejected).withColumn("description", description),
@@ -111,11 +126,6 @@ class Decision:
         named = batches.withColumn("feed", F.lit(self.feed.name))
         return named.withColumnRenamed("received_at", "logged_at")
 
-    def _load_detail(self) -> Column:
-        if self.feed is TIMESHEETS:
-            return F.concat("work_date_text", F.lit(" "), "pesel")
-        return F.col(_COUNTED[self.feed])
-
 
 def examine(
     gate: Gate,
@@ -125,10 +135,10 @@ def examine(
     read_table: ReadTable,
     policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
-    """The rows of `batches`, parsed, resolved and marked by the gate's row rules, once for all."""
+    """The rows of `batches`, parsed, resolved and marked by the gate's row rules."""
     marked = gate.mark(resolved(with_batch(raw_rows, batches), feed, read_table, policy))
     number_texts = (text_name(feed, column) for column in feed.numbers)
-    return materialize(marked.drop("received_at", "due_month", "defect_text", *number_texts))
+    return marked.drop("received_at", "due_month", "defect_text", *number_texts)
 
 
 def decide(
@@ -146,16 +156,13 @@ def decide(
     """
     gate = Gate([*file_rules(feed), *gate_for(feed, read_table, policy).rules])
     rows = examine(gate, feed, as_staging_rows(raw_rows, feed), batches, read_table, policy)
-    violations = materialize(gate.violations(rows, batches))
-    sizes = rows.groupBy("batch_id").agg(
-        F.count_if(~F.col("defect").eqNullSafe("bad_header")).alias("rows_staged"),
-        F.count_if(~all_present(lookup.id for lookup in feed.lookups)).alias("rows_unmatched"),
+    rows = number_rows(rows, [], "row_no") if feed is TIMESHEETS else materialize(rows)
+    verdicts = gate.verdicts(
+        rows,
+        batches,
+        rows_staged=F.count_if(~F.col("defect").eqNullSafe("bad_header")),
+        rows_unmatched=F.count_if(~all_present(lookup.id for lookup in feed.lookups)),
     )
     first_log_id = last_log_id + 1 + ALL_FEEDS.index(feed)
-    verdicts = materialize(
-        gate.verdicts(violations, batches)
-        .join(sizes, "batch_id", "left")
-        .fillna(0, ["rows_staged", "rows_unmatched"])
-        .withColumn("log_id", F.monotonically_increasing_id() * len(ALL_FEEDS) + first_log_id)
-    )
-    return Decision(feed, rows, violations, verdicts)
+    log_id = F.monotonically_increasing_id() * len(ALL_FEEDS) + first_log_id
+    return Decision(feed, gate, rows, materialize(verdicts.withColumn("log_id", log_id)))

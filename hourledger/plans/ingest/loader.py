@@ -79,15 +79,18 @@ def stage(store: Store, batches: DataFrame, incoming: Mapping[Feed, DataFrame])
 
 
 @short_lived()
-def prepare_load(store: Store, feeds: Sequence[Feed], policy: Policy = DEFAULT_POLICY) -> str:
+def prepare_load(
+    store: Store, feeds: Sequence[Feed], policy: Policy = DEFAULT_POLICY, retry: Sequence[str] = ()
+) -> str:
     """Judge the staged batches and write their new rows and logs, unpublished; return the label.
 
     Feeds go in dependency order, and a batch goes no further than its first rejected feed. A feed
     sees what the same and earlier batches add to the feeds before it, but nothing of later ones.
-    A feed and batch that the logs already have is left alone, which makes a rerun harmless.
+    A feed and batch that the logs already have is left alone, which makes a rerun harmless, unless
+    it has only ever been rejected by one of the rules in `retry`.
     """
     store.finish_prepared()
-    history = outcomes(store)
+    history, label = outcomes(store), store.new_label()
     last_log_id = highest(history, "log_id")
     added: dict[str, DataFrame] = {}
     logs = defaultdict(list)
@@ -100,7 +103,8 @@ def prepare_load(store: Store, feeds: Sequence[Feed], policy: Policy = DEFAULT_P
     running = store.batches()
     for feed in sorted(feeds, key=ALL_FEEDS.index):
         logged = history.where(F.col("feed") == feed.name)
-        undecided = running.join(logged, BATCH_KEY, "left_anti")
+        settled = logged.where(F.isnull("failed_rule") | ~F.col("failed_rule").isin(*retry))
+        undecided = running.join(settled, BATCH_KEY, "left_anti")
         running = running.join(logged.where(F.col("status") == ACCEPTED), BATCH_KEY, "left_semi")
         if undecided.isEmpty():
             continue
@@ -108,18 +112,31 @@ def prepare_load(store: Store, feeds: Sequence[Feed], policy: Policy = DEFAULT_P
         decision = decide(feed, rows, undecided, read_with_added, policy, last_log_id)
         running = running.unionByName(decision.accepted.select(*STAGED_BATCHES))
 
-        # A name stands for its lowest id, so ids that are looked up must rise with arrival.
-        order = ARRIVAL_ORDER if feed in MASTER_FEEDS else ()
-        added[feed.table] = store.with_ids(feed, decision.new_rows(store), order)
+        added[feed.table] = _prepare_new_rows(decision, store, label)
         for name, lines in (decision.error_logs() | decision.load_logs(added[feed.table])).items():
             logs[name].append(lines)
 
-    return store.prepare(added | {name: union_all(parts) for name, parts in logs.items()})
+    return store.prepare({name: union_all(parts) for name, parts in logs.items()}, label)
+
 
+def _prepare_new_rows(decision: Decision, store: Store, label: str) -> DataFrame:
+    """Write a feed's new rows with unused ids to its table, unpublished, and return them."""
+    feed, rows = decision.feed, decision.new_rows(store)
+    table = store.table(feed.table)
+    if feed in MASTER_FEEDS:
+        # A name stands for its lowest id, so ids that are looked up must rise with arrival.
+        rows = store.with_ids(feed, rows, ARRIVAL_ORDER)
+    else:
+        last_id = highest(table.newest_rows(feed.id), feed.id)
+        rows = rows.withColumn(feed.id, F.col("row_no") + last_id)
+    return table.prepare_append(rows, label, {"detail": "string"})
 
-def load_staged(store: Store, feeds: Sequence[Feed], policy: Policy = DEFAULT_POLICY) -> DataFrame:
+
+def load_staged(
+    store: Store, feeds: Sequence[Feed], policy: Policy = DEFAULT_POLICY, retry: Sequence[str] = ()
+) -> DataFrame:
     """Load what is staged of these feeds; return the log headers of the staged batches."""
-    prepare_load(store, feeds, policy)
+    prepare_load(store, feeds, policy, retry)
     store.finish_prepared()
     of_feeds = outcomes(store).where(F.col("feed").isin(*(feed.name for feed in feeds)))
     return of_feeds.join(store.batches(), BATCH_KEY, "left_semi")

@@ -1,7 +1,8 @@
 """Rebuild the audit trail of archived deliveries without copying or changing a typed table.
 
 Each feed is judged on its own against the given store, exactly as its loader judges it. Headers
-and their details are appended together, and the result is read back from the written logs.
+and their details are appended together, and the result is read back from the written logs. Since
+nothing is loaded, the headers are marked as a rehearsal, and the loader takes no notice of them.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from hourledger.operators.numbering import highest
 from hourledger.parallel import for_each
 from hourledger.plans.ingest.decision import Decision, decide
 from hourledger.plans.ingest.loader import BATCH_KEY, outcomes
+from hourledger.schemas import REHEARSED
 from hourledger.scratch import materialize, short_lived
 from hourledger.sources.store import Store, Tables, open_tables
 
@@ -34,10 +36,11 @@ def _write_logs(
     store = Store.create(source.spark, store_dir)
     history = outcomes(store)
     last_log_id = highest(history, "log_id")
+    rehearsed = source.batches().withColumn("channel", F.lit(REHEARSED))
 
     def logs_for(feed: Feed) -> dict[str, DataFrame]:
         logged = history.where(F.col("feed") == feed.name)
-        rows, batches = source.feed(feed), source.batches().join(logged, BATCH_KEY, "left_anti")
+        rows, batches = source.feed(feed), rehearsed.join(logged, BATCH_KEY, "left_anti")
         return logs_of(decide(feed, rows, batches, source.read, last_log_id=last_log_id))
 
     by_feed = for_each(source.spark, logs_for, feeds)
@@ -50,12 +53,17 @@ def with_headers(details: DataFrame, headers: DataFrame) -> DataFrame:
     return join_lookup(details, headers, ["log_id"], spread_by=["row_id", "detail"])
 
 
+def _rehearsed(headers: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+    of_feeds = F.col("feed").isin(*(feed.name for feed in feeds))
+    return headers.where(of_feeds & (F.col("channel") == REHEARSED))
+
+
 def _log_errors(
     source: Tables, feeds: Sequence[Feed], store_dir: str | None
 ) -> tuple[DataFrame, DataFrame]:
     """The written headers of these feeds' rejected batches, alone and joined to their details."""
     store = _write_logs(source, feeds, store_dir, Decision.error_logs)
-    headers = store.read("error_log").where(F.col("feed").isin(*(feed.name for feed in feeds)))
+    headers = _rehearsed(store.read("error_log"), feeds)
     return headers, with_headers(store.read("error_details"), headers)
 
 
@@ -66,7 +74,7 @@ def _log_loads(source: Tables, store_dir: str | None) -> tuple[DataFrame, DataFr
         return decision.load_logs(materialize(decision.new_rows(source)))
 
     store = _write_logs(source, ALL_FEEDS, store_dir, load_logs)
-    headers = store.read("load_log")
+    headers = _rehearsed(store.read("load_log"), ALL_FEEDS)
     return headers, with_headers(store.read("load_details"), headers)
 
 

@@ -127,6 +127,11 @@ def storable(rows: DataFrame, feed: Feed, *extra: Column) -> DataFrame:
     return rows.where(all_present(columns)).select(*columns, *extra)
 
 
+def entry_detail() -> Column:
+    """The `detail` by which the load log names a typed timesheet row."""
+    return F.concat("work_date_text", F.lit(" "), "pesel").alias("detail")
+
+
 def usable_rows(tables: Tables, feed: Feed) -> DataFrame:
     """All delivered rows of a feed that could be stored, whatever the gate says of their batch."""
     return storable(resolved(tables.feed(feed), feed, tables.read), feed)

@@ -16,6 +16,7 @@ from hourledger.operators.constraints import absences
 from hourledger.operators.gate import (
     BatchRule,
     Gate,
+    QuotaRule,
     Rule,
     UniqueRule,
     field_rule,
@@ -105,6 +106,45 @@ def absent_employees(rows: DataFrame, batches: DataFrame, employees: DataFrame)
     return expected.select("batch_id", "employee_id", "detail")
 
 
+def _with_headcount(batches: DataFrame, people: DataFrame, name: str) -> DataFrame:
+    """Add how many of `people` each batch knows.
+
+    They travel as one count for the store, and one for each batch of the running load.
+    """
+    counts = people.groupBy("known_from").count()
+    arrivals = counts.agg(F.collect_list(F.struct("known_from", "count"))).scalar()
+    known = f"aggregate({name}, 0L, (sum, x) -> sum + if(x.known_from <= batch_id, x.count, 0))"
+    return batches.withColumn(name, arrivals).withColumn(name, F.expr(known))
+
+
+def _missing_employee(employees: DataFrame) -> Rule:
+    """A batch is complete if it has as many different known pesels as were stored by then."""
+
+    def with_quota(batches: DataFrame, name: str) -> DataFrame:
+        first_known = F.min("known_from").alias("known_from")
+        pesels = with_arrival(employees).groupBy("pesel").agg(first_known)
+        return _with_headcount(batches, pesels, name)
+
+    def count(rows: DataFrame, batches: DataFrame) -> DataFrame:
+        staff = with_arrival(employees)
+        present = (
+            rows.select("batch_id", "pesel")
+            .distinct()
+            .join(staff.groupBy("pesel", "known_from").count(), "pesel")
+            .where(F.col("known_from") <= F.col("batch_id"))
+        )
+        expected = _with_headcount(batches.select("batch_id"), staff, "count")
+        return expected.union(present.select("batch_id", -F.col("count")))
+
+    return QuotaRule(
+        *_named(TIMESHEETS, "missing_employee"),
+        lambda rows, batches: absent_employees(rows, batches, employees),
+        F.count_distinct("employee_id"),
+        with_quota,
+        count,
+    )
+
+
 def _excess_hours(policy: Policy) -> Rule:
     name, template = _named(TIMESHEETS, "excess_hours")
     message = template.format(limit=policy.max_hours)
@@ -133,10 +173,7 @@ def timesheet_gate(employees: DataFrame, policy: Policy = DEFAULT_POLICY) -> Gat
         [
             not_empty_rule(*_named(feed, "empty")),
             field_rule(*_named(feed, "unreadable"), unreadable_fields(feed)),
-            BatchRule(
-                *_named(feed, "missing_employee"),
-                lambda rows, batches: absent_employees(rows, batches, employees),
-            ),
+            _missing_employee(employees),
             UniqueRule(*_named(feed, "duplicate_day"), day_key, person_day),
             row_rule(*_named(feed, "future_day"), midnight(day) > F.col("received_at"), day_text),
             row_rule(*_named(feed, "outside_month"), other_month, day_text),

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from hourledger.functions.dates import month_of
 from hourledger.functions.money import cost
-from hourledger.operators.joins import join_lookup
+from hourledger.operators.joins import join_groups, join_lookup
 from hourledger.plans.billing.pay import with_month_text
+from hourledger.scratch import materialize
 from hourledger.sources.store import Tables, open_tables
 
 _STRATUM = ["month", "department_id"]
@@ -42,17 +43,29 @@ def approx_entry_cost_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
 def audit_sample(spark: SparkSession, data_dir: str, draws: int = 25, seed: int = 0) -> DataFrame:
     """A repeatable uniform sample of `draws` entries from each month and department.
 
-    The entries whose ids hash lowest are drawn. Every task keeps only its own lowest before the
-    shuffle, so a stratum is never gathered in one place.
+    The entries whose ids hash lowest are drawn. They can only belong to the `draws` people whose
+    own lowest are lowest, so only those people's entries are ranked. Every task keeps only its
+    own lowest before a shuffle, so a stratum is never gathered in one place.
     """
-    entries = _entries(open_tables(spark, data_dir)).select(*_STRATUM, "work_id")
-    at_random = Window.partitionBy(*_STRATUM).orderBy(F.xxhash64(F.lit(seed), "work_id"), "work_id")
-    populations = entries.groupBy(*_STRATUM).agg(F.count("*").alias("population"))
-    drawn = (
-        entries.withColumn("draw_no", F.row_number().over(at_random))
-        .where(F.col("draw_no") <= draws)
-        .join(populations, _STRATUM)
+    tables = open_tables(spark, data_dir)
+    sheet = ["month", "employee_id"]
+    entries = tables.work().select(
+        month_of("work_date").alias("month"),
+        "employee_id",
+        "work_id",
+        F.xxhash64(F.lit(seed), "work_id").alias("lot"),
     )
+
+    def lowest(rows: DataFrame) -> DataFrame:
+        draw_no = F.row_number().over(Window.partitionBy(*_STRATUM).orderBy("lot"))
+        return rows.withColumn("draw_no", draw_no).where(F.col("draw_no") <= draws)
+
+    departments = tables.employees().select("employee_id", "department_id")
+    sheets = entries.groupBy(*sheet).agg(F.count("*").alias("entries"), F.min("lot").alias("lot"))
+    sheets = materialize(sheets.join(departments, "employee_id"))
+    populations = sheets.groupBy(*_STRATUM).agg(F.sum("entries").alias("population"))
+    likely = materialize(lowest(sheets).drop("lot", "draw_no").join(populations, _STRATUM))
+    drawn = lowest(join_groups(entries, likely, sheet, ["work_id"], "entries"))
     return with_month_text(drawn).select(
         "year_month", "department_id", "draw_no", "work_id", "population"
     )

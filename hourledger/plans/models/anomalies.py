@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from hourledger.functions.dates import month_of
 from hourledger.functions.money import cents, cost
-from hourledger.operators.joins import join_lookup
+from hourledger.operators.joins import join_groups, join_lookup
 from hourledger.plans.ingest.policy import HOURS_IN_A_DAY
 from hourledger.plans.sheets import TICKS_PER_HOUR, as_hours, days_of, month_sheets
 from hourledger.scratch import materialize
@@ -27,6 +27,8 @@ MIN_SCORE = 5.0
 # Even someone who always reports the same hours may be off by this much without surprise.
 _LEAST_SPREAD_HOURS = 1.5
 
+_PERSON = ("employee_id", "salary_per_hour", "employment_date")
+
 
 def _patterns(sheets: DataFrame) -> DataFrame:
     """Per employee: the usual hours of a day, their `spread`, and the days worked `per_weekday`.
@@ -70,16 +72,21 @@ def score_entries(work: DataFrame, employees: DataFrame, projects: DataFrame) ->
     """Every entry that the gate would pass, with its `score`, main `reason` and cost."""
     passing = work.where(F.col("hours_worked") <= HOURS_IN_A_DAY)
     passing = passing.withColumn("month", month_of("work_date"))
-    sheets = materialize(month_sheets(passing).drop("ticks"))
-    context = sheets.join(_patterns(sheets).join(employees, "employee_id"), "employee_id")
-    planned = join_lookup(passing, projects, ["project_id"], spread_by=["work_id"])
+    # The sheets also show the hot keys: each has its size, and the project of a random entry.
+    some_project = F.min_by("project_id", F.xxhash64("work_id")).alias("project_id")
+    sheets = month_sheets(passing, some_project, F.count("*").alias("entries"))
+    sheets = materialize(sheets.drop("ticks"))
+    people = _patterns(sheets).join(employees.select(*_PERSON), "employee_id")
+    context = materialize(sheets.drop("project_id").join(people, "employee_id"))
+    plans = projects.select("project_id", "start_date", "end_date")
+    planned = join_lookup(passing, plans, ["project_id"], ["work_id"], like=sheets)
 
     surprises = _surprises()
     strongest = F.greatest(
         *(F.struct(F.col(name).alias("size"), F.lit(name).alias("name")) for name in surprises)
     )
     return (
-        join_lookup(planned, context, ["employee_id", "month"], ["work_id"], like=passing)
+        join_groups(planned, context, ["employee_id", "month"], ["work_id"], "entries")
         .withColumn("ticks", F.element_at("by_day", F.day("work_date")))
         .withColumns(surprises)
         .select(

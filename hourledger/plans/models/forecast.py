@@ -22,7 +22,6 @@ from hourledger.sources.store import open_tables
 
 _SITUATION = ["weeks_planned", "weeks_ahead", "active_lately"]
 _PACE_DAYS = 14
-_MAX_FACTOR = 50
 
 
 def _planned_weekdays(start: Column, end: Column) -> Column:
@@ -31,9 +30,23 @@ def _planned_weekdays(start: Column, end: Column) -> Column:
     return weekdays_between(F.greatest(start, "start_date"), F.least(end, after_the_plan))
 
 
+def _recorded_until(work: DataFrame) -> Column:
+    """The first day that the entries say nothing of. A month is whole once its weekdays are."""
+    last_day = F.max("work_date")
+    next_day, next_month = F.date_add(last_day, 1), F.date_add(F.last_day(last_day), 1)
+    until = F.when(weekdays_between(next_day, next_month) > 0, next_day).otherwise(next_month)
+    return F.date_from_unix_date(F.lit(work.agg(F.unix_date(until)).first()[0]).cast("int"))
+
+
 def project_months(work: DataFrame, projects: DataFrame) -> DataFrame:
-    """One example per project and month worked, with what is known by then and what came next."""
-    days_to_go = F.datediff(F.last_day("work_date"), "work_date")
+    """One example per project and month worked, with what is known by then and what came next.
+
+    In a month that is still running, the pace is that of the last recorded days. An example
+    `is_settled` if the month after it is recorded to its end.
+    """
+    until = _recorded_until(work)
+    month_over = F.least(F.date_add(F.last_day("work_date"), 1), until)
+    days_to_go = F.datediff(month_over, "work_date") - 1
     hours = F.col("hours_worked")
     months = work.groupBy("project_id", month_of("work_date").alias("month")).agg(
         total_hours().alias("previous_hours"),
@@ -44,7 +57,9 @@ def project_months(work: DataFrame, projects: DataFrame) -> DataFrame:
     in_time = Window.partitionBy("project_id").orderBy("month")
     target = F.add_months("month", 1)
     actual = F.when(F.lead("month").over(in_time) == target, F.lead("previous_hours").over(in_time))
-    recent_days = F.greatest(_planned_weekdays(F.date_sub(target, _PACE_DAYS), target), F.lit(1))
+    pace_end = F.least(target, until)
+    pace_start = F.greatest(F.date_sub(pace_end, _PACE_DAYS), "month")
+    recent_days = F.greatest(_planned_weekdays(pace_start, pace_end), F.lit(1))
     days_ahead = _planned_weekdays(target, F.add_months("month", 2))
     at_pace = F.greatest("recent_hours", F.lit(0)) / recent_days * F.greatest(days_ahead, F.lit(1))
     return (
@@ -60,6 +75,7 @@ def project_months(work: DataFrame, projects: DataFrame) -> DataFrame:
             _weeks(_planned_weekdays(F.col("month"), target)).alias("weeks_planned"),
             _weeks(days_ahead).alias("weeks_ahead"),
             "active_lately",
+            (F.add_months("month", 2) <= until).alias("is_settled"),
         )
     )
 
@@ -71,7 +87,8 @@ def _weeks(weekdays: Column) -> Column:
 def fit_factors(examples: DataFrame) -> DataFrame:
     """Per situation, the `factor` on `at_pace` that comes closest to the actual hours."""
     ratio = F.try_divide(F.col("actual_hours").cast("double"), F.col("at_pace"))
-    on_grid = F.round(F.least(F.greatest(ratio, F.lit(0)), F.lit(_MAX_FACTOR)), 2)
+    # Steps of one per cent cover every possible ratio with a few thousand values.
+    on_grid = F.when(ratio > 0, F.exp(F.round(F.log(ratio), 2))).otherwise(0.0)
     with_pace = examples.where(F.col("at_pace") > 0)
     return weighted_median(with_pace, _SITUATION, on_grid, F.col("at_pace"), "factor")
 
@@ -102,7 +119,7 @@ def forecast_project_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 def next_month_project_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast the month after the latest, for every project that was worked on in the latest."""
     examples, latest = _history(spark, data_dir)
-    factors = fit_factors(examples.where(F.col("month") < latest))
+    factors = fit_factors(examples.where("is_settled"))
     return predict(examples.where(F.col("month") == latest), factors).select(
         "project_id", "year_month", "previous_hours", "forecast_hours"
     )

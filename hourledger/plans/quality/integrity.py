@@ -16,7 +16,7 @@ from hourledger.feeds import (
     WORK_PROJECT,
 )
 from hourledger.operators.constraints import bad_primary_keys, null_fields, repeated_keys
-from hourledger.operators.joins import join_lookup
+from hourledger.operators.joins import HotKeys, join_lookup
 from hourledger.operators.keys import union_all, without_keys_of
 from hourledger.schemas import SNAPSHOT_TABLES
 from hourledger.sources.store import open_tables
@@ -124,10 +124,12 @@ def work_outside_dates(spark: SparkSession, data_dir: str) -> DataFrame:
         "after_end": day > F.col("end_date"),
         "before_hire": day < F.col("employment_date"),
     }
-    work = tables.work()
-    planned = join_lookup(work, tables.projects(), ["project_id"], ["work_id"], "left")
+    hot = HotKeys(tables.work(), ["project_id"], ["employee_id"])
+    plans = tables.projects().select("project_id", "start_date", "end_date")
+    hirings = tables.employees().select("employee_id", "employment_date")
+    planned = join_lookup(tables.work(), plans, ["project_id"], ["work_id"], "left", hot)
     return (
-        join_lookup(planned, tables.employees(), ["employee_id"], ["work_id"], "left", like=work)
+        join_lookup(planned, hirings, ["employee_id"], ["work_id"], "left", hot)
         .withColumns(flags)
         .select("work_id", "employee_id", "project_id", "work_date", "hours_worked", *flags)
         .fillna(False)

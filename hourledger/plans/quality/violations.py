@@ -22,6 +22,7 @@ from hourledger.plans.ingest.rules import (
     project_gate,
     timesheet_gate,
 )
+from hourledger.scratch import materialize
 from hourledger.sources.store import Tables, open_tables
 
 
@@ -33,8 +34,8 @@ def _duplicates(tables: Tables, feed: Feed) -> DataFrame:
 
 def _scorecard(tables: Tables, feed: Feed) -> DataFrame:
     gate, batches = gate_for(feed, tables.read), tables.batches()
-    rows = examine(gate, feed, tables.feed(feed), batches, tables.read)
-    return gate.scorecard(gate.violations(rows, batches), batches)
+    rows = materialize(examine(gate, feed, tables.feed(feed), batches, tables.read))
+    return gate.scorecard(rows, batches)
 
 
 def client_violations(spark: SparkSession, data_dir: str) -> DataFrame:

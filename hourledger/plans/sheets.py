@@ -34,13 +34,13 @@ def cells(value: str, days: int) -> Column:
     return F.expr(f"array({', '.join(sums)})")
 
 
-def month_sheets(work: DataFrame) -> DataFrame:
-    """Per `employee_id` and `month`, the `ticks` worked, and the same `by_day`."""
+def month_sheets(work: DataFrame, *measures: Column) -> DataFrame:
+    """Per `employee_id` and `month`, the `ticks` worked, the same `by_day`, and `measures`."""
     entries = work.withColumns(
         {"place": F.day("work_date") - 1, "ticks": as_ticks(F.col("hours_worked"))}
     )
     return entries.groupBy("employee_id", month_of("work_date").alias("month")).agg(
-        cells("ticks", days=31).alias("by_day"), F.sum("ticks").alias("ticks")
+        cells("ticks", days=31).alias("by_day"), F.sum("ticks").alias("ticks"), *measures
     )
 
 

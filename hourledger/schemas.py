@@ -47,6 +47,10 @@ BATCHES = {
 
 # How a batch came in. Each channel numbers its batches on its own.
 DELIVERED, UPLOADED = "delivery", "upload"
+
+# The channel of log lines that tell what a load would do. They do not mark their batch as done.
+REHEARSED = "rehearsal"
+
 STAGED_BATCHES = {**BATCHES, "channel": "string"}
 
 TYPED_TABLES: dict[str, Schema] = {
@@ -160,6 +164,28 @@ RESULT_TABLES: dict[str, Schema] = {
         "batch_id": "bigint",
         **text_columns("pesel", "work_date", "project_name", "hours_worked", "reason"),
     },
+    "withdrawn_work": {
+        "work_id": "bigint",
+        "employee_id": "bigint",
+        "work_date": "date",
+        "project_id": "bigint",
+        "batch_id": "bigint",
+        "old_hours": "decimal(9,4)",
+        "new_batch_id": "bigint",
+        "new_hours": "decimal(9,4)",
+    },
+    "withdrawals": {
+        "batch_id": "bigint",
+        "logged_at": "timestamp_ntz",
+        **text_columns("username", "hostname"),
+    },
+    "merged_rows": {
+        "table_name": "string",
+        "removed_id": "bigint",
+        "kept_id": "bigint",
+        "references_moved": "bigint",
+        "removed_row": "string",
+    },
     "upload_defects": {
         "file_id": "bigint",
         "record_no": "bigint",

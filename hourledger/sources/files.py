@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -43,3 +45,9 @@ def move(spark: SparkSession, source: str, target: str) -> None:
     system.mkdirs(destination.getParent())
     if system.exists(destination) or not system.rename(locate(spark, source)[1], destination):
         raise FileExistsError(f"cannot move {source} to {target}")
+
+
+def partition_folder(spark: SparkSession, root: str, values: Mapping[str, str]) -> str:
+    """The folder under `root` to which Spark writes the rows with these partition values."""
+    naming = getattr(spark._jvm, "org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils")
+    return "/".join([root, *(naming.getPartitionPathString(*pair) for pair in values.items())])

@@ -46,6 +46,15 @@ PARTITIONS = {
     "weekly_project_hours": by_month_of("week_start"),
 }
 
+# The tables that streams upsert into: their key, and what tells a row from a deletion.
+_UPSERTED = {
+    "latest_timesheets": (("pesel", "work_date"),),
+    "client_accruals": (("year_month", "client_id"),),
+    "daily_hours_alerts": (("employee_id", "week_start"), "work_date IS NOT NULL"),
+    "weekly_member_hours": (("project_id", "week_start", "employee_id"),),
+    "weekly_project_hours": (("project_id", "week_start"),),
+}
+
 _STORE_MARKER = "_STORE"
 
 
@@ -92,8 +101,13 @@ class Snapshot(Tables):
         """Where the table with this name lies."""
         return f"{self.root}/{name}.parquet"
 
+    def read_options(self, name: str) -> dict[str, bool]:
+        """Have Spark read the table's subfolders, which it skips unless they name partitions."""
+        return {"recursiveFileLookup": not files.glob(self.spark, f"{self.path(name)}/*=*")}
+
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(ddl(SNAPSHOT_TABLES[name])).parquet(self.path(name))
+        reader = self.spark.read.schema(ddl(SNAPSHOT_TABLES[name]))
+        return reader.options(**self.read_options(name)).parquet(self.path(name))
 
     def batches(self) -> DataFrame:
         return self.read("batches").withColumn("channel", F.lit(DELIVERED))
@@ -131,8 +145,8 @@ class Store(Tables):
 
     def table(self, name: str) -> Table:
         """The table with this name, for writing or for reading with each row's origin."""
-        path = f"{self.root}/{name}"
-        return Table(self.spark, path, STORE_TABLES[name], PARTITIONS.get(name, {}))
+        path, partitions = f"{self.root}/{name}", PARTITIONS.get(name, {})
+        return Table(self.spark, path, STORE_TABLES[name], partitions, *_UPSERTED.get(name, ()))
 
     def read(self, name: str) -> DataFrame:
         rows = self.table(name).read()
@@ -161,9 +175,16 @@ class Store(Tables):
         for_each(self.spark, lambda name: self.adopt(name, source.read(name)), missing)
         return self
 
-    def prepare(self, appends: Mapping[str, DataFrame]) -> str:
-        """Write rows for several tables without publishing them; return the change's label."""
-        label = uuid.uuid4().hex
+    def new_label(self) -> str:
+        """A name for a change of several tables, under which each of them can be prepared."""
+        return uuid.uuid4().hex
+
+    def prepare(self, appends: Mapping[str, DataFrame], label: str | None = None) -> str:
+        """Write rows for several tables without publishing them; return the change's label.
+
+        With a `label`, this completes the change that has been prepared under it so far.
+        """
+        label = label or self.new_label()
         for_each(
             self.spark, lambda name: self.table(name).prepare_append(appends[name], label), appends
         )
@@ -185,13 +206,13 @@ class Store(Tables):
         self.finish_prepared()
 
     def compact(self) -> list[str]:
-        """Rewrite the tables that loads append to; return the folders that are no longer needed.
+        """Rewrite the tables that loads and streams add to; return the folders no longer needed.
 
         Typed tables are sorted by load key. That puts each person's entries side by side, so that
         reports can sum them before their first shuffle.
         """
         orders = {feed.table: (*feed.load_key, feed.id) for feed in ALL_FEEDS}
-        names = [name for name in (*orders, *LOG_TABLES) if self.table(name).exists()]
+        names = [name for name in (*orders, *LOG_TABLES, *_UPSERTED) if self.table(name).exists()]
         for_each(self.spark, lambda name: self.table(name).compact(orders.get(name, ())), names)
         return [folder for name in STORE_TABLES for folder in self.table(name).superseded()]
 

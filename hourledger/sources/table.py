@@ -13,22 +13,25 @@ was read, and a table can safely be rewritten from its own rows. One writer at a
 
 from __future__ import annotations
 
+import dataclasses
 import posixpath
+from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hourledger.operators.joins import join_lookup
 from hourledger.schemas import LOWEST_ID, Schema, ddl
-from hourledger.scratch import materialize
 from hourledger.sources import files
 from hourledger.sources.literals import no_rows
 
 _MARKER = "_PUBLISHED"
 _APPEND, _REPLACE, _REPLACE_PARTITIONS = "append", "replace", "partitions"
 
+# A month is rewritten as one folder when upserts have spread it over more than this many.
+MAX_FOLDERS_PER_MONTH = 32
+
 
 def by_month_of(day: str) -> dict[str, str]:
     """Partitions by the yyyyMM month of a date column."""
@@ -40,12 +43,16 @@ class Table:
     """The table in the folder `path`. It reads as empty until something is written.
 
     `partitions` maps each partition column to the SQL expression that gives its non-empty text.
+    In a monthly table with a `key`, which must determine the month, only the rows that were written
+    last for a key count, and of those only the ones that meet the SQL condition `keep`.
     """
 
     spark: SparkSession
     path: str
     schema: Schema
     partitions: Mapping[str, str] = field(default_factory=dict)
+    key: Sequence[str] = ()
+    keep: str = "true"
 
     def exists(self) -> bool:
         """Whether the table has ever been written, even if without rows."""
@@ -53,7 +60,16 @@ class Table:
 
     def read(self, months: Sequence[str] | None = None) -> DataFrame:
         """The table's present rows. With `months`, only those yyyyMM partitions are scanned."""
-        return self._scan(self._live_folders(), months)
+        folders = self._live_folders()
+        if not self.key:
+            return self._scan(folders, months)
+        layers = Counter(map(_month, folders))
+        rows = self._scan([folder for folder in folders if layers[_month(folder)] == 1], months)
+        if layered := [folder for folder in folders if layers[_month(folder)] > 1]:
+            age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("write")))
+            versions = self._scan(layered, months, "write").withColumn("age", age)
+            rows = rows.union(versions.where("age = 1").select(*self.schema))
+        return rows.where(self.keep)
 
     def newest_rows(self, id_column: str) -> DataFrame:
         """A few rows, among them the one with the highest id.
@@ -64,61 +80,70 @@ class Table:
         folders = self._live_folders()
         if len(folders) <= 1:
             return self._scan(folders)
-        floor = self._scan(folders[-1:]).agg(F.coalesce(F.max(id_column), F.lit(LOWEST_ID)))
-        return self._scan(folders).where(F.col(id_column) >= floor.scalar())
+        top = self._scan(folders[-1:]).select(id_column).dropna().orderBy(F.desc(id_column)).first()
+        return self._scan(folders).where(F.col(id_column) >= (top[0] if top else LOWEST_ID))
 
     def append(self, rows: DataFrame) -> None:
         """Add rows."""
-        self._publish(self._write(self._conform(rows), _APPEND))
+        self._publish(self._write(self._clustered(rows), _APPEND))
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the table's only rows."""
-        self._publish(self._write(self._conform(rows), _REPLACE))
+        self._publish(self._write(self._clustered(rows), _REPLACE))
 
     def clear(self) -> None:
         """Leave the table in existence but without rows."""
         self._publish(self._next_folder(_REPLACE))
 
-    def replace_partitions(self, rows: DataFrame, also: Iterable[str] = ()) -> None:
-        """Replace the partitions that `rows` fall in.
+    def replace_partitions(
+        self, rows: DataFrame, also: Iterable[str] | DataFrame = (), label: str | None = None
+    ) -> None:
+        """Replace the partitions that `rows` fall in, and those in `also` even if no row does.
 
-        With one partition column, its values in `also` are replaced even if no row has them.
+        `also` lists values of the one partition column, or is a table with the columns that the
+        partitions are made from. With a `label`, nothing changes until `publish(label)`.
         """
-        clustered = self._conform(rows).hint("rebalance", *self.partitions)
-        folder = self._write(clustered, _REPLACE_PARTITIONS)
-        for value in also:
-            (column,) = self.partitions
-            files.make_folder(self.spark, f"{folder}/{column}={value}")
-        self._publish(folder)
-
-    def upsert(
-        self, changes: DataFrame, key: Sequence[str], keep: Column | None = None
-    ) -> list[str]:
-        """Put the rows of `changes` in place of all rows with their keys, in a monthly table.
-
-        A change that fails `keep` only deletes. The key must determine the month. Only months that
-        change are rewritten, and they are returned. `changes` is computed once, and applying it a
-        second time does no harm.
+        kind = f"{_REPLACE_PARTITIONS}-{label}" if label else _REPLACE_PARTITIONS
+        folder = self._write(self._clustered(rows), kind)
+        if isinstance(also, DataFrame):
+            emptied = also.selectExpr(*self.partitions.values()).distinct().collect()
+        else:
+            emptied = zip(also)
+        for values in emptied:
+            partition = dict(zip(self.partitions, values, strict=True))
+            files.make_folder(self.spark, files.partition_folder(self.spark, folder, partition))
+        if not label:
+            self._publish(folder)
+
+    def upsert(self, changes: DataFrame) -> DataFrame:
+        """Put the rows of `changes` in place of all rows with their `key`; return them as written.
+
+        Only the changes are written, until a month is due to be compacted. A change that fails
+        `keep` deletes. Applying the same changes a second time does no harm.
         """
-        kept = F.lit(True) if keep is None else keep
-        if not self._live_folders():
-            self.append(changes.where(kept))
-            return [folder.rpartition("=")[2] for folder in self._live_folders()]
-        changes = materialize(self._conform(changes))
-        months = [row.year_month for row in changes.select("year_month").distinct().collect()]
-        untouched = join_lookup(
-            self.read(months), changes.select(*key), key, list(self.schema), "left_anti"
-        )
-        merged = untouched.unionByName(changes.where(kept).select(*self.schema))
-        self.replace_partitions(merged, months)
-        return months
+        written = self._write(self._clustered(changes), _APPEND)
+        self._publish(written)
+        layers = Counter(map(_month, self._live_folders()))
+        if crowded := [month for month, count in layers.items() if count > MAX_FOLDERS_PER_MONTH]:
+            self.replace_partitions(self.read(crowded), crowded)
+        return self._scan([written])
+
+    def prepare_append(
+        self, rows: DataFrame, label: str, extra: Schema | None = None
+    ) -> DataFrame:
+        """Write rows that stay invisible until `publish(label)` adds them; return them as written.
+
+        Their `extra` columns are written and returned too, but are no part of the table.
+        """
+        wider = dataclasses.replace(self, schema={**self.schema, **(extra or {})})
+        return wider._scan([self._write(wider._clustered(rows), f"{_APPEND}-{label}")])
 
-    def prepare_append(self, rows: DataFrame, label: str) -> None:
-        """Write rows that stay invisible until `publish(label)` adds them."""
-        self._write(self._conform(rows), f"{_APPEND}-{label}")
+    def prepare_replace(self, rows: DataFrame, label: str) -> None:
+        """Write rows that become the table's only rows with `publish(label)`."""
+        self._write(self._clustered(rows), f"{_REPLACE}-{label}")
 
     def publish(self, label: str) -> None:
-        """Add the rows prepared under `label`, unless there are none or that has been done."""
+        """Apply what was prepared under `label`, unless there is nothing or that has been done."""
         for folder in files.glob(self.spark, f"{self.path}/write=*-{label}"):
             self._publish(folder)
 
@@ -137,14 +162,21 @@ class Table:
         live = {folder.rsplit("/", depth)[0] for folder in self._live_folders()}
         return [folder for folder in self._published()[:-1] if folder not in live]
 
-    def _scan(self, folders: Sequence[str], months: Sequence[str] | None = None) -> DataFrame:
+    def _scan(
+        self, folders: Sequence[str], months: Sequence[str] | None = None, *from_path: str
+    ) -> DataFrame:
         if not folders:
             return no_rows(self.spark, self.schema)
-        on_disk = {**dict.fromkeys(self.partitions, "string"), **self.schema}
+        on_disk = {**dict.fromkeys([*from_path, *self.partitions], "string"), **self.schema}
         rows = self.spark.read.schema(ddl(on_disk)).option("basePath", self.path).parquet(*folders)
         if months is not None:
             rows = rows.where(F.col("year_month").isin(*months))
-        return rows.selectExpr(*self.schema)
+        return rows.selectExpr(*self.schema, *from_path)
+
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        """The rows as written, dealt so that not every task makes a file in every partition."""
+        rows = self._conform(rows)
+        return rows.hint("rebalance", *self.partitions) if self.partitions else rows
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         columns = {name: f"CAST({name} AS {kind})" for name, kind in self.schema.items()}
@@ -185,6 +217,10 @@ class Table:
         return sorted(live)
 
 
+def _month(folder: str) -> str:
+    return folder.rpartition("=")[2]
+
+
 def _name_parts(folder: str) -> list[str]:
     """The number and the kind of a write, then its label if it has one."""
     return posixpath.basename(folder).removeprefix("write=").split("-")

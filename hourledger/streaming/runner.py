@@ -42,6 +42,7 @@ CATCH_UP = Pace()
 def read_stream(source: Snapshot, name: str, pace: Pace = CATCH_UP) -> DataFrame:
     """The table's present and future files as a stream, with its declared schema."""
     reader = source.spark.readStream.schema(ddl(SNAPSHOT_TABLES[name]))
+    reader = reader.options(**source.read_options(name))
     if pace.files_per_step:
         reader = reader.option("maxFilesPerTrigger", pace.files_per_step)
     # A plain path would have to be a folder, whereas a pattern matches a single file too.

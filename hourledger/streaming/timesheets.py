@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from hourledger.feeds import TIMESHEETS
 from hourledger.operators.keys import ARRIVAL_ORDER
-from hourledger.plans.ingest.loader import load_staged
+from hourledger.plans.ingest.loader import BATCH_KEY, load_staged, outcomes, stage
 from hourledger.plans.ingest.rows import complete_reports
 from hourledger.plans.ingest.working_copy import tables_of
-from hourledger.sources.deliveries import as_staging_rows
 from hourledger.sources.store import Snapshot, Store
 from hourledger.streaming.runner import CATCH_UP, Pace, read_stream, run_stream
 from hourledger.streaming.totals import keep_current
@@ -21,18 +20,25 @@ def stream_ingest_timesheets(
 ) -> DataFrame:
     """Put timesheet batches through the gate and the load as they land; return the added entries.
 
-    A batch must be listed in `batches` before it lands, and must land whole, as one file or folder.
-    A listed batch that a later one overtakes has no rows and is rejected as empty. The loader skips
-    batches that it has logged, so each is loaded exactly once however often the stream restarts.
+    A batch must be listed in `batches` before it lands, and must land at once, as one file or a
+    folder of them. A micro-batch only tells which batches have come: each is then staged from all
+    its files, also those that the pace has left for later. A listed batch that a later one
+    overtakes has no rows and is rejected as empty. The loader skips batches that it has logged, so
+    each is loaded exactly once however often the stream restarts.
     """
     source = Snapshot(spark, data_dir)
-    feed = TIMESHEETS
+    feed, batch_id = TIMESHEETS, F.col("batch_id")
     store = Store.create(spark, store_dir).copy_missing(source, *tables_of([feed]))
 
     def load(arrived: DataFrame, _epoch: int) -> None:
-        store.table(feed.staging).replace(as_staging_rows(arrived, feed))
-        newest = store.read(feed.staging).agg(F.max("batch_id")).scalar()
-        store.table("staged_batches").replace(source.batches().where(F.col("batch_id") <= newest))
+        newest = arrived.agg(F.max("batch_id")).first()[0]
+        logged = outcomes(store).where(F.col("feed") == feed.name)
+        due = source.batches().where(batch_id <= newest).join(logged, BATCH_KEY, "left_anti")
+        oldest = due.agg(F.min("batch_id")).first()[0]
+        if oldest is None:
+            return
+        # The bounds reach the scan, which skips other batches' files by their statistics.
+        stage(store, due, {feed: source.feed(feed).where(batch_id.between(oldest, newest))})
         load_staged(store, [feed])
 
     run_stream(read_stream(source, feed.archive, pace), store, "ingest_timesheets", load, pace)
@@ -55,4 +61,4 @@ def stream_latest_timesheets(
         .agg(F.max(version).alias("latest"), F.count("*").alias("times_sent"))
         .select(*key, "latest.*", "times_sent")
     )
-    return keep_current(latest, Store.create(spark, store_dir), "latest_timesheets", key, pace)
+    return keep_current(latest, Store.create(spark, store_dir), "latest_timesheets", pace)

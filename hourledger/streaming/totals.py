@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from hourledger.functions.dates import week_of
 from hourledger.functions.money import cents, cost, total_hours
+from hourledger.operators.joins import join_groups
 from hourledger.operators.timeline import months_in
 from hourledger.plans.billing.invoices import sum_by_project
 from hourledger.plans.billing.pay import priced_lines, with_month_text
@@ -19,17 +20,10 @@ from hourledger.sources.store import Snapshot, Store
 from hourledger.streaming.runner import CATCH_UP, Pace, read_stream, run_stream
 
 
-def keep_current(
-    totals: DataFrame,
-    store: Store,
-    name: str,
-    key: Sequence[str],
-    pace: Pace,
-    keep: Column | None = None,
-) -> DataFrame:
+def keep_current(totals: DataFrame, store: Store, name: str, pace: Pace) -> DataFrame:
     """Upsert the changed rows of a streaming aggregate into a table, and return the table."""
     table = store.table(name)
-    run_stream(totals, store, name, lambda changed, _: table.upsert(changed, key, keep), pace)
+    run_stream(totals, store, name, lambda changed, _: table.upsert(changed), pace)
     return table.read()
 
 
@@ -62,8 +56,7 @@ def stream_daily_hours_alerts(
             as_hours(F.get("ticks", "place")).alias("hours_worked"),
         )
     )
-    store, is_alert = Store.create(spark, store_dir), F.isnotnull("work_date")
-    kept = keep_current(alerts, store, "daily_hours_alerts", person_week, pace, is_alert)
+    kept = keep_current(alerts, Store.create(spark, store_dir), "daily_hours_alerts", pace)
     return kept.drop("week_start")
 
 
@@ -73,7 +66,7 @@ def stream_weekly_project_hours(
     """Keep `weekly_project_hours`: each project's hours and exact team size per week from Monday.
 
     The stream keeps each person's hours in `weekly_member_hours`, so its state is small rows spread
-    over the cluster rather than one growing set of people per project. The months that a
+    over the cluster rather than one growing set of people per project. The teams that a
     micro-batch changes are then totalled from that table.
     """
     store = Store.create(spark, store_dir)
@@ -83,9 +76,12 @@ def stream_weekly_project_hours(
     hours = total_hours().alias("hours_worked")
 
     def publish(changed: DataFrame, _epoch: int) -> None:
-        months = members.upsert(changed, member)
-        totals = members.read(months).groupBy(*team).agg(hours, F.count("*").alias("headcount"))
-        teams.replace_partitions(totals)
+        touched = materialize(
+            members.upsert(changed).groupBy(*team).agg(F.count("*").alias("changes"))
+        )
+        nearby = members.read(months_in(touched, "week_start"))
+        staff = join_groups(nearby, touched, team, ["employee_id"], "changes", "left_semi")
+        teams.upsert(staff.groupBy(*team).agg(hours, F.count("*").alias("headcount")))
 
     member_hours = (
         read_stream(Snapshot(spark, data_dir), "stored_work", pace)
@@ -124,7 +120,7 @@ def stream_client_accruals(
             .withColumns({name: _added(name, accruals.schema[name]) for name in sums})
             .withColumns({"accrued_cost": cents(F.col("exact_cost")), "epoch": F.lit(epoch)})
         )
-        accruals.upsert(totals, key)
+        accruals.upsert(totals)
 
     run_stream(read_stream(source, "stored_work", pace), store, "client_accruals", accrue, pace)
     return accruals.read().drop("exact_cost", "epoch")

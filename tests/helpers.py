@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections import Counter
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -106,6 +107,52 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def logged_events(spark: SparkSession, folder: Path) -> Iterator[list[dict]]:
+    """A list that is filled with Spark's event log of the block when the block ends."""
+    jvm, context = spark._jvm, spark.sparkContext._jsc.sc()
+    conf = context.getConf()
+    for option in ("compress", "rolling.enabled"):
+        conf.set(f"spark.eventLog.{option}", "false")
+    listener = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), conf
+    )
+    events = []
+    context.listenerBus().waitUntilEmpty()
+    listener.start()
+    context.addSparkListener(listener)
+    try:
+        yield events
+    finally:
+        context.listenerBus().waitUntilEmpty(60_000)
+        context.removeSparkListener(listener)
+        listener.stop()
+    with (folder / "events").open() as log:
+        events += map(json.loads, log)
+
+
+def plan_nodes(events: list[dict]) -> Iterator[dict]:
+    """Every operator of every plan in an event log."""
+    waiting = [event["sparkPlanInfo"] for event in events if "sparkPlanInfo" in event]
+    while waiting:
+        yield (node := waiting.pop())
+        waiting += node["children"]
+
+
+def rows_scanned(events: list[dict], table: str) -> int:
+    """How many rows of a table the tasks in an event log have read."""
+    counters = {
+        metric["accumulatorId"]
+        for node in plan_nodes(events)
+        if f"/{table}" in node["metadata"].get("Location", "")
+        for metric in node["metrics"]
+        if metric["name"] == "number of output rows"
+    }
+    tasks = (event["Task Info"] for event in events if event["Event"] == "SparkListenerTaskEnd")
+    updates = (update for task in tasks for update in task["Accumulables"])
+    return sum(int(update["Update"]) for update in updates if update["ID"] in counters)
+
+
 def largest_task(rows: DataFrame) -> int:
     """The most rows that one task of the last stage produces."""
     tasks = rows.withColumn("task", F.spark_partition_id()).toArrow()["task"]

@@ -3,6 +3,7 @@ from __future__ import annotations
 import random
 from datetime import date
 from decimal import Decimal
+from pathlib import Path
 from xml.etree import ElementTree
 
 import pytest
@@ -11,14 +12,17 @@ from pyspark.sql import functions as F
 from hourledger.plans.billing.closing import close_months
 from hourledger.plans.billing.invoices import monthly_invoices
 from hourledger.plans.billing.pay import monthly_payroll, payroll
+from hourledger.plans.billing.publishing import issue_reports
 from hourledger.plans.billing.reports import monthly_report_xml, read_report_xml
 from hourledger.plans.billing.versions import (
+    Design,
     NoReportVersionError,
     generate_report,
     generate_reports,
 )
+from hourledger.plans.ingest.lookups import add_report_version
 from hourledger.schemas import TYPED_TABLES
-from hourledger.sources.report_xml import read_reports, write_reports
+from hourledger.sources.report_xml import as_entries, read_reports, write_reports
 from hourledger.sources.store import open_tables
 from hourledger.sqlcheck import sql_for
 from tests.helpers import bag, client, employee, entries, project, run_sql, write_snapshot
@@ -110,24 +114,44 @@ def test_characters_that_xml_cannot_hold_are_replaced(spark, tmp_path):
     assert element.findtext("work_entry/first_name") == expected
 
 
-def test_a_large_month_is_split_into_whole_documents(spark, tmp_path):
-    folder = write_snapshot(
+@pytest.fixture
+def busy_month(spark, tmp_path) -> str:
+    """A hundred people on one project, and one on each of twenty others."""
+    return write_snapshot(
         tmp_path / "input",
-        stored_projects=[project(1), project(2)],
-        stored_employees=[employee(n) for n in range(100)],
-        stored_work=entries(*((n, APRIL, 1 if n else 2, 8) for n in range(100))),
+        stored_projects=[project(n) for n in range(22)],
+        stored_employees=[employee(n) for n in range(120)],
+        stored_work=entries(*((n, APRIL, max(n - 99, 0), 8) for n in range(120))),
     )
-    lines = monthly_payroll(spark, folder)
-    listed = lines.select("year_month", "project_id", "project_name").distinct()
+
+
+def test_a_project_larger_than_a_document_is_still_one_element(spark, busy_month, tmp_path):
+    lines = monthly_payroll(spark, busy_month)
+    listed = open_tables(spark, busy_month).projects().withColumn("year_month", F.lit("202404"))
     archive = str(tmp_path / "xml")
-    write_reports(listed, lines, archive, entries_per_document=20)
+    write_reports(listed, as_entries(lines), archive, entries_per_document=20)
 
     documents = [ElementTree.parse(path).getroot() for path in tmp_path.glob("xml/202404/*.xml")]
-    assert len(documents) > 1
-    assert max(len(element) for document in documents for element in document) < 40
+    written = [element for document in documents for element in document]
+    returned = [row.project_xml for row in monthly_report_xml(spark, busy_month).collect()]
+    assert len(documents) > 1 and max(map(len, written)) == 100
+    assert bag(map(parsed, written)) == bag(map(parsed, map(ElementTree.fromstring, returned)))
     assert bag(read_reports(spark, archive)) == bag(lines.drop("project_id", "employee_id"))
 
 
+def test_a_report_that_broke_off_can_be_written_again(spark, busy_month, tmp_path, monkeypatch):
+    def write():
+        return monthly_report_xml(spark, busy_month, "202404", str(tmp_path / "xml"))
+
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr("hourledger.sources.files.move", lambda *_: 1 / 0)
+        write()
+    write()
+    assert read_reports(spark, str(tmp_path / "xml")).count() == 120
+    with pytest.raises(FileExistsError):
+        write()
+
+
 def test_reissuing_a_month_replaces_only_that_month(spark, tmp_path, store):
     def amounts_after(name, months, *work):
         monthly_invoices(spark, small_firm(tmp_path / name, *work), months, store.root)
@@ -155,11 +179,49 @@ def test_every_produced_report_is_written_with_its_version(spark, awkward, store
     assert bag(written) == bag(produced.select(*report, "pay_lines", "net"))
 
 
-def test_a_version_can_have_a_report_of_its_own(spark, awkward, store):
+def test_a_rerun_leaves_no_lines_of_a_report_that_has_none(spark, tmp_path, store):
+    def firm(name: str, **ending) -> str:
+        return write_snapshot(
+            tmp_path / name,
+            report_versions=[{"report_type": "a/b %", "from_date": MARCH, "version_name": "one"}],
+            stored_projects=[project(1, **ending)],
+            stored_employees=[employee(1)],
+            stored_work=entries((1, MARCH, 1, 8), (1, APRIL, 1, 8)),
+        )
+
+    running, ended = firm("running"), firm("ended", end_date=MARCH)
+    for rerun in (
+        lambda: generate_reports(spark, ended, store.root),
+        lambda: generate_report(open_tables(spark, ended), "a/b %", APRIL, store),
+    ):
+        assert generate_reports(spark, running, store.root).where("pay_lines = 1").count() == 2
+        rerun()
+        assert bag(store.read("report_lines").select("year_month")) == {("202403",): 1}
+
+
+def test_issuing_a_month_again_replaces_only_its_report(spark, tmp_path, store):
+    def issue(name: str, hours: int, **which) -> dict:
+        folder = small_firm(tmp_path / name, (1, MARCH, 1, hours), (1, APRIL, 1, hours))
+        issued = issue_reports(open_tables(spark, folder), store, **which)
+        return {row.year_month: (row.hours_worked, row.gross) for row in issued.collect()}
+
+    add_report_version(store, "standard", MARCH, "full")
+    assert issue("first", 1) == {"202403": (1, 50), "202404": (1, 50)}
+    add_report_version(store, "standard", APRIL, "hours_only")
+    assert issue("second", 2, months=["202404"]) == {"202404": (2, None)}
+    documents = sorted(Path(store.root).glob("issued_reports/standard_report/*/*/*.xml"))
+    issues = [(*path.parts[-3:-1], "salary" in path.read_text()) for path in documents]
+    assert issues == [("202403", "0001", True), ("202404", "0001", True), ("202404", "0002", False)]
+
+
+def test_a_version_can_have_a_report_of_its_own(spark, awkward, store, tmp_path):
     tables = open_tables(spark, awkward)
-    builders = {"new": lambda *inputs: payroll(*inputs, net_factor=Decimal(1))}
-    old = generate_report(tables, "standard", date(2024, 2, 29), store, builders)
-    new = generate_report(tables, "standard", APRIL, store, builders)
+    designs = {"new": Design(lambda *inputs: payroll(*inputs, net_factor=Decimal(1)))}
+    old = generate_report(tables, "standard", date(2024, 2, 29), store, designs)
+    new = generate_report(tables, "standard", APRIL, store, designs, str(tmp_path / "xml"))
+    assert bag(read_reports(spark, str(tmp_path / "xml")).select("net")) == bag(new.select("gross"))
+    totals = generate_reports(spark, awkward, designs=designs).where("gross != 0")
+    assert set(bag(totals.selectExpr("version_name = 'new'", "net = gross"))) == {(1, 1), (0, 0)}
     assert old.where("net != gross AND version_name = 'old'").count() > 0
     assert new.where("net = gross AND version_name = 'new'").count() == new.count() > 0
     assert bag(store.read("report_lines")) == bag(old) + bag(new)

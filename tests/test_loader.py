@@ -7,7 +7,7 @@ import pytest
 from hourledger.feeds import ALL_FEEDS, CLIENTS, MASTER_FEEDS, TIMESHEETS
 from hourledger.plans.ingest.loader import ingest, load_uploads, outcomes
 from hourledger.plans.ingest.logs import load_log, master_error_log, timesheet_error_log
-from hourledger.plans.ingest.replay import ingest_directory
+from hourledger.plans.ingest.replay import ingest_clients, ingest_directory
 from hourledger.schemas import ORIGIN, SNAPSHOT_TABLES, TYPED_TABLES
 from hourledger.sources.literals import literal_rows
 from hourledger.sources.store import Store, open_tables
@@ -73,7 +73,7 @@ def test_a_restart_finishes_the_load_wherever_it_stopped(
     def stopping(self, *args):
         if self.path.endswith(f"/{table}"):
             raise Stop
-        undisturbed(self, *args)
+        return undisturbed(self, *args)
 
     with monkeypatch.context() as patch, pytest.raises(Stop):
         patch.setattr(Table, step, stopping)
@@ -127,3 +127,9 @@ def test_log_headers(spark, awkward, store):
     again = master_error_log(spark, awkward, store.root)
     assert set(bag(again.select("feed"))) == {(feed.name,) for feed in MASTER_FEEDS}
     assert_audit_is_whole(store)
+
+
+def test_rehearsed_logs_do_not_keep_the_batches_from_being_loaded(spark, sample, store):
+    load_log(spark, sample, store.root)
+    added = sum(row.rows_added for row in ingest_clients(spark, sample, store.root).collect())
+    assert store.clients().count() - open_tables(spark, sample).clients().count() == added > 0

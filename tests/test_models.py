@@ -13,7 +13,11 @@ import pytest
 
 from hourledger.plans.models.anomalies import unusual_timesheets
 from hourledger.plans.models.departments import suggest_department
-from hourledger.plans.models.forecast import forecast_project_hours, next_month_project_hours
+from hourledger.plans.models.forecast import (
+    fit_factors,
+    forecast_project_hours,
+    next_month_project_hours,
+)
 from hourledger.plans.models.hourly_rates import expected_hourly_rate
 from tests.helpers import bag, employee, entries, project, read_snapshot, run_sql, write_snapshot
 
@@ -52,6 +56,25 @@ def test_the_backtest_equals_a_forecast_made_without_the_latest_month(spark, sam
     assert bag(forecast_project_hours(spark, sample).drop("actual_hours")) == bag(blind)
 
 
+def test_a_store_cut_in_mid_month_gives_forecasts_of_the_right_size(spark, data_root, tmp_path):
+    tables = read_snapshot(str(data_root / "sf0.01"))
+    work = tables["stored_work"]
+    so_far = [row for row in work if row["work_date"] <= date(2024, 5, 14)]
+    folder = write_snapshot(tmp_path, stored_projects=tables["stored_projects"], stored_work=so_far)
+    rows = next_month_project_hours(spark, folder).collect()
+    projects = {row.project_id for row in rows}
+    june = (row for row in work if row["work_date"] >= date(2024, 6, 1))
+    actual = float(sum(row["hours_worked"] for row in june if row["project_id"] in projects))
+    assert {row.year_month for row in rows} == {"202406"}
+    assert sum(row.forecast_hours for row in rows) == pytest.approx(actual, rel=0.3)
+
+
+def test_a_learned_factor_is_not_clamped(spark):
+    columns = "weeks_planned int, weeks_ahead int, active_lately int, at_pace int, actual_hours int"
+    factors = fit_factors(spark.createDataFrame([(1, 4, 1, 2, 1000)], columns))
+    assert factors.first().factor == pytest.approx(500, rel=0.01)
+
+
 def test_expected_rates_beat_the_median(spark, large):
     rows = expected_hourly_rate(spark, large).collect()
     rates = [float(row.salary_per_hour) for row in rows]

@@ -9,13 +9,19 @@ from pyspark.sql import functions as F
 
 from hourledger.catalog import all_jobs, writes_to_store
 from hourledger.feeds import WORK_PROJECT
+from hourledger.plans.billing.closing import double_billing_credits
+from hourledger.plans.billing.invoices import itemised_invoices, monthly_invoices
 from hourledger.plans.billing.pay import monthly_payroll
-from hourledger.plans.billing.reports import month_entries
+from hourledger.plans.billing.reports import month_entries, read_report_xml
+from hourledger.plans.billing.versions import generate_reports
+from hourledger.plans.ingest.backfill import backfill_work_with_ids
+from hourledger.plans.ingest.replay import ingest_timesheets
 from hourledger.plans.ingest.rows import with_parent_id
 from hourledger.plans.insight.attendance import resend_differences, timesheet_grid
 from hourledger.plans.insight.costs import overtime_hours
 from hourledger.plans.insight.spot_checks import audit_sample
 from hourledger.plans.insight.staffing import approx_client_headcount
+from hourledger.plans.models.anomalies import unusual_timesheets
 from hourledger.plans.quality.integrity import work_outside_dates
 from hourledger.plans.quality.matching import similar_client_names
 from hourledger.plans.quality.violations import timesheet_row_violations
@@ -24,7 +30,10 @@ from tests.helpers import (
     NO_BROADCAST,
     client,
     largest_task,
+    logged_events,
+    plan_nodes,
     plan_of,
+    rows_scanned,
     run_selected_jobs,
     settings,
     write_snapshot,
@@ -114,3 +123,34 @@ def test_text_is_parsed_once(spark, awkward):
 
 def test_a_sample_is_cut_before_the_shuffle(spark, awkward):
     assert re.search(r"WindowGroupLimit .* 25, Partial", plan_of(audit_sample(spark, awkward)))
+
+
+@pytest.mark.parametrize(
+    ("job", "passes"),
+    [
+        (monthly_payroll, 1),
+        (monthly_invoices, 1),
+        (itemised_invoices, 1),
+        (generate_reports, 1),
+        (work_outside_dates, 2),
+        (audit_sample, 2),
+        (double_billing_credits, 2),
+        (unusual_timesheets, 2),
+    ],
+)
+def test_large_lookups_cost_few_passes_over_the_entries(spark, sample, tmp_path, job, passes):
+    with settings(spark, NO_BROADCAST), logged_events(spark, tmp_path) as events:
+        job(spark, sample).write.format("noop").mode("overwrite").save()
+    size = open_tables(spark, sample).work().count()
+    assert size <= rows_scanned(events, "stored_work") <= passes * size
+
+
+@pytest.mark.parametrize("job", [ingest_timesheets, backfill_work_with_ids, read_report_xml])
+def test_no_step_of_a_writing_job_needs_a_broadcast_or_gathers_its_rows(
+    spark, sample, tmp_path, job
+):
+    with settings(spark, NO_BROADCAST), logged_events(spark, tmp_path) as events:
+        job(spark, sample)
+    steps = "\n".join({node["simpleString"] for node in plan_nodes(events)})
+    assert "InsertIntoHadoopFsRelationCommand" in steps
+    assert not re.search(r"Broadcast|CartesianProduct|EvalPython|collect_list\(.*entry_xml", steps)

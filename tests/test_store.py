@@ -1,9 +1,11 @@
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -60,13 +62,21 @@ def test_a_failed_write_changes_nothing(table):
     assert bag(table.read()) == bag([(MARCH, 1), (MAY, 2)])
 
 
-def test_upsert_rewrites_only_the_months_that_change(table):
-    table.append(rows(table, (MARCH, 1), (APRIL, 2), (APRIL, 3), (MAY, 4)))
-    march_files = table.read(["202403"]).select(F.input_file_name()).collect()
-    for _ in range(2):
-        table.upsert(rows(table, (APRIL, 7), (MAY, 0)), ["day"], keep=F.col("value") > 0)
-        assert bag(table.read()) == bag([(MARCH, 1), (APRIL, 7)])
-    assert table.read(["202403"]).select(F.input_file_name()).collect() == march_files
+def test_an_upsert_writes_only_its_changes_until_a_month_is_compacted(table, monkeypatch):
+    def rows_on_disk() -> int:
+        return sum(pq.read_metadata(path).num_rows for path in Path(table.path).rglob("*.parquet"))
+
+    table = replace(table, key=["day"], keep="value > 0")
+    late_april = APRIL.replace(day=30)
+    table.upsert(rows(table, (MARCH, 1), (APRIL, 2), (APRIL, 3), (late_april, 5), (MAY, 4)))
+    expected = bag([(MARCH, 1), (APRIL, 7), (late_april, 5)])
+    for written in (7, 9):
+        table.upsert(rows(table, (APRIL, 7), (MAY, 0)))
+        assert bag(table.read()) == expected and rows_on_disk() == written
+
+    monkeypatch.setattr("hourledger.sources.table.MAX_FOLDERS_PER_MONTH", 3)
+    table.upsert(rows(table, (APRIL, 7), (MAY, 0)))
+    assert bag(table.read()) == expected and len(table.read().inputFiles()) == 2
 
 
 @pytest.mark.parametrize("last_values", [[], [None], [-20], [9, 30]])

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from hourledger.plans.ingest.loader import outcomes
+from hourledger.schemas import SNAPSHOT_TABLES
 from hourledger.sources.table import Table
 from hourledger.streaming.runner import Pace
 from hourledger.streaming.timesheets import stream_ingest_timesheets, stream_latest_timesheets
@@ -18,7 +19,16 @@ from hourledger.streaming.totals import (
     stream_weekly_project_hours,
 )
 from tests.awkward_firm import awkward_tables
-from tests.helpers import assert_matches_sql, bag, entries, write_snapshot, write_table
+from tests.helpers import (
+    assert_matches_sql,
+    bag,
+    batch,
+    employee,
+    entries,
+    project,
+    write_snapshot,
+    write_table,
+)
 from tests.test_loader import Stop, assert_audit_is_whole
 
 
@@ -92,6 +102,29 @@ def test_batches_are_loaded_exactly_once(spark, tmp_path, store, monkeypatch):
     assert set(bag(store.work().select("work_id")).values()) == {1}
 
 
+@pytest.mark.parametrize("pace", [Pace(), Pace(files_per_step=1)], ids=["at-once", "file-by-file"])
+def test_a_batch_in_several_files_or_a_folder_is_loaded_whole(spark, tmp_path, store, pace):
+    def report(row_id: int, batch_id: int, person: int) -> list[dict]:
+        fields = (employee(person)["pesel"], f"2024-04-0{batch_id}", "Project 1", "8")
+        return [dict(zip(SNAPSHOT_TABLES["work_feed"], (row_id, batch_id, *fields)))]
+
+    folder = write_snapshot(
+        tmp_path / "input",
+        batches=[batch(number, datetime(2024, 4, 9)) for number in (1, 2)],
+        stored_projects=[project(1)],
+        stored_employees=[employee(1), employee(2)],
+        work_feed=report(1, 1, 1),
+    )
+    for row_id, person in ((3, 1), (4, 2)):
+        path = Path(folder, "work_feed.parquet", "second", f"{person}.parquet")
+        write_table(path, "work_feed", report(row_id, 2, person))
+    land(folder, "work_feed", 1, report(2, 1, 2))
+
+    loaded = stream_ingest_timesheets(spark, folder, store.root, pace)
+    assert bag(loaded.select("batch_id", "employee_id")) == bag([(1, 1), (1, 2), (2, 1), (2, 2)])
+    assert bag(outcomes(store).select("status", "rows_staged")) == {(0, 2): 2}
+
+
 def test_a_stream_leaves_the_session_settings_as_they_were(spark, blank):
     before = spark.conf.getAll
     assert stream_daily_hours_alerts(spark, blank).isEmpty()
