@@ -11,7 +11,7 @@ from __future__ import annotations
 import base64
 import json
 from collections.abc import Callable, Iterator
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -45,6 +45,9 @@ _SAMPLE_DOCUMENTS = 60_000
 _ID_BITS = 32
 _NO_MERGE = 2**31 - 1
 
+# What stands before the parts of a word once nothing in it merges any more.
+_FINISHED = -1
+
 # A word with more parts than this has all places of its best pair merged in one step.
 _LONG_WORD = 64
 
@@ -59,13 +62,14 @@ def encode(docs: DataFrame, ranks: Ranks, common_words: int = COMMON_WORDS) -> D
     Every row gives one row, also if it is repeated or its id is null; other columns are ignored. A
     null or empty text has no ids. Of two places with the same best pair, the left merges first.
     """
-    encode_word = word_encoder(ranks)
+    encode_word, joinable = word_encoder(ranks), _joinable_bytes(ranks)
     texts = docs.select(doc_id(), whole_text())
-    common = _encode_common_words(texts, encode_word, common_words)
+    common = _encode_common_words(texts, joinable, encode_word, common_words)
     known_words, known_ids = map(docs.sparkSession.sparkContext.broadcast, common.columns)
 
     def find_words(batches: Batches) -> Batches:
-        return (_word_block(block, known_words.value) for block in text_blocks(batches))
+        for block in text_blocks(batches):
+            yield _word_block(block["doc_id"], _split(block["text"], joinable), known_words.value)
 
     def spell_out(batches: Batches) -> Batches:
         for batch in batches:
@@ -94,11 +98,15 @@ def word_encoder(ranks: Ranks) -> Callable[[Column], Column]:
     rank_map, ends = _rank_map(ranks, edge), F.array(F.lit(edge))
 
     def fold(word: Column, table: Column) -> Column:
+        def step(parts: Column, _byte: Column) -> Column:
+            merged = _let(F.array_min(parts), lambda best: _merge(parts, best, table))
+            return F.when(parts[0] == _FINISHED, parts).otherwise(merged)
+
         ids = F.concat(ends, F.transform(word, lambda byte: byte_ids[byte]), ends)
         return F.aggregate(
             word,
             _let(ids, lambda ids: _as_parts(ids, table)),
-            lambda parts, _: _let(F.array_min(parts), lambda best: _merge(parts, best, table)),
+            step,
             lambda parts: F.transform(F.slice(parts, 2, F.size(parts) - 2), _id),
         )
 
@@ -167,8 +175,9 @@ def _merge(parts: Column, best: Column, table: Column) -> Column:
         rest = F.slice(parts, place + 2, F.size(parts))
         return F.concat(F.slice(parts, 1, place - 2), changed, rest)
 
+    finished = F.concat(F.array(F.lit(_FINISHED)), F.slice(parts, 2, F.size(parts)))
     return (
-        F.when(best >= _NO_MERGE << _ID_BITS, parts)
+        F.when(best >= _NO_MERGE << _ID_BITS, finished)
         .when(F.size(parts) > _LONG_WORD, _merge_everywhere(parts, best, table))
         .otherwise(_let(F.array_position(parts, best).cast("int"), merge_at))
     )
@@ -190,13 +199,28 @@ def _merge_everywhere(parts: Column, best: Column, table: Column) -> Column:
     return _let(F.array_compact(ids), lambda ids: _as_parts(ids, table))
 
 
-def _split(texts: pa.Array) -> Words:
-    """The texts as matches of the split pattern."""
+def _joinable_bytes(ranks: Ranks) -> np.ndarray:
+    """Whether two bytes stand side by side in some piece. No merge can cross any other pair."""
+    joinable = np.zeros((256, 256), bool)
+    for pair in {pair for piece in ranks for pair in pairwise(piece)}:
+        joinable[pair] = True
+    return joinable
+
+
+def _split(texts: pa.Array, joinable: np.ndarray) -> Words:
+    """The texts as matches of the split pattern, cut further wherever no merge can cross.
+
+    The cuts change no id, but keep the fold short in unspaced scripts and in gibberish.
+    """
     chunks = split_chunks(texts)
     find_all = regex.compile(SPLIT_PATTERN).findall
-    matches = list(map(find_all, chunks.distinct.to_numpy(zero_copy_only=False)))
-    found = pa.array(list(chain.from_iterable(matches)), pa.string())
-    words = indexed(found, bounds_of(list(map(len, matches))))
+    matches = chain.from_iterable(map(find_all, chunks.distinct.to_numpy(zero_copy_only=False)))
+    data, chunk_bounds = text_bytes(chunks.distinct)
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = ~joinable[data[:-1], data[1:]]
+    is_cut[text_bytes(pa.array(list(matches), pa.string()))[1]] = True
+    cuts = np.flatnonzero(is_cut)
+    words = indexed(as_binaries(data, cuts), np.searchsorted(cuts, chunk_bounds))
     spelled = chunks.spelled(as_lists(words.index, words.bounds))
     return Words(words.distinct, flat(spelled), list_bounds(spelled))
 
@@ -207,13 +231,13 @@ def _byte_arrays(words: pa.Array) -> pa.ListArray:
 
 
 def _encode_common_words(
-    texts: DataFrame, encode_word: Callable[[Column], Column], limit: int
+    texts: DataFrame, joinable: np.ndarray, encode_word: Callable[[Column], Column], limit: int
 ) -> pa.Table:
     """At most `limit` of the commonest words, as `word` and `ids`."""
 
     def count(batches: Batches) -> Batches:
         for block in text_blocks(batches):
-            words = _split(block["text"])
+            words = _split(block["text"], joinable)
             yield pa.record_batch({"word": words.distinct, "uses": np.bincount(words.index)})
 
     def with_bytes(batches: Batches) -> Batches:
@@ -222,7 +246,7 @@ def _encode_common_words(
     sample = texts.sample(min(1.0, _SAMPLE_DOCUMENTS / max(texts.count(), 1)), seed=0)
     with short_lived():
         words = materialize(
-            sample.mapInArrow(count, "word string, uses bigint")
+            sample.mapInArrow(count, "word binary, uses bigint")
             .where(F.octet_length("word") <= _COMMON_WORD_BYTES)
             .groupBy("word")
             .agg(F.ceil(4 * F.log2(F.sum("uses"))).alias("grade"))
@@ -233,21 +257,20 @@ def _encode_common_words(
         return (
             words.where(F.col("grade").isin(fitting))
             .select("word")
-            .mapInArrow(with_bytes, "word string, bytes array<int>")
+            .mapInArrow(with_bytes, "word binary, bytes array<int>")
             .select("word", encode_word(F.col("bytes")).alias("ids"))
             .toArrow()
         )
 
 
-def _word_block(block: pa.RecordBatch, common: pa.ChunkedArray) -> pa.RecordBatch:
+def _word_block(doc_ids: pa.Array, words: Words, common: pa.ChunkedArray) -> pa.RecordBatch:
     """A block as one row: its `rare` words, and its texts as places among common and rare ones."""
-    words = _split(block["text"])
     found = np.asarray(pc.index_in(common, words.distinct).fill_null(-1))
     places = np.full(len(words.distinct), -1, np.int32)
     places[found[found >= 0]] = np.flatnonzero(found >= 0)
     is_rare = places < 0
     places[is_rare] = len(common) + np.arange(is_rare.sum())
-    lists = (block["doc_id"], pa.array(words.bounds), _byte_arrays(words.distinct.filter(is_rare)))
+    lists = (doc_ids, pa.array(words.bounds), _byte_arrays(words.distinct.filter(is_rare)))
     doc_ids, bounds, rare = (as_lists(values, [0, len(values)]) for values in lists)
     index = pa.array([places[words.index].tobytes()])
     return pa.record_batch({"doc_ids": doc_ids, "bounds": bounds, "index": index, "rare": rare})

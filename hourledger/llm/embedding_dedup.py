@@ -28,6 +28,7 @@ from hourledger.llm.binary_codes import (
     unit_vectors,
 )
 from hourledger.llm.clusters import TILE, components_of, tiles, with_component_id
+from hourledger.llm.sampling import draw
 from hourledger.llm.workspace import leaves_only_result
 from hourledger.operators.components import lowest_reachable
 from hourledger.operators.joins import join_groups
@@ -131,8 +132,7 @@ def _units(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 def _ball_centres(nodes: DataFrame, geometry: _Geometry) -> dict[int, np.ndarray]:
     """By number of dimensions, the centres of the crowds in a sample of the vectors."""
-    drawn = nodes.select("embedding").orderBy(F.xxhash64("embedding")).limit(BALL_SAMPLE_ROWS)
-    sample = drawn.toArrow()["embedding"]
+    sample = draw(nodes.select("embedding"), "embedding", BALL_SAMPLE_ROWS).toArrow()["embedding"]
     lengths = np.diff(list_bounds(sample))
     centres = {}
     for dimensions in np.unique(lengths).tolist():

@@ -78,7 +78,8 @@ def _split(rows: DataFrame, digit_bytes: int) -> DataFrame:
         .withColumn("subgroup", F.monotonically_increasing_id())
     )
     is_open = F.col("subgroup").isNotNull() & (F.octet_length("rest") > 0)
-    return join_groups(cut, shared, ["group", "digit"], ["doc_id"], "members", "left").select(
+    key = ["group", "digit"]
+    return join_groups(cut, shared, key, ["doc_id"], "members", "left", may_broadcast=False).select(
         "doc_id",
         "carried",
         F.col("subgroup").alias("group"),

@@ -94,9 +94,11 @@ def pack_pieces(
             }
         )
 
+    # Rows without an id are dealt by their number, so that many of them do not fill one shard.
+    ticket = F.xxhash64(F.coalesce("doc_id", "row"), "piece", "length")
     places = (
         numbered.select("row", "whole.doc_id", "whole.piece", "whole.length")
-        .withColumn("shard", F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(shards)))
+        .withColumn("shard", F.pmod(ticket, F.lit(shards)))
         .groupBy("shard")
         .applyInArrow(pack_shard, "row bigint, sequence_id bigint, offset bigint")
     )

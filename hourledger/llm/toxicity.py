@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourledger.llm.arrays import as_lists
+from hourledger.llm.sampling import draw
 from hourledger.llm.text import block_spans, doc_id, text_blocks, whole_text
 from hourledger.llm.toxicity_features import FEATURES, Lexicon, feature_matrix, term_uses
 from hourledger.scratch import materialize, short_lived
@@ -57,14 +58,13 @@ def train_toxicity_model(
     an id with both labels is toxic, and copies of a text count once. Without any toxic example the
     model scores every text near 0.
     """
-    drawn = (
+    labelled = (
         labels.select(doc_id(), (F.col("toxic").cast("int") > 0).cast("int").alias("label"))
         .dropna()
         .groupBy("doc_id")
         .agg(F.max("label").alias("label"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(sample_rows)
     )
+    drawn = draw(labelled, "doc_id", sample_rows)
     examples = docs.select(doc_id(), whole_text()).join(F.broadcast(drawn), "doc_id")
     fold = F.pmod(F.xxhash64("text"), F.lit(_FOLDS)).cast("int")
     with short_lived():

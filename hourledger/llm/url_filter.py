@@ -7,19 +7,25 @@ indexes in the plan, so judging URLs takes one scan and no shuffle, however hot
 from __future__ import annotations
 
 import json
+import math
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
+from itertools import combinations
 from typing import NamedTuple
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from hourledger.llm.text import ascii_lower
+from hourledger.operators.keys import union_all
 from hourledger.scratch import materialize, short_lived
 
 ALLOW, BLOCK = "allow", "block"
 
+# Mining refuses a support so low that more tokens or combinations than this are frequent.
+MAX_FREQUENT = 200_000
+
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 
 
@@ -117,28 +123,36 @@ def mine_rules(
     min_support: float = 0.002,
     min_confidence: float = 0.9,
     max_rule_tokens: int = 3,
-    basket_tokens: int = 12,
+    wide_from: int = 13,
 ) -> list[TokenRule]:
     """Learn which combinations of tokens in `url` imply a `verdict`, from all labelled rows.
 
     A rule is pruned if it lacks support or confidence, or if a part of its tokens implies the
-    verdict as confidently. Rows whose verdict is neither allow nor block are ignored, repeated
-    rows count each time, and no labels give no rules.
+    verdict as confidently. Of tokens that always occur together, the first stands for all. Rows
+    whose verdict is neither allow nor block are ignored, repeated rows count each time, and no
+    labels give no rules.
+
+    FP-growth lists combinations of every length, which are exponentially many in a common URL with
+    `wide_from` frequent tokens or more. The short combinations of such URLs are listed directly
+    instead; the rules are the same wherever that line is drawn.
 
-    A URL with more than `basket_tokens` frequent tokens proposes combinations of its commonest
-    only, since all would be exponentially many; that also bounds the rules, by the combinations of
-    one basket over `min_support`. Support and confidence are then counted over whole URLs.
+    Raises:
+        ValueError: If more than `MAX_FREQUENT` tokens or combinations are frequent.
     """
     tokens = url_tokens(url_host(F.col("url")), url_path(F.col("url")))
     known = labelled.where(F.col("verdict").isin(ALLOW, BLOCK))
     with short_lived():
         urls = materialize(known.select(tokens.alias("tokens"), "verdict"))
         total = urls.count()
-        baskets = _baskets(urls, total * min_support, basket_tokens)
-        itemsets = FPGrowth(minSupport=min_support).fit(baskets).freqItemsets
-        proposed = _proposals(itemsets, max_rule_tokens, min_confidence)
-        rules = _recounted(urls, proposed, total) if proposed else []
-    return [rule for rule in rules if rule.confidence >= min_confidence]
+        min_count = max(math.ceil(total * min_support), 1)
+        if not (frequent := _frequent_tokens(urls, min_count)):
+            return []
+        by_rarity = F.from_json(F.lit(json.dumps(frequent)), "array<string>")
+        baskets = materialize(urls.withColumn("tokens", F.array_intersect(by_rarity, "tokens")))
+        proposed = _proposals(baskets, total, min_count, max_rule_tokens, wide_from)
+        proposed = proposed.select("verdict", F.array_intersect(by_rarity, "tokens")).distinct()
+        rules = _counted(baskets, _collect_frequent(proposed), total, min_count)
+    return _without_redundant([rule for rule in rules if rule.confidence >= min_confidence])
 
 
 def judge_urls(
@@ -186,48 +200,104 @@ def _postings(index: Column, keys: Column) -> Column:
     return F.flatten(F.array_compact(F.transform(keys, lambda key: index[key])))
 
 
-def _baskets(urls: DataFrame, min_count: float, basket_tokens: int) -> DataFrame:
-    """Each URL's verdict and frequent tokens as `items`."""
-    counts = urls.select(F.explode("tokens").alias("token")).groupBy("token").count()
-    commonest = counts.where(F.col("count") >= min_count).orderBy(F.desc("count"), "token")
-    frequent = F.from_json(
-        F.lit(json.dumps([row.token for row in commonest.collect()])), "array<string>"
+def _collect_frequent(rows: DataFrame) -> list[Row]:
+    found = rows.limit(MAX_FREQUENT + 1).collect()
+    if len(found) > MAX_FREQUENT:
+        raise ValueError(f"over {MAX_FREQUENT} combinations are frequent; raise min_support")
+    return found
+
+
+def _frequent_tokens(urls: DataFrame, min_count: int) -> list[str]:
+    """The frequent tokens from rare to common, with one for all that are in the very same URLs."""
+    frequent = (
+        urls.withColumn("holder", F.xxhash64("tokens").cast("decimal(20,0)"))
+        .select("holder", F.explode("tokens").alias("token"))
+        .groupBy("token")
+        .agg(F.count("*").alias("urls"), F.sum("holder").alias("holders"))
+        .where(F.col("urls") >= min_count)
+        .groupBy("urls", "holders")
+        .agg(F.min("token").alias("token"))
+    )
+    return [token for _, token in sorted(_collect_frequent(frequent.drop("holders")))]
+
+
+def _proposals(
+    baskets: DataFrame, total: int, min_count: int, max_tokens: int, wide_from: int
+) -> DataFrame:
+    """Rows of `verdict` and `tokens`, among them all that `min_count` baskets hold.
+
+    Those are either in more than `spare` wide baskets, or in so many narrow ones as make up for it.
+    """
+    is_wide = F.size("tokens") >= wide_from
+    wide_count = baskets.where(is_wide).count()
+    spare = min(wide_count, (min_count - 1) // 2)
+
+    narrow = F.when(is_wide, F.array()).otherwise(F.col("tokens"))
+    items = baskets.select(F.array_append(narrow, F.col("verdict")).alias("items"))
+    verdicts = F.lit([ALLOW, BLOCK])
+    mined = (
+        FPGrowth(minSupport=(min_count - spare - 0.5) / total)
+        .fit(items)
+        .freqItemsets.select(
+            F.explode(F.array_intersect("items", verdicts)).alias("verdict"),
+            F.array_except("items", verdicts).alias("tokens"),
+        )
+        .where(F.size("tokens").between(1, max_tokens))
     )
-    chosen = F.slice(F.array_intersect(frequent, "tokens"), 1, basket_tokens)
-    return materialize(urls.select(F.array_append(chosen, F.col("verdict")).alias("items")))
-
-
-def _proposals(itemsets: DataFrame, max_tokens: int, min_confidence: float) -> list[TokenRule]:
-    """The confident rules among the frequent itemsets that no shorter one makes redundant."""
-    short = itemsets.where(F.size(F.array_except("items", F.lit([ALLOW, BLOCK]))) <= max_tokens)
-    counts = {frozenset(items): count for items, count in short.collect()}
-    best, rules = {}, []
-    for items in sorted(counts, key=len):
-        tokens = items - {ALLOW, BLOCK}
-        if tokens and tokens != items:
-            confidence = counts[items] / counts[tokens]
-            rival = max(best.get(items - {token}, 0) for token in tokens)
-            best[items] = max(confidence, rival)
-            if confidence >= min_confidence and confidence > rival:
-                (verdict,) = items - tokens
-                by_rarity = sorted(tokens, key=lambda token: (counts[frozenset([token])], token))
-                rules.append(TokenRule(verdict, tuple(by_rarity), confidence, 0.0))
-    return rules
-
-
-def _recounted(urls: DataFrame, rules: list[TokenRule], total: int) -> list[TokenRule]:
-    """The rules with their support and confidence over all tokens of all labelled URLs."""
+    if wide_count == spare:
+        return mined
+    listed = _short_combinations(baskets.where(is_wide), max_tokens)
+    return mined.union(listed.where(F.col("count") > spare).drop("count"))
+
+
+def _short_combinations(baskets: DataFrame, max_tokens: int) -> DataFrame:
+    """The `count` of every `verdict` with every choice of up to `max_tokens` of its `tokens`."""
+    rows = baskets.groupBy("verdict", F.col("tokens").alias("rest")).count()
+    rows, levels = rows.withColumn("tokens", F.array().cast("array<string>")), []
+    for _ in range(max_tokens):
+        rows = rows.select("*", F.posexplode("rest").alias("place", "token")).select(
+            "verdict",
+            "count",
+            F.array_append("tokens", F.col("token")).alias("tokens"),
+            F.slice("rest", F.col("place") + 2, F.size("rest")).alias("rest"),
+        )
+        levels.append(rows)
+    return union_all(levels).groupBy("verdict", "tokens").agg(F.sum("count").alias("count"))
+
+
+def _counted(
+    baskets: DataFrame, proposed: list[Row], total: int, min_count: int
+) -> list[TokenRule]:
+    """The proposals that are frequent in all the baskets, with their confidence and support."""
     by_token = defaultdict(list)
-    for number, rule in enumerate(rules):
-        by_token[rule.tokens[0]].append((number, rule.verdict, rule.tokens))
-    index = _index(by_token, "number int, implied string, needed array<string>")
+    for verdict, tokens in proposed:
+        by_token[tokens[0]].append((verdict, tokens))
+    index = _index(by_token, "implied string, needed array<string>")
+    agreeing = F.sum(F.when(F.col("implied") == F.col("verdict"), F.col("count")))
     tallies = (
-        urls.select("*", F.inline(_postings(index, F.col("tokens"))))
+        baskets.groupBy("verdict", "tokens")
+        .count()
+        .select("*", F.inline(_postings(index, F.col("tokens"))))
         .where(F.size(F.array_except("needed", "tokens")) == 0)
-        .groupBy("number")
-        .agg(F.count("*"), F.count_if(F.col("implied") == F.col("verdict")))
+        .groupBy("implied", "needed")
+        .agg(F.sum("count"), agreeing.alias("right"))
+        .where(F.col("right") >= min_count)
     )
+    return [
+        TokenRule(verdict, tuple(tokens), right / fitting, right / total)
+        for verdict, tokens, fitting, right in tallies.collect()
+    ]
+
+
+def _without_redundant(rules: list[TokenRule]) -> list[TokenRule]:
+    """The rules that are more confident than every rule made of a part of their tokens."""
+    confidence = {(rule.verdict, rule.tokens): rule.confidence for rule in rules}
     return sorted(
-        rules[number]._replace(confidence=right / fitting, support=right / total)
-        for number, fitting, right in tallies.collect()
+        rule
+        for rule in rules
+        if all(
+            confidence.get((rule.verdict, part), 0) < rule.confidence
+            for size in range(1, len(rule.tokens))
+            for part in combinations(rule.tokens, size)
+        )
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourledger.scratch import materialize
@@ -78,9 +78,15 @@ def join_groups(
     spread_by: Sequence[str],
     size: str,
     how: str = "inner",
+    may_broadcast: bool = True,
 ) -> DataFrame:
-    """`join_lookup` to a written summary of `rows`, whose column `size` shows the hot keys."""
-    if _fits_broadcast(groups):
+    """`join_lookup` to a written summary of `rows`, whose column `size` shows the hot keys.
+
+    Turn `may_broadcast` off if the summary holds long texts, whose compressed size proves nothing.
+    """
+    if not may_broadcast:
+        rows, groups = rows.hint("merge"), groups.hint("merge")
+    elif _fits_broadcast(groups):
         return rows.join(groups, list(key), how)
     key_hash = _key_hash(rows, key)
     commonest = groups.selectExpr(key_hash, size).orderBy(F.desc(size)).limit(HOT_KEYS)

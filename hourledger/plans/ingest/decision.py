@@ -10,7 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from hourledger.feeds import ALL_FEEDS, CLIENTS, EMPLOYEES, PROJECTS, TIMESHEETS, Feed
@@ -28,7 +28,6 @@ from hourledger.plans.ingest.rows import (
     join_batches,
     resolved,
     storable,
-    stored_beside,
     text_name,
     with_batch,
 )

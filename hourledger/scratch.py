@@ -1,15 +1,16 @@
 """Working space in the folder that the cluster shares through `spark.checkpoint.dir`.
 
-This is the only module that removes anything, and only folders that it has just made itself.
+This is the only module that removes anything, and only folders that it has made in the same run.
 """
 
 from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -67,3 +68,26 @@ def short_lived() -> Iterator[None]:
     with ExitStack() as clean_up:
         clean_up.callback(_clean_up.reset, _clean_up.set(clean_up))
         yield
+
+
+class OwnFolders:
+    """Makes lasting folders and remembers them, so that it can remove those and no others."""
+
+    def __init__(self) -> None:
+        self._made: list[str] = []
+
+    def make(self, spark: SparkSession, path: str) -> str:
+        """Make a folder at `path`, which must still be free, and return the path."""
+        system, folder = locate(spark, path)
+        if system.exists(folder) or not system.mkdirs(folder):
+            raise FileExistsError(f"cannot make the new folder {path}")
+        self._made.append(f"{system.makeQualified(folder).toString()}/")
+        return path
+
+    def remove_leading(self, spark: SparkSession, paths: Sequence[str]) -> list[str]:
+        """Remove `paths` in order up to the first that is not in an own folder; return the rest."""
+        own = list(takewhile(lambda path: f"{path}/".startswith(tuple(self._made)), paths))
+        for path in own:
+            system, folder = locate(spark, path)
+            system.delete(folder, True)
+        return list(paths[len(own) :])

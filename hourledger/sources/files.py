@@ -27,6 +27,13 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(match.getPath().toString() for match in matches)
 
 
+def measure(spark: SparkSession, folder: str) -> tuple[int, int]:
+    """How many data files Spark has written to a folder, and how many bytes it holds."""
+    system, parts = locate(spark, f"{folder}/part-*")
+    size = system.getContentSummary(parts.getParent()).getLength()
+    return len(system.globStatus(parts) or []), size
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file unless it is there already."""
     system, location = locate(spark, path)

@@ -24,9 +24,9 @@ from hourledger.schemas import (
     ddl,
     feed_schema,
 )
-from hourledger.scratch import new_folder
+from hourledger.scratch import OwnFolders, new_folder
 from hourledger.sources import files
-from hourledger.sources.table import Table, by_month_of
+from hourledger.sources.table import FILE_BYTES, Table, by_month_of
 
 _BY_MONTH = {"year_month": "year_month"}
 _BY_MONTH_WORKED = by_month_of("work_date")
@@ -128,6 +128,10 @@ class Store(Tables):
     nothing has changed; if after, whoever next creates or opens the store completes it.
     """
 
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        super().__init__(spark, root)
+        self._own_folders = OwnFolders()
+
     @classmethod
     def create(cls, spark: SparkSession, root: str | None = None) -> Store:
         """The store at `root`, made if need be. Without `root`, a new one in the shared folder."""
@@ -145,8 +149,8 @@ class Store(Tables):
 
     def table(self, name: str) -> Table:
         """The table with this name, for writing or for reading with each row's origin."""
-        path, partitions = f"{self.root}/{name}", PARTITIONS.get(name, {})
-        return Table(self.spark, path, STORE_TABLES[name], partitions, *_UPSERTED.get(name, ()))
+        layout = (STORE_TABLES[name], PARTITIONS.get(name, {}), *_UPSERTED.get(name, ()))
+        return Table(self.spark, f"{self.root}/{name}", *layout, own_folders=self._own_folders)
 
     def read(self, name: str) -> DataFrame:
         rows = self.table(name).read()
@@ -205,16 +209,20 @@ class Store(Tables):
         self.prepare(appends)
         self.finish_prepared()
 
-    def compact(self) -> list[str]:
-        """Rewrite the tables that loads and streams add to; return the folders no longer needed.
+    def compact(self, file_bytes: int = FILE_BYTES) -> list[str]:
+        """Rewrite what loads and streams have left in many small files as files of `file_bytes`.
 
         Typed tables are sorted by load key. That puts each person's entries side by side, so that
-        reports can sum them before their first shuffle.
+        reports can sum them before their first shuffle. Replaced folders that were written through
+        this object are removed. Those of earlier runs, which others may still be reading, are
+        returned in the order in which they can safely go.
         """
-        orders = {feed.table: (*feed.load_key, feed.id) for feed in ALL_FEEDS}
-        names = [name for name in (*orders, *LOG_TABLES, *_UPSERTED) if self.table(name).exists()]
-        for_each(self.spark, lambda name: self.table(name).compact(orders.get(name, ())), names)
-        return [folder for name in STORE_TABLES for folder in self.table(name).superseded()]
+        self.finish_prepared()
+        orders = dict.fromkeys([*LOG_TABLES, *_UPSERTED], ())
+        orders |= {feed.table: (*feed.load_key, feed.id) for feed in ALL_FEEDS}
+        for name, order in orders.items():
+            self.table(name).compact(order, file_bytes)
+        return [folder for name in STORE_TABLES for folder in self.table(name).free_space()]
 
     def _journal(self, entry: str) -> str:
         return f"{self.root}/_journal/{entry}"

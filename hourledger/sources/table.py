@@ -7,22 +7,24 @@ file has been put into it:
     invoices/write=0000000001-replace/year_month=202403/...
     invoices/write=0000000002-partitions/year_month=202404/...
 
-Nothing is modified in place or deleted. So a DataFrame keeps the rows that the table had when it
-was read, and a table can safely be rewritten from its own rows. One writer at a time is assumed.
+No change touches an earlier folder. So a DataFrame keeps the rows that the table had when it was
+read, and a table can safely be rewritten from its own rows. One writer at a time is assumed.
 """
 
 from __future__ import annotations
 
 import dataclasses
 import posixpath
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hourledger.parallel import for_each
 from hourledger.schemas import LOWEST_ID, Schema, ddl
+from hourledger.scratch import OwnFolders
 from hourledger.sources import files
 from hourledger.sources.literals import no_rows
 
@@ -32,6 +34,9 @@ _APPEND, _REPLACE, _REPLACE_PARTITIONS = "append", "replace", "partitions"
 # A month is rewritten as one folder when upserts have spread it over more than this many.
 MAX_FOLDERS_PER_MONTH = 32
 
+# The size of file that compaction aims for.
+FILE_BYTES = 128 << 20
+
 
 def by_month_of(day: str) -> dict[str, str]:
     """Partitions by the yyyyMM month of a date column."""
@@ -53,6 +58,7 @@ class Table:
     partitions: Mapping[str, str] = field(default_factory=dict)
     key: Sequence[str] = ()
     keep: str = "true"
+    own_folders: OwnFolders = field(default_factory=OwnFolders)
 
     def exists(self) -> bool:
         """Whether the table has ever been written, even if without rows."""
@@ -60,16 +66,7 @@ class Table:
 
     def read(self, months: Sequence[str] | None = None) -> DataFrame:
         """The table's present rows. With `months`, only those yyyyMM partitions are scanned."""
-        folders = self._live_folders()
-        if not self.key:
-            return self._scan(folders, months)
-        layers = Counter(map(_month, folders))
-        rows = self._scan([folder for folder in folders if layers[_month(folder)] == 1], months)
-        if layered := [folder for folder in folders if layers[_month(folder)] > 1]:
-            age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("write")))
-            versions = self._scan(layered, months, "write").withColumn("age", age)
-            rows = rows.union(versions.where("age = 1").select(*self.schema))
-        return rows.where(self.keep)
+        return self._latest(self._live_folders(), months)
 
     def newest_rows(self, id_column: str) -> DataFrame:
         """A few rows, among them the one with the highest id.
@@ -147,20 +144,61 @@ class Table:
         for folder in files.glob(self.spark, f"{self.path}/write=*-{label}"):
             self._publish(folder)
 
-    def compact(self, sorted_by: Sequence[str] = ()) -> None:
-        """Rewrite the table as one folder of well-sized files, after many small changes."""
-        rows, order = self._conform(self.read()), [*self.partitions, *sorted_by]
-        if sorted_by:
-            rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-        else:
-            rows = rows.hint("rebalance", *order)
-        self._publish(self._write(rows, _REPLACE))
+    def compact(self, sorted_by: Sequence[str] = (), file_bytes: int = FILE_BYTES) -> None:
+        """Rewrite each partition that has more files than its size needs, all as one change.
+
+        A partition that has not changed since it was compacted to this size is left alone.
+        """
+        kind = f"{_REPLACE_PARTITIONS}-compacted{file_bytes}"
+        folders, wanted = defaultdict(list), {}
+        for folder in self._live_folders():
+            folders[self._partition_of(folder)].append(folder)
+        for partition, own in folders.items():
+            counts, sizes = zip(*(files.measure(self.spark, folder) for folder in own), strict=True)
+            enough = max(1, round(sum(sizes) / file_bytes))
+            if enough < sum(counts) and not own[-1].endswith(kind + partition):
+                wanted[partition] = enough
+        if not wanted:
+            return
+        write = self._next_folder(kind)
+
+        def rewrite(partition: str) -> None:
+            rows, count = self._latest(folders[partition]), wanted[partition]
+            if sorted_by:
+                rows = rows.repartitionByRange(count, *sorted_by).sortWithinPartitions(*sorted_by)
+            else:
+                rows = rows.repartition(count)
+            rows.drop(*self.partitions).write.mode("append").parquet(write + partition)
+
+        for_each(self.spark, rewrite, wanted)
+        self._publish(write)
 
     def superseded(self) -> list[str]:
-        """Folders that hold none of the table's rows any more, to be removed oldest first."""
-        depth = len(self.partitions)
-        live = {folder.rsplit("/", depth)[0] for folder in self._live_folders()}
-        return [folder for folder in self._published()[:-1] if folder not in live]
+        """Folders that hold none of the table's rows any more, to be removed in this order."""
+        live, found = set(self._live_folders()), []
+        for write in self._published()[:-1]:
+            folders = set(self._data_folders(write))
+            found += sorted(folders - live) if folders & live else [write]
+        return found
+
+    def free_space(self) -> list[str]:
+        """Remove the superseded folders as far as this run has written them; return the others.
+
+        DataFrames that were read from the table before its last change must not be used again.
+        """
+        return self.own_folders.remove_leading(self.spark, self.superseded())
+
+    def _latest(self, folders: Sequence[str], months: Sequence[str] | None = None) -> DataFrame:
+        """The rows of the folders that no later row with their key has replaced or deleted."""
+        if not self.key:
+            return self._scan(folders, months)
+        layers = Counter(map(_month, folders))
+        rows = self._scan([folder for folder in folders if layers[_month(folder)] == 1], months)
+        if layered := [folder for folder in folders if layers[_month(folder)] > 1]:
+            age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("write")))
+            versions = self._scan(layered, months, "write").withColumn("age", age)
+            rows = rows.union(versions.where("age = 1").select(*self.schema))
+        return rows.where(self.keep)
 
     def _scan(
         self, folders: Sequence[str], months: Sequence[str] | None = None, *from_path: str
@@ -186,13 +224,13 @@ class Table:
 
     def _write(self, rows: DataFrame, kind: str) -> str:
         folder = self._next_folder(kind)
-        rows.write.partitionBy(*self.partitions).parquet(folder)
+        rows.write.mode("append").partitionBy(*self.partitions).parquet(folder)
         return folder
 
     def _next_folder(self, kind: str) -> str:
         attempts = files.glob(self.spark, f"{self.path}/write=*")
         number = int(_name_parts(attempts[-1])[0]) + 1 if attempts else 1
-        return f"{self.path}/write={number:010d}-{kind}"
+        return self.own_folders.make(self.spark, f"{self.path}/write={number:010d}-{kind}")
 
     def _publish(self, folder: str) -> None:
         files.touch(self.spark, f"{folder}/{_MARKER}")
@@ -201,14 +239,20 @@ class Table:
         markers = files.glob(self.spark, f"{self.path}/write=*/{_MARKER}")
         return [posixpath.dirname(marker) for marker in markers]
 
+    def _data_folders(self, write: str) -> list[str]:
+        pattern = "".join(f"/{column}=*" for column in self.partitions)
+        return files.glob(self.spark, write + pattern) if pattern else [write]
+
+    def _partition_of(self, folder: str) -> str:
+        """A data folder's path within its write, which is empty in a table without partitions."""
+        return folder.removeprefix(folder.rsplit("/", len(self.partitions))[0])
+
     def _live_folders(self) -> list[str]:
         """The data folders that no later write has replaced, oldest first."""
-        pattern = "".join(f"/{column}=*" for column in self.partitions)
         live, replaced = [], set()
         for write in reversed(self._published()):
             kind = _name_parts(write)[1]
-            folders = files.glob(self.spark, write + pattern) if pattern else [write]
-            partitions = {folder.removeprefix(write) for folder in folders}
+            partitions = set(map(self._partition_of, self._data_folders(write)))
             live += [write + partition for partition in partitions - replaced]
             if kind == _REPLACE:
                 break

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import random
 from itertools import chain
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +36,8 @@ def test_ids_are_those_of_tiktoken_and_decode_to_the_text(spark, file, common_wo
     # Gibberish and overlong words, made up for the test.
     rng = random.Random(0)
     texts = ["".join(rng.choices(MARKS, k=60)) for _ in range(100)]
-    texts += ["a" * 100_001, "aaab" * 999, " " * 777, "".join(rng.choices("etaoin", k=3000))]
+    texts += ["a" * 300_001, "aaab" * 999, " " * 777, "".join(rng.choices("etaoin", k=3000))]
+    texts += ["".join(rng.choices(letters, k=100_000)) for letters in (ascii_letters, "漢字文章")]
     rows, ranks = odd_rows(texts), read_rank_file(tokenizer_file(file))
     encoding = tiktoken.Encoding(
         file, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from itertools import product
+import random
+from collections import Counter
+from itertools import combinations, product
 
+import pytest
 from pyspark.sql import functions as F
 
 from hourledger.llm.jobs import SITE_RULES
@@ -52,8 +55,35 @@ def test_a_combination_is_mined_where_no_single_token_tells(spark):
     assert bag(judged.select("url", "verdict")) == bag(zip(unseen, ["block", "allow", "allow"]))
 
 
+@pytest.mark.parametrize("wide_from", [1, 5, 8, 99])
+def test_rules_are_those_of_counting_every_combination(spark, wide_from):
+    rng = random.Random(0)
+    paths = [rng.sample("abcdefghi", rng.choice([2, 3, 4, 5, 6] * 15 + [8])) for _ in range(300)]
+    verdicts = [
+        "block" if {"a", "b"} <= set(path) or rng.random() < 0.2 else "allow" for path in paths
+    ]
+    fitting, right = Counter(), Counter()
+    for path, verdict in zip(paths, verdicts):
+        choices = [frozenset(part) for size in (1, 2, 3) for part in combinations(path, size)]
+        fitting.update(choices)
+        right.update((verdict, choice) for choice in choices)
+    confidence = {rule: count / fitting[rule[1]] for rule, count in right.items() if count >= 15}
+    expected = {
+        (verdict, choice): own
+        for (verdict, choice), own in confidence.items()
+        if own >= 0.7
+        and all(confidence[verdict, part] < own for part in fitting if part < choice)
+    }
+
+    urls = [":///" + "/".join(path) for path in paths]
+    labelled = spark.createDataFrame(zip(urls, verdicts), "url string, verdict string")
+    rules = mine_rules(labelled, min_support=0.05, min_confidence=0.7, wide_from=wide_from)
+    found = {(r.verdict, frozenset(token[-1] for token in r.tokens)): r.confidence for r in rules}
+    assert found == expected and len(rules) == len(expected) > 10
+
+
 def test_a_common_url_with_many_tokens_does_not_explode(spark):
-    long_url = "http://a.org/" + "/".join(f"t{number}" for number in range(60))
+    long_url = "http://a.org/" + "/".join(f"t{number}" for number in range(6000))
     pages = spark.createDataFrame([(long_url,)] * 20 + [("http://bad.org/",)] * 10, "url string")
     rules = mine_rules(label_urls(pages, SITE_RULES, ["bad"]))
     assert TokenRule("block", ("host:bad",), 1.0, 1 / 3) in rules

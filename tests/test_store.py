@@ -1,9 +1,11 @@
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
+from zlib import crc32
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,13 +14,14 @@ from pyspark.sql import functions as F
 
 from hourledger.operators.numbering import highest
 from hourledger.parallel import together
+from hourledger.plans.ingest.compaction import compact_and_report
 from hourledger.plans.ingest.setup import DEPARTMENTS, set_up
 from hourledger.schemas import LOG_TABLES, STAGING_TABLES, TYPED_TABLES
 from hourledger.scratch import materialize, shared_folder, short_lived
 from hourledger.sources.literals import literal_rows
 from hourledger.sources.store import Snapshot, Store, open_tables
 from hourledger.sources.table import Table, by_month_of
-from tests.helpers import bag
+from tests.helpers import bag, read_snapshot
 
 SCHEMA = {"day": "date", "value": "int"}
 MARCH, APRIL, MAY = (date(2024, month, 1) for month in (3, 4, 5))
@@ -43,13 +46,55 @@ def test_appends_and_replacements(table):
     assert bag(table.read(["202403"])) == bag([(MARCH, 1)])
     assert not bag(table.read([]))
     assert before.count() == 4
-    assert [Path(folder).name for folder in table.superseded()] == ["write=0000000002-append"]
-
-    table.compact()
-    assert bag(table.read()) == bag([(MARCH, 1), (APRIL, 5)])
-    assert len(table.superseded()) == 3
+    assert [folder.partition("/table/")[2] for folder in table.superseded()] == [
+        "write=0000000001-append/year_month=202404",
+        "write=0000000002-append",
+    ]
     table.clear()
     assert table.exists() and not bag(table.read())
+    assert len(table.superseded()) == 3
+
+
+def data_files(table: Table) -> Counter:
+    """How many files each month has on disk, current or not."""
+    return Counter(path.parent.name[-6:] for path in Path(table.path).rglob("*.parquet"))
+
+
+def test_compaction_rewrites_only_crowded_months_and_only_once(table):
+    table.append(rows(table, (MARCH, 0)))
+    for value in range(6):
+        table.append(rows(table, (APRIL, value), (APRIL, value), *[(MAY, value)] * (value < 2)))
+    before, (march,) = bag(table.read()), Path(table.path).glob("*/*202403/*.parquet")
+    target = 3 * march.stat().st_size
+
+    table.compact(["value"], target)
+    assert table.free_space() == []
+    assert data_files(table) == {"202403": 1, "202404": 2, "202405": 1} and march.exists()
+    compacted = sorted(table.read().inputFiles())
+    table.compact(["value"], target)
+    assert bag(table.read()) == before and sorted(table.read().inputFiles()) == compacted
+
+
+def test_a_compaction_that_stops_changes_nothing(table, monkeypatch):
+    for value in range(2):
+        table.append(rows(table, (APRIL, value)))
+    with monkeypatch.context() as patch:
+        patch.setattr(Table, "_publish", lambda *_: None)
+        table.compact()
+    assert table.free_space() == [] and len(table.read().inputFiles()) == 2
+    table.compact()
+    assert bag(table.read()) == bag([(APRIL, 0), (APRIL, 1)])
+    assert len(table.read().inputFiles()) == 1
+
+
+def test_what_an_earlier_run_wrote_is_listed_but_not_removed(table):
+    table.append(rows(table, (MARCH, 1)))
+    later = Table(table.spark, table.path, SCHEMA, table.partitions)
+    later.replace(rows(table, (APRIL, 2)))
+    later.replace_partitions(rows(table, (APRIL, 3)))
+    assert len(later.free_space()) == 2
+    assert data_files(table) == {"202403": 1, "202404": 2}
+    assert bag(table.read()) == bag([(APRIL, 3)])
 
 
 def test_a_failed_write_changes_nothing(table):
@@ -78,6 +123,10 @@ def test_an_upsert_writes_only_its_changes_until_a_month_is_compacted(table, mon
     table.upsert(rows(table, (APRIL, 7), (MAY, 0)))
     assert bag(table.read()) == expected and len(table.read().inputFiles()) == 2
 
+    table.upsert(rows(table, (APRIL, 0)))
+    table.compact()
+    assert bag(table.read()) == bag([(MARCH, 1), (late_april, 5)])
+
 
 @pytest.mark.parametrize("last_values", [[], [None], [-20], [9, 30]])
 def test_the_highest_id_is_found_whichever_folder_has_it(table, last_values):
@@ -104,6 +153,20 @@ def test_a_store_reads_like_the_snapshot_it_was_copied_from(spark, store, awkwar
         assert bag(reopened.work(months)) == bag(source.work(months))
 
 
+def test_the_compaction_report_has_the_checksums_of_the_rows(spark, store, awkward):
+    store.copy_missing(open_tables(spark, awkward), *TYPED_TABLES)
+    tables, expected = read_snapshot(awkward), defaultdict(list)
+    for name in TYPED_TABLES:
+        store.table(name).append(store.table(name).read())
+        for row in tables[name] * 2:
+            section = str(row.get("work_date", "all")).replace("-", "")[:6]
+            expected[name, section].append(crc32("|".join(map(str, row.values())).encode()))
+    assert bag(compact_and_report(store)) == bag(
+        [(*section, len(sums), sum(sums), 2, 1) for section, sums in expected.items()]
+    )
+    assert len(list(Path(store.root).rglob("*.parquet"))) == len(expected)
+
+
 def test_opening_a_missing_store_fails(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         Store.open(spark, str(tmp_path))
