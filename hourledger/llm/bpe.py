@@ -11,26 +11,17 @@ from __future__ import annotations
 import base64
 import json
 from collections.abc import Callable, Iterator
-from itertools import chain, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourledger.llm.arrays import as_binaries, as_lists, bounds_of, flat, list_bounds
-from hourledger.llm.text import (
-    Words,
-    doc_id,
-    indexed,
-    substitute,
-    text_blocks,
-    text_bytes,
-    whole_text,
-)
-from hourledger.llm.vocabulary import SPLIT_PATTERN, Ranks, split_chunks
+from hourledger.llm.arrays import as_binaries, as_lists, flat, list_bounds
+from hourledger.llm.text import Words, doc_id, substitute, text_blocks, text_bytes, whole_text
+from hourledger.llm.vocabulary import Ranks, split_matches
 from hourledger.scratch import materialize, short_lived
 
 Batches = Iterator[pa.RecordBatch]
@@ -69,7 +60,8 @@ def encode(docs: DataFrame, ranks: Ranks, common_words: int = COMMON_WORDS) -> D
 
     def find_words(batches: Batches) -> Batches:
         for block in text_blocks(batches):
-            yield _word_block(block["doc_id"], _split(block["text"], joinable), known_words.value)
+            words = split_matches(block["text"], joinable)
+            yield _word_block(block["doc_id"], words, known_words.value)
 
     def spell_out(batches: Batches) -> Batches:
         for batch in batches:
@@ -200,31 +192,17 @@ def _merge_everywhere(parts: Column, best: Column, table: Column) -> Column:
 
 
 def _joinable_bytes(ranks: Ranks) -> np.ndarray:
-    """Whether two bytes stand side by side in some piece. No merge can cross any other pair."""
+    """Whether two bytes stand side by side in some piece.
+
+    No merge can cross any other pair, so cutting there changes no id. It keeps the fold short in
+    unspaced scripts and in gibberish.
+    """
     joinable = np.zeros((256, 256), bool)
     for pair in {pair for piece in ranks for pair in pairwise(piece)}:
         joinable[pair] = True
     return joinable
 
 
-def _split(texts: pa.Array, joinable: np.ndarray) -> Words:
-    """The texts as matches of the split pattern, cut further wherever no merge can cross.
-
-    The cuts change no id, but keep the fold short in unspaced scripts and in gibberish.
-    """
-    chunks = split_chunks(texts)
-    find_all = regex.compile(SPLIT_PATTERN).findall
-    matches = chain.from_iterable(map(find_all, chunks.distinct.to_numpy(zero_copy_only=False)))
-    data, chunk_bounds = text_bytes(chunks.distinct)
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = ~joinable[data[:-1], data[1:]]
-    is_cut[text_bytes(pa.array(list(matches), pa.string()))[1]] = True
-    cuts = np.flatnonzero(is_cut)
-    words = indexed(as_binaries(data, cuts), np.searchsorted(cuts, chunk_bounds))
-    spelled = chunks.spelled(as_lists(words.index, words.bounds))
-    return Words(words.distinct, flat(spelled), list_bounds(spelled))
-
-
 def _byte_arrays(words: pa.Array) -> pa.ListArray:
     data, bounds = text_bytes(words)
     return as_lists(data.astype(np.int32), bounds)
@@ -237,7 +215,7 @@ def _encode_common_words(
 
     def count(batches: Batches) -> Batches:
         for block in text_blocks(batches):
-            words = _split(block["text"], joinable)
+            words = split_matches(block["text"], joinable)
             yield pa.record_batch({"word": words.distinct, "uses": np.bincount(words.index)})
 
     def with_bytes(batches: Batches) -> Batches:

@@ -26,7 +26,7 @@ from hourledger.llm.arrays import (
     ranges,
 )
 from hourledger.llm.text import doc_id, text_blocks, whole_text
-from hourledger.llm.vocabulary import SPLIT_PATTERN, Ranks, split_chunks
+from hourledger.llm.vocabulary import Ranks, split_matches
 from hourledger.llm.workspace import leaves_only_result
 from hourledger.scratch import materialize
 
@@ -54,8 +54,9 @@ def cut_pieces(
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # tiktoken only merges here, because its own splitting overflows on long runs of spaces.
         encoding = tiktoken.Encoding(
-            "packing", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+            "words", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={}
         )
         for block in text_blocks(batches, _BLOCK_BYTES):
             yield _pieces(block["doc_id"], _token_ids(block["text"], encoding), capacity, end_id)
@@ -168,13 +169,13 @@ def _offsets(sequences: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 
 def _token_ids(texts: pa.Array, encoding: tiktoken.Encoding) -> pa.ListArray:
-    """The ids of each text, with each distinct chunk encoded once."""
-    chunks = split_chunks(texts)
+    """The ids of each text, with each distinct word encoded once."""
+    words = split_matches(texts)
     ids, bounds = [], [0]
-    for chunk in chunks.distinct.to_numpy(zero_copy_only=False):
-        ids += encoding.encode_ordinary(chunk)
+    for word in words.distinct.view(pa.string()).to_numpy(zero_copy_only=False):
+        ids += encoding.encode_ordinary(word)
         bounds.append(len(ids))
-    return chunks.spelled(as_lists(np.array(ids, "<u4"), bounds))
+    return words.spelled(as_lists(np.array(ids, "<u4"), bounds))
 
 
 def _pieces(doc_ids: pa.Array, texts: pa.ListArray, capacity: int, end_id: int) -> pa.RecordBatch:

@@ -5,12 +5,15 @@ from __future__ import annotations
 import base64
 import json
 import os
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import regex
 
-from hourledger.llm.text import Words, as_strings, indexed, text_bytes
+from hourledger.llm.arrays import as_binaries, as_lists, flat, list_bounds, ranges
+from hourledger.llm.text import Words, as_strings, indexed, matching, text_bytes
 
 # Contractions, then letters, digits or other signs with their leading space, then white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -54,6 +57,32 @@ def read_tokenizer_json(path: str | Path) -> Ranks:
     return {piece.translate(to_byte).encode("latin-1"): model["vocab"][piece] for piece in pieces}
 
 
+def split_matches(texts: pa.Array, joinable: np.ndarray | None = None) -> Words:
+    """The texts as the bytes of their matches of `SPLIT_PATTERN`.
+
+    With a table of which bytes are `joinable`, matches are also cut between any others.
+    """
+    chunks = split_chunks(texts)
+    data, chunk_bounds = text_bytes(chunks.distinct)
+    is_cut = np.zeros(len(data) + 1, bool)
+    if joinable is not None:
+        is_cut[1:-1] = ~joinable[data[:-1], data[1:]]
+    is_cut[chunk_bounds] = True
+
+    # Most chunks are one word of letters, and only the others need the pattern.
+    is_mixed = ~matching(chunks.distinct, r"^ ?\pL+$")
+    mixed = chunks.distinct.filter(is_mixed).to_numpy(zero_copy_only=False)
+    matches = chain.from_iterable(map(regex.compile(SPLIT_PATTERN).findall, mixed))
+    _, match_bounds = text_bytes(pa.array(list(matches), pa.string()))
+    mixed_bytes = ranges(chunk_bounds[:-1][is_mixed], np.diff(chunk_bounds)[is_mixed])
+    is_cut[mixed_bytes[match_bounds[:-1]]] = True
+
+    cuts = np.flatnonzero(is_cut)
+    words = indexed(as_binaries(data, cuts), np.searchsorted(cuts, chunk_bounds))
+    spelled = chunks.spelled(as_lists(words.index, words.bounds))
+    return Words(words.distinct, flat(spelled), list_bounds(spelled))
+
+
 def split_chunks(texts: pa.Array) -> Words:
     """Cut texts into chunks that can each be split by `SPLIT_PATTERN` without their neighbours.
 

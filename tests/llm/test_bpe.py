@@ -1,7 +1,6 @@
 from __future__ import annotations
 
 import random
-from itertools import chain
 from string import ascii_letters
 
 import numpy as np
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 
 from hourledger.llm import bpe
 from hourledger.llm.jobs import RANK_FILE
-from hourledger.llm.vocabulary import SPLIT_PATTERN, read_rank_file, split_chunks, tokenizer_file
+from hourledger.llm.vocabulary import SPLIT_PATTERN, read_rank_file, split_matches, tokenizer_file
 from tests.helpers import bag, plan_of
 from tests.llm.corpus import documents, odd_rows
 
@@ -22,11 +21,11 @@ MARKS = [*"ast'Z1 \n\t.é×漢🚧\x1c\x85\xa0\N{EM SPACE}\N{IDEOGRAPHIC SPACE}"
 
 
 @given(strategies.lists(strategies.lists(strategies.sampled_from(MARKS)).map("".join), min_size=1))
-def test_chunks_split_as_their_whole_texts_do(texts):
-    chunks = split_chunks(pa.array(texts))
-    matches = [regex.findall(SPLIT_PATTERN, chunk) for chunk in chunks.distinct.to_pylist()]
-    for text, own in zip(texts, np.split(chunks.index, chunks.bounds[1:-1]), strict=True):
-        assert list(chain(*(matches[at] for at in own))) == regex.findall(SPLIT_PATTERN, text)
+def test_texts_are_split_as_the_pattern_splits_them(texts):
+    words = split_matches(pa.array(texts))
+    for text, own in zip(texts, np.split(words.index, words.bounds[1:-1]), strict=True):
+        matches = words.distinct.take(own).cast(pa.string())
+        assert matches.to_pylist() == regex.findall(SPLIT_PATTERN, text)
 
 
 @pytest.mark.parametrize(

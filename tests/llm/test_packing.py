@@ -75,6 +75,14 @@ def test_sequences_hold_exactly_the_tokens_of_every_document(spark):
     assert bag(assemble_sequences(packed).select("sequence_id", "ids")) == bag(sequences.items())
 
 
+def test_a_million_spaces_or_letters_in_a_row_are_tokenised(spark):
+    rows, path = [(1, " " * 1_100_000 + "a"), (2, "ab" * 550_000)], tokenizer_file(TOKENIZER_JSON)
+    tokenizer = Tokenizer.from_file(str(path))
+    pieces = cut_pieces(documents(spark, rows), read_tokenizer_json(path))
+    lengths = {doc_id: len(tokenizer.encode(text)) + 1 for doc_id, text in rows}
+    assert bag(pieces.groupBy("doc_id").sum("length")) == bag(lengths.items())
+
+
 @pytest.mark.parametrize("length", ["0", "65", "int(NULL)"])
 def test_a_piece_that_cannot_be_placed_is_an_error(spark, length):
     with pytest.raises(PySparkException, match="from 1 to 64 tokens"):
