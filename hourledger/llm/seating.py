@@ -9,12 +9,14 @@ what lets a Gibbs sweep run in parallel.
 
 from __future__ import annotations
 
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
 
-# Up to this many customers the distribution is computed term by term.
-EXACT_CUSTOMERS = 128
+# Up to this many customers the distribution is computed term by term. Beyond, an approximation
+# is off by a fraction of one table.
+EXACT_CUSTOMERS = 1024
 
 
 class Prior(NamedTuple):
@@ -40,6 +42,7 @@ class Prior(NamedTuple):
         return (customers - self.discount * tables + new_table) / (self.strength + all_customers)
 
 
+@lru_cache(maxsize=2)
 def log_stirling(largest: int, discount: float) -> np.ndarray:
     """The logarithms of `S(c, t)` for `c` and `t` from 0 to `largest`."""
     logs = np.full((largest + 1, largest + 1), -np.inf)
@@ -61,7 +64,7 @@ def sample_tables(
     stirling = log_stirling(EXACT_CUSTOMERS, discount)
     order = np.argsort(customers, kind="stable")
     cuts = np.searchsorted(customers[order], np.arange(EXACT_CUSTOMERS + 2))
-    for count in range(2, EXACT_CUSTOMERS + 1):
+    for count in 2 + np.flatnonzero(np.diff(cuts[2:])):
         dishes, choices = order[cuts[count] : cuts[count + 1]], np.arange(1, count + 1)
         logs = stirling[count, choices] + np.log(weights[dishes])[:, None] * choices
         tables[dishes] = choices[(logs + rng.gumbel(size=logs.shape)).argmax(axis=1)]

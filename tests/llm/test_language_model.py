@@ -24,7 +24,7 @@ def test_packed_integers_come_back(values):
 
 
 @pytest.mark.parametrize("weight", [0.05, 3.0, 200.0])
-@pytest.mark.parametrize("customers", [6, EXACT_CUSTOMERS + 1, 900])
+@pytest.mark.parametrize("customers", [6, 129, 900, EXACT_CUSTOMERS + 1, 3000])
 def test_tables_follow_the_exact_distribution(customers, weight):
     choices = np.arange(customers + 1)
     logs = log_stirling(customers, 0.7)[customers] + choices * math.log(weight)
