@@ -32,7 +32,7 @@ SITE_RULES = (
 )
 
 # Words in host names that mark adult, gambling, pharmacy and spam sites.
-UNWANTED_HOST_WORDS = ("adult", "porn", "xxx", "casino", "poker", "pills", "viagra", "spam")
+UNWANTED_HOST_WORDS = "adult porn xxx bets betting casino poker pills viagra spam".split()
 
 TOKENIZER_JSON = "byte_bpe_50k.json"
 RANK_FILE = "byte_bpe_50k.tiktoken"

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import json
 import math
+import zlib
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from itertools import combinations
@@ -80,11 +81,11 @@ def site_rule(host: Column, path: Column, rules: Iterable[SiteRule]) -> Column:
     for verdict, site, start in rules:
         rule = site.lower() + start
         by_host[site.lower()].append((len(rule), len(site), verdict, rule, start))
-    index = _index(by_host, "length int, host_length int, verdict string, rule string, path string")
+    fields = "length int, host_length int, verdict string, rule string, path string"
     depth = max((site.count(".") + 1 for site in by_host), default=1)
     sites = F.array(*(F.substring_index(host, ".", -labels) for labels in range(1, depth + 1)))
-    fitting = F.filter(_postings(index, sites), lambda rule: path.startswith(rule["path"]))
-    return F.array_max(fitting)
+    listed = _postings(sites, by_host, fields)
+    return F.array_max(F.filter(listed, lambda rule: path.startswith(rule["path"])))
 
 
 def token_rule(tokens: Column, rules: Iterable[TokenRule]) -> Column:
@@ -96,10 +97,8 @@ def token_rule(tokens: Column, rules: Iterable[TokenRule]) -> Column:
     by_token = defaultdict(list)
     for rule in rules:
         by_token[rule.tokens[0]].append((rule.confidence, rule.support, rule.verdict, rule.tokens))
-    index = _index(
-        by_token, "confidence double, support double, verdict string, tokens array<string>"
-    )
-    listed = _postings(index, tokens)
+    fields = "confidence double, support double, verdict string, tokens array<string>"
+    listed = _postings(tokens, by_token, fields)
     fitting = F.filter(listed, lambda rule: F.size(F.array_except(rule["tokens"], tokens)) == 0)
     return F.array_max(fitting)
 
@@ -186,18 +185,19 @@ def judge_urls(
     )
 
 
-def _index(postings: dict[str, list[tuple]], fields: str) -> Column:
-    """A literal map from keys to lists of structs."""
-    names = [field.split()[0] for field in fields.split(", ")]
-    named = {
-        key: [dict(zip(names, entry, strict=True)) for entry in entries]
-        for key, entries in postings.items()
-    }
-    return F.from_json(F.lit(json.dumps(named)), f"map<string, array<struct<{fields}>>>")
-
+def _postings(keys: Column, index: dict[str, list[tuple]], fields: str) -> Column:
+    """All that an inverted index lists under the keys, as an array of structs with `fields`.
 
-def _postings(index: Column, keys: Column) -> Column:
-    return F.flatten(F.array_compact(F.transform(keys, lambda key: index[key])))
+    Spark searches a map key by key, so the index is laid out as small maps by the keys' hashes.
+    """
+    names = [field.split()[0] for field in fields.split(", ")]
+    buckets = [{} for _ in range(len(index) + 1)]
+    for key, entries in index.items():
+        named = [dict(zip(names, entry, strict=True)) for entry in entries]
+        buckets[zlib.crc32(key.encode()) % len(buckets)][key] = named
+    table = F.from_json(F.lit(json.dumps(buckets)), f"array<map<string, array<struct<{fields}>>>>")
+    listed = F.transform(keys, lambda key: table[(F.crc32(key) % len(buckets)).cast("int")][key])
+    return F.flatten(F.array_compact(listed))
 
 
 def _collect_frequent(rows: DataFrame) -> list[Row]:
@@ -272,12 +272,12 @@ def _counted(
     by_token = defaultdict(list)
     for verdict, tokens in proposed:
         by_token[tokens[0]].append((verdict, tokens))
-    index = _index(by_token, "implied string, needed array<string>")
+    listed = _postings(F.col("tokens"), by_token, "implied string, needed array<string>")
     agreeing = F.sum(F.when(F.col("implied") == F.col("verdict"), F.col("count")))
     tallies = (
         baskets.groupBy("verdict", "tokens")
         .count()
-        .select("*", F.inline(_postings(index, F.col("tokens"))))
+        .select("*", F.inline(listed))
         .where(F.size(F.array_except("needed", "tokens")) == 0)
         .groupBy("implied", "needed")
         .agg(F.sum("count"), agreeing.alias("right"))
