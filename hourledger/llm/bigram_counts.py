@@ -42,10 +42,9 @@ _ASKERS = "shard bigint, blocks binary, sizes binary, asked binary"
 
 
 class BigramCounts(NamedTuple):
-    """Three tables with packed cells, and totals. A word's id is `place * shards + shard`.
+    """Two tables with packed cells, and totals. A word's id is `place * shards + shard`.
 
     Attributes:
-        blocks: By `block`: `doc_ids`, `held_out` and `lengths` of its texts, and their `tokens`.
         words: By `shard`: the training `counts` of its words by place, and who asked for them.
         pairs: By `shard`: the training `counts` of its pairs and who asked for them; the words
             in `once_ids` with how many pairs seen once they begin and end; and the pairs seen more
@@ -53,7 +52,6 @@ class BigramCounts(NamedTuple):
             Both lists of ids are sorted, and stored as the steps between them.
     """
 
-    blocks: DataFrame
     words: DataFrame
     pairs: DataFrame
     shards: int
@@ -70,20 +68,28 @@ class BlockPairs(NamedTuple):
     of_token: np.ndarray
 
 
-def count_bigrams(texts: DataFrame, block_bytes: int, shard_tokens: int) -> BigramCounts:
-    """Count in the rows of `doc_id`, `text` and `held_out`; held-out rows ask but add nothing."""
+def write_blocks(texts: DataFrame, block_bytes: int) -> DataFrame:
+    """The rows of `doc_id`, `text` and `held_out` in blocks, each one row with packed cells.
+
+    A `block` has the `doc_ids`, `held_out` and `lengths` of its texts, and their `tokens` as places
+    among its `words`, which have their training `counts`.
+    """
 
     def cut(batches: Batches) -> Batches:
         for block in text_blocks(batches, block_bytes):
             yield from _block(block).to_batches()
 
-    blocks = _write(
+    return _write(
         texts.withColumn("row", F.monotonically_increasing_id()).mapInArrow(
             cut,
             "block bigint, doc_ids array<bigint>, held_out binary, lengths binary, tokens binary,"
             " words binary, counts binary, n_tokens bigint",
         )
     )
+
+
+def count_bigrams(blocks: DataFrame, shard_tokens: int) -> BigramCounts:
+    """Count in the result of `write_blocks`; held-out texts ask but add nothing."""
     shards = 1 + (blocks.select(F.sum("n_tokens")).first()[0] or 0) // shard_tokens
 
     words = _write(
@@ -97,14 +103,13 @@ def count_bigrams(texts: DataFrame, block_bytes: int, shard_tokens: int) -> Bigr
     )
     totals = words.select(F.sum("n_tokens"), F.sum("n_types")).first()
 
-    blocks = blocks.drop("words", "counts", "n_tokens")
     ids = from_each_row(
         words,
         lambda shard: answer(shard, ids=word_ids(shard, shards)),
         "block bigint, size bigint, shard bigint, ids binary",
     )
     pairs = _write(
-        blocks.drop("doc_ids")
+        blocks.select("block", "held_out", "lengths", "tokens")
         .groupBy("block")
         .cogroup(ids.groupBy("block"))
         .applyInArrow(
@@ -118,7 +123,7 @@ def count_bigrams(texts: DataFrame, block_bytes: int, shard_tokens: int) -> Bigr
             " ids binary, firsts binary, seconds binary, repeats binary",
         )
     )
-    return BigramCounts(blocks, words, pairs, shards, totals[0] or 0, totals[1] or 0)
+    return BigramCounts(words, pairs, shards, totals[0] or 0, totals[1] or 0)
 
 
 def from_each_row(rows: DataFrame, expand: Callable[[dict], pa.Table], schema: str) -> DataFrame:

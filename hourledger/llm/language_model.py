@@ -26,12 +26,13 @@ from hourledger.llm.bigram_counts import (
     count_bigrams,
     from_each_row,
     word_ids,
+    write_blocks,
 )
 from hourledger.llm.bundles import LARGE_CELLS, bundled, one_row, spread, unbundled, unpack
 from hourledger.llm.seating import Prior, sample_tables
 from hourledger.llm.text import doc_id, whole_text
 from hourledger.llm.workspace import leaves_only_result
-from hourledger.scratch import materialize
+from hourledger.scratch import materialize, short_lived, working_folder
 
 BLOCK_BYTES = 12 << 20
 
@@ -103,14 +104,22 @@ def score_texts(
         raise ValueError("at least one sample is needed")
     flag = F.lit(False) if held_out is None else held_out.eqNullSafe(True)
     texts = docs.select(doc_id(), whole_text(), flag.alias("held_out"))
-    counts = count_bigrams(texts, block_bytes, shard_tokens)
-    model = _Model(context_prior, parent_prior, *counts[3:], smoothing, seed)
-
-    lone_diners = _lone_diners(counts, model)
-    chain = [None]
-    for _ in range(burn_in + samples):
-        chain.append(_sweep(counts, lone_diners, chain[-1], model))
-    return _score(counts, chain[-samples:], model).withColumn(
+    blocks = write_blocks(texts, block_bytes)
+
+    # The counts and seatings are removed as soon as every block has its answers from them.
+    folder = working_folder(docs.sparkSession, "answers")
+    with short_lived():
+        counts = count_bigrams(blocks, shard_tokens)
+        sizes = (counts.shards, counts.train_tokens, counts.train_types)
+        model = _Model(context_prior, parent_prior, *sizes, smoothing, seed)
+        lone_diners, chain = _lone_diners(counts, model), [None]
+        for _ in range(burn_in + samples):
+            chain.append(_sweep(counts, lone_diners, chain[-1], model))
+        seatings = chain[-samples:]
+        answers = _answers(counts, seatings, model)
+        answers = materialize(answers, folder, LARGE_CELLS | {"compression": "zstd"})
+
+    return _score(blocks, answers, seatings, model).withColumn(
         "perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens"))
     )
 
@@ -236,9 +245,8 @@ def _weights(seating: _Seating, model: _Model) -> DataFrame:
     return from_each_row(seating.words, draw, schema)
 
 
-def _score(counts: BigramCounts, seatings: list[_Seating], model: _Model) -> DataFrame:
-    """Answer every block about its words and pairs under the seatings, and score its texts."""
-    totals = {state.sweep: (state.parent_customers, state.parent_tables) for state in seatings}
+def _answers(counts: BigramCounts, seatings: list[_Seating], model: _Model) -> DataFrame:
+    """Bundles that tell every block the counts and tables of its words and its pairs."""
 
     def about_words(shard: pa.Table, states: pa.Table) -> pa.Table:
         (row,) = shard.to_pylist()
@@ -260,7 +268,9 @@ def _score(counts: BigramCounts, seatings: list[_Seating], model: _Model) -> Dat
         state.words.select("shard", F.lit(state.sweep).alias("sweep"), *_WORD_STATE)
         for state in seatings
     )
-    state_cells = ", ".join(f"{name}_{sweep} binary" for sweep in totals for name in _WORD_STATE)
+    state_cells = ", ".join(
+        f"{name}_{state.sweep} binary" for state in seatings for name in _WORD_STATE
+    )
     words = (
         counts.words.groupBy("shard")
         .cogroup(reduce(DataFrame.union, word_states).groupBy("shard"))
@@ -273,11 +283,20 @@ def _score(counts: BigramCounts, seatings: list[_Seating], model: _Model) -> Dat
         .cogroup(reduce(DataFrame.union, pair_states).groupBy("shard"))
         .applyInArrow(about_pairs, f"{BUNDLE}, pair_counts binary, pair_tables binary")
     )
+    return words.unionByName(pairs, allowMissingColumns=True)
+
+
+def _score(
+    blocks: DataFrame, answers: DataFrame, seatings: list[_Seating], model: _Model
+) -> DataFrame:
+    """Score the texts of every block by the answers that it was given."""
+    totals = {state.sweep: (state.parent_customers, state.parent_tables) for state in seatings}
     return (
-        counts.blocks.groupBy("block")
-        .cogroup(words.unionByName(pairs, allowMissingColumns=True).groupBy("block"))
+        blocks.select("block", "doc_ids", "held_out", "lengths", "tokens")
+        .groupBy("block")
+        .cogroup(answers.groupBy("block"))
         .applyInArrow(
-            lambda block, answers: _score_block(block.to_pylist()[0], answers, totals, model),
+            lambda block, own: _score_block(block.to_pylist()[0], own, totals, model),
             "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint,"
             " train_tokens bigint, base_score double, score double",
         )
