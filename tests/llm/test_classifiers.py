@@ -77,7 +77,8 @@ def test_only_texts_without_a_letter_are_undetermined(spark, languages):
 
 @pytest.mark.parametrize(("lang", "expected"), [("xx", ("xx", 1.0)), (None, ("und", 0.0))])
 def test_a_model_of_one_language_or_none(spark, lang, expected):
-    docs = documents(spark, [(1, "abc"), (None, None)]).withColumn("lang", F.lit(lang).cast("string"))
+    docs = documents(spark, [(1, "abc"), (None, None)])
+    docs = docs.withColumn("lang", F.lit(lang).cast("string"))
     found = identify_languages(docs, train_language_model(docs))
     assert bag(found.select("lang_pred", "score")) == bag([expected, ("und", 0.0)])
 
@@ -86,7 +87,8 @@ def test_features_see_through_disguises():
     lexicon = Lexicon(pa.array(["nitwit ", "dullar"]), np.array([20.0, 2.0]))
     texts = pa.array(["YOU are a n1tw1t!! Those d.u.l.l.a.r.d.s", "fine words, you", "nitwit", ""])
     insult, fine, bare, empty = (dict(zip(FEATURES, row)) for row in feature_matrix(texts, lexicon))
-    assert (insult["density_1"], insult["density_12"], insult["passage_hits_1"]) == (2 / 6, 1 / 6, 2)
+    assert (insult["density_1"], insult["density_12"]) == (2 / 6, 1 / 6)
+    assert insult["passage_hits_1"] == 2
     assert insult["hits_near_second_person"] == insult["obfuscated_hit_rate"] == 2 / 6
     assert (insult["capitals_rate"], insult["exclamation_rate"]) == (1 / 6, 2 / 6)
     assert fine["density_1"] == 0 and fine["second_person_rate"] == 1 / 3
@@ -104,9 +106,8 @@ def test_held_out_toxic_documents_are_caught_and_clean_ones_spared(corpus, label
 def test_every_odd_row_gets_a_score(spark, toxicity):
     rows = odd_rows()
     scored = score_toxicity(documents(spark, rows), toxicity)
-    assert bag(scored.where("score >= 0 AND score < 0.7").select("doc_id", "text", "features")) == bag(
-        [(*row, "own") for row in rows]
-    )
+    clean = scored.where("score >= 0 AND score < 0.7").select("doc_id", "text", "features")
+    assert bag(clean) == bag([(*row, "own") for row in rows])
 
 
 def test_training_copes_with_odd_labels(spark):

@@ -30,7 +30,8 @@ def at_cosine(units: np.ndarray, cosine, rng: np.random.Generator) -> np.ndarray
 
 def table(spark, rows: list[tuple]):
     columns = dict(zip(["vec_id", "label", "embedding"], map(list, zip(*rows))))
-    return spark.createDataFrame(pa.table(columns)).withColumns({"node": F.lit(0), "kept": F.lit(0)})
+    clashing = {"node": F.lit(0), "kept": F.lit(0)}
+    return spark.createDataFrame(pa.table(columns)).withColumns(clashing)
 
 
 def test_estimates_are_unbiased_and_within_their_bounds():

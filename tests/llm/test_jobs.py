@@ -44,17 +44,23 @@ def test_empty_tables_give_no_rows(empty_results, job):
     assert empty_results[job].result() == []
 
 
-def test_exact_copy_groups_agree_with_their_sql(spark, sample):
+@pytest.mark.parametrize(
+    "stated", [jobs.exact_copy_groups, jobs.near_copy_groups, jobs.near_vector_groups]
+)
+def test_groups_agree_with_their_sql(spark, data_root, stated):
+    folder = data_root / "sf0.01"
     with duckdb.connect() as connection:
-        connection.register("documents", pq.read_table(f"{sample}/documents.parquet"))
-        expected = pa.table(connection.sql(sql_for("exact_copy_groups")))
-    result = jobs.exact_copy_groups(spark, sample)
+        for name in ("documents", "embeddings"):
+            connection.register(name, pq.read_table(folder / f"{name}.parquet"))
+        expected = pa.table(connection.sql(sql_for(stated.__name__)))
+    result = stated(spark, str(folder))
     assert result.columns == expected.column_names and bag(result) == bag(expected)
 
 
 def test_each_stage_removes_its_own_cases_and_nothing_else(spark, data_root):
     folder = str(data_root / "sf0.01")
-    labelled = read_table(spark, folder, "documents").join(read_table(spark, folder, "labels"), "doc_id")
+    corpus, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
+    labelled = corpus.join(labels, "doc_id")
     english = labelled.where("lang = 'en' AND quality = 1 AND n_chars > 4000").orderBy("doc_id")
     first, second, third = (row.text for row in english.where("toxic = 0").head(3))
     rows = [
@@ -81,4 +87,5 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, data_root):
     for name, stage in filters:
         docs = materialize(stage(spark, docs, folder))
         assert bag(docs) == bag([whole_rows[doc_id] for doc_id in staying[name]]), name
-    assert bag(pack(spark, docs, folder).where("piece = 0").select("doc_id")) == bag(zip([1, 2, None]))
+    first_pieces = pack(spark, docs, folder).where("piece = 0")
+    assert bag(first_pieces.select("doc_id")) == bag(zip([1, 2, None]))

@@ -39,7 +39,7 @@ def test_names_are_found_wherever_a_plain_search_finds_them(spark, tmp_path):
     documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
     found = licence_findings(spark, str(tmp_path)).collect()
     assert bag([row[:6] for row in found]) == bag([named_outright(*row) for row in rows])
-    assert all(set(row.base_labels.split(",")) - {""} <= set(row.labels.split(",")) for row in found)
+    assert all(set(row.base_labels.split(",")) <= {"", *row.labels.split(",")} for row in found)
     assert all(row.score == 1 for row in found if row.n_base)
 
 
