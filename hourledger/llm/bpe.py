@@ -2,8 +2,9 @@
 
 Spark folds the ranked merges over the byte array of a word, looking pairs up in a literal map. It
 does so once for each of the corpus's commonest words, which are then broadcast, and once per block
-of documents for each other distinct word. The documents are spelled out from their encoded words
-where they lie, so no text is shuffled and no word or source can be hot.
+of documents for each other distinct word. It then spells the documents out from their encoded
+words where they lie, so no text is shuffled and no word or source can be hot. Python only splits
+the texts into words.
 """
 
 from __future__ import annotations
@@ -19,18 +20,20 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourledger.llm.arrays import as_binaries, as_lists, flat, list_bounds
-from hourledger.llm.text import Words, doc_id, substitute, text_blocks, text_bytes, whole_text
+from hourledger.llm.arrays import as_lists
+from hourledger.llm.text import Words, doc_id, text_blocks, text_bytes, whole_text
 from hourledger.llm.vocabulary import Ranks, split_matches
 from hourledger.scratch import materialize, short_lived
 
 Batches = Iterator[pa.RecordBatch]
 
-# Up to so many words, of so many bytes at most, are encoded once for all. They are chosen in a
-# sample of about so many documents. The choice only saves work; the ids do not depend on it.
+# Up to so many of the commonest words, of so many bytes at most, are encoded once for all. That
+# bounds the broadcast. The choice only saves work; the ids do not depend on it.
 COMMON_WORDS = 600_000
 _COMMON_WORD_BYTES = 32
-_SAMPLE_DOCUMENTS = 60_000
+
+# A block is one row while it is encoded, so it holds only about this much text.
+_BLOCK_BYTES = 4 << 20
 
 # A part of a word is one integer: the rank of its merge with the next part, above its own id.
 _ID_BITS = 32
@@ -42,42 +45,36 @@ _FINISHED = -1
 # A word with more parts than this has all places of its best pair merged in one step.
 _LONG_WORD = 64
 
-_BLOCK = "doc_ids array<bigint>, bounds array<bigint>, index binary, rare array<array<int>>"
+_BLOCK = (
+    "doc_ids array<bigint>, texts array<array<int>>, known array<array<int>>,"
+    " rare array<array<int>>"
+)
 
 
 def encode(docs: DataFrame, ranks: Ranks, common_words: int = COMMON_WORDS) -> DataFrame:
     """The `doc_id` and the token `ids` of each row's whole `text`, without special tokens.
 
-    `packed` has the same ids as trainers read them: little-endian unsigned 32-bit integers.
-
     Every row gives one row, also if it is repeated or its id is null; other columns are ignored. A
     null or empty text has no ids. Of two places with the same best pair, the left merges first.
     """
     encode_word, joinable = word_encoder(ranks), _joinable_bytes(ranks)
     texts = docs.select(doc_id(), whole_text())
-    common = _encode_common_words(texts, joinable, encode_word, common_words)
-    known_words, known_ids = map(docs.sparkSession.sparkContext.broadcast, common.columns)
+    encoded = _encode_common_words(texts, joinable, encode_word, common_words)
+    common = docs.sparkSession.sparkContext.broadcast(encoded)
 
     def find_words(batches: Batches) -> Batches:
-        for block in text_blocks(batches):
-            words = split_matches(block["text"], joinable)
-            yield _word_block(block["doc_id"], words, known_words.value)
-
-    def spell_out(batches: Batches) -> Batches:
-        for batch in batches:
-            for doc_ids, bounds, index, rare in zip(*batch.columns, strict=True):
-                lists = [*known_ids.value.chunks, rare.values]
-                words = pa.concat_arrays([part.cast(pa.list_(pa.int32())) for part in lists])
-                places = np.frombuffer(index.as_buffer(), np.int32)
-                ids = substitute(words, places, np.asarray(bounds.values))
-                packed = as_binaries(flat(ids).astype("<u4"), list_bounds(ids))
-                yield pa.record_batch({"doc_id": doc_ids.values, "ids": ids, "packed": packed})
+        for block in text_blocks(batches, _BLOCK_BYTES):
+            yield _word_block(block["doc_id"], split_matches(block["text"], joinable), common.value)
 
-    return (
-        texts.mapInArrow(find_words, _BLOCK)
-        .withColumn("rare", F.transform("rare", encode_word))
-        .mapInArrow(spell_out, "doc_id bigint, ids array<int>, packed binary")
-    )
+    def spell_out(words: Column) -> Column:
+        def document(own_id: Column, places: Column) -> Column:
+            ids = F.flatten(F.transform(places, lambda place: words[place]))
+            return F.struct(own_id.alias("doc_id"), ids.alias("ids"))
+
+        return F.zip_with("doc_ids", "texts", document)
+
+    words = F.concat("known", F.transform("rare", encode_word))
+    return texts.mapInArrow(find_words, _BLOCK).select(F.inline(_let(words, spell_out)))
 
 
 def word_encoder(ranks: Ranks) -> Callable[[Column], Column]:
@@ -94,11 +91,17 @@ def word_encoder(ranks: Ranks) -> Callable[[Column], Column]:
             merged = _let(F.array_min(parts), lambda best: _merge(parts, best, table))
             return F.when(parts[0] == _FINISHED, parts).otherwise(merged)
 
+        # A fold cannot stop early, and copies the parts in every step. So steps come in runs that
+        # double in length, and a finished word skips the runs that are left.
+        def run(parts: Column, number: Column) -> Column:
+            steps = F.slice(word, 1, (_LONG_WORD * F.pow(2, number)).cast("int"))
+            return F.when(parts[0] == _FINISHED, parts).otherwise(F.aggregate(steps, parts, step))
+
         ids = F.concat(ends, F.transform(word, lambda byte: byte_ids[byte]), ends)
         return F.aggregate(
-            word,
+            F.sequence(F.lit(0), F.log2(F.size(word) / _LONG_WORD + 1).cast("int")),
             _let(ids, lambda ids: _as_parts(ids, table)),
-            step,
+            run,
             lambda parts: F.transform(F.slice(parts, 2, F.size(parts) - 2), _id),
         )
 
@@ -107,16 +110,29 @@ def word_encoder(ranks: Ranks) -> Callable[[Column], Column]:
 
 def decode(ids: Column, ranks: Ranks) -> Column:
     """The bytes that an array of the vocabulary's ids stands for. Null gives null."""
-    pieces = [""] * (max(ranks.values()) + 1)
-    for piece, rank in ranks.items():
-        pieces[rank] = base64.b64encode(piece).decode()
+    pieces = {rank: piece for piece, rank in ranks.items()}
+    return _joined(ids, [pieces.get(rank, b"") for rank in range(max(pieces) + 1)])
+
+
+def packed(ids: Column, ranks: Ranks) -> Column:
+    """An array of the vocabulary's ids as trainers read it: little-endian 32-bit integers."""
+    return _joined(ids, [rank.to_bytes(4, "little") for rank in range(max(ranks.values()) + 1)])
+
+
+def _joined(ids: Column, pieces: list[bytes]) -> Column:
+    """The pieces at the places `ids`, one after another."""
+    spelled = [base64.b64encode(piece).decode() for piece in pieces]
     # A cast between binary and string keeps the bytes, and only strings can be joined in one pass.
-    table = _literal(pieces, "array<binary>").cast("array<string>")
-    return F.array_join(F.transform(ids, lambda at: table[at]), "").cast("binary")
+    table = _literal(spelled, "array<binary>").cast("array<string>")
+    chosen = _let(table, lambda table: F.transform(ids, lambda at: table[at]))
+    return F.array_join(chosen, "").cast("binary")
 
 
 def _literal(value: list, kind: str) -> Column:
-    """A large constant as a single expression, which the optimizer parses once."""
+    """A large constant as a single expression, which the optimizer parses once.
+
+    Rows that Spark holds in the plan itself are computed before that, so repartition those first.
+    """
     return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), kind)
 
 
@@ -211,7 +227,7 @@ def _byte_arrays(words: pa.Array) -> pa.ListArray:
 def _encode_common_words(
     texts: DataFrame, joinable: np.ndarray, encode_word: Callable[[Column], Column], limit: int
 ) -> pa.Table:
-    """At most `limit` of the commonest words, as `word` and `ids`."""
+    """At most `limit` of the commonest words of all the texts, as `word` and `ids`."""
 
     def count(batches: Batches) -> Batches:
         for block in text_blocks(batches):
@@ -221,10 +237,9 @@ def _encode_common_words(
     def with_bytes(batches: Batches) -> Batches:
         return (batch.append_column("bytes", _byte_arrays(batch["word"])) for batch in batches)
 
-    sample = texts.sample(min(1.0, _SAMPLE_DOCUMENTS / max(texts.count(), 1)), seed=0)
     with short_lived():
         words = materialize(
-            sample.mapInArrow(count, "word binary, uses bigint")
+            texts.mapInArrow(count, "word binary, uses bigint")
             .where(F.octet_length("word") <= _COMMON_WORD_BYTES)
             .groupBy("word")
             .agg(F.ceil(4 * F.log2(F.sum("uses"))).alias("grade"))
@@ -241,14 +256,16 @@ def _encode_common_words(
         )
 
 
-def _word_block(doc_ids: pa.Array, words: Words, common: pa.ChunkedArray) -> pa.RecordBatch:
-    """A block as one row: its `rare` words, and its texts as places among common and rare ones."""
-    found = np.asarray(pc.index_in(common, words.distinct).fill_null(-1))
-    places = np.full(len(words.distinct), -1, np.int32)
-    places[found[found >= 0]] = np.flatnonzero(found >= 0)
-    is_rare = places < 0
-    places[is_rare] = len(common) + np.arange(is_rare.sum())
-    lists = (doc_ids, pa.array(words.bounds), _byte_arrays(words.distinct.filter(is_rare)))
-    doc_ids, bounds, rare = (as_lists(values, [0, len(values)]) for values in lists)
-    index = pa.array([places[words.index].tobytes()])
-    return pa.record_batch({"doc_ids": doc_ids, "bounds": bounds, "index": index, "rare": rare})
+def _word_block(doc_ids: pa.Array, words: Words, common: pa.Table) -> pa.RecordBatch:
+    """A block as one row: `known` words as ids, `rare` ones as bytes, `texts` as their places."""
+    found = np.asarray(pc.index_in(common["word"], words.distinct).fill_null(-1))
+    known = found[found >= 0]
+    rare = np.delete(np.arange(len(words.distinct)), known)
+    places = np.argsort(np.concatenate([known, rare])).astype(np.int32)
+    cells = {
+        "doc_ids": doc_ids,
+        "texts": as_lists(places[words.index], words.bounds),
+        "known": common["ids"].filter(found >= 0).combine_chunks(),
+        "rare": _byte_arrays(words.distinct.take(rare)),
+    }
+    return pa.record_batch({name: as_lists(cell, [0, len(cell)]) for name, cell in cells.items()})

@@ -80,7 +80,7 @@ def token_round_trip(
     return bpe.encode(read_table(spark, data_dir, "documents"), ranks).select(
         "doc_id",
         F.size(ids).cast("bigint").alias("n_tokens"),
-        F.sha2("packed", 256).alias("ids_sha256"),
+        F.sha2(bpe.packed(ids, ranks), 256).alias("ids_sha256"),
         F.sha2(bpe.decode(ids, ranks), 256).alias("decoded_sha256"),
     )
 

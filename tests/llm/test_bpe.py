@@ -47,7 +47,9 @@ def test_ids_are_those_of_tiktoken_and_decode_to_the_text(spark, file, common_wo
         return doc_id, ids, np.array(ids, "<u4").tobytes(), text.encode()
 
     encoded = bpe.encode(documents(spark, rows), ranks, common_words)
-    result = encoded.withColumn("decoded", bpe.decode(F.col("ids"), ranks))
+    result = encoded.withColumns(
+        {"packed": bpe.packed(F.col("ids"), ranks), "decoded": bpe.decode(F.col("ids"), ranks)}
+    )
     assert bag(result) == bag([expected(doc_id, text or "") for doc_id, text in rows])
     assert "hashpartitioning" not in plan_of(result)
 
@@ -56,7 +58,7 @@ def test_every_piece_of_the_vocabulary_folds_to_its_own_rank(spark):
     ranks = read_rank_file(tokenizer_file(RANK_FILE))
     pieces = pa.table({"bytes": list(map(list, ranks)), "rank": list(ranks.values())})
     folded = bpe.word_encoder(ranks)(F.col("bytes").cast("array<int>")).alias("ids")
-    result = spark.createDataFrame(pieces).select(folded, "rank")
+    result = spark.createDataFrame(pieces).repartition(2).select(folded, "rank")
     assert bag(result) == bag([([rank], rank) for rank in ranks.values()])
 
 
