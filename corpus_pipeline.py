@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hourledger.llm import curation
 from hourledger.llm.jobs import packing_plan, read_table
-from hourledger.llm.language_id import train_language_model
+from hourledger.llm.language_id import train_language_identifier
 from hourledger.llm.toxicity import train_toxicity_model
 from hourledger.scratch import materialize, short_lived, working_folder
 
 
 def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents whose text is null, has no letter, or is of ambiguous language."""
-    model = train_language_model(read_table(spark, sf_dir, "documents"))
+    model = train_language_identifier(read_table(spark, sf_dir, "documents"))
     return curation.drop_unclear_language(docs, model)
 
 

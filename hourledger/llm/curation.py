@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from hourledger.llm.exact_dedup import find_copies
 from hourledger.llm.jaccard_join import link_similar_texts
-from hourledger.llm.language_id import LanguageModel, identify_languages
+from hourledger.llm.language_id import LanguageIdentifier, identify_languages
 from hourledger.llm.toxicity import ToxicityModel, score_toxicity
 
 TOXIC_FROM = 0.7
 
 
-def drop_unclear_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def drop_unclear_language(docs: DataFrame, model: LanguageIdentifier) -> DataFrame:
     """Remove the rows whose text is null, has no letter, or is of ambiguous language."""
     return identify_languages(_wrapped(docs), model).where("NOT ambiguous").select("whole.*")
 

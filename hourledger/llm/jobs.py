@@ -14,7 +14,7 @@ from hourledger.llm.curation import TOXIC_FROM
 from hourledger.llm.embedding_dedup import link_near_vectors
 from hourledger.llm.exact_dedup import find_copies, normalized_text
 from hourledger.llm.jaccard_join import link_similar_texts
-from hourledger.llm.language_id import identify_languages, train_language_model
+from hourledger.llm.language_id import identify_languages, train_language_identifier
 from hourledger.llm.language_model import score_texts
 from hourledger.llm.licence_templates import NAMES
 from hourledger.llm.licences import scan_licences
@@ -137,7 +137,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's language, learned from four fifths of them."""
     docs, held_out = read_table(spark, data_dir, "documents"), in_fold(0, 5)
-    model = train_language_model(docs.where(~held_out))
+    model = train_language_identifier(docs.where(~held_out))
     found = identify_languages(docs.select("doc_id", "text"), model)
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "ambiguous")
 

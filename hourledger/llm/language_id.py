@@ -48,7 +48,7 @@ _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalpha())
 Batches = Iterator[pa.RecordBatch]
 
 
-class LanguageModel(NamedTuple):
+class LanguageIdentifier(NamedTuple):
     """Codewords (+1 or -1) and trust by language and bit; n-gram weights and a bias by bit."""
 
     languages: list[str]
@@ -58,12 +58,12 @@ class LanguageModel(NamedTuple):
     biases: np.ndarray
 
 
-def train_language_model(
+def train_language_identifier(
     docs: DataFrame, sample_per_language: int = SAMPLE_PER_LANGUAGE
-) -> LanguageModel:
-    """Learn the languages in `lang` from the whole `text` of a sample chosen by `doc_id`.
+) -> LanguageIdentifier:
+    """Learn the languages in `lang` from whole texts, drawn by their hashes.
 
-    Rows without a language or without a letter teach nothing, and repeated rows count each time.
+    Rows without a language or without a letter teach nothing, and copies of a text count once.
     With no other rows the model knows no language.
     """
     labelled = docs.where(F.col("lang").isNotNull())
@@ -73,14 +73,14 @@ def train_language_model(
     size_of = F.map_from_arrays(
         F.lit(list(sizes)).cast("array<string>"), F.lit(list(sizes.values())).cast("array<bigint>")
     )
-    is_drawn = F.pmod(F.xxhash64("doc_id"), size_of[F.col("lang")]) < sample_per_language
+    is_drawn = F.pmod(F.xxhash64("text"), size_of[F.col("lang")]) < sample_per_language
 
     with short_lived():
-        sample = materialize(labelled.where(is_drawn).select("lang", whole_text()))
+        sample = materialize(labelled.where(is_drawn).select("lang", whole_text()).distinct())
         languages, profiles = _profiles(sample)
         codewords = make_codewords(len(languages))
         if len(languages) < 2:
-            return LanguageModel(languages, codewords, codewords, profiles[:0], np.zeros(0))
+            return LanguageIdentifier(languages, codewords, codewords, profiles[:0], np.zeros(0))
         truth, fits = _profile_fits(sample, languages, profiles)
 
     # A bit's classifier is a logistic regression in the span of the languages' n-gram profiles,
@@ -92,10 +92,12 @@ def train_language_model(
     hits = np.array([is_right[truth == number].sum(axis=0) + 1 for number in range(len(languages))])
     weights = (mixes[:, :-1] @ profiles).astype(np.float32)
     trust = hits / hits.sum(axis=1, keepdims=True)
-    return LanguageModel(languages, codewords, trust, weights, mixes[:, -1])
+    return LanguageIdentifier(languages, codewords, trust, weights, mixes[:, -1])
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, min_lead: float = 0.2) -> DataFrame:
+def identify_languages(
+    docs: DataFrame, model: LanguageIdentifier, min_lead: float = 0.2
+) -> DataFrame:
     """Add `lang_pred`, its `score` from 0 to 1 and `ambiguous`, from each row's whole `text`.
 
     A text is ambiguous if its score leads that of the next language by less than `min_lead`; a tie
@@ -107,7 +109,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_lead: float =
 
     @F.arrow_udf("lang_pred string, score double, ambiguous boolean")
     def identify(texts: pa.Array) -> pa.Array:
-        known = LanguageModel(*shared.value)
+        known = LanguageIdentifier(*shared.value)
         return pa.concat_arrays(
             [_identify(texts[span], known, min_lead) for span in block_spans(texts)]
         )
@@ -230,7 +232,7 @@ def _logistic_fit(inputs: np.ndarray, signs: np.ndarray, share: np.ndarray) -> n
     return coefficients
 
 
-def _identify(texts: pa.Array, model: LanguageModel, min_lead: float) -> pa.StructArray:
+def _identify(texts: pa.Array, model: LanguageIdentifier, min_lead: float) -> pa.StructArray:
     grams = _Grams(texts)
     # Two leading columns of zeros stand for "undetermined", and for the lack of a runner-up.
     chances = np.zeros((len(texts), 2 + len(model.languages)))

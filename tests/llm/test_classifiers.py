@@ -12,7 +12,7 @@ from hourledger.llm.language_id import (
     decode_bits,
     identify_languages,
     make_codewords,
-    train_language_model,
+    train_language_identifier,
 )
 from hourledger.llm.toxicity import score_toxicity, train_toxicity_model
 from hourledger.llm.toxicity_features import FEATURES, Lexicon, feature_matrix
@@ -32,7 +32,7 @@ def labels(spark, data_root):
 
 @pytest.fixture(scope="module")
 def languages(corpus):
-    return train_language_model(corpus.where(~in_fold(0, 5)))
+    return train_language_identifier(corpus.where(~in_fold(0, 5)))
 
 
 @pytest.fixture(scope="module")
@@ -79,7 +79,7 @@ def test_only_texts_without_a_letter_are_undetermined(spark, languages):
 def test_a_model_of_one_language_or_none(spark, lang, expected):
     docs = documents(spark, [(1, "abc"), (None, None)])
     docs = docs.withColumn("lang", F.lit(lang).cast("string"))
-    found = identify_languages(docs, train_language_model(docs))
+    found = identify_languages(docs, train_language_identifier(docs))
     assert bag(found.select("lang_pred", "score")) == bag([expected, ("und", 0.0)])
 
 
