@@ -12,6 +12,11 @@ def bounds_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
+def even_bounds(matrix: np.ndarray) -> np.ndarray:
+    """The bounds of a matrix's rows."""
+    return np.arange(len(matrix) + 1) * matrix.shape[1]
+
+
 def owners(bounds: np.ndarray) -> np.ndarray:
     """The row of each value."""
     return np.repeat(np.arange(len(bounds) - 1, dtype=np.int32), np.diff(bounds))

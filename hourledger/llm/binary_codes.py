@@ -1,8 +1,10 @@
-"""One bit per dimension for unit vectors, with unbiased estimates of their inner products.
+"""Binary codes of unit vectors, with unbiased estimates of their inner products.
 
 A vector is rotated at random and only its signs are kept, together with a correction factor: the
-inner product of the vector with the unit vector that those signs spell. Dividing by that factor
-makes the estimate unbiased, and the factor also bounds its error (Gao and Long, "RaBitQ", 2024).
+inner product of the vector with the unit vector that those signs spell. Divided by that factor, the
+signs are an unbiased estimate of the vector, and the factor also tells their error (Gao and Long,
+"RaBitQ", 2024). Two vectors that were coded under independent rotations err independently, so the
+product of their estimates is unbiased too, and neither vector is needed for it.
 """
 
 from __future__ import annotations
@@ -11,11 +13,14 @@ import math
 
 import numpy as np
 
+# A code has one bit per dimension, but at least this many.
+MIN_BITS = 256
 
-def random_rotation(dimensions: int, seed: int) -> np.ndarray:
-    """An orthogonal matrix drawn uniformly, the same wherever the seed is."""
-    q, r = np.linalg.qr(np.random.default_rng([seed, 0]).standard_normal((dimensions, dimensions)))
-    return q * np.sign(np.diag(r))
+
+def random_rotation(dimensions: int, rng: np.random.Generator) -> np.ndarray:
+    """A uniformly drawn matrix that turns vectors into the space of their codes' bits."""
+    q, r = np.linalg.qr(rng.standard_normal((max(dimensions, MIN_BITS), dimensions)))
+    return (q * np.sign(np.diag(r))).T
 
 
 def unit_vectors(vectors: np.ndarray) -> np.ndarray:
@@ -24,20 +29,24 @@ def unit_vectors(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
-def quantize(rotated: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The packed sign bits and the correction factor of each rotated unit vector."""
+def quantize(units: np.ndarray, rotation: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The packed sign bits and the correction factor of each unit vector."""
+    rotated = units @ rotation
     factors = np.abs(rotated).sum(axis=1) / math.sqrt(rotated.shape[1])
     return np.packbits(rotated > 0, axis=1), factors
 
 
-def estimate_products(rotated: np.ndarray, codes: np.ndarray, factors: np.ndarray) -> np.ndarray:
-    """The estimated inner product of each rotated unit vector with each coded one."""
-    dimensions = rotated.shape[1]
-    signs = np.unpackbits(codes, axis=1, count=dimensions) * 2.0 - 1
-    return rotated @ (signs / (factors[:, None] * math.sqrt(dimensions))).T
+def estimate_vectors(codes: np.ndarray, factors: np.ndarray, rotation: np.ndarray) -> np.ndarray:
+    """An unbiased estimate of each coded vector."""
+    bits = rotation.shape[1]
+    signs = np.unpackbits(codes, axis=1, count=bits) * 2.0 - 1
+    return signs @ rotation.T / (factors[:, None] * math.sqrt(bits))
 
 
-def error_bounds(factors: np.ndarray, dimensions: int, cosine: float, sigmas: float) -> np.ndarray:
-    """`sigmas` standard deviations of each code's estimate for a vector at that `cosine`."""
-    variance = np.maximum(factors**-2 - 1, 0) * (1 - cosine**2) / max(dimensions - 1, 1)
-    return sigmas * np.sqrt(variance) + 1e-9
+def product_deviation(
+    factors: np.ndarray, other_factor: float, rotation: np.ndarray, cosine: float
+) -> np.ndarray:
+    """The standard deviation of each estimate's product with that of a vector at `cosine`."""
+    dimensions, bits = rotation.shape
+    own, other = (np.maximum(f**-2.0 - 1, 0) / (bits - 1) for f in (factors, other_factor))
+    return np.sqrt((own + other) * (1 - cosine**2) + own * other * (dimensions - 1))

@@ -1,9 +1,10 @@
 """Near-duplicate vectors by cosine, with binary codes deciding which pairs are computed exactly.
 
-Equal vectors are collapsed first. Each distinct one gets a binary code, and a cell in each of a few
-tables of random hyperplanes, with more planes for larger labels so that cells keep their size. In
-a cell, a pair's cosine is estimated from a code, and recomputed only if the upper confidence bound
-reaches the threshold. A pair counts in the first table where it shares a cell.
+Equal vectors are collapsed first. Each distinct one gets a binary code for either side of a pair,
+and a cell in each of a few tables of random hyperplanes, with more planes for larger labels so that
+cells keep their size. Only the codes are sent to the cells, where they estimate every pair's
+cosine. The vectors follow just for the pairs whose upper confidence bound reaches the threshold. A
+pair counts in the first table where it shares a cell.
 
 A flood of near copies would fill one cell of every table. Such floods are spotted in a sample and
 covered with balls so small that any two vectors inside are linked, which needs no comparison.
@@ -16,13 +17,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourledger.llm.arrays import as_lists, flat, list_bounds
+from hourledger.llm.arrays import as_lists, even_bounds, flat, list_bounds
 from hourledger.llm.binary_codes import (
-    error_bounds,
-    estimate_products,
+    estimate_vectors,
+    product_deviation,
     quantize,
     random_rotation,
     unit_vectors,
@@ -45,6 +46,14 @@ _MIN_BALL_ROWS = 8
 _SIGMAS = 5.0
 _EXACT_VALUES = 1 << 21
 
+_SIDES = ("left", "right")
+_CODES = {
+    "left_code": "binary",
+    "left_factor": "double",
+    "right_code": "binary",
+    "right_factor": "double",
+}
+
 
 class _Geometry:
     """The settings and random matrices that all tasks must agree on."""
@@ -58,11 +67,12 @@ class _Geometry:
         """Two vectors within this cosine of one centre are within the threshold of each other."""
         return math.cos(math.acos(self.threshold) / 2) + 1e-9
 
-    def rotate(self, units: np.ndarray) -> np.ndarray:
-        dimensions = units.shape[1]
-        if dimensions not in self._rotations:
-            self._rotations[dimensions] = random_rotation(dimensions, self.seed)
-        return units @ self._rotations[dimensions]
+    def rotation(self, side: str, dimensions: int) -> np.ndarray:
+        """The rotation under which a vector is coded for one side of its pairs."""
+        if (side, dimensions) not in self._rotations:
+            rng = np.random.default_rng([self.seed, 2, _SIDES.index(side)])
+            self._rotations[side, dimensions] = random_rotation(dimensions, rng)
+        return self._rotations[side, dimensions]
 
     def cell_keys(self, units: np.ndarray, planes: int) -> np.ndarray:
         """Each vector's cell in as many tables as a pair at the threshold needs for the recall."""
@@ -116,16 +126,22 @@ def link_near_vectors(
         with_component_id(nodes, components_of(found.select("node", "leader")), "vec_id")
         .join(counts, "node", "left")
         .withColumn("n_links", F.coalesce("links", F.lit(0)) + F.col("copies") - 1)
-        .select("label", "embedding", "copies", "n_links", "component_id")
+        .select(*_digest(), "copies", "n_links", "component_id")
     )
+    usable = rows.where(is_usable).select("vec_id", *_digest())
     return (
-        join_groups(rows.where(is_usable), answers, ["label", "embedding"], ["vec_id"], "copies")
+        join_groups(usable, answers, ["high", "low"], ["vec_id"], "copies")
         .select("vec_id", "n_links", "component_id")
         .union(rows.where(~is_usable).select("vec_id", F.lit(0), F.col("vec_id").alias("own")))
         .withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
     )
 
 
+def _digest() -> list[Column]:
+    """128 bits, `high` and `low`, by which a row finds its node without a shuffle of its vector."""
+    return [F.xxhash64(F.lit(half), "label", "embedding").alias(half) for half in ("high", "low")]
+
+
 def _units(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return unit_vectors(flat(embeddings).reshape(len(embeddings), -1))
 
@@ -147,7 +163,7 @@ def _ball_centres(nodes: DataFrame, geometry: _Geometry) -> dict[int, np.ndarray
 
 
 def _encode(nodes: DataFrame, geometry: _Geometry, cell_rows: int) -> DataFrame:
-    """Add each vector's `code`, `factor`, the `keys` of its cells, and its `ball` if it has one."""
+    """Add each vector's codes and factors, the `keys` of its cells, and its `ball` if any."""
     centres = _ball_centres(nodes, geometry)
     labels = materialize(nodes.groupBy("label").agg(F.count("*").alias("nodes")))
     planes = F.greatest(F.ceil(F.log2(F.col("nodes") / cell_rows)), F.lit(0))
@@ -157,16 +173,16 @@ def _encode(nodes: DataFrame, geometry: _Geometry, cell_rows: int) -> DataFrame:
 
     def encode_alike(rows: pa.RecordBatch) -> pa.RecordBatch:
         units = _units(rows["embedding"])
-        codes, factors = quantize(geometry.rotate(units))
+        for side in _SIDES:
+            codes, factors = quantize(units, geometry.rotation(side, units.shape[1]))
+            rows = rows.append_column(f"{side}_code", pa.array(list(map(bytes, codes))))
+            rows = rows.append_column(f"{side}_factor", pa.array(factors))
         keys = geometry.cell_keys(units, rows["planes"][0].as_py())
         balls = centres.get(units.shape[1], np.zeros_like(units[:1]))
         is_inside = units @ balls.T >= geometry.ball_cosine
-        return (
-            rows.append_column("code", pa.array(list(map(bytes, codes))))
-            .append_column("factor", pa.array(factors))
-            .append_column("keys", as_lists(keys.ravel(), np.arange(len(keys) + 1) * keys.shape[1]))
-            .append_column("ball", pa.array(is_inside.argmax(axis=1), mask=~is_inside.any(axis=1)))
-        )
+        rows = rows.append_column("keys", as_lists(keys.ravel(), even_bounds(keys)))
+        ball = pa.array(is_inside.argmax(axis=1), mask=~is_inside.any(axis=1))
+        return rows.append_column("ball", ball)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -174,9 +190,8 @@ def _encode(nodes: DataFrame, geometry: _Geometry, cell_rows: int) -> DataFrame:
             for shape in np.unique(shapes, axis=0):
                 yield encode_alike(batch.filter((shapes == shape).all(axis=1)))
 
-    own = ", ".join(f"{name} {kind}" for name, kind in sized.dtypes)
-    added = "code binary, factor double, keys array<bigint>, ball bigint"
-    return sized.mapInArrow(encode, f"{own}, {added}")
+    columns = [*sized.dtypes, *_CODES.items(), ("keys", "array<bigint>"), ("ball", "bigint")]
+    return sized.mapInArrow(encode, ", ".join(f"{name} {kind}" for name, kind in columns))
 
 
 def _links_in_balls(coded: DataFrame) -> DataFrame:
@@ -200,37 +215,57 @@ def _compare(coded: DataFrame, geometry: _Geometry, cell_rows: int) -> DataFrame
         F.lit(1).alias("weight"),
         F.col("ball").alias("clique"),
     )
+    seats = tiles(members, 2 * cell_rows)
+    seat = seats.columns
+
+    def in_doubt(rows: pa.Table) -> pa.Table:
+        return rows.select(seat).take(np.unique(_doubtful_pairs(rows, geometry)))
+
     return (
-        tiles(members, 2 * cell_rows)
+        seats.join(coded.select("node", "ball", *_CODES), "node")
+        .groupBy(*TILE)
+        .applyInArrow(in_doubt, seats.schema)
         .join(coded.drop("label", "planes"), "node")
         .groupBy(*TILE)
         .applyInArrow(
-            lambda rows: _compare_tile(rows, geometry), "node bigint, links bigint, leader bigint"
+            lambda rows: _link_tile(rows, geometry), "node bigint, links bigint, leader bigint"
         )
     )
 
 
-def _compare_tile(rows: pa.Table, geometry: _Geometry) -> pa.Table:
-    node, copies, factors, is_left, is_right = (
-        rows[name].to_numpy() for name in ("node", "copies", "factor", "is_left", "is_right")
-    )
-    left, right = np.flatnonzero(is_left), np.flatnonzero(is_right)
-    units = _units(rows["embedding"])
-    codes = np.frombuffer(b"".join(rows["code"].to_pylist()), np.uint8).reshape(len(node), -1)
+def _doubtful_pairs(rows: pa.Table, geometry: _Geometry) -> np.ndarray:
+    """The pairs of a tile's rows, from different balls, that their codes cannot rule out."""
+    dimensions = rows["cell"][0]["dimensions"].as_py()
+
+    def estimated(side: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        at = np.flatnonzero(rows[f"is_{side}"])
+        codes = np.frombuffer(b"".join(rows[f"{side}_code"].to_numpy()), np.uint8)
+        codes, factors = codes.reshape(len(rows), -1)[at], rows[f"{side}_factor"].to_numpy()[at]
+        return at, factors, estimate_vectors(codes, factors, geometry.rotation(side, dimensions))
 
-    estimates = estimate_products(geometry.rotate(units[left]), codes[right], factors[right])
-    slack = error_bounds(factors[right], units.shape[1], geometry.threshold, _SIGMAS)
-    at_left, at_right = np.nonzero(estimates >= geometry.threshold - slack)
-    pairs = np.stack([left[at_left], right[at_right]])
+    if not all(rows[f"is_{side}"].to_numpy().any() for side in _SIDES):
+        return np.zeros((2, 0), np.int64)
+    (left, left_factors, lefts), (right, factors, rights) = map(estimated, _SIDES)
+    rotation = geometry.rotation("right", dimensions)
+    deviation = product_deviation(factors, left_factors.min(), rotation, geometry.threshold)
+    upper_bounds = lefts @ rights.T + _SIGMAS * deviation + 1e-9
+    at_left, at_right = np.nonzero(upper_bounds >= geometry.threshold)
+    a, b = pairs = np.stack([left[at_left], right[at_right]])
 
+    node, is_left = rows["node"].to_numpy(), rows["is_left"].to_numpy()
     ball = rows["ball"].fill_null(-1).to_numpy()
+    return pairs[:, (~is_left[b] | (node[a] < node[b])) & ((ball[a] != ball[b]) | (ball[a] < 0))]
+
+
+def _link_tile(rows: pa.Table, geometry: _Geometry) -> pa.Table:
+    """Compute the doubtful pairs exactly, unless an earlier table has them in one cell too."""
+    node, copies = rows["node"].to_numpy(), rows["copies"].to_numpy()
+    units, pairs = _units(rows["embedding"]), _doubtful_pairs(rows, geometry)
     earlier = flat(rows["keys"]).reshape(len(node), -1)[:, : rows["cell"][0]["table"].as_py()]
 
-    def linked(candidates: np.ndarray) -> np.ndarray:
-        a, b = candidates
-        is_counted_here = (~is_left[b] | (a < b)) & (earlier[a] != earlier[b]).all(axis=1)
-        a, b = candidates = candidates[:, is_counted_here & ((ball[a] != ball[b]) | (ball[a] < 0))]
-        return candidates[:, np.einsum("ij,ij->i", units[a], units[b]) >= geometry.threshold]
+    def linked(slab: np.ndarray) -> np.ndarray:
+        a, b = new = slab[:, (earlier[slab[0]] != earlier[slab[1]]).all(axis=1)]
+        return new[:, np.einsum("ij,ij->i", units[a], units[b]) >= geometry.threshold]
 
     slabs = 1 + pairs.shape[1] * (units.shape[1] + earlier.shape[1]) // _EXACT_VALUES
     ends = np.hstack([linked(slab) for slab in np.array_split(pairs, slabs, axis=1)])

@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from hourledger.llm.binary_codes import (
-    error_bounds,
-    estimate_products,
+    estimate_vectors,
+    product_deviation,
     quantize,
     random_rotation,
     unit_vectors,
@@ -39,11 +39,15 @@ def test_estimates_are_unbiased_and_within_their_bounds():
     stored = unit_vectors(rng.standard_normal((1, DIMENSIONS)))
     query = at_cosine(stored, 0.8, rng)
     errors = []
-    for seed in range(1500):
-        rotation = random_rotation(DIMENSIONS, seed)
-        codes, factors = quantize(stored @ rotation)
-        error = estimate_products(query @ rotation, codes, factors).item() - 0.8
-        errors.append(error / error_bounds(factors, DIMENSIONS, 0.8, sigmas=1).item())
+    for _ in range(1500):
+        estimates, factors = [], []
+        for vector in (stored, query):
+            rotation = random_rotation(DIMENSIONS, rng)
+            codes, factor = quantize(vector, rotation)
+            estimates.append(estimate_vectors(codes, factor, rotation))
+            factors.append(factor)
+        error = np.vdot(*estimates) - 0.8
+        errors.append(error / product_deviation(*factors, rotation, 0.8).item())
     assert abs(np.mean(errors)) < 0.1 and np.std(errors) == pytest.approx(1, abs=0.1)
 
 
