@@ -2,8 +2,10 @@
 
 Each stage takes all the documents that the one before it kept. The first four return the rows that
 stay, with the columns they came with. The two classifiers learn from the corpus folder's own
-documents and labels, so a document is judged the same whatever was dropped before it. No documents
-give no rows, at any stage.
+documents and labels, so a document is judged the same whatever was dropped before it.
+
+At every stage texts count whole however long they are, further columns may have any names, and no
+documents give no rows. The classifiers keep or drop each repeat of a row alike, whatever its id.
 """
 
 from __future__ import annotations

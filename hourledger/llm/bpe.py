@@ -54,8 +54,9 @@ _BLOCK = (
 def encode(docs: DataFrame, ranks: Ranks, common_words: int = COMMON_WORDS) -> DataFrame:
     """The `doc_id` and the token `ids` of each row's whole `text`, without special tokens.
 
-    Every row gives one row, also if it is repeated or its id is null; other columns are ignored. A
-    null or empty text has no ids. Of two places with the same best pair, the left merges first.
+    Every row gives one row, also if it is repeated or its id is null, and no rows give no rows. A
+    null or empty text has no ids, and no text or word is too long. Of two places with the same best
+    pair, the left merges first. Other columns are ignored, whatever their names.
     """
     encode_word, joinable = word_encoder(ranks), _joinable_bytes(ranks)
     texts = docs.select(doc_id(), whole_text())

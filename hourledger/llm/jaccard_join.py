@@ -49,9 +49,10 @@ def link_similar_texts(
     distinct runs of `width` words, or all its words as one if it has fewer. Returns for every row
     `doc_id`, `n_shingles` and `component_id`, the smallest id that its links reach.
 
-    A text that is null or has no words has an empty set and links with nothing. A similarity of
-    exactly `threshold` links. Repeated rows are copies like any other. A null id is the
-    `component_id` only of a group without another. Other columns are ignored.
+    A text that is null or has no words has an empty set and links with nothing; a long one counts
+    whole. A similarity of exactly `threshold` links. Repeated rows are copies like any other. A
+    null id is the `component_id` only of a group without another. No rows give no rows. Other
+    columns are ignored, whatever their names.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")

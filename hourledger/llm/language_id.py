@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourledger.llm.arrays import as_lists, flat, owners, row_sums
+from hourledger.llm.arrays import as_lists, even_bounds, flat, owners, row_sums
 from hourledger.llm.text import (
     block_spans,
     matching,
@@ -102,8 +102,9 @@ def identify_languages(
 
     A text is ambiguous if its score leads that of the next language by less than `min_lead`; a tie
     goes to the first in alphabetical order. A text that is null or has no letter, or any text if
-    the model knows no language, is `und` with score 0, and ambiguous. All rows and columns are
-    kept, except that columns with the three new names are replaced.
+    the model knows no language, is `und` with score 0, and ambiguous. A long text counts to its
+    end. All rows and columns are kept, repeated ones too, except that columns with the three new
+    names are replaced. No rows give no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
 
@@ -208,7 +209,7 @@ def _profile_fits(
         for block in text_blocks(batches):
             grams = _Grams(block["text"])
             fits = grams.mean_weights(shared.value)
-            lists = as_lists(fits.ravel(), np.arange(len(fits) + 1) * fits.shape[1])
+            lists = as_lists(fits.ravel(), even_bounds(fits))
             yield pa.record_batch({"lang": block["lang"], "fits": lists}).filter(grams.per_text > 0)
 
     rows = sample.mapInArrow(measure, "lang string, fits array<double>").toArrow()

@@ -96,9 +96,10 @@ def score_texts(
     `base_score` (the log10 probability under word counts with `smoothing` added), `score` (that
     under the model) and the model's `perplexity`. The result does not depend on partitioning.
 
-    A null or empty text is the end alone. Repeated rows are learned from and scored each time, and
-    so are rows with a null id; a null `held_out` is false. Without training rows every token is
-    the one unknown word, and scores are 0. Other columns are ignored.
+    A null or empty text is the end alone, and a long one is scored whole. Equal texts score the
+    same. Repeated rows are learned from and scored each time, and so are rows with a null id; a
+    null `held_out` is false. Without training rows every token is the one unknown word, and scores
+    are 0. No rows give no rows. Other columns are ignored, whatever their names.
     """
     if samples < 1:
         raise ValueError("at least one sample is needed")

@@ -87,8 +87,9 @@ def scan_licences(
     words of their place. All key phrases must stand there word for word. Matches are ordered by
     start and then as the templates are, and may overlap.
 
-    Every row gives one row, also if it is repeated or its id is null. A null or empty text has no
-    words and no matches. Other columns are ignored.
+    Every row gives one row, also if it is repeated or its id is null, and no rows give no rows. A
+    null or empty text has no words and no matches; a long one is scanned to its end. Other columns
+    are ignored, whatever their names.
     """
     vocabulary, entries = _build_index(templates)
     names = pa.array([template.name for template in templates])

@@ -49,8 +49,8 @@ def cut_pieces(
     (little-endian unsigned 32-bit integers). Every piece but a document's first is full.
 
     A null or empty text is one piece with the end id alone. The spelling of a special token is
-    ordinary text. Repeated rows and rows with a null id are cut like any other, and other columns
-    are ignored.
+    ordinary text. Repeated rows and rows with a null id are cut like any other. Other columns are
+    ignored, whatever their names, and no rows give no rows.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -7,8 +7,10 @@ WITH RECURSIVE worded AS (
     FROM documents
 ), sets AS (
     SELECT doc_id,
-           list_distinct([array_to_string(words[place + 1:place + 5], ' ')
-                          FOR place IN range(greatest(len(words) - 4, sign(len(words))))]) AS shingles
+           list_distinct([
+               array_to_string(words[place + 1:place + 5], ' ')
+               FOR place IN range(greatest(len(words) - 4, sign(len(words))))
+           ]) AS shingles
     FROM worded
 ), postings AS (
     SELECT DISTINCT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets

@@ -19,7 +19,7 @@ from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourledger.llm.arrays import as_lists
+from hourledger.llm.arrays import as_lists, even_bounds
 from hourledger.llm.sampling import draw
 from hourledger.llm.text import block_spans, doc_id, text_blocks, whole_text
 from hourledger.llm.toxicity_features import FEATURES, Lexicon, feature_matrix, term_uses
@@ -79,8 +79,9 @@ def train_toxicity_model(
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add `score`, the probability that the row's whole `text` is toxic.
 
-    A null text scores as an empty one, and equal texts score the same. All rows and columns are
-    kept, except that a column named `score` is replaced.
+    A null text scores as an empty one, a long one is measured to its end, and equal texts score the
+    same. All rows and columns are kept, repeated ones too, except that a column named `score` is
+    replaced. No rows give no rows.
     """
     lexicon = model.lexicon
 
@@ -96,7 +97,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def _features(texts: pa.Array, lexicon: Lexicon) -> pa.ListArray:
     matrix = feature_matrix(texts, lexicon)
-    return as_lists(matrix.ravel(), np.arange(len(texts) + 1) * len(FEATURES))
+    return as_lists(matrix.ravel(), even_bounds(matrix))
 
 
 def _learn_lexicons(sample: DataFrame) -> list[Lexicon]:

@@ -164,7 +164,8 @@ def judge_urls(
 
     Also adds `host`, `path`, `rule` (the site rule, or null), and the `mined_rule` that fits with
     its `confidence` (or nulls). Columns with these names are replaced and all others kept, as are
-    repeated rows. A URL that is null or lacks `://` has an empty host and path and no tokens.
+    repeated rows, and no rows give no rows. A URL that is null, empty or lacks `://` has an empty
+    host and path and no tokens; a long one is read whole. Of rules that tie, blocking wins.
     """
     url, host, path = F.col("page.url"), F.col("host"), F.col("path")
     own = pages.drop("host", "path", "rule", "verdict", "mined_rule", "confidence")
