@@ -70,10 +70,10 @@ def bag(rows) -> Counter:
 
 
 def run_sql(statement: str, folder: str) -> pa.Table:
-    """Run a query in DuckDB with the snapshot's tables as views."""
+    """Run a query in DuckDB with the folder's tables as views."""
     with duckdb.connect() as connection:
-        for name in SNAPSHOT_TABLES:
-            connection.register(name, pq.read_table(f"{folder}/{name}.parquet"))
+        for path in Path(folder).glob("*.parquet"):
+            connection.register(path.stem, pq.read_table(path))
         return pa.table(connection.sql(statement))
 
 
