@@ -53,14 +53,14 @@ class BatchRule(Rule):
 
 @dataclass(frozen=True, eq=False)
 class QuotaRule(BatchRule):
-    """A batch rule that is broken exactly if the aggregate `tally` of the rows is below a quota.
+    """A batch rule that is broken exactly if the column `tallied` has fewer values than a quota.
 
-    `with_quota` adds the quota to batches under a given name, and `find` is only given batches
-    that fall short. `count` gives rows of `batch_id` and `count` that add up to each batch's
-    violations, without listing them.
+    `with_quota` adds the quota to batches under a given name, and `find` searches just the batches
+    that it is given, which all fall short. `count` gives rows of `batch_id` and `count` that add up
+    to each batch's violations, without listing them.
     """
 
-    tally: Column
+    tallied: str
     with_quota: Callable[[DataFrame, str], DataFrame]
     count: Search
 
@@ -113,7 +113,7 @@ def not_empty_rule(name: str, message: str) -> QuotaRule:
     def with_quota(batches: DataFrame, column: str) -> DataFrame:
         return batches.withColumn(column, F.lit(1))
 
-    return QuotaRule(name, message, find, F.count("*"), with_quota, count)
+    return QuotaRule(name, message, find, "batch_id", with_quota, count)
 
 
 class Gate:
@@ -144,21 +144,27 @@ class Gate:
     def verdicts(self, marked: DataFrame, batches: DataFrame, **sizes: Column) -> DataFrame:
         """The batches with `rule_order`, `failed_rule` and `message` of their first broken rule.
 
-        All three are null for a batch that passes. `sizes` are counts to take of its rows as well.
+        All three are null for a batch that passes. `sizes` are conditions by which to count its
+        rows as well.
         """
         quotas = self._of_kind(QuotaRule)
-        counts = sizes | {f"_tally{order}": rule.tally for order, rule in quotas}
+        grain = list(dict.fromkeys(["batch_id", *(rule.tallied for _, rule in quotas)]))
+        if len(grain) > 2:
+            raise ValueError("the quota rules of a gate can tally only one column besides batch_id")
         found = F.array_min("findings.rule_order") if self._of_kind(RowRule) else F.lit(None)
-        facts = marked.groupBy("batch_id").agg(
+        facts = marked.groupBy(*grain).agg(
             F.min(found.cast("int")).alias("rule_order"),
-            *(count.alias(name) for name, count in counts.items()),
+            *(F.count_if(holds).alias(name) for name, holds in sizes.items()),
         )
         for order, rule in self._of_kind(BatchRule, UniqueRule):
             if not isinstance(rule, QuotaRule):
                 broken = rule.find(marked, batches).select("batch_id", _order(order))
                 facts = facts.unionByName(broken, allowMissingColumns=True)
+        counts = {name: F.sum(name) for name in sizes}
+        counts |= {f"_tally{order}": F.count(rule.tallied) for order, rule in quotas}
         totals = facts.groupBy("batch_id").agg(
-            *(F.min(name).alias(name) for name in ("rule_order", *counts))
+            F.min("rule_order").alias("rule_order"),
+            *(count.alias(name) for name, count in counts.items()),
         )
 
         judged = batches.join(totals, "batch_id", "left").fillna(0, list(counts))
@@ -182,7 +188,9 @@ class Gate:
         for order, rule in self._of_kind(BatchRule, UniqueRule):
             if rule.name in failed_rules:
                 rejected = verdicts.where(F.col("rule_order") == order).select("batch_id")
-                rows = join_lookup(marked, rejected, ["batch_id"], ["row_id"], "left_semi")
+                rows = marked
+                if not isinstance(rule, QuotaRule):
+                    rows = join_lookup(marked, rejected, ["batch_id"], ["row_id"], "left_semi")
                 no_row = F.lit(None).cast("bigint")
                 blamed = rule.find(rows, rejected).withColumn("row_id", no_row)
                 found.append(_as_violations(blamed, order))

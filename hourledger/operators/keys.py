@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 from operator import and_, or_
 
@@ -17,6 +17,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def union_each(parts: Sequence[Mapping[str, DataFrame]]) -> dict[str, DataFrame]:
+    """Of several sets of tables with the same names, the union under each name."""
+    return {name: union_all(part[name] for part in parts) for name in set().union(*parts)}
+
+
 def any_of(conditions: Iterable[Column]) -> Column:
     """The disjunction of the conditions; false if there are none."""
     return reduce(or_, conditions, F.lit(False))

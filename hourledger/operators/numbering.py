@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourledger.operators.joins import join_lookup
@@ -54,6 +54,16 @@ def number_within(
     )
 
 
+def interleaved_number(spark: SparkSession) -> Column:
+    """A unique number from 1, with gaps, for rows that come sorted out of one of Spark's shuffles.
+
+    Their tasks take turns, so nothing has to be counted first, and a retried task numbers alike.
+    """
+    tasks = spark._jconf.numShufflePartitions()
+    place = F.monotonically_increasing_id().bitwiseAND((1 << _PLACE_BITS) - 1)
+    return place * tasks + F.spark_partition_id() + 1
+
+
 def highest(rows: DataFrame, column: str) -> int:
     """The greatest value of an integer column, 0 if there is none."""
     greatest = rows.select(column).dropna().orderBy(F.desc(column)).first()

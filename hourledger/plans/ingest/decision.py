@@ -8,9 +8,8 @@ accepted batch that holds it, which is a grouping.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import cached_property
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourledger.feeds import ALL_FEEDS, CLIENTS, EMPLOYEES, PROJECTS, TIMESHEETS, Feed
@@ -18,7 +17,6 @@ from hourledger.functions.dates import year_month
 from hourledger.functions.money import total_hours
 from hourledger.operators.gate import Gate
 from hourledger.operators.keys import all_present, first_of_new_keys
-from hourledger.operators.numbering import number_rows
 from hourledger.plans.ingest.messages import ERROR_PREFIX, LOADED
 from hourledger.plans.ingest.policy import DEFAULT_POLICY, Policy
 from hourledger.plans.ingest.rows import (
@@ -49,20 +47,15 @@ _COUNTED = {
 class Decision:
     """A feed's resolved and marked `rows`, and one of the gate's `verdicts` for each batch.
 
-    Timesheet rows are numbered from 1 in `row_no`.
+    `failed_rules` have each rejected a batch, and accepted batches are for the yyyyMM `months`.
     """
 
     feed: Feed
     gate: Gate
     rows: DataFrame
     verdicts: DataFrame
-
-    @cached_property
-    def _summary(self) -> Row:
-        """The `rules` that rejected a batch, and the yyyyMM `months` that accepted ones are for."""
-        month = F.when(F.isnull("failed_rule"), year_month(due_month()))
-        rules, months = F.collect_set("failed_rule"), F.collect_set(month)
-        return self.verdicts.agg(rules.alias("rules"), months.alias("months")).first()
+    failed_rules: list[str]
+    months: list[str]
 
     @property
     def accepted(self) -> DataFrame:
@@ -75,22 +68,21 @@ class Decision:
         return self.verdicts.where(F.isnotnull("failed_rule"))
 
     def new_rows(self, tables: Tables) -> DataFrame:
-        """The rows to append, still without ids, each with the `detail` that logs it."""
-        passed = join_batches(self.rows, self.accepted, "left_semi")
+        """The rows to append, still without ids, each with the `log_id` and `detail` to log."""
+        passed = join_batches(self.rows, self.accepted.select("batch_id", "log_id"))
         feed = self.feed
         # An accepted batch holds a key only once, and timesheets only of the month that is due.
         if feed is TIMESHEETS:
-            candidates = storable(passed, feed, entry_detail(), F.col("row_no"))
-            stored = tables.work(self._summary.months)
+            detail, stored = entry_detail(), tables.work(self.months)
         else:
-            candidates = storable(passed, feed, F.col(_COUNTED[feed]).alias("detail"))
-            stored = tables.read(feed.table)
+            detail, stored = F.col(_COUNTED[feed]).alias("detail"), tables.read(feed.table)
+        candidates = storable(passed, feed, F.col("log_id"), detail)
         return first_of_new_keys(candidates, stored, feed.load_key, "batch_id")
 
     def error_logs(self) -> dict[str, DataFrame]:
         """A header for each rejected batch, and the details of the rule that rejected it."""
         description = F.concat(F.lit(ERROR_PREFIX.format(feed=self.feed.name)), "message")
-        decisive = self.gate.decisive_violations(self.rows, self.rejected, self._summary.rules)
+        decisive = self.gate.decisive_violations(self.rows, self.rejected, self.failed_rules)
         details = decisive.select("log_id", "row_id", F.explode("details").alias("detail"))
         return {
             "error_log": self._headers(self.rejected).withColumn("description", description),
@@ -102,11 +94,15 @@ class Decision:
 
         A detail's `stored_id` is the id that its row was given, if it has one.
         """
-        hours = F.col("hours_worked") if self.feed is TIMESHEETS else F.lit(0)
+        if self.feed is TIMESHEETS:
+            # A batch has at most a month's days, and a set of them saves a shuffle.
+            hours, counted = F.col("hours_worked"), F.size(F.collect_set(_COUNTED[self.feed]))
+        else:
+            hours, counted = F.lit(0), F.count_distinct(_COUNTED[self.feed])
         totals = added.groupBy("batch_id").agg(
             F.count("*").alias("rows_added"),
             total_hours(hours).alias("hours_added"),
-            F.count_distinct(_COUNTED[self.feed]).alias("counted"),
+            counted.alias("counted"),
         )
         headers = (
             self._headers(self.accepted)
@@ -115,7 +111,7 @@ class Decision:
         )
         description = F.concat(F.lit(LOADED[self.feed.name]), F.col("counted").cast("string"))
         stored_id = F.col(self.feed.id) if self.feed.id in added.columns else F.lit(None)
-        details = join_batches(added, self.accepted).withColumn("stored_id", stored_id)
+        details = added.withColumn("stored_id", stored_id)
         return {
             "load_log": headers.withColumn("description", description),
             "load_details": details.select("log_id", "row_id", "stored_id", "detail"),
@@ -155,13 +151,16 @@ def decide(
     """
     gate = Gate([*file_rules(feed), *gate_for(feed, read_table, policy).rules])
     rows = examine(gate, feed, as_staging_rows(raw_rows, feed), batches, read_table, policy)
-    rows = number_rows(rows, [], "row_no") if feed is TIMESHEETS else materialize(rows)
+    rows = materialize(rows)
     verdicts = gate.verdicts(
         rows,
         batches,
-        rows_staged=F.count_if(~F.col("defect").eqNullSafe("bad_header")),
-        rows_unmatched=F.count_if(~all_present(lookup.id for lookup in feed.lookups)),
+        rows_staged=~F.col("defect").eqNullSafe("bad_header"),
+        rows_unmatched=~all_present(lookup.id for lookup in feed.lookups),
     )
     first_log_id = last_log_id + 1 + ALL_FEEDS.index(feed)
     log_id = F.monotonically_increasing_id() * len(ALL_FEEDS) + first_log_id
-    return Decision(feed, gate, rows, materialize(verdicts.withColumn("log_id", log_id)))
+    verdicts = materialize(verdicts.withColumn("log_id", log_id))
+    accepted_month = F.when(F.isnull("failed_rule"), year_month(due_month()))
+    summary = verdicts.agg(F.collect_set("failed_rule"), F.collect_set(accepted_month)).first()
+    return Decision(feed, gate, rows, verdicts, *summary)

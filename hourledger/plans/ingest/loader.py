@@ -4,17 +4,17 @@ from __future__ import annotations
 
 import getpass
 import socket
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import astuple, dataclass, field, replace
 from datetime import UTC, datetime
+from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourledger.feeds import ALL_FEEDS, MASTER_FEEDS, Feed
-from hourledger.operators.keys import ARRIVAL_ORDER, union_all
-from hourledger.operators.numbering import highest
+from hourledger.operators.keys import ARRIVAL_ORDER, union_each
+from hourledger.operators.numbering import highest, interleaved_number
 from hourledger.parallel import for_each
 from hourledger.plans.ingest.decision import Decision, decide
 from hourledger.plans.ingest.policy import DEFAULT_POLICY, Policy
@@ -92,13 +92,16 @@ def prepare_load(
     store.finish_prepared()
     history, label = outcomes(store), store.new_label()
     last_log_id = highest(history, "log_id")
-    added: dict[str, DataFrame] = {}
-    logs = defaultdict(list)
+    decisions: dict[str, Decision] = {}
 
-    def read_with_added(name: str) -> DataFrame:
-        if name in added:
-            return store.read(name).unionByName(added[name], allowMissingColumns=True)
-        return store.read(name)
+    @cache
+    def added_to(table: str) -> DataFrame:
+        return _prepare_new_rows(decisions[table], store, label)
+
+    def read_with_added(table: str) -> DataFrame:
+        if table in decisions:
+            return store.read(table).unionByName(added_to(table), allowMissingColumns=True)
+        return store.read(table)
 
     running = store.batches()
     for feed in sorted(feeds, key=ALL_FEEDS.index):
@@ -111,12 +114,17 @@ def prepare_load(
         rows = store.read(feed.staging)
         decision = decide(feed, rows, undecided, read_with_added, policy, last_log_id)
         running = running.unionByName(decision.accepted.select(*STAGED_BATCHES))
+        decisions[feed.table] = decision
+
+    def load_logs(decision: Decision) -> dict[str, DataFrame]:
+        return decision.load_logs(added_to(decision.feed.table))
 
-        added[feed.table] = _prepare_new_rows(decision, store, label)
-        for name, lines in (decision.error_logs() | decision.load_logs(added[feed.table])).items():
-            logs[name].append(lines)
+    def prepare_logs(logs_of: Callable[[Decision], dict[str, DataFrame]]) -> None:
+        store.prepare_appends(union_each(for_each(store.spark, logs_of, decisions.values())), label)
 
-    return store.prepare({name: union_all(parts) for name, parts in logs.items()}, label)
+    # Rejections are logged while the rows that no other feed has waited for are still written.
+    for_each(store.spark, prepare_logs, [load_logs, Decision.error_logs])
+    return store.seal(label)
 
 
 def _prepare_new_rows(decision: Decision, store: Store, label: str) -> DataFrame:
@@ -128,8 +136,8 @@ def _prepare_new_rows(decision: Decision, store: Store, label: str) -> DataFrame
         rows = store.with_ids(feed, rows, ARRIVAL_ORDER)
     else:
         last_id = highest(table.newest_rows(feed.id), feed.id)
-        rows = rows.withColumn(feed.id, F.col("row_no") + last_id)
-    return table.prepare_append(rows, label, {"detail": "string"})
+        rows = rows.withColumn(feed.id, interleaved_number(store.spark) + last_id)
+    return table.prepare_append(rows, label, {"log_id": "bigint", "detail": "string"})
 
 
 def load_staged(

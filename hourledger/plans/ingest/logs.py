@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from hourledger.feeds import ALL_FEEDS, MASTER_FEEDS, TIMESHEETS, Feed
 from hourledger.operators.joins import join_lookup
-from hourledger.operators.keys import union_all
+from hourledger.operators.keys import union_each
 from hourledger.operators.numbering import highest
 from hourledger.parallel import for_each
 from hourledger.plans.ingest.decision import Decision, decide
@@ -43,8 +43,7 @@ def _write_logs(
         rows, batches = source.feed(feed), rehearsed.join(logged, BATCH_KEY, "left_anti")
         return logs_of(decide(feed, rows, batches, source.read, last_log_id=last_log_id))
 
-    by_feed = for_each(source.spark, logs_for, feeds)
-    store.append_all({name: union_all(logs[name] for logs in by_feed) for name in by_feed[0]})
+    store.append_all(union_each(for_each(source.spark, logs_for, feeds)))
     return store
 
 

@@ -148,7 +148,7 @@ def merge_duplicates(store: Store) -> DataFrame:
 
     removed = union_all(for_each(store.spark, repair, gone))
     logged = store.table("merged_rows").prepare_append(removed, label)
-    store.prepare({}, label)
+    store.seal(label)
     store.finish_prepared()
     return logged
 

@@ -139,7 +139,7 @@ def _missing_employee(employees: DataFrame) -> Rule:
     return QuotaRule(
         *_named(TIMESHEETS, "missing_employee"),
         lambda rows, batches: absent_employees(rows, batches, employees),
-        F.count_distinct("employee_id"),
+        "employee_id",
         with_quota,
         count,
     )

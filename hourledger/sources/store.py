@@ -183,18 +183,26 @@ class Store(Tables):
         """A name for a change of several tables, under which each of them can be prepared."""
         return uuid.uuid4().hex
 
-    def prepare(self, appends: Mapping[str, DataFrame], label: str | None = None) -> str:
-        """Write rows for several tables without publishing them; return the change's label.
-
-        With a `label`, this completes the change that has been prepared under it so far.
-        """
-        label = label or self.new_label()
+    def prepare_appends(self, appends: Mapping[str, DataFrame], label: str) -> None:
+        """Write rows for several tables as part of a change, without publishing them."""
         for_each(
             self.spark, lambda name: self.table(name).prepare_append(appends[name], label), appends
         )
+
+    def seal(self, label: str) -> str:
+        """Note in the journal that all of a change has been prepared; return its label."""
         files.touch(self.spark, self._journal(f"ready/{label}"))
         return label
 
+    def prepare(self, appends: Mapping[str, DataFrame], label: str | None = None) -> str:
+        """Prepare and seal a change that appends to several tables; return its label.
+
+        With a `label`, this completes the change that has been prepared under it so far.
+        """
+        label = label or self.new_label()
+        self.prepare_appends(appends, label)
+        return self.seal(label)
+
     def finish_prepared(self) -> None:
         """Publish every completely prepared change that is not yet, or only partly, published."""
         for label in self._labels("ready") - self._labels("done"):

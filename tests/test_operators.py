@@ -11,8 +11,14 @@ from pyspark.sql import functions as F
 from hourledger.operators.components import connected_components
 from hourledger.operators.constraints import absences, bad_primary_keys, null_fields, orphans
 from hourledger.operators.edit_distance import one_edit_apart
+from hourledger.operators.keys import first_of_new_keys
 from hourledger.operators.medians import weighted_median
-from hourledger.operators.numbering import number_rows, number_within, with_new_ids
+from hourledger.operators.numbering import (
+    interleaved_number,
+    number_rows,
+    number_within,
+    with_new_ids,
+)
 from hourledger.operators.timeline import join_as_of
 from tests import brute_force
 from tests.helpers import bag, settings
@@ -43,6 +49,16 @@ def test_numbers_restart_in_each_group(spark):
     assert bag(numbered) == bag(expected)
 
 
+@pytest.mark.parametrize("session", [{}, MANY_PARTITIONS])
+def test_first_rows_of_new_keys_get_unique_numbers_without_counting(spark, session):
+    rows = spark.range(900).selectExpr("id % 300 AS key", "id AS arrival")
+    with settings(spark, session):
+        new = first_of_new_keys(rows, spark.range(100).toDF("key"), ["key"], "arrival")
+        numbered = new.withColumn("number", interleaved_number(spark)).collect()
+    assert sorted(row.arrival for row in numbered) == list(range(100, 300))
+    assert len({row.number for row in numbered if row.number > 0}) == 200
+
+
 @pytest.mark.parametrize(("stored", "first"), [([], 1), ([-9, -4], -3), ([3, 2**40], 2**40 + 1)])
 def test_new_ids_continue_from_the_highest(spark, stored, first):
     existing = spark.createDataFrame(pa.table({"id": pa.array(stored, pa.int64())}))
