@@ -59,11 +59,16 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
-def block_spans(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> list[slice]:
-    """Cut a batch into even runs of whole texts, of about `block_bytes` at most."""
+def block_spans(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[slice]:
+    """Cut a batch into even runs of whole texts, of about `block_bytes` at most.
+
+    What Arrow has freed is handed back after each, since a worker outlives its task.
+    """
     bounds = bounds_of(np.asarray(pc.binary_length(texts)) + 1)
     marks = np.linspace(0, bounds[-1], -(-bounds[-1] // block_bytes) + 1)
-    return [slice(*span) for span in pairwise(np.unique(np.searchsorted(bounds, marks)).tolist())]
+    for start, end in pairwise(np.unique(np.searchsorted(bounds, marks)).tolist()):
+        yield slice(start, end)
+        pa.default_memory_pool().release_unused()
 
 
 def text_blocks(
