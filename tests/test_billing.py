@@ -3,6 +3,7 @@ from __future__ import annotations
 import random
 from datetime import date
 from decimal import Decimal
+from functools import partial
 from pathlib import Path
 from xml.etree import ElementTree
 
@@ -25,7 +26,16 @@ from hourledger.schemas import TYPED_TABLES
 from hourledger.sources.report_xml import as_entries, read_reports, write_reports
 from hourledger.sources.store import open_tables
 from hourledger.sqlcheck import sql_for
-from tests.helpers import bag, client, employee, entries, project, run_sql, write_snapshot
+from tests.helpers import (
+    bag,
+    client,
+    employee,
+    entries,
+    plan_of,
+    project,
+    run_sql,
+    write_snapshot,
+)
 
 MARCH, APRIL = date(2024, 3, 1), date(2024, 4, 1)
 
@@ -214,6 +224,28 @@ def test_issuing_a_month_again_replaces_only_its_report(spark, tmp_path, store):
     assert issues == [("202403", "0001", True), ("202404", "0001", True), ("202404", "0002", False)]
 
 
+def test_an_issue_is_found_once_per_document_and_sums_them_all(spark, tmp_path, store, monkeypatch):
+    # Garbled names, made up for the test, which the reader has to pass over.
+    names = ["", " ", "\n", "</work_entry>", "<project>", "a & b"]
+    folder = write_snapshot(
+        tmp_path / "input",
+        stored_projects=[project(n) for n in range(40)],
+        stored_employees=[
+            employee(n, first_name=names[n % 6], email=names[n // 6]) for n in range(36)
+        ],
+        stored_work=entries(*((n, APRIL, n // 2, 8) for n in range(36))),
+    )
+    small_documents = partial(write_reports, entries_per_document=20)
+    monkeypatch.setattr("hourledger.plans.billing.publishing.write_reports", small_documents)
+    add_report_version(store, "standard", APRIL, "full")
+    issued = issue_reports(open_tables(spark, folder), store)
+
+    assert len(list(Path(store.root).glob("issued_reports/standard_report/*/*/*.xml"))) > 1
+    assert bag(issued) == bag([("standard", "202404", "full", None, 40, 36, 288, 14400, 11088)])
+    per_element = plan_of(issued).partition("FileScan xml")[0].rpartition("Exchange")[2]
+    assert "partial_count" in per_element and "regexp_extract" not in per_element
+
+
 def test_a_version_can_have_a_report_of_its_own(spark, awkward, store, tmp_path):
     tables = open_tables(spark, awkward)
     designs = {"new": Design(lambda *inputs: payroll(*inputs, net_factor=Decimal(1)))}
