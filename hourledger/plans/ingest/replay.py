@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from hourledger.feeds import ALL_FEEDS, CLIENTS, EMPLOYEES, PROJECTS, TIMESHEETS, Feed
 from hourledger.functions.dates import month_of, year_month
 from hourledger.functions.money import total_hours
+from hourledger.operators.grouping import aggregate_many
 from hourledger.parallel import for_each
 from hourledger.plans.ingest.loader import (
     ACCEPTED,
@@ -26,6 +27,7 @@ from hourledger.plans.ingest.loader import (
 from hourledger.plans.ingest.logs import with_headers
 from hourledger.plans.ingest.working_copy import tables_of, working_copy
 from hourledger.scratch import short_lived, working_folder
+from hourledger.sizing import tasks_for
 from hourledger.sources.deliveries import read_deliveries, write_deliveries
 from hourledger.sources.store import Store, Tables, open_tables
 
@@ -35,6 +37,7 @@ _OUTCOME = ("batch_id", "status", "failed_rule", "rows_staged", "rows_added")
 @short_lived()
 def _stage_archive(source: Tables, feeds: Sequence[Feed], store_dir: str | None) -> Store:
     """The working store, with every archived delivery of these feeds staged from its files."""
+    source = source.sized_for(max(map(source.feed, feeds), key=tasks_for))
     spark = source.spark
     root = working_folder(spark, "deliveries")
 
@@ -117,19 +120,34 @@ def work_audit(store: Store) -> DataFrame:
     entries = store.table(TIMESHEETS.table).read().withColumn("month", month_of("work_date"))
     totals = entries.groupBy("month").agg(
         F.count("*").alias("entries"),
-        F.count_distinct("work_id").alias("distinct_ids"),
         total_hours().alias("hours_worked"),
         F.count("batch_id").alias("entries_added"),
     )
+    ids = (
+        aggregate_many(entries, ["month", "work_id"], F.count("*"))
+        .groupBy("month")
+        .agg(F.count("work_id").alias("distinct_ids"))
+    )
     headers = store.read("load_log").where(F.col("feed") == TIMESHEETS.name)
+    details, origin = store.read("load_details"), ["batch_id", "work_id"]
+    tasks = max(tasks_for(details), store.spark.sparkContext.defaultParallelism)
     logged = (
-        with_headers(store.read("load_details"), headers)
+        with_headers(details, headers)
         .withColumnRenamed("stored_id", "work_id")
-        .join(entries, ["batch_id", "work_id"])
+        .repartition(tasks, *origin)
+        .join(entries.repartition(tasks, *origin), origin)
         .groupBy("month")
         .agg(F.count("*").alias("details_logged"))
     )
-    audit = totals.join(logged, "month", "left").fillna(0, ["details_logged"])
+    # A union rather than a join, so that entries without a date keep their counts.
+    counts = ("entries", "distinct_ids", "hours_worked", "entries_added")
+    audit = (
+        totals.unionByName(ids, allowMissingColumns=True)
+        .groupBy("month")
+        .agg(*(F.max(name).alias(name) for name in counts))
+        .join(logged, "month", "left")
+        .fillna(0, ["details_logged"])
+    )
     return audit.select(year_month("month").alias("year_month"), *audit.columns[1:])
 
 

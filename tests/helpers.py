@@ -24,6 +24,12 @@ from hourledger.sqlcheck import sql_for
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
+# Settings under which a table of a few thousand rows is too large for the session's partitions.
+SMALL_TASKS = {
+    "spark.sql.shuffle.partitions": "2",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
+}
+
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "string": pa.string(),
@@ -153,6 +159,16 @@ def rows_scanned(events: list[dict], table: str) -> int:
     return sum(int(update["Update"]) for update in updates if update["ID"] in counters)
 
 
+def task_metrics(events: list[dict]) -> list[dict]:
+    """The metrics of every task in an event log."""
+    return [event["Task Metrics"] for event in events if "Task Metrics" in event]
+
+
+def most_rows_fetched(events: list[dict]) -> int:
+    """The most rows that one task in an event log has read from shuffles."""
+    return max(task["Shuffle Read Metrics"]["Total Records Read"] for task in task_metrics(events))
+
+
 def largest_task(rows: DataFrame) -> int:
     """The most rows that one task of the last stage produces."""
     tasks = rows.withColumn("task", F.spark_partition_id()).toArrow()["task"]

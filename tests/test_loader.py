@@ -7,14 +7,23 @@ import pytest
 from hourledger.feeds import ALL_FEEDS, CLIENTS, MASTER_FEEDS, TIMESHEETS
 from hourledger.plans.ingest.loader import ingest, load_uploads, outcomes
 from hourledger.plans.ingest.logs import load_log, master_error_log, timesheet_error_log
-from hourledger.plans.ingest.replay import ingest_clients, ingest_directory
-from hourledger.schemas import ORIGIN, SNAPSHOT_TABLES, TYPED_TABLES
+from hourledger.plans.ingest.replay import ingest_clients, ingest_directory, work_audit
+from hourledger.schemas import LOG_TABLES, ORIGIN, SNAPSHOT_TABLES, TYPED_TABLES
 from hourledger.sources.literals import literal_rows
 from hourledger.sources.store import Store, open_tables
 from hourledger.sources.table import Table
 from hourledger.sqlcheck import sql_for
 from tests.brute_force import Loader
-from tests.helpers import assert_matches_sql, bag, read_snapshot, run_sql
+from tests.helpers import (
+    SMALL_TASKS,
+    assert_matches_sql,
+    bag,
+    logged_events,
+    most_rows_fetched,
+    read_snapshot,
+    run_sql,
+    settings,
+)
 
 
 class Stop(Exception):
@@ -133,3 +142,27 @@ def test_rehearsed_logs_do_not_keep_the_batches_from_being_loaded(spark, sample,
     load_log(spark, sample, store.root)
     added = sum(row.rows_added for row in ingest_clients(spark, sample, store.root).collect())
     assert store.clients().count() - open_tables(spark, sample).clients().count() == added > 0
+
+
+def test_the_audit_counts_ids_and_details_in_tasks_of_bounded_size(spark, store, tmp_path):
+    work = spark.range(30_001).selectExpr(
+        "id % 29000 AS work_id",
+        "id AS employee_id",
+        "if(id < 30000, DATE '2024-04-01', NULL) AS work_date",
+        "1 AS project_id",
+        "2 AS hours_worked",
+        "if(id < 20000, 1, NULL) AS batch_id",
+        "id AS row_id",
+    )
+    details = spark.range(19_999).selectExpr(
+        "5 AS log_id", "id AS row_id", "id AS stored_id", "'' AS detail"
+    )
+    header = dict.fromkeys(LOG_TABLES["load_log"]) | {"log_id": 5, "batch_id": 1}
+    header["feed"] = TIMESHEETS.name
+    log = literal_rows(spark, [tuple(header.values())], LOG_TABLES["load_log"])
+    store.append_all({"stored_work": work, "load_details": details, "load_log": log})
+
+    with settings(spark, SMALL_TASKS), logged_events(spark, tmp_path) as events:
+        audit = bag(work_audit(store))
+    assert audit == bag([("202404", 30_000, 29_000, 60_000, 20_000, 19_999), (None, 1, 1, 2, 0, 0)])
+    assert most_rows_fetched(events) < 5000
