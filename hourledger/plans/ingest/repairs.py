@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourledger.feeds import CLIENTS, EMPLOYEES, PROJECTS, TIMESHEETS, Feed
+from hourledger.functions.dates import parse_date
 from hourledger.operators.constraints import repeated_keys
 from hourledger.operators.joins import HotKeys, join_groups, join_lookup
 from hourledger.operators.keys import first_per_key, union_all
@@ -77,15 +78,19 @@ def withdraw(store: Store, batches: DataFrame, delivered: DataFrame | None = Non
     )
     due = materialize(standing.join(batches, "batch_id", "left_semi"))
     brought = with_headers(store.read("load_details"), due).withColumnRenamed("stored_id", feed.id)
-    removed = materialize(work.read().join(brought, [feed.id, "batch_id"], "left_semi"))
+    of_due_batch = F.col("batch_id").isin([row.batch_id for row in due.collect()]).eqNullSafe(True)
+    suspects = work.read().where(of_due_batch)
+    removed = materialize(suspects.join(brought, [feed.id, "batch_id"], "left_semi"))
 
-    raw_rows = store.feed(feed) if delivered is None else delivered
-    others = join_batches(raw_rows, standing.join(due, "batch_id", "left_anti"))
+    raw_rows = _on_days_of(store.feed(feed) if delivered is None else delivered, removed)
+    others = materialize(join_batches(raw_rows, standing.join(due, "batch_id", "left_anti")))
     offers = storable(resolved(others, feed, store.read), feed, entry_detail(), F.col("log_id"))
-    added = store.with_ids(feed, first_per_key(offers, key).join(removed, key, "left_semi"))
+    added = store.with_ids(feed, first_per_key(offers.join(removed, key, "left_semi"), key))
 
     label, months = store.new_label(), months_in(removed, "work_date")
-    remaining = work.read(months).join(removed, feed.id, "left_anti")
+    entries = work.read(months)
+    spared = entries.where(of_due_batch).join(removed, feed.id, "left_anti")
+    remaining = entries.where(~of_due_batch).unionByName(spared)
     work.replace_partitions(remaining.unionByName(added.select(*work.schema)), months, label)
     successors = added.selectExpr(*key, "batch_id AS new_batch_id", "hours_worked AS new_hours")
     changes = removed.withColumnRenamed("hours_worked", "old_hours").join(successors, key, "left")
@@ -99,6 +104,12 @@ def withdraw(store: Store, batches: DataFrame, delivered: DataFrame | None = Non
     return logged
 
 
+def _on_days_of(raw_rows: DataFrame, entries: DataFrame) -> DataFrame:
+    """The raw timesheet rows for the days of `entries`: a list that the calendar keeps short."""
+    days = entries.agg(F.collect_set(F.unix_date("work_date"))).first()[0]
+    return raw_rows.where(F.unix_date(parse_date(F.col("work_date"))).isin(days))
+
+
 def withdraw_batches(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, username: str = "loader"
 ) -> DataFrame:

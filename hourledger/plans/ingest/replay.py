@@ -42,7 +42,7 @@ def _stage_archive(source: Tables, feeds: Sequence[Feed], store_dir: str | None)
     root = working_folder(spark, "deliveries")
 
     def deliver(feed: Feed) -> DataFrame:
-        write_deliveries(source.feed(feed), feed, root)
+        write_deliveries(source.feed(feed), feed, root, compressed=True)
         return read_deliveries(spark, root, feed)
 
     def stage_all(store: Store) -> None:

@@ -34,6 +34,9 @@ _VERBATIM = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# A gzipped part is read by one task, so it is kept short.
+_GZIPPED = {"compression": "gzip", "maxRecordsPerFile": 500_000}
+
 
 @dataclass(frozen=True)
 class CsvFormat:
@@ -50,13 +53,21 @@ COMMA_SEPARATED = CsvFormat()
 
 
 def write_deliveries(
-    rows: DataFrame, feed: Feed, root: str, csv_format: CsvFormat = COMMA_SEPARATED
+    rows: DataFrame,
+    feed: Feed,
+    root: str,
+    csv_format: CsvFormat = COMMA_SEPARATED,
+    compressed: bool = False,
 ) -> None:
-    """Lay a feed's raw rows out under `root` as they were delivered, one directory per batch."""
+    """Lay a feed's raw rows out under `root` as they were delivered, one directory per batch.
+
+    With `compressed`, the parts of each file are gzipped. They are read like any others.
+    """
     spark = rows.sparkSession
     header = [F.col(name).alias(feed.spellings.get(name, (name,))[0]) for name in feed.columns]
     draft = f"{root}/_draft-{uuid.uuid4().hex}"
     writer = rows.select("batch_id", *header).write.partitionBy("batch_id")
+    writer = writer.options(**_GZIPPED) if compressed else writer
     writer.options(**_VERBATIM, sep=csv_format.separator).csv(draft)
     for folder in files.glob(spark, f"{draft}/batch_id=*"):
         files.move(spark, folder, f"{root}/{posixpath.basename(folder)}/{feed.file_name}")
