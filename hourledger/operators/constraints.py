@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hourledger.operators.grouping import aggregate_many
 from hourledger.operators.joins import join_lookup
 from hourledger.operators.keys import all_present, any_of
 from hourledger.operators.numbering import number_and_count
@@ -29,13 +30,14 @@ def null_fields(rows: DataFrame, required: Sequence[str]) -> DataFrame:
 
 def repeated_keys(rows: DataFrame, key: Sequence[str], *measures: Column) -> DataFrame:
     """Each non-null key that several rows hold, with their `row_count` and further `measures`."""
-    grouped = rows.where(all_present(key)).groupBy(*key)
-    return grouped.agg(F.count("*").alias("row_count"), *measures).where(F.col("row_count") > 1)
+    row_count = F.count("*").alias("row_count")
+    counted = aggregate_many(rows.where(all_present(key)), key, row_count, *measures)
+    return counted.where(F.col("row_count") > 1)
 
 
 def bad_primary_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Each key that has a null part or is held by several rows, with its `row_count`."""
-    counted = rows.groupBy(*key).agg(F.count("*").alias("row_count"))
+    counted = aggregate_many(rows, key, F.count("*").alias("row_count"))
     return counted.where(~all_present(key) | (F.col("row_count") > 1))
 
 
